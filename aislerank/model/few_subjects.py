@@ -1,0 +1,173 @@
+"""Alternating least squares for a few subjects that share all the ratings, as cohorts do.
+
+Every subject is then a hot key, so the ratings stay partitioned by product for the whole fit. A
+pass is a single Spark stage without a shuffle: each task solves its own products and returns the
+sums from which the subjects are solved. `subjects_if_few` checks that those sums are small.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aislerank.execution import broadcast_bytes, checkpoint
+from aislerank.functions import ridge
+from aislerank.functions.arrays import from_weights, positions_in
+from aislerank.model.factor_model import FactorModel, Fit, Progress
+from aislerank.model.training_set import TrainingSet
+from aislerank.settings import ModelSettings
+
+# The first pass is penalised this heavily, so that it finds structure instead of fitting the
+# ratings exactly to the random start.
+_WARM_UP_PENALTY = 0.5
+# Below this many ratings a task costs more to schedule than to run.
+_SMALLEST_TASK = 5000
+
+
+class _Subjects(NamedTuple):
+    """The subjects as a pass finds them, with that pass's penalty."""
+
+    ids: pa.Array
+    weights: np.ndarray
+    penalty: float
+
+
+def _task_count(training: TrainingSet) -> int:
+    return min(training.spark.sparkContext.defaultParallelism, 1 + training.rows // _SMALLEST_TASK)
+
+
+def subjects_if_few(training: TrainingSet, settings: ModelSettings) -> pa.Table | None:
+    """The subjects and their `rating_count`, if all tasks' sums stay within the broadcast limit."""
+    bytes_per_subject = 8 * (settings.factor_count + 2) ** 2 * _task_count(training)
+    most = broadcast_bytes(training.spark) // bytes_per_subject
+    counts = training.ratings.groupBy(training.subject).agg(F.expr("count(1) AS rating_count"))
+    found = counts.orderBy(training.subject).limit(most + 1).toArrow()
+    return found if len(found) <= most else None
+
+
+def fit_few_subjects(training: TrainingSet, settings: ModelSettings, subjects: pa.Table) -> Fit:
+    """Solve products, then subjects, in every pass. `subjects` is from `subjects_if_few`."""
+    by_product = checkpoint(
+        training.residuals.repartition(_task_count(training), "product_id")
+        .groupBy("product_id")
+        .agg(F.expr(f"sort_array(collect_list(struct({training.subject}, residual))) AS cells"))
+    )
+    ids, counts = subjects[training.subject].combine_chunks(), subjects["rating_count"].to_numpy()
+    weights = _random_start(len(ids), training.deviation, settings)
+
+    history, starts = [], []
+    while not settings.is_finished([progress.objective for progress in history]):
+        penalty = settings.penalty if starts else max(settings.penalty, _WARM_UP_PENALTY)
+        starts.append(_Subjects(ids, weights, penalty))
+        moments, product_gram = _run_pass(by_product, starts[-1])
+        solved, errors = ridge.solve_moments(moments, penalty * counts)
+        norms = counts @ np.square(solved).sum(axis=1) + np.trace(product_gram)
+        objective = float(errors.sum() + settings.penalty * norms)
+        history.append(Progress(objective, math.sqrt(errors.sum() / training.rows)))
+        weights = _rebalance(solved, counts, product_gram)
+
+    product_id = f"product_id {dict(by_product.dtypes)['product_id']}"
+    products = by_product.mapInArrow(
+        partial(_product_factors, starts[-1]),
+        f"{product_id}, rating_count bigint, bias double, features array<double>",
+    )
+    factors = pa.table({training.subject: ids, "rating_count": counts, **from_weights(solved)})
+    return Fit(
+        FactorModel(training.mean, training.spark.createDataFrame(factors), checkpoint(products)),
+        history,
+        lambda: by_product.mapInArrow(
+            partial(_product_biases, starts), f"epoch int, {product_id}, bias double"
+        ),
+    )
+
+
+def _random_start(count: int, deviation: float, settings: ModelSettings) -> np.ndarray:
+    scale = math.sqrt(deviation / settings.factor_count)
+    factors = np.random.default_rng(settings.seed).normal(0, scale, (count, settings.factor_count))
+    return np.column_stack([np.zeros(count), factors])
+
+
+def _run_pass(by_product: DataFrame, subjects: _Subjects) -> tuple[np.ndarray, np.ndarray]:
+    """Each subject's moments against the solved products, and those products' Gram matrix."""
+    count, width = subjects.weights.shape
+    per_task = by_product.mapInArrow(partial(_task_sums, subjects), "moments binary, gram binary")
+    moments, gram = (sum(map(np.frombuffer, column)) for column in zip(*per_task.collect()))
+    return moments.reshape(count, width + 1, width + 1), gram.reshape(width, width)
+
+
+def _rebalance(weights: np.ndarray, counts: np.ndarray, product_gram: np.ndarray) -> np.ndarray:
+    """Shift and stretch the subjects' factors to where both sides together are penalised least.
+
+    The products can undo any such move exactly, so no prediction is lost. Plain alternation
+    needs hundreds of passes to drift there.
+    """
+    bias_overlap, gram = product_gram[0, 1:], product_gram[1:, 1:]
+    factors = weights[:, 1:]
+    stiffness = gram + counts.sum() * np.eye(len(gram))
+    factors = factors + np.linalg.solve(stiffness, bias_overlap - counts @ factors)
+
+    energy, axes = np.linalg.eigh(gram)
+    root_counts = np.sqrt(counts)[:, None]
+    stretched = (root_counts * factors) @ (axes * np.sqrt(np.maximum(energy, 0.0)))
+    left, strength, right = np.linalg.svd(stretched, full_matrices=False)
+    return np.column_stack([weights[:, 0], (left * np.sqrt(strength)) @ right / root_counts])
+
+
+def _cells(subjects: _Subjects, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Each rating's subject position and residual, and the number of ratings per product."""
+    raters, residuals = batch["cells"].flatten().flatten()
+    sizes = np.asarray(pc.list_value_length(batch["cells"]), dtype=np.int64)
+    return positions_in(raters, subjects.ids), residuals.to_numpy(), sizes
+
+
+def _solve_products(
+    subjects: _Subjects, raters: np.ndarray, residuals: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    problems = ridge.regressions(subjects.weights, raters, residuals, sizes)
+    return ridge.solve(problems, subjects.penalty * sizes)[0]
+
+
+def _task_sums(subjects: _Subjects, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    count, width = subjects.weights.shape
+    moments, gram = np.zeros((count, width + 1, width + 1)), np.zeros((width, width))
+    for batch in batches:
+        raters, residuals, sizes = _cells(subjects, batch)
+        products = _solve_products(subjects, raters, residuals, sizes)
+        by_rater = np.argsort(raters, kind="stable")
+        rated = np.repeat(np.arange(len(sizes)), sizes)[by_rater]
+        per_rater = np.bincount(raters, minlength=count)
+        moments += ridge.moments(ridge.regressions(products, rated, residuals[by_rater], per_rater))
+        gram += (products.T * sizes) @ products
+    yield pa.record_batch({"moments": [moments.tobytes()], "gram": [gram.tobytes()]})
+
+
+def _product_factors(
+    subjects: _Subjects, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        raters, residuals, sizes = _cells(subjects, batch)
+        weights = from_weights(_solve_products(subjects, raters, residuals, sizes))
+        yield pa.record_batch({"product_id": batch["product_id"], "rating_count": sizes, **weights})
+
+
+def _product_biases(
+    starts: list[_Subjects], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cells = _cells(starts[0], batch)
+        for epoch, subjects in enumerate(starts, start=1):
+            yield pa.record_batch(
+                {
+                    "epoch": np.full(len(batch), epoch, dtype=np.int32),
+                    "product_id": batch["product_id"],
+                    "bias": _solve_products(subjects, *cells)[:, 0],
+                }
+            )
