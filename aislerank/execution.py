@@ -94,6 +94,10 @@ class Measured:
         """
         return F.broadcast(self.frame) if self.is_small else self.frame
 
+    def narrowed(self, frame: DataFrame) -> Measured:
+        """A filter or projection of this frame, for which the figures remain an upper bound."""
+        return Measured(frame, self.metrics)
+
     def pieces(self, piece_bytes: float) -> int:
         """How many pieces of the given size the frame makes; at least one."""
         return max(1, math.ceil(self.size / piece_bytes))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.execution import Measured, materialize
@@ -13,28 +12,35 @@ from aislerank.settings import USER_MODEL
 
 def fit_biases(
     training: TrainingSet, penalty: float = USER_MODEL.penalty, sweeps: int = 2
-) -> FactorModel:
-    """Alternately set product and subject biases to their shrunken mean residual."""
-
-    def best_biases(entity: str, partner: str, partner_biases: Measured | None) -> Measured:
-        if partner_biases is None:
-            cells = training.residuals.withColumn("bias", F.lit(0.0))
-        else:
-            cells = training.residuals.join(partner_biases.lookup, partner)
+) -> tuple[FactorModel, float | None]:
+    """The model, and its error on the ratings if there are any.
+
+    Biases start at 0. A sweep sets each product's, then each subject's, to its `level`, the mean
+    of what the other side leaves unexplained, shrunken by the penalty.
+    """
+    bias = f"level / {1 + penalty!r}D"
+
+    def levels(entity: str, partner: str, partners: Measured) -> Measured:
         return materialize(
-            cells.groupBy(entity).agg(
+            training.residuals.join(partners.lookup, partner)
+            .groupBy(entity)
+            .agg(
                 F.expr("count(1) AS rating_count"),
-                F.expr(f"avg(residual - bias) / {1 + penalty!r}D AS bias"),
-            )
+                F.expr(f"avg(residual - {bias}) AS level"),
+                F.expr(f"var_pop(residual - {bias}) AS variance"),
+            ),
+            rmse=f"sqrt(sum(rating_count * (variance + pow(level - {bias}, 2))) / sum(rating_count))",
         )
 
-    subjects = None
-    for _ in range(sweeps):
-        products = best_biases("product_id", training.subject, subjects)
-        subjects = best_biases(training.subject, "product_id", products)
-    no_factors = "cast(array() AS array<double>) AS features"
-    return FactorModel(
+    products = training.sides["product_id"]
+    subjects = levels(training.subject, "product_id", products)
+    for _ in range(sweeps - 1):
+        products = levels("product_id", training.subject, subjects)
+        subjects = levels(training.subject, "product_id", products)
+    weights = ("rating_count", f"{bias} AS bias", "cast(array() AS array<double>) AS features")
+    model = FactorModel(
         training.mean,
-        subjects.frame.selectExpr("*", no_factors),
-        products.frame.selectExpr("*", no_factors),
+        subjects.frame.selectExpr(training.subject, *weights),
+        products.frame.selectExpr("product_id", *weights),
     )
+    return model, subjects.metrics["rmse"]

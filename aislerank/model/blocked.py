@@ -13,17 +13,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aislerank.execution import block_bytes, checkpoint, in_parallel, materialize
-from aislerank.functions import ridge
+from aislerank.functions import balance, ridge
 from aislerank.functions.arrays import from_weights, positions_in, to_lists, to_matrix, to_weights
 from aislerank.model.factor_model import FactorModel, Fit, Progress
 from aislerank.model.training_set import TrainingSet
@@ -35,130 +35,142 @@ _SHARD_FRACTION = 1 / 8
 _SMALLEST_BLOCK = 2000
 
 
-@dataclass(frozen=True)
-class _Solver:
-    """The part of a half-step that runs inside tasks."""
-
-    factor_count: int
-    penalty: float
-    penalty_per_rating: bool
-
-    def solve_block(self, cells: pa.Table, partners: pa.Table) -> pa.Table:
-        """Solve the block's entities, and add the `sums` of those that are split."""
-        cells = cells.sort_by([("id", "ascending"), ("partner", "ascending")])
-        runs = pc.run_end_encode(cells["id"].combine_chunks())
-        sizes = np.diff(runs.run_ends, prepend=0).astype(np.int64)
-        fixed = to_weights(partners)
-        rows = positions_in(cells["partner"], partners["partner"].combine_chunks())
-        problems = ridge.regressions(fixed, rows, cells["residual"].to_numpy(), sizes)
-        partner_norms = np.add.reduceat(np.square(fixed).sum(axis=1)[rows], problems.starts)
-
-        is_split = cells["is_split"].to_numpy()[problems.starts]
-        moments = ridge.moments(problems.only(is_split)).reshape(-1, (self.factor_count + 2) ** 2)
-        sums = np.column_stack([sizes[is_split], partner_norms[is_split], moments])
-        solution = ridge.solve(problems, self._ridge(sizes))
-        columns = self._columns(runs.values, sizes, partner_norms, *solution)
-        return pa.table({**columns, "sums": to_lists(sums.ravel(), is_split * sums.shape[1])})
-
-    def solve_sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        side = self.factor_count + 2
-        for batch in batches:
-            sums = to_matrix(batch["sums"])
-            sizes, partner_norms = sums[:, 0].astype(np.int64), sums[:, 1]
-            solution = ridge.solve_moments(sums[:, 2:].reshape(-1, side, side), self._ridge(sizes))
-            yield pa.record_batch(self._columns(batch["id"], sizes, partner_norms, *solution))
-
-    def _ridge(self, sizes: np.ndarray) -> np.ndarray:
-        return self.penalty * (sizes if self.penalty_per_rating else np.ones(len(sizes)))
-
-    def _columns(self, ids, sizes, partner_norms, weights, errors) -> dict:
-        own_penalty = self._ridge(sizes) * np.square(weights).sum(axis=1)
-        return {
-            "id": ids,
-            "rating_count": sizes,
-            **from_weights(weights),
-            "squared_error": errors,
-            "objective": errors + own_penalty + self.penalty * partner_norms,
-        }
+class Penalty(NamedTuple):
+    """The weight of an entity's squared bias and factors, per rating or else once in all."""
 
+    weight: float
+    per_rating: bool = True
 
-class HalfStep:
-    """The ratings laid out once for solving one side, `entity`, any number of times.
+    def of(self, rating_counts: np.ndarray) -> np.ndarray:
+        return self.weight * (rating_counts if self.per_rating else np.ones(len(rating_counts)))
 
-    The penalty on an entity's weights counts once per rating, or once in all if
-    `penalty_per_rating` is false.
-    """
 
-    def __init__(
-        self,
-        training: TrainingSet,
-        entity: str,
-        settings: ModelSettings,
-        penalty_per_rating: bool = True,
-    ) -> None:
+class Solved(NamedTuple):
+    """The output of a half-step's tasks, for the side named `entity`."""
+
+    entity: str
+    rows: DataFrame
+
+    def kept(self) -> Solved:
+        return Solved(self.entity, checkpoint(self.rows))
+
+    def factors(self) -> DataFrame:
+        """Each entity with its `rating_count`, `bias` and `features`."""
+        whole = self.rows.where("moments IS NULL OR size(moments) = 0")
+        return whole.selectExpr(f"id AS {self.entity}", "rating_count", "bias", "features")
+
+    def totals(self) -> tuple[float, np.ndarray, np.ndarray]:
+        """The squared error, and the `balance.gram` of the entities and of their partners."""
+        summed = _entry_sums(self.rows, "totals").toArrow().sort_by("entry")["value"].to_numpy()
+        side = math.isqrt(len(summed) // 2)
+        return float(summed[0]), *summed[1:].reshape(2, side, side)
+
+
+class HalfStep:
+    """The ratings laid out once for solving one side, `entity`, any number of times."""
+
+    def __init__(self, training: TrainingSet, entity: str, factor_count: int) -> None:
         self.entity = entity
         self.partner = training.subject if entity == "product_id" else "product_id"
-        self.solver = _Solver(settings.factor_count, settings.penalty, penalty_per_rating)
-
-        block_ratings = math.ceil(block_bytes(training.spark) / (8 * (settings.factor_count + 1)))
+        block_ratings = math.ceil(block_bytes(training.spark) / (8 * (factor_count + 1)))
+        shard_ratings = math.ceil(block_ratings * _SHARD_FRACTION)
         cores = training.spark.sparkContext.defaultParallelism
         self.block_count = max(
             math.ceil(training.rows / block_ratings),
             min(cores, 1 + training.rows // _SMALLEST_BLOCK),
         )
-        cells = training.residuals.selectExpr(
-            f"{entity} AS id", f"{self.partner} AS partner", "residual"
-        )
-        self.cells, self.has_splits = self._deal(cells, math.ceil(block_ratings * _SHARD_FRACTION))
-        self.routes = materialize(self.cells.select("partner", "block").distinct())
-
-    def _deal(self, cells: DataFrame, shard_ratings: int) -> tuple[DataFrame, bool]:
-        """Give each cell its `block`, salting the entities that have more than one shard."""
-        shards = cells.groupBy("id").agg(F.expr(f"ceil(count(1) / {shard_ratings}) AS shards"))
-        hot = materialize(shards.where("shards > 1"))
-        if not hot.rows:
-            block = f"pmod(hash(id), {self.block_count}) AS block"
-            return cells.selectExpr("*", block, "false AS is_split"), False
-        block = f"pmod(hash(id, pmod(hash(partner), coalesce(shards, 1))), {self.block_count})"
-        salted = cells.join(hot.lookup, "id", "left").selectExpr(
-            *cells.columns, f"{block} AS block", "shards IS NOT NULL AS is_split"
-        )
-        return checkpoint(salted), True
 
-    def solve(self, partners: DataFrame) -> DataFrame:
-        """The entities' best `bias` and `features`, given those of all their partners.
+        side = training.sides[entity]
+        self.has_splits = side.metrics["most_ratings"] > shard_ratings
+        if self.has_splits:
+            shards = side.frame.selectExpr(entity, f"ceil(rating_count / {shard_ratings}) AS shards")
+            hot = materialize(shards.where("shards > 1"))
+            self.cells = checkpoint(self._deal(training.residuals.join(hot.lookup, entity, "left")))
+        else:
+            self.cells = self._deal(training.residuals.selectExpr("*", "bigint(NULL) AS shards"))
+        self.routes = materialize(self.cells.selectExpr("partner", "block AS needed_in").distinct())
+
+    def _deal(self, residuals: DataFrame) -> DataFrame:
+        """Give each rating its `block`, salting the entities that have several `shards`."""
+        salt = f"pmod(hash({self.partner}), coalesce(shards, 1))"
+        return residuals.selectExpr(
+            f"{self.entity} AS id",
+            f"{self.partner} AS partner",
+            "residual",
+            f"pmod(hash({self.entity}, {salt}), {self.block_count}) AS block",
+            "shards IS NOT NULL AS is_split",
+        )
 
-        Each row also has its `rating_count`, and its ratings' `squared_error` and `objective`.
-        """
-        solved = (
+    def solve(
+        self, partners: DataFrame, penalty: Penalty, move: balance.Move | None = None
+    ) -> Solved:
+        """The entities' best weights, given those of all their partners after any `move`."""
+        schema = (
             f"id {dict(self.cells.dtypes)['id']}, rating_count bigint, bias double, "
-            "features array<double>, squared_error double, objective double"
+            "features array<double>, totals array<double>"
         )
         vectors = partners.selectExpr(f"{self.partner} AS partner", "bias", "features")
-        blocks = (
-            self._by_block(self.cells)
-            .cogroup(self._by_block(vectors.join(self.routes.lookup, "partner")))
-            .applyInArrow(partial(_Solver.solve_block, self.solver), f"{solved}, sums array<double>")
+        solved = (
+            self._by_block(self.cells, "block")
+            .cogroup(self._by_block(vectors.join(self.routes.lookup, "partner"), "needed_in"))
+            .applyInArrow(partial(_solve_block, penalty, move), f"{schema}, moments array<double>")
         )
         if self.has_splits:
-            blocks = checkpoint(blocks)
-            merged = _add_up(blocks).mapInArrow(self.solver.solve_sums, solved)
-            blocks = blocks.where("size(sums) = 0").drop("sums").unionByName(merged)
-        return blocks.drop("sums").withColumnRenamed("id", self.entity)
-
-    def _by_block(self, frame: DataFrame):
-        return frame.repartitionById(self.block_count, "block").groupBy("block")
-
-
-def _add_up(blocks: DataFrame) -> DataFrame:
-    """Sum each entity's `sums` entry by entry, so that no task receives all of its shards."""
-    return (
-        blocks.selectExpr("id", "posexplode(sums) AS (entry, value)")
-        .groupBy("id", "entry")
-        .agg(F.expr("sum(value) AS value"))
-        .groupBy("id")
-        .agg(F.expr("sort_array(collect_list(struct(entry, value))).value AS sums"))
-    )
+            solved = checkpoint(solved)
+            moments = "sort_array(collect_list(struct(entry, value))).value AS moments"
+            merged = _entry_sums(solved, "moments", "id").groupBy("id").agg(F.expr(moments))
+            solved = solved.unionByName(
+                merged.mapInArrow(partial(_solve_merged, penalty), schema), allowMissingColumns=True
+            )
+        return Solved(self.entity, solved)
+
+    def _by_block(self, frame: DataFrame, block: str) -> GroupedData:
+        return frame.repartitionById(self.block_count, block).groupBy(block)
+
+
+def _entry_sums(frame: DataFrame, arrays: str, *keys: str) -> DataFrame:
+    """Add up arrays as one row per `entry`, so that no task has to receive all of them."""
+    entries = frame.selectExpr(*keys, f"posexplode({arrays}) AS (entry, value)")
+    return entries.groupBy(*keys, "entry").agg(F.expr("sum(value) AS value"))
+
+
+def _solve_block(
+    penalty: Penalty, move: balance.Move | None, cells: pa.Table, partners: pa.Table
+) -> pa.Table:
+    """Solve a block's entities. Those that are split return their `moments` as well."""
+    cells = cells.sort_by([("id", "ascending"), ("partner", "ascending")])
+    runs = pc.run_end_encode(cells["id"].combine_chunks())
+    sizes = np.diff(runs.run_ends, prepend=0).astype(np.int64)
+    fixed = to_weights(partners) if move is None else move.apply(to_weights(partners))
+    rows = positions_in(cells["partner"], partners["partner"].combine_chunks())
+    problems = ridge.regressions(fixed, rows, cells["residual"].to_numpy(), sizes)
+    weights, errors = ridge.solve(problems, penalty.of(sizes))
+
+    split = cells["is_split"].to_numpy()[problems.starts]
+    moments = ridge.moments(problems.only(split))
+    grams = balance.gram(weights, sizes * ~split), balance.gram(fixed, np.bincount(rows))
+    columns = _output(runs.values, sizes, weights, errors[~split].sum(), grams)
+    return pa.table({**columns, "moments": to_lists(moments.ravel(), split * grams[0].size)})
+
+
+def _solve_merged(penalty: Penalty, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Solve split entities from their summed moments. Their blocks have counted the partners."""
+    for batch in batches:
+        flat = to_matrix(batch["moments"])
+        side = math.isqrt(flat.shape[1])
+        sizes = flat[:, 0].astype(np.int64)
+        weights, errors = ridge.solve_moments(flat.reshape(-1, side, side), penalty.of(sizes))
+        grams = balance.gram(weights, sizes), np.zeros((side, side))
+        yield pa.record_batch(_output(batch["id"], sizes, weights, errors.sum(), grams))
+
+
+def _output(
+    ids: pa.Array, sizes: np.ndarray, weights: np.ndarray, error: float, grams: tuple
+) -> dict:
+    """The columns of a task's output. The task's `totals` ride on its first row."""
+    totals = np.concatenate([[error], np.ravel(grams)])
+    on_first_row = to_lists(totals, (np.arange(len(ids)) == 0) * len(totals))
+    return {"id": ids, "rating_count": sizes, **from_weights(weights), "totals": on_first_row}
 
 
 def initial_products(training: TrainingSet, settings: ModelSettings) -> DataFrame:
@@ -168,19 +180,12 @@ def initial_products(training: TrainingSet, settings: ModelSettings) -> DataFram
     the penalty to carry part of them in the first factor. The factors also get noise, drawn from a
     hash of the id, of the size that explaining the remaining spread takes.
     """
-    products = materialize(
-        training.residuals.groupBy("product_id").agg(
-            F.expr("count(1) AS n"),
-            F.expr("avg(residual) AS level"),
-            F.expr("stddev_pop(residual) AS spread"),
-        ),
-        level="sqrt(sum(n * level * level) / sum(n))",
-        spread="sqrt(sum(n * spread * spread) / sum(n))",
-    )
-    bias_share = 1 / max(products.metrics["level"], 1.0)
+    products = training.sides["product_id"]
+    bias_share = 1 / max(products.metrics["typical_level"], 1.0)
     factor_share = math.sqrt(bias_share * (1 - bias_share))
-    width = f"sqrt(3 * greatest(spread, {products.metrics['spread']!r}D) / {settings.factor_count})"
-    noise = f"{width} * xxhash64(product_id, j, {settings.seed}) / pow(2, 63)"
+    spread = f"greatest(spread, {products.metrics['typical_spread']!r}D)"
+    uniform = f"xxhash64(product_id, j, {settings.seed}) / pow(2, 63)"
+    noise = f"sqrt(3 * {spread} / {settings.factor_count}) * {uniform}"
     factor = f"{noise} + if(j = 1, level * {factor_share!r}D, 0)"
     return products.frame.selectExpr(
         "product_id",
@@ -192,28 +197,31 @@ def initial_products(training: TrainingSet, settings: ModelSettings) -> DataFram
 def fit_in_blocks(
     training: TrainingSet, settings: ModelSettings, start: DataFrame | None = None
 ) -> Fit:
-    """Solve subjects, then products, in every pass. `start` must cover all rated products."""
+    """Solve subjects, then products, in every pass.
+
+    A fresh fit is rebalanced between passes. One from `start`, which must cover all rated
+    products, is not: its factors keep the meaning that they had in the model they came from.
+    """
     subject_step, product_step, products = in_parallel(
         training.spark,
-        lambda: HalfStep(training, training.subject, settings),
-        lambda: HalfStep(training, "product_id", settings),
-        lambda: initial_products(training, settings) if start is None else start,
+        lambda: HalfStep(training, training.subject, settings.factor_count),
+        lambda: HalfStep(training, "product_id", settings.factor_count),
+        lambda: checkpoint(initial_products(training, settings) if start is None else start),
     )
+    penalty, move = Penalty(settings.penalty), None
     history, products_by_pass = [], []
     while not settings.is_finished([progress.objective for progress in history]):
-        subjects = subject_step.solve(products)
-        solved = materialize(
-            product_step.solve(subjects),
-            objective="sum(objective)",
-            rmse="sqrt(sum(squared_error) / sum(rating_count))",
-        )
-        products = solved.frame.drop("squared_error", "objective")
+        subjects = subject_step.solve(products, penalty, move).factors()
+        solved = product_step.solve(subjects, penalty).kept()
+        products = solved.factors()
         products_by_pass.append(products)
-        history.append(Progress(solved.metrics["objective"], solved.metrics["rmse"]))
+        error, *grams = solved.totals()
+        objective = error + settings.penalty * balance.squared_weights(*grams)
+        history.append(Progress(objective, math.sqrt(error / training.rows)))
+        move = balance.best_move(*grams) if start is None else None
 
     # Only the last pass's subjects are kept: they are by far the larger side.
-    subjects = checkpoint(subjects.drop("squared_error", "objective"))
-    model = FactorModel(training.mean, subjects, products)
+    model = FactorModel(training.mean, checkpoint(subjects), products)
     return Fit(model, history, partial(_biases_by_epoch, products_by_pass))
 
 

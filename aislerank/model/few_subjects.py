@@ -2,7 +2,7 @@
 
 Every subject is then a hot key, so the ratings stay partitioned by product for the whole fit. A
 pass is a single Spark stage without a shuffle: each task solves its own products and returns the
-sums from which the subjects are solved. `subjects_if_few` checks that those sums are small.
+sums from which the subjects are solved. `has_few_subjects` checks that those sums are small.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.execution import broadcast_bytes, checkpoint
-from aislerank.functions import ridge
+from aislerank.functions import balance, ridge
 from aislerank.functions.arrays import from_weights, positions_in
 from aislerank.model.factor_model import FactorModel, Fit, Progress
 from aislerank.model.training_set import TrainingSet
@@ -44,17 +44,16 @@ def _task_count(training: TrainingSet) -> int:
     return min(training.spark.sparkContext.defaultParallelism, 1 + training.rows // _SMALLEST_TASK)
 
 
-def subjects_if_few(training: TrainingSet, settings: ModelSettings) -> pa.Table | None:
-    """The subjects and their `rating_count`, if all tasks' sums stay within the broadcast limit."""
+def has_few_subjects(training: TrainingSet, settings: ModelSettings) -> bool:
+    """Whether the sums of all tasks together stay well within the broadcast limit."""
     bytes_per_subject = 8 * (settings.factor_count + 2) ** 2 * _task_count(training)
-    most = broadcast_bytes(training.spark) // bytes_per_subject
-    counts = training.ratings.groupBy(training.subject).agg(F.expr("count(1) AS rating_count"))
-    found = counts.orderBy(training.subject).limit(most + 1).toArrow()
-    return found if len(found) <= most else None
+    sum_bytes = training.sides[training.subject].rows * bytes_per_subject
+    return sum_bytes <= broadcast_bytes(training.spark) / 2
 
 
-def fit_few_subjects(training: TrainingSet, settings: ModelSettings, subjects: pa.Table) -> Fit:
-    """Solve products, then subjects, in every pass. `subjects` is from `subjects_if_few`."""
+def fit_few_subjects(training: TrainingSet, settings: ModelSettings) -> Fit:
+    """Solve products, then subjects, in every pass."""
+    subjects = training.sides[training.subject].frame.toArrow().sort_by(training.subject)
     by_product = checkpoint(
         training.residuals.repartition(_task_count(training), "product_id")
         .groupBy("product_id")
@@ -69,10 +68,11 @@ def fit_few_subjects(training: TrainingSet, settings: ModelSettings, subjects: p
         starts.append(_Subjects(ids, weights, penalty))
         moments, product_gram = _run_pass(by_product, starts[-1])
         solved, errors = ridge.solve_moments(moments, penalty * counts)
-        norms = counts @ np.square(solved).sum(axis=1) + np.trace(product_gram)
-        objective = float(errors.sum() + settings.penalty * norms)
-        history.append(Progress(objective, math.sqrt(errors.sum() / training.rows)))
-        weights = _rebalance(solved, counts, product_gram)
+        subject_gram = balance.gram(solved, counts)
+        error = float(errors.sum())
+        objective = error + settings.penalty * balance.squared_weights(subject_gram, product_gram)
+        history.append(Progress(objective, math.sqrt(error / training.rows)))
+        weights = balance.best_move(subject_gram, product_gram).apply(solved)
 
     product_id = f"product_id {dict(by_product.dtypes)['product_id']}"
     products = by_product.mapInArrow(
@@ -100,25 +100,7 @@ def _run_pass(by_product: DataFrame, subjects: _Subjects) -> tuple[np.ndarray, n
     count, width = subjects.weights.shape
     per_task = by_product.mapInArrow(partial(_task_sums, subjects), "moments binary, gram binary")
     moments, gram = (sum(map(np.frombuffer, column)) for column in zip(*per_task.collect()))
-    return moments.reshape(count, width + 1, width + 1), gram.reshape(width, width)
-
-
-def _rebalance(weights: np.ndarray, counts: np.ndarray, product_gram: np.ndarray) -> np.ndarray:
-    """Shift and stretch the subjects' factors to where both sides together are penalised least.
-
-    The products can undo any such move exactly, so no prediction is lost. Plain alternation
-    needs hundreds of passes to drift there.
-    """
-    bias_overlap, gram = product_gram[0, 1:], product_gram[1:, 1:]
-    factors = weights[:, 1:]
-    stiffness = gram + counts.sum() * np.eye(len(gram))
-    factors = factors + np.linalg.solve(stiffness, bias_overlap - counts @ factors)
-
-    energy, axes = np.linalg.eigh(gram)
-    root_counts = np.sqrt(counts)[:, None]
-    stretched = (root_counts * factors) @ (axes * np.sqrt(np.maximum(energy, 0.0)))
-    left, strength, right = np.linalg.svd(stretched, full_matrices=False)
-    return np.column_stack([weights[:, 0], (left * np.sqrt(strength)) @ right / root_counts])
+    return moments.reshape(count, width + 1, width + 1), gram.reshape(width + 1, width + 1)
 
 
 def _cells(subjects: _Subjects, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -137,7 +119,7 @@ def _solve_products(
 
 def _task_sums(subjects: _Subjects, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     count, width = subjects.weights.shape
-    moments, gram = np.zeros((count, width + 1, width + 1)), np.zeros((width, width))
+    moments, gram = np.zeros((count, width + 1, width + 1)), np.zeros((width + 1, width + 1))
     for batch in batches:
         raters, residuals, sizes = _cells(subjects, batch)
         products = _solve_products(subjects, raters, residuals, sizes)
@@ -145,7 +127,7 @@ def _task_sums(subjects: _Subjects, batches: Iterator[pa.RecordBatch]) -> Iterat
         rated = np.repeat(np.arange(len(sizes)), sizes)[by_rater]
         per_rater = np.bincount(raters, minlength=count)
         moments += ridge.moments(ridge.regressions(products, rated, residuals[by_rater], per_rater))
-        gram += (products.T * sizes) @ products
+        gram += balance.gram(products, sizes)
     yield pa.record_batch({"moments": [moments.tobytes()], "gram": [gram.tobytes()]})
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 
 from aislerank.execution import checkpoint, in_parallel, measure
 from aislerank.model.biases import fit_biases
-from aislerank.model.blocked import HalfStep, fit_in_blocks
-from aislerank.model.evaluation import cell_errors, rmse
+from aislerank.model.blocked import HalfStep, Penalty, fit_in_blocks
+from aislerank.model.evaluation import cell_errors
 from aislerank.model.factor_model import FactorModel, Fit
-from aislerank.model.few_subjects import fit_few_subjects, subjects_if_few
+from aislerank.model.few_subjects import fit_few_subjects, has_few_subjects
 from aislerank.model.training_set import TrainingSet
 from aislerank.settings import USER_MODEL, ModelSettings
 
@@ -26,10 +26,8 @@ def fit_factors(training: TrainingSet, settings: ModelSettings = USER_MODEL) ->
     """Minimise the objective. Without ratings, the model knows nobody and the history is empty."""
     if not training.rows:
         return _empty_fit(training)
-    subjects = subjects_if_few(training, settings)
-    if subjects is None:
-        return fit_in_blocks(training, settings)
-    return fit_few_subjects(training, settings, subjects)
+    solver = fit_few_subjects if has_few_subjects(training, settings) else fit_in_blocks
+    return solver(training, settings)
 
 
 class CheckedFit(NamedTuple):
@@ -46,13 +44,10 @@ def fit_against_baseline(training: TrainingSet, settings: ModelSettings = USER_M
     When biases explain nearly everything, the objective's optimum can trade some of that accuracy
     for smaller weights. The factors are then fitted to what the biases leave over instead.
     """
-
-    def fit_baseline() -> tuple[FactorModel, float | None]:
-        model = fit_biases(training, settings.penalty)
-        return model, rmse(cell_errors(model, training.ratings)).first().rmse
-
     fit, (baseline, bias_rmse) = in_parallel(
-        training.spark, lambda: fit_factors(training, settings), fit_baseline
+        training.spark,
+        lambda: fit_factors(training, settings),
+        lambda: fit_biases(training, settings.penalty),
     )
     if not training.rows:
         return CheckedFit(fit.model, None, None)
@@ -79,7 +74,7 @@ def continue_fit(training: TrainingSet, products: DataFrame, settings: ModelSett
     """Fit from saved product factors, keeping their length. Unsaved products start from zero."""
     if not training.rows:
         return _empty_fit(training)
-    settings = _matching(settings, products)
+    settings = replace(settings, factor_count=_factor_count(products) or settings.factor_count)
     start = (
         training.ratings.select("product_id")
         .distinct()
@@ -104,14 +99,13 @@ def fold_in(model: FactorModel, ratings: DataFrame, penalty: float = USER_MODEL.
     training = TrainingSet(
         usable.join(model.subjects, subject, "left_anti"), subject, model.global_mean
     )
-    settings = _matching(replace(USER_MODEL, penalty=penalty), model.products)
-    solved = HalfStep(training, subject, settings, penalty_per_rating=False).solve(model.products)
-    return checkpoint(solved.select(subject, "rating_count", "bias", "features"))
+    step = HalfStep(training, subject, _factor_count(model.products))
+    return step.solve(model.products, Penalty(penalty, per_rating=False)).kept().factors()
 
 
-def _matching(settings: ModelSettings, products: DataFrame) -> ModelSettings:
+def _factor_count(products: DataFrame) -> int:
     first = products.selectExpr("size(features) AS length").first()
-    return settings if first is None else replace(settings, factor_count=first.length)
+    return first.length if first else 0
 
 
 def _empty_fit(training: TrainingSet) -> Fit:

@@ -118,6 +118,7 @@ def top_k_unseen(
         # Keeping only the model's products bounds even the busiest subject's set by one shelf.
         seen_sets = (
             seen.join(shelves.products.lookup, "product_id", "left_semi")
+            .join(subjects, keys, "left_semi")
             .groupBy(*keys, shelves.shelf_of_product())
             .agg(F.expr("collect_set(product_id) AS seen"))
         )

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aislerank.execution import materialize
+from aislerank.execution import Measured, in_parallel, materialize
 
 
 class TrainingSet:
     """Ratings, one per subject and product, checkpointed for the many reads of a fit.
 
     `residuals` holds each rating minus `mean`, which is the mean rating unless one is given.
+    `sides` describes the entities of the subject column and of `product_id`: each one's
+    `rating_count`, mean residual (`level`) and standard deviation (`spread`).
     """
 
-    def __init__(self, ratings: DataFrame, subject: str = "user_id", mean: float | None = None):
+    def __init__(
+        self, ratings: DataFrame, subject: str = "user_id", mean: float | None = None
+    ) -> None:
         kept = materialize(
             ratings.select(subject, "product_id", "rating"),
             mean="coalesce(avg(rating), 0)",
@@ -25,6 +30,22 @@ class TrainingSet:
         self.rows = kept.rows
         self.mean = kept.metrics["mean"] if mean is None else mean
         self.deviation = kept.metrics["deviation"]
-        self.residuals = kept.frame.selectExpr(
-            subject, "product_id", f"rating - ({self.mean!r}D) AS residual"
+        self.residuals = kept.frame.select(
+            subject, "product_id", (F.col("rating") - self.mean).alias("residual")
+        )
+        subjects, products = in_parallel(
+            self.spark, lambda: self._describe(subject), lambda: self._describe("product_id")
+        )
+        self.sides = {subject: subjects, "product_id": products}
+
+    def _describe(self, entity: str) -> Measured:
+        return materialize(
+            self.residuals.groupBy(entity).agg(
+                F.expr("count(1) AS rating_count"),
+                F.expr("avg(residual) AS level"),
+                F.expr("stddev_pop(residual) AS spread"),
+            ),
+            most_ratings="coalesce(max(rating_count), 0)",
+            typical_level="sqrt(sum(rating_count * level * level) / sum(rating_count))",
+            typical_spread="sqrt(sum(rating_count * spread * spread) / sum(rating_count))",
         )

@@ -24,14 +24,24 @@ def label_rows(people: DataFrame) -> DataFrame:
     return with_labels(people).unpivot([], list(LABELS), "label_kind", "label")
 
 
+def label_codes(users: DataFrame) -> DataFrame:
+    """The users' labels, numbered from 0 in code point order within each `label_kind`."""
+    numbered = dense_index(label_rows(users), "label", within=["label_kind"])
+    return numbered.selectExpr("label_kind", "label", "int(dense_index) AS label_code")
+
+
 class CohortEncoder:
-    """Numbers the labels found among the registered users, and builds cohort keys from them."""
+    """Builds cohort keys from the `label_codes` of the registered users.
 
-    def __init__(self, users: DataFrame) -> None:
-        numbered = dense_index(label_rows(users), "label", within=["label_kind"])
-        self.codes = materialize(
-            numbered.selectExpr("label_kind", "label", "int(dense_index) AS label_code")
-        )
+    There are normally a dozen labels, which go into the query as a literal. Gender is free text,
+    though, so beyond `most_inline` labels the codes stay a table and are joined.
+    """
+
+    def __init__(self, users: DataFrame, most_inline: int = 64) -> None:
+        labels = materialize(label_rows(users).distinct())
+        is_inline = labels.rows <= most_inline and labels.is_small
+        self._labels = sorted(labels.frame.collect()) if is_inline else None
+        self._codes = None if is_inline else materialize(label_codes(users))
 
     def assign(self, people: DataFrame) -> DataFrame:
         """Add both labels and the `cohort` that they make."""
@@ -39,16 +49,20 @@ class CohortEncoder:
 
     def encode(self, labelled: DataFrame) -> DataFrame:
         """Add `cohort`, such as '2_1', which is null for a label that no user has."""
-        coded = labelled
-        for kind in LABELS:
-            codes = self.codes.lookup.where(f"label_kind = '{kind}'")
-            codes = codes.selectExpr(f"label AS {kind}", f"label_code AS _{kind}_code")
-            coded = coded.join(codes, kind, "left")
-        key = "concat(_age_band_code, '_', _gender_label_code) AS cohort"
+        coded = self._with_code(self._with_code(labelled, "age_band"), "gender_label")
+        key = "concat(_age_band, '_', _gender_label) AS cohort"
         return coded.selectExpr(*map(quoted, labelled.columns), key)
 
+    def _with_code(self, labelled: DataFrame, kind: str) -> DataFrame:
+        if self._labels is None:
+            codes = self._codes.lookup.where(f"label_kind = '{kind}'")
+            codes = codes.selectExpr(f"label AS {kind}", f"label_code AS _{kind}")
+            return labelled.join(codes, kind, "left")
+        known = F.array(*(F.lit(row.label) for row in self._labels if row.label_kind == kind))
+        return labelled.withColumn(f"_{kind}", F.nullifzero(F.array_position(known, F.col(kind))) - 1)
+
 
-def label_usage(encoder: CohortEncoder, users: DataFrame, targets: DataFrame) -> DataFrame:
+def label_usage(users: DataFrame, targets: DataFrame) -> DataFrame:
     """Every label of either table with its code, if any, and its number of rows in each."""
     return (
         label_rows(users)
@@ -59,15 +73,15 @@ def label_usage(encoder: CohortEncoder, users: DataFrame, targets: DataFrame) ->
             F.expr("count_if(is_user) AS user_rows"),
             F.expr("count_if(NOT is_user) AS target_rows"),
         )
-        .join(encoder.codes.lookup, ["label_kind", "label"], "left")
+        .join(label_codes(users), ["label_kind", "label"], "left")
         .select("label_kind", "label", "label_code", "user_rows", "target_rows")
     )
 
 
-def memberships(assigned_users: DataFrame) -> Measured:
-    """Each user's cohorts. Repeated profile rows become `copies`, so they multiply no join."""
-    known = assigned_users.where("user_id IS NOT NULL")
-    return materialize(known.groupBy("user_id", "cohort").agg(F.expr("count(1) AS copies")))
+def memberships(users: DataFrame) -> DataFrame:
+    """Each user's pairs of labels. Repeated profile rows become `copies` and multiply no join."""
+    known = with_labels(users).where("user_id IS NOT NULL")
+    return known.groupBy("user_id", *LABELS).agg(F.expr("count(1) AS copies"))
 
 
 def cohort_events(events: DataFrame, members: Measured) -> DataFrame:

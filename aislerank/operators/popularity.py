@@ -1,14 +1,11 @@
-"""How popular each product is, and the product score that popularity is part of.
-
-Every step starts from `product_activity`, the only one that reads the logs. Figures over all
-products enter as scalar subqueries, so callers should checkpoint the activity table first.
-"""
+"""How popular each product is, and the product score that popularity is part of."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislerank.execution import Measured, materialize
 from aislerank.functions.scoring import soften
 from aislerank.operators.events import IS_CLICK, IS_PURCHASE, with_weights
 
@@ -37,61 +34,66 @@ def product_activity(events: DataFrame, subject: str = "user_id") -> DataFrame:
     )
 
 
-def purchase_popularity(activity: DataFrame) -> DataFrame:
-    """Each bought product's purchases, relative to the number of products that were bought."""
-    return (
-        activity.where("bought")
-        .select("product_id", "purchase_cnt", _products_that(activity, "bought").alias("tot_pur"))
-        .selectExpr("*", f"purchase_cnt / tot_pur * {PURCHASE_RATE_SCALE} AS pur_rate")
-    )
-
-
-def click_popularity(activity: DataFrame) -> DataFrame:
-    """Each clicked product's clicks, relative to the number of products that were clicked."""
-    return (
-        activity.where("clicked")
-        .select("product_id", "click_total", _products_that(activity, "clicked").alias("tot_click"))
-        .selectExpr("*", f"click_total / tot_click * {CLICK_RATE_SCALE} AS click_rate")
-    )
-
-
-def _products_that(activity: DataFrame, condition: str) -> Column:
-    return activity.selectExpr(f"count_if({condition})").scalar()
-
-
-def blend_popularity(activity: DataFrame) -> DataFrame:
-    """Each clicked product's `raw_popularity`: its purchases per click times both of its rates."""
-    scale = PURCHASE_RATE_SCALE * CLICK_RATE_SCALE
-    divisor = activity.selectExpr("double(count_if(clicked)) * greatest(count_if(bought), 1)")
-    raw = F.expr(f"{scale} * {_WEIGHT}") / divisor.scalar()
-    return activity.where("clicked").select(
-        "product_id", "click_total", "purchase_cnt", raw.alias("raw_popularity")
-    )
+class Popularity:
+    """The popularity figures that follow from a `product_activity` table.
 
+    The table is checkpointed, and the same job takes the few statistics over all products.
+    """
 
-def scale_popularity(activity: DataFrame) -> DataFrame:
-    """Each clicked product's raw popularity as a population z-score, and softened as `pop_rate`."""
-    clicked = activity.where("clicked").selectExpr("*", f"{_WEIGHT} AS weight")
-    spread = clicked.selectExpr("struct(avg(weight) AS mean, stddev_pop(weight) AS deviation)")
-    z_score = "coalesce(try_divide(weight - spread.mean, spread.deviation), 0) AS z"
-    return (
-        clicked.withColumn("spread", spread.scalar())
-        .selectExpr("product_id", "click_total", "purchase_cnt", z_score)
-        .withColumn("pop_rate", soften(F.col("z")))
-    )
+    def __init__(self, activity: DataFrame) -> None:
+        kept = materialize(
+            activity.selectExpr("*", f"if(clicked, {_WEIGHT}, NULL) AS weight"),
+            clicked="count(if(clicked, 1, NULL))",
+            bought="count(if(bought, 1, NULL))",
+            mean="avg(weight)",
+            deviation="stddev_pop(weight)",
+        )
+        self.activity = kept.frame
+        self.overall = kept.metrics
+
+    def purchases(self) -> DataFrame:
+        """Each bought product's purchases, relative to the number of products that were bought."""
+        return (
+            self.activity.where("bought")
+            .selectExpr("product_id", "purchase_cnt", f"{self.overall['bought']}L AS tot_pur")
+            .selectExpr("*", f"purchase_cnt / tot_pur * {PURCHASE_RATE_SCALE} AS pur_rate")
+        )
 
+    def clicks(self) -> DataFrame:
+        """Each clicked product's clicks, relative to the number of products that were clicked."""
+        return (
+            self.activity.where("clicked")
+            .selectExpr("product_id", "click_total", f"{self.overall['clicked']}L AS tot_click")
+            .selectExpr("*", f"click_total / tot_click * {CLICK_RATE_SCALE} AS click_rate")
+        )
 
-def product_scores(activity: DataFrame, price_scores: DataFrame) -> DataFrame:
-    """`product_score`, cheapness plus popularity, for each clicked product of the catalogue."""
-    return (
-        scale_popularity(activity)
-        .join(price_scores, "product_id")
-        .selectExpr(
-            "product_id",
-            "click_total",
-            "purchase_cnt",
-            "relative_price",
-            "pop_rate",
-            "relative_price + pop_rate AS product_score",
+    def blended(self) -> DataFrame:
+        """Each clicked product's `raw_popularity`: its purchases per click times both its rates."""
+        divisor = max(1, self.overall["clicked"] * self.overall["bought"])
+        raw = F.col("weight") * (PURCHASE_RATE_SCALE * CLICK_RATE_SCALE) / divisor
+        return self._clicked_with(raw.alias("raw_popularity"))
+
+    def scaled(self) -> DataFrame:
+        """Raw popularity as a population z-score, 0 if all are equal, and softened as `pop_rate`."""
+        mean, deviation = self.overall["mean"], self.overall["deviation"]
+        z_score = (F.col("weight") - mean) / deviation if deviation else F.lit(0.0)
+        return self._clicked_with(z_score.alias("z"), soften(z_score).alias("pop_rate"))
+
+    def product_scores(self, price_scores: Measured) -> DataFrame:
+        """`product_score`, cheapness plus popularity, for each clicked catalogue product."""
+        return (
+            self.scaled()
+            .join(price_scores.lookup, "product_id")
+            .selectExpr(
+                "product_id",
+                "click_total",
+                "purchase_cnt",
+                "relative_price",
+                "pop_rate",
+                "relative_price + pop_rate AS product_score",
+            )
         )
-    )
+
+    def _clicked_with(self, *columns: Column) -> DataFrame:
+        clicked = self.activity.where("clicked")
+        return clicked.select("product_id", "click_total", "purchase_cnt", *columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.execution import materialize
+from aislerank.execution import Measured, materialize
 from aislerank.functions.scoring import cheapness, finite
 from aislerank.operators.ordering import (
     QUARTILES,
@@ -32,9 +32,9 @@ def relative_price(products: DataFrame) -> DataFrame:
     )
 
 
-def price_scores(products: DataFrame) -> DataFrame:
+def price_scores(products: DataFrame) -> Measured:
     """One `relative_price` per product: the mean over its rows, an undefined one counting as 0."""
-    return (
+    return materialize(
         relative_price(products)
         .where("product_id IS NOT NULL")
         .groupBy("product_id")

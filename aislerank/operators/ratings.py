@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.execution import materialize
+from aislerank.execution import Measured, materialize
 from aislerank.operators.events import IS_CLICK, with_weights
 
 
@@ -31,34 +31,29 @@ def interaction_totals(interactions: DataFrame, subject: str = "user_id") -> Dat
     )
 
 
-def product_row_counts(interactions: DataFrame, subject: str = "user_id") -> DataFrame:
-    """Per product, null included: `all_rows`, and the `row_count` of those with a subject."""
-    return interactions.groupBy("product_id").agg(
-        F.expr("sum(row_count) AS all_rows"),
-        F.expr(f"sum(if({subject} IS NULL, 0, row_count)) AS row_count"),
+def product_share(interactions: DataFrame, subject: str = "user_id") -> Measured:
+    """Each product's `row_count` with a known subject, and that as a fraction of all rows."""
+    counts = materialize(
+        interactions.groupBy("product_id").agg(
+            F.expr("sum(row_count) AS all_rows"),
+            F.expr(f"sum(if({subject} IS NULL, 0, row_count)) AS row_count"),
+        ),
+        all_rows="sum(all_rows)",
     )
+    share = F.col("row_count") / F.lit(counts.metrics["all_rows"])
+    known = counts.frame.where("product_id IS NOT NULL")
+    return counts.narrowed(known.select("product_id", "row_count", share.alias("product_share")))
 
 
-def product_share(row_counts: DataFrame) -> DataFrame:
-    """Each product's rows with a known subject, as a fraction of all rows."""
-    share = F.col("row_count") / row_counts.selectExpr("sum(all_rows)").scalar()
-    return row_counts.where("product_id IS NOT NULL").select(
-        "product_id", "row_count", share.alias("product_share")
-    )
-
-
-def rate(totals: DataFrame, scores: DataFrame, subject: str = "user_id") -> DataFrame:
+def rate(totals: DataFrame, scores: Measured, subject: str = "user_id") -> DataFrame:
     """Rate each subject's scored products: product score + 1 + total measure * product share.
 
-    `totals`, the result of `interaction_totals`, is read more than once and should be checkpointed.
+    `totals`, the result of `interaction_totals`, is read twice and should be checkpointed.
     """
-    shares = product_share(product_row_counts(totals, subject))
-    per_product = materialize(
-        shares.join(scores, "product_id").select("product_id", "product_share", "product_score")
-    )
     return (
         totals.where(f"{subject} IS NOT NULL")
-        .join(per_product.lookup, "product_id")
+        .join(product_share(totals, subject).lookup, "product_id")
+        .join(scores.lookup, "product_id")
         .selectExpr(
             subject,
             "product_id",

@@ -10,9 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.execution import Measured, checkpoint, in_parallel
-from aislerank.operators import attribution, cohorts, popularity, ratings, routing
+from aislerank.execution import Measured, checkpoint, in_parallel, materialize
+from aislerank.operators import attribution, cohorts, ratings, routing
 from aislerank.operators.events import as_events, combine_logs, condense, drop_outliers
+from aislerank.operators.popularity import Popularity, product_activity
 from aislerank.operators.prices import price_scores
 from aislerank.settings import CLICK, COHORT_TIERS, LIMITS, PURCHASE, OutlierLimits
 from aislerank.sources.schemas import CLICK_LOG, PRODUCTS, PURCHASE_LOG, TARGET_USERS, USER_PROFILES
@@ -36,24 +37,30 @@ class Features:
     def conversions(self) -> DataFrame:
         return attribution.conversions(self.events, self.subject)
 
-    def scores(self) -> DataFrame:
+    def scores(self) -> Measured:
         """Each clicked catalogue product's `relative_price`, `pop_rate` and `product_score`."""
-        activity, prices = in_parallel(
+        popularity, prices = in_parallel(
             self.events.sparkSession,
-            lambda: checkpoint(popularity.product_activity(self.events, self.subject)),
+            lambda: Popularity(product_activity(self.events, self.subject)),
             lambda: price_scores(self.products),
         )
-        return popularity.product_scores(activity, prices).drop("click_total", "purchase_cnt")
+        return materialize(popularity.product_scores(prices).drop("click_total", "purchase_cnt"))
+
+    def conversion_interactions(self) -> DataFrame:
+        return ratings.conversion_interactions(self.conversions(), self.subject)
+
+    def click_interactions(self) -> DataFrame:
+        return ratings.click_interactions(self.events, self.subject)
 
     def purchase_ratings(self) -> DataFrame:
-        return self._rate(self._conversion_interactions())[0]
+        return self._rate(self.conversion_interactions())[0]
 
     def click_ratings(self) -> DataFrame:
-        return self._rate(self._click_interactions())[0]
+        return self._rate(self.click_interactions())[0]
 
     def purchase_and_click_ratings(self) -> list[DataFrame]:
         """Both rating tables, sharing the work of scoring the products."""
-        return self._rate(self._conversion_interactions(), self._click_interactions())
+        return self._rate(self.conversion_interactions(), self.click_interactions())
 
     def store(self, path: str) -> StoredFeatures:
         """Write `conversions` and `product_scores` under `path`, and read them back."""
@@ -68,22 +75,14 @@ class Features:
             *in_parallel(
                 spark,
                 lambda: stored("conversions", self.conversions()),
-                lambda: stored("product_scores", self.scores()),
+                lambda: stored("product_scores", self.scores().frame),
             )
         )
 
-    def _conversion_interactions(self) -> DataFrame:
-        return ratings.conversion_interactions(self.conversions(), self.subject)
-
-    def _click_interactions(self) -> DataFrame:
-        return ratings.click_interactions(self.events, self.subject)
-
     def _rate(self, *interactions: DataFrame) -> list[DataFrame]:
         spark = self.events.sparkSession
         summed = (ratings.interaction_totals(rows, self.subject) for rows in interactions)
-        scores, *totals = in_parallel(
-            spark, lambda: checkpoint(self.scores()), *(partial(checkpoint, s) for s in summed)
-        )
+        scores, *totals = in_parallel(spark, self.scores, *(partial(checkpoint, s) for s in summed))
         return in_parallel(spark, *(partial(ratings.rate, t, scores, self.subject) for t in totals))
 
 
@@ -138,7 +137,13 @@ class Shop:
 
     @cached_property
     def members(self) -> Measured:
-        return cohorts.memberships(self.encoder.assign(self.users))
+        """Each `user_id` with each `cohort` that it belongs to, and its `copies` there."""
+        encoder, labelled = in_parallel(
+            self.users.sparkSession,
+            lambda: self.encoder,
+            lambda: materialize(cohorts.memberships(self.users)),
+        )
+        return labelled.narrowed(encoder.encode(labelled.frame).drop(*cohorts.LABELS))
 
     @cached_property
     def user_features(self) -> Features:
@@ -148,10 +153,13 @@ class Shop:
     def cohort_features(self) -> Features:
         """Features of the cohorts. Their scores differ from the users', who need no profile.
 
-        The logs are read once here; what remains is bounded by cohorts, products and days.
+        If finding the cohorts takes a shuffle of the logs, it is done once, and what is kept is
+        bounded by cohorts, products and days. A broadcast join is cheaper to repeat than to keep.
         """
         keyed = cohorts.cohort_events(self.events, self.members)
-        return Features(checkpoint(condense(keyed, "cohort")), self.products, "cohort")
+        if not self.members.is_small:
+            keyed = checkpoint(condense(keyed, "cohort"))
+        return Features(keyed, self.products, "cohort")
 
     @cached_property
     def warm_users(self) -> Measured:

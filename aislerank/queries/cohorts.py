@@ -37,7 +37,7 @@ def clean_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code of each label, and how many user and target rows carry it."""
     shop = Shop.from_folder(spark, data_dir)
-    return cohorts.label_usage(shop.encoder, shop.users, shop.targets)
+    return cohorts.label_usage(shop.users, shop.targets)
 
 
 def assign_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def attribute_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase that clicks led to, with the sum of those clicks."""
-    return attribution.collapse_conversions(attribute_clicks(spark, data_dir))
+    return Shop.from_folder(spark, data_dir).user_features.conversions()
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislerank.execution import checkpoint
-from aislerank.operators import baseline, popularity, prices
+from aislerank.operators import baseline, prices
 from aislerank.operators.attribution import converted_pairs
+from aislerank.operators.popularity import Popularity, product_activity
 from aislerank.plans.features import Shop
 
 
-def _activity(events: DataFrame) -> DataFrame:
-    return checkpoint(popularity.product_activity(events))
-
-
 def category_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the list prices in each category."""
     return prices.category_price_stats(Shop.from_folder(spark, data_dir).products)
@@ -32,37 +28,37 @@ def relative_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bought product's number of purchases and purchase rate."""
-    return popularity.purchase_popularity(_activity(Shop.from_folder(spark, data_dir).purchases))
+    return Popularity(product_activity(Shop.from_folder(spark, data_dir).purchases)).purchases()
 
 
 def click_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clicked product's number of clicks and click rate."""
-    return popularity.click_popularity(_activity(Shop.from_folder(spark, data_dir).clicks))
+    return Popularity(product_activity(Shop.from_folder(spark, data_dir).clicks)).clicks()
 
 
 def blend_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clicked product's two rates blended into one raw popularity."""
-    return popularity.blend_popularity(_activity(Shop.from_folder(spark, data_dir).events))
+    return Popularity(product_activity(Shop.from_folder(spark, data_dir).events)).blended()
 
 
 def scale_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clicked product's popularity on a scale that can be added to its price score."""
-    scaled = popularity.scale_popularity(_activity(Shop.from_folder(spark, data_dir).events))
+    scaled = Popularity(product_activity(Shop.from_folder(spark, data_dir).events)).scaled()
     return scaled.select("product_id", "z", "pop_rate")
 
 
 def product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheapness plus popularity of each clicked catalogue product: the base of all its ratings."""
-    return Shop.from_folder(spark, data_dir).user_features.scores()
+    return Shop.from_folder(spark, data_dir).user_features.scores().frame
 
 
 def cohort_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product scores of the cohort tiers, which see only users with a profile."""
-    return Shop.from_folder(spark, data_dir).cohort_features.scores()
+    return Shop.from_folder(spark, data_dir).cohort_features.scores().frame
 
 
 def best_scored_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every target, the top-scored products they have not converted on. Needs no model."""
     shop = Shop.from_folder(spark, data_dir)
-    scores = shop.user_features.scores()
+    scores = shop.user_features.scores().frame
     return baseline.best_scored_unseen(shop.targets, scores, converted_pairs(shop.events))

@@ -4,27 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislerank.execution import checkpoint, map_in_parallel
-from aislerank.operators import attribution, matrix, ratings
+from aislerank.execution import map_in_parallel
+from aislerank.operators import matrix, ratings
 from aislerank.plans.features import Shop
 from aislerank.queries.common import stack
 
 
 def _interactions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    events = Shop.from_folder(spark, data_dir).events
-    return {
-        "conversion": ratings.conversion_interactions(attribution.conversions(events)),
-        "click": ratings.click_interactions(events),
-    }
+    features = Shop.from_folder(spark, data_dir).user_features
+    return {"conversion": features.conversion_interactions(), "click": features.click_interactions()}
 
 
 def product_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's part of all conversions and of all click rows, which weighs its ratings."""
-
-    def shares(interactions: DataFrame) -> DataFrame:
-        return ratings.product_share(checkpoint(ratings.product_row_counts(interactions)))
-
-    return stack("basis", map_in_parallel(spark, shares, _interactions(spark, data_dir)))
+    shares = map_in_parallel(spark, ratings.product_share, _interactions(spark, data_dir))
+    return stack("basis", {basis: table.frame for basis, table in shares.items()})
 
 
 def interaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:

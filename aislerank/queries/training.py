@@ -54,7 +54,8 @@ def mask_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline for the user ratings: their mean and an offset per user and product."""
     training = TrainingSet(purchase_ratings(spark, data_dir))
-    return model_rows(biases.fit_biases(training)).drop("features")
+    model, _ = biases.fit_biases(training)
+    return model_rows(model).drop("features")
 
 
 def fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:

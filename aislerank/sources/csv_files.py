@@ -22,6 +22,15 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Every file's header must match and every value must parse. Python's spellings of the special
+# numbers are accepted besides Java's.
+_STRICT_READING = {
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "nanValue": "nan",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+}
 _RESULT_COLUMNS = {"tier": "string", "list_size": "int", "recommendation": "string"}
 
 
@@ -113,7 +122,7 @@ def _read_csv(spark: SparkSession, path: str, known: Mapping[str, str]) -> DataF
         raise ValueError(f"{path} has no header")
     # Text may span lines, which stops Spark from splitting a file. The logs hold none.
     has_text = any(kind == "string" and not name.endswith("_id") for name, kind in columns.items())
-    reader = spark.read.options(**_DIALECT, multiLine=has_text, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, **_STRICT_READING, multiLine=has_text)
     table = reader.schema(ddl(columns)).csv(path)
     return table.selectExpr(*(_without_nan(name, kind) for name, kind in columns.items()))
 

@@ -14,9 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aislerank.execution import Measured, checkpoint
+from aislerank.execution import Measured
 from aislerank.operators.cohorts import cohort_events, daily_activity
-from aislerank.operators.popularity import product_activity, product_scores
+from aislerank.operators.popularity import Popularity, product_activity
 from aislerank.operators.prices import price_scores
 from aislerank.plans.ingest import LogStore
 from aislerank.plans.serving import ModelServer
@@ -44,10 +44,10 @@ def track_product_scores(
     Stream state is one row of totals per product. A single purchase moves the mean and deviation
     behind every z-score, so each batch scores all products anew from those totals.
     """
-    prices = checkpoint(price_scores(products))
+    prices = price_scores(products)
 
     def rescore(activity: DataFrame, number: int) -> None:
-        table.write(product_scores(checkpoint(activity), prices).drop("relative_price"), number)
+        table.write(Popularity(activity).product_scores(prices).drop("relative_price"), number)
 
     return _start(product_activity(events), rescore, table.path, interval, output_mode="complete")
 

@@ -1,10 +1,10 @@
-"""Sessions, DuckDB connections and comparisons that the tests share."""
+"""Small tables, DuckDB and comparisons that the tests share."""
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,38 +12,53 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from aislerank.execution import BLOCK_BYTES, BROADCAST_BYTES
 from aislerank.sources.schemas import SCHEMAS
 
+# Under these settings a few hundred rows take the paths that are meant for billions.
+NOTHING_FITS = {BROADCAST_BYTES: 0, BLOCK_BYTES: 4096, "spark.sql.autoBroadcastJoinThreshold": -1}
 
-def local_session() -> SparkSession:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "6g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+_ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<bigint>": pa.list_(pa.int64()),
+    "array<string>": pa.list_(pa.string()),
+    "array<double>": pa.list_(pa.float64()),
+}
 
 
 def sample_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def arrow_table(records: Iterable[tuple], columns: dict[str, str]) -> pa.Table:
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
+    return pa.Table.from_pylist([dict(zip(columns, record)) for record in records], schema)
+
+
+def frame(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame from tuples, with a schema like 'id bigint, name string' or a table's name."""
+    columns = SCHEMAS.get(schema) or dict(column.split() for column in schema.split(","))
+    return spark.createDataFrame(arrow_table(records, columns))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
-    """Apply session settings, none of which the session has set itself, for a while."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in settings:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
@@ -55,7 +70,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 
 
 def rows(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
-    """A table's rows, or the given columns of them, as tuples in a fixed order."""
+    """A table's rows, or the given columns of them, as tuples in ascending order."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
     values = (table[name].to_pylist() for name in columns or table.column_names)
     return sorted(zip(*values), key=_sort_key)
@@ -68,9 +83,10 @@ def _sort_key(row: tuple) -> tuple:
 
 
 def assert_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-9) -> None:
+    """`actual`, as `rows` returns it, equals `expected` in some order."""
     assert len(actual) == len(expected)
-    for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        assert _is_close(got, wanted, tolerance), f"{got} != {wanted}"
+    for got, wanted in zip(actual, sorted(expected, key=_sort_key)):
+        assert got == wanted or _is_close(got, wanted, tolerance), f"{got} != {wanted}"
 
 
 def _is_close(got: object, wanted: object, tolerance: float) -> bool:
