@@ -22,11 +22,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--output", required=True, metavar="FOLDER")
     add("--work", metavar="FOLDER", help="where finished stages are kept for a restart")
     add("--list-length", type=int, default=JOB.list_length, help="products per list")
-    add("--user-factors", type=int, default=JOB.user_model.factor_count, help="user model size")
-    add("--cohort-factors", type=int, default=JOB.cohort_model.factor_count, help="cohort model size")
+    add("--user-factors", type=int, default=JOB.user_model.factor_count, help="model size")
+    add("--cohort-factors", type=int, default=JOB.cohort_model.factor_count, help="model size")
     add("--penalty", type=float, default=JOB.user_model.penalty, help="L2 weight of all models")
-    add("--click-limit", type=int, default=JOB.limits.click, help="least implausible click count")
-    add("--purchase-limit", type=int, default=JOB.limits.purchase, help="least implausible quantity")
+    add("--click-limit", type=int, default=JOB.limits.click, help="outliers start here")
+    add("--purchase-limit", type=int, default=JOB.limits.purchase, help="outliers start here")
     add("--rank-with-biases", action="store_true", help="rank by the whole predicted rating")
     add("--text-ids", action="store_true", help="read user and product ids as text")
     add("--timestamps", action="store_true", help="read dt as a timestamp instead of a date")

@@ -21,6 +21,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from aislerank.functions.text import quoted
+
 BROADCAST_BYTES = "spark.aislerank.broadcastBytes"
 BLOCK_BYTES = "spark.aislerank.blockBytes"
 _MEBIBYTE = 1 << 20
@@ -116,18 +118,19 @@ def materialize(frame: DataFrame, **metrics: str) -> Measured:
 
 
 def _aggregates(frame: DataFrame, metrics: dict[str, str]) -> list[Column]:
-    row_bytes = " + ".join(["16L", *(_field_bytes(name, kind) for name, kind in frame.dtypes)])
-    wanted = {"rows": "count(1)", "size": f"sum({row_bytes})", **metrics}
+    fields = " + ".join(_field_bytes(quoted(name), kind) for name, kind in frame.dtypes)
+    wanted = {"rows": "count(1)", "size": f"sum(16L + {fields})", **metrics}
     return [F.expr(f"{aggregate} AS `{name}`") for name, aggregate in wanted.items()]
 
 
-def _field_bytes(name: str, kind: str) -> str:
+def _field_bytes(column: str, kind: str) -> str:
     if kind == "string":
-        return f"16 + coalesce(octet_length(`{name}`), 0)"
+        return f"16 + coalesce(octet_length({column}), 0)"
     if kind == "array<string>":
-        return f"24 + coalesce(16 * array_size(`{name}`) + octet_length(concat_ws('', `{name}`)), 0)"
+        characters = f"octet_length(concat_ws('', {column}))"
+        return f"24 + coalesce(16 * array_size({column}) + {characters}, 0)"
     if kind.startswith("array"):
-        return f"24 + coalesce(8 * array_size(`{name}`), 0)"
+        return f"24 + coalesce(8 * array_size({column}), 0)"
     return "8"
 
 

@@ -27,7 +27,8 @@ class Move(NamedTuple):
 def gram(weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The outer products of [1, bias, factors], summed once per rating. Additive over tasks."""
     table = np.column_stack([np.ones(len(weights)), weights])
-    return (table.T * counts) @ table
+    table *= np.sqrt(counts)[:, None]
+    return table.T @ table
 
 
 def squared_weights(*grams: np.ndarray) -> float:

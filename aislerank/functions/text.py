@@ -1,4 +1,4 @@
-"""Text forms of column names, product lists and shuffle keys."""
+"""Text forms of column names, numbers, product lists and shuffle keys."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def double(number: float) -> str:
+    """A number as a SQL literal that keeps all its digits."""
+    return f"double('{float(number)!r}')"
+
+
 def list_text(ids: str, text_ids: bool = False) -> Column:
     """An id list as a Python literal: [12, 7], or ['a', 'b'] when the ids are text."""
     items = F.transform(ids, _string_literal) if text_ids else F.col(ids).cast("array<string>")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from aislerank.execution import Measured, materialize
+from aislerank.functions.text import double
 from aislerank.model.factor_model import FactorModel
 from aislerank.model.training_set import TrainingSet
 from aislerank.settings import USER_MODEL
@@ -18,7 +19,8 @@ def fit_biases(
     Biases start at 0. A sweep sets each product's, then each subject's, to its `level`, the mean
     of what the other side leaves unexplained, shrunken by the penalty.
     """
-    bias = f"level / {1 + penalty!r}D"
+    bias = f"level / {double(1 + penalty)}"
+    squared_error = f"rating_count * (variance + pow(level - {bias}, 2))"
 
     def levels(entity: str, partner: str, partners: Measured) -> Measured:
         return materialize(
@@ -29,7 +31,7 @@ def fit_biases(
                 F.expr(f"avg(residual - {bias}) AS level"),
                 F.expr(f"var_pop(residual - {bias}) AS variance"),
             ),
-            rmse=f"sqrt(sum(rating_count * (variance + pow(level - {bias}, 2))) / sum(rating_count))",
+            rmse=f"sqrt(sum({squared_error}) / sum(rating_count))",
         )
 
     products = training.sides["product_id"]

@@ -19,12 +19,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.execution import block_bytes, checkpoint, in_parallel, materialize
+from aislerank.execution import block_bytes, broadcast_bytes, checkpoint, in_parallel, materialize
 from aislerank.functions import balance, ridge
 from aislerank.functions.arrays import from_weights, positions_in, to_lists, to_matrix, to_weights
+from aislerank.functions.text import double
 from aislerank.model.factor_model import FactorModel, Fit, Progress
 from aislerank.model.training_set import TrainingSet
 from aislerank.settings import ModelSettings
@@ -72,7 +73,8 @@ class HalfStep:
     def __init__(self, training: TrainingSet, entity: str, factor_count: int) -> None:
         self.entity = entity
         self.partner = training.subject if entity == "product_id" else "product_id"
-        block_ratings = math.ceil(block_bytes(training.spark) / (8 * (factor_count + 1)))
+        vector_bytes = 8 * (factor_count + 1)
+        block_ratings = math.ceil(block_bytes(training.spark) / vector_bytes)
         shard_ratings = math.ceil(block_ratings * _SHARD_FRACTION)
         cores = training.spark.sparkContext.defaultParallelism
         self.block_count = max(
@@ -83,12 +85,17 @@ class HalfStep:
         side = training.sides[entity]
         self.has_splits = side.metrics["most_ratings"] > shard_ratings
         if self.has_splits:
-            shards = side.frame.selectExpr(entity, f"ceil(rating_count / {shard_ratings}) AS shards")
-            hot = materialize(shards.where("shards > 1"))
+            shards = f"ceil(rating_count / {shard_ratings}) AS shards"
+            hot = materialize(side.frame.selectExpr(entity, shards).where("shards > 1"))
             self.cells = checkpoint(self._deal(training.residuals.join(hot.lookup, entity, "left")))
         else:
             self.cells = self._deal(training.residuals.selectExpr("*", "bigint(NULL) AS shards"))
         self.routes = materialize(self.cells.selectExpr("partner", "block AS needed_in").distinct())
+        products = training.sides["product_id"]
+        catalogue_bytes = products.size + products.rows * vector_bytes
+        self.broadcasts_partners = (
+            self.partner == "product_id" and catalogue_bytes <= broadcast_bytes(training.spark)
+        )
 
     def _deal(self, residuals: DataFrame) -> DataFrame:
         """Give each rating its `block`, salting the entities that have several `shards`."""
@@ -109,10 +116,10 @@ class HalfStep:
             f"id {dict(self.cells.dtypes)['id']}, rating_count bigint, bias double, "
             "features array<double>, totals array<double>"
         )
-        vectors = partners.selectExpr(f"{self.partner} AS partner", "bias", "features")
         solved = (
-            self._by_block(self.cells, "block")
-            .cogroup(self._by_block(vectors.join(self.routes.lookup, "partner"), "needed_in"))
+            self.cells.repartitionById(self.block_count, "block")
+            .groupBy("block")
+            .cogroup(self._deliver(partners).groupBy("needed_in"))
             .applyInArrow(partial(_solve_block, penalty, move), f"{schema}, moments array<double>")
         )
         if self.has_splits:
@@ -124,8 +131,15 @@ class HalfStep:
             )
         return Solved(self.entity, solved)
 
-    def _by_block(self, frame: DataFrame, block: str) -> GroupedData:
-        return frame.repartitionById(self.block_count, block).groupBy(block)
+    def _deliver(self, partners: DataFrame) -> DataFrame:
+        """Each partner's weights in the partition of every block that needs them."""
+        vectors = partners.selectExpr(f"{self.partner} AS partner", "bias", "features")
+        if self.broadcasts_partners:
+            # Most blocks need most products, so a shuffle would send each one very often.
+            routes = self.routes.frame.repartitionById(self.block_count, "needed_in")
+            return routes.join(F.broadcast(vectors), "partner")
+        routed = vectors.join(self.routes.lookup, "partner")
+        return routed.repartitionById(self.block_count, "needed_in")
 
 
 def _entry_sums(frame: DataFrame, arrays: str, *keys: str) -> DataFrame:
@@ -183,13 +197,13 @@ def initial_products(training: TrainingSet, settings: ModelSettings) -> DataFram
     products = training.sides["product_id"]
     bias_share = 1 / max(products.metrics["typical_level"], 1.0)
     factor_share = math.sqrt(bias_share * (1 - bias_share))
-    spread = f"greatest(spread, {products.metrics['typical_spread']!r}D)"
+    spread = f"greatest(spread, {double(products.metrics['typical_spread'])})"
     uniform = f"xxhash64(product_id, j, {settings.seed}) / pow(2, 63)"
     noise = f"sqrt(3 * {spread} / {settings.factor_count}) * {uniform}"
-    factor = f"{noise} + if(j = 1, level * {factor_share!r}D, 0)"
+    factor = f"{noise} + if(j = 1, level * {double(factor_share)}, 0)"
     return products.frame.selectExpr(
         "product_id",
-        f"level * {bias_share!r}D AS bias",
+        f"level * {double(bias_share)} AS bias",
         f"transform(sequence(1, {settings.factor_count}), j -> {factor}) AS features",
     )
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from aislerank.execution import measure
+from aislerank.functions.text import double
 
 _NOT_KEYS = ("rating_count", "bias", "features")
 
@@ -45,7 +46,7 @@ class FactorModel:
         product is the whole prediction."""
         subject = product = "features"
         if with_biases:
-            subject = f"array({self.global_mean!r}D + bias, 1D) || features AS features"
+            subject = f"array({double(self.global_mean)} + bias, 1D) || features AS features"
             product = "array(1D, bias) || features AS features"
         return (
             self.subjects.selectExpr(*self.keys, subject),
@@ -68,7 +69,7 @@ class FactorModel:
                 *pairs.columns,
                 "_b IS NOT NULL AS known_subject",
                 "_c IS NOT NULL AS known_product",
-                f"{self.global_mean!r}D + {terms} AS prediction",
+                f"{double(self.global_mean)} + {terms} AS prediction",
             )
         )
 

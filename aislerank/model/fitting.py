@@ -88,7 +88,9 @@ def continue_fit(training: TrainingSet, products: DataFrame, settings: ModelSett
     return fit_in_blocks(training, settings, start)
 
 
-def fold_in(model: FactorModel, ratings: DataFrame, penalty: float = USER_MODEL.penalty) -> DataFrame:
+def fold_in(
+    model: FactorModel, ratings: DataFrame, penalty: float = USER_MODEL.penalty
+) -> DataFrame:
     """Weights for the rated subjects that a model lacks, leaving the model as it is.
 
     Only ratings of products that the model knows are used, and the penalty counts once per subject.

@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.execution import block_bytes, materialize, measure
@@ -28,44 +28,57 @@ Scored = Iterator[tuple[np.ndarray, dict]]
 Scorer = Callable[[Shelf, pa.RecordBatch], Scored]
 
 
-class _Shelves:
-    """The products' vectors, arranged so that any number of subjects can be scored against them."""
+class _Scoring:
+    """A model's vectors, with the products arranged on as many shelves as their size requires."""
 
-    def __init__(self, products: DataFrame) -> None:
+    def __init__(self, model: FactorModel, with_biases: bool) -> None:
+        self.keys = model.keys
+        self.subjects, products = model.vectors(with_biases)
+        self.spark = products.sparkSession
         self.products = measure(products)
         self.id_type = dict(products.dtypes)["product_id"]
-        self.shelf_bytes = block_bytes(products.sparkSession) / 2
-        self.count = 1 if self.products.is_small else self.products.pieces(self.shelf_bytes)
-
-    def shelf_of_product(self) -> Column:
-        return F.expr(f"pmod(hash(product_id), {self.count}) AS shelf")
-
-    def visits(self, subjects: DataFrame) -> DataFrame:
-        """Each subject once per `shelf`."""
-        return subjects.selectExpr("*", f"explode(sequence(0, {self.count - 1})) AS shelf")
-
-    def score(self, visits: DataFrame, keys: list[str], scorer: Scorer, columns: str) -> DataFrame:
-        """The subjects' keys and the scorer's `columns`. An empty shelf gives no rows."""
-        types = dict(visits.dtypes)
-        schema = ", ".join([*(f"{key} {types[key]}" for key in keys), columns])
+        self.shelf_bytes = block_bytes(self.spark) / 2
+        self.shelf_count = 1 if self.products.is_small else self.products.pieces(self.shelf_bytes)
+        self.shelf_of_product = F.expr(f"pmod(hash(product_id), {self.shelf_count}) AS shelf")
+
+    def run(self, scorer: Scorer, columns: str, seen: DataFrame | None = None) -> DataFrame:
+        """The subjects' keys and the scorer's `columns`, from every shelf that is not empty."""
+        types = dict(self.subjects.dtypes)
+        schema = ", ".join([*(f"{key} {types[key]}" for key in self.keys), columns])
         if not self.products.rows:
-            return visits.sparkSession.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema)
+        visits = self._visits(seen)
         if self.products.is_small:
             shelf = Shelf.of(self.products.frame.toArrow())
-            shared = visits.sparkSession.sparkContext.broadcast(tuple(shelf))
-            return visits.mapInArrow(partial(_score_batches, shared, keys, scorer), schema)
+            shared = self.spark.sparkContext.broadcast(tuple(shelf))
+            return visits.mapInArrow(partial(_score_batches, shared, self.keys, scorer), schema)
 
-        kept = materialize(visits)
-        group_count = kept.pieces(self.shelf_bytes * self.count)
-        group = f"pmod(hash({', '.join(keys)}), {group_count}) AS subject_group"
+        group_count = measure(self.subjects).pieces(self.shelf_bytes)
+        group = f"pmod(hash({', '.join(self.keys)}), {group_count}) AS subject_group"
         every_group = F.expr(f"explode(sequence(0, {group_count - 1})) AS subject_group")
-        copies = self.products.frame.select("*", self.shelf_of_product(), every_group)
+        copies = self.products.frame.select("*", self.shelf_of_product, every_group)
         return (
-            kept.frame.selectExpr("*", group)
+            visits.selectExpr("*", group)
             .groupBy("shelf", "subject_group")
             .cogroup(copies.groupBy("shelf", "subject_group"))
-            .applyInArrow(partial(_score_tile, keys, scorer), schema)
+            .applyInArrow(partial(_score_tile, self.keys, scorer), schema)
+        )
+
+    def _visits(self, seen: DataFrame | None) -> DataFrame:
+        """Each subject once per `shelf`, with the products that it has `seen` there."""
+        visits = self.subjects.selectExpr(
+            "*", f"explode(sequence(0, {self.shelf_count - 1})) AS shelf"
+        )
+        if seen is None:
+            return visits.selectExpr("*", f"cast(NULL AS array<{self.id_type}>) AS seen")
+        # Keeping only the model's products bounds even the busiest subject's set by one shelf.
+        seen_sets = (
+            seen.join(self.products.lookup, "product_id", "left_semi")
+            .join(self.subjects, self.keys, "left_semi")
+            .groupBy(*self.keys, self.shelf_of_product)
+            .agg(F.expr("collect_set(product_id) AS seen"))
         )
+        return visits.join(seen_sets, [*self.keys, "shelf"], "left")
 
 
 def _score_batches(
@@ -76,7 +89,9 @@ def _score_batches(
         yield from _score_batch(keys, scorer, shelf, subjects)
 
 
-def _score_tile(keys: list[str], scorer: Scorer, subjects: pa.Table, products: pa.Table) -> pa.Table:
+def _score_tile(
+    keys: list[str], scorer: Scorer, subjects: pa.Table, products: pa.Table
+) -> pa.Table:
     if not len(subjects) or not len(products):
         return pa.table({})
     (batch,) = subjects.combine_chunks().to_batches()
@@ -103,32 +118,19 @@ def top_k_unseen(
     ties go to the lower id. The pairs in `seen` are left out, so a list may be short or empty.
     With `recall`, only a shortlist is scored that finds about that fraction of the best products.
     """
-    keys = model.keys
-    subjects, products = model.vectors(with_biases)
-    shelves = _Shelves(products)
-    no_products = f"cast(array() AS array<{shelves.id_type}>)"
-    if not shelves.products.rows:
-        no_scores = "cast(array() AS array<double>) AS scores"
-        return subjects.selectExpr(*keys, f"{no_products} AS recommendation", no_scores)
-
-    visits = shelves.visits(subjects)
-    if seen is None:
-        visits = visits.selectExpr("*", f"{no_products} AS seen")
-    else:
-        # Keeping only the model's products bounds even the busiest subject's set by one shelf.
-        seen_sets = (
-            seen.join(shelves.products.lookup, "product_id", "left_semi")
-            .join(subjects, keys, "left_semi")
-            .groupBy(*keys, shelves.shelf_of_product())
-            .agg(F.expr("collect_set(product_id) AS seen"))
-        )
-        visits = visits.join(seen_sets, [*keys, "shelf"], "left")
-    columns = f"recommendation array<{shelves.id_type}>, scores array<double>"
-    lists = shelves.score(visits, keys, partial(_best_lists, length, recall), columns)
-    return lists if shelves.count == 1 else _merge_lists(lists, keys, length)
-
-
-def _best_lists(length: int, recall: float | None, shelf: Shelf, subjects: pa.RecordBatch) -> Scored:
+    scoring = _Scoring(model, with_biases)
+    types = {"recommendation": f"array<{scoring.id_type}>", "scores": "array<double>"}
+    if not scoring.products.rows:
+        empty = (f"cast(array() AS {kind}) AS {name}" for name, kind in types.items())
+        return model.subjects.selectExpr(*model.keys, *empty)
+    columns = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    lists = scoring.run(partial(_best_lists, length, recall), columns, seen)
+    return lists if scoring.shelf_count == 1 else _merge_lists(lists, model.keys, length)
+
+
+def _best_lists(
+    length: int, recall: float | None, shelf: Shelf, subjects: pa.RecordBatch
+) -> Scored:
     search = best_unseen if recall is None else partial(nearly_best_unseen, recall=recall)
     picks, scores = search(shelf, to_matrix(subjects["features"]), subjects["seen"], length)
     filled = scores > -np.inf
@@ -155,12 +157,16 @@ def ranked_rows(lists: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFra
     )
 
 
+def collect_ranked(ranked: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """The reverse of `ranked_rows`: each subject's few ranked rows as one `recommendation`."""
+    in_order = "sort_array(collect_list(struct(list_rank, product_id))).product_id"
+    return ranked.groupBy(*keys).agg(F.expr(f"{in_order} AS recommendation"))
+
+
 def predict_all(model: FactorModel) -> DataFrame:
     """The whole prediction matrix as rows, for export. `prediction_summary` is far smaller."""
-    subjects, products = model.vectors(with_biases=True)
-    shelves = _Shelves(products)
-    columns = f"product_id {shelves.id_type}, prediction double"
-    return shelves.score(shelves.visits(subjects), model.keys, _every_cell, columns)
+    scoring = _Scoring(model, with_biases=True)
+    return scoring.run(_every_cell, f"product_id {scoring.id_type}, prediction double")
 
 
 def _every_cell(shelf: Shelf, subjects: pa.RecordBatch) -> Scored:
@@ -172,11 +178,10 @@ def _every_cell(shelf: Shelf, subjects: pa.RecordBatch) -> Scored:
 
 def prediction_summary(model: FactorModel) -> DataFrame:
     """Per subject, the least, mean and greatest prediction over all products, and the best one."""
-    subjects, products = model.vectors(with_biases=True)
-    shelves = _Shelves(products)
-    columns = f"least double, total double, greatest double, best {shelves.id_type}"
-    summary = shelves.score(shelves.visits(subjects), model.keys, _row_summaries, columns)
-    if shelves.count > 1:
+    scoring = _Scoring(model, with_biases=True)
+    columns = f"least double, total double, greatest double, best {scoring.id_type}"
+    summary = scoring.run(_row_summaries, columns)
+    if scoring.shelf_count > 1:
         summary = summary.groupBy(model.keys).agg(
             F.expr("min(least) AS least"),
             F.expr("sum(total) AS total"),
@@ -185,9 +190,9 @@ def prediction_summary(model: FactorModel) -> DataFrame:
         )
     return summary.selectExpr(
         *model.keys,
-        f"{shelves.products.rows}L AS cell_count",
+        f"{scoring.products.rows}L AS cell_count",
         "least AS min_prediction",
-        f"try_divide(total, {shelves.products.rows}) AS mean_prediction",
+        f"try_divide(total, {scoring.products.rows}) AS mean_prediction",
         "greatest AS max_prediction",
         "best AS best_product_id",
     )

@@ -59,7 +59,8 @@ class CohortEncoder:
             codes = codes.selectExpr(f"label AS {kind}", f"label_code AS _{kind}")
             return labelled.join(codes, kind, "left")
         known = F.array(*(F.lit(row.label) for row in self._labels if row.label_kind == kind))
-        return labelled.withColumn(f"_{kind}", F.nullifzero(F.array_position(known, F.col(kind))) - 1)
+        position = F.array_position(known, F.col(kind))
+        return labelled.withColumn(f"_{kind}", F.nullifzero(position) - 1)
 
 
 def label_usage(users: DataFrame, targets: DataFrame) -> DataFrame:
@@ -146,5 +147,5 @@ def cohort_summary(
         "buyers": "is_member AND bought",
         "converters": "is_member AND converted",
     }
-    counts = (f"count(user_id) FILTER (WHERE {test}) AS {name}" for name, test in conditions.items())
+    counts = (f"count(user_id) FILTER (WHERE {who}) AS {name}" for name, who in conditions.items())
     return people.join(did, "user_id", "left").groupBy("cohort", *LABELS).agg(*map(F.expr, counts))

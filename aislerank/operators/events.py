@@ -38,6 +38,12 @@ def drop_outliers(events: DataFrame, limits: OutlierLimits = LIMITS) -> DataFram
     return events.where(is_plausible(limits))
 
 
+def distinct_pairs(events: DataFrame) -> DataFrame:
+    """The distinct known users and products that occur together."""
+    known = events.where("user_id IS NOT NULL AND product_id IS NOT NULL")
+    return known.select("user_id", "product_id").distinct()
+
+
 def with_weights(events: DataFrame) -> DataFrame:
     """Give plain events the weights of a single log row."""
     if "row_count" in events.columns:

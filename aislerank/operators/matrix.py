@@ -81,3 +81,10 @@ def unseen_candidates(ratings: DataFrame, subject: str) -> DataFrame:
         .join(F.broadcast(offered) if products.is_small else offered, "stripe")
         .selectExpr(subject, unseen)
     )
+
+
+def all_cells(ratings: DataFrame, subject: str) -> DataFrame:
+    """What unpivoting the pivoted ratings gives, without the wide rows and their size limit."""
+    rated = ratings.selectExpr(subject, "product_id", "rating", "true AS is_rated")
+    gaps = unseen_candidates(ratings, subject).selectExpr("*", "0D AS rating", "false AS is_rated")
+    return rated.unionByName(gaps)

@@ -19,7 +19,7 @@ _WEIGHT = "if(click_total = 0, 0D, double(purchase_cnt) * purchase_cnt)"
 
 
 def product_activity(events: DataFrame, subject: str = "user_id") -> DataFrame:
-    """Per product: whether it was clicked and bought, its clicks, and purchases by a known buyer."""
+    """Per product: whether it was clicked and bought, its clicks, and purchases with a buyer."""
     has_buyer = f"{IS_PURCHASE} AND {subject} IS NOT NULL"
     return (
         with_weights(events)
@@ -74,7 +74,7 @@ class Popularity:
         return self._clicked_with(raw.alias("raw_popularity"))
 
     def scaled(self) -> DataFrame:
-        """Raw popularity as a population z-score, 0 if all are equal, and softened as `pop_rate`."""
+        """Raw popularity as a population z-score (0 if all are equal), softened to `pop_rate`."""
         mean, deviation = self.overall["mean"], self.overall["deviation"]
         z_score = (F.col("weight") - mean) / deviation if deviation else F.lit(0.0)
         return self._clicked_with(z_score.alias("z"), soften(z_score).alias("pop_rate"))

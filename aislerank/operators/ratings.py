@@ -31,18 +31,9 @@ def interaction_totals(interactions: DataFrame, subject: str = "user_id") -> Dat
     )
 
 
-def product_share(interactions: DataFrame, subject: str = "user_id") -> Measured:
+def product_share(interactions: DataFrame, subject: str = "user_id") -> DataFrame:
     """Each product's `row_count` with a known subject, and that as a fraction of all rows."""
-    counts = materialize(
-        interactions.groupBy("product_id").agg(
-            F.expr("sum(row_count) AS all_rows"),
-            F.expr(f"sum(if({subject} IS NULL, 0, row_count)) AS row_count"),
-        ),
-        all_rows="sum(all_rows)",
-    )
-    share = F.col("row_count") / F.lit(counts.metrics["all_rows"])
-    known = counts.frame.where("product_id IS NOT NULL")
-    return counts.narrowed(known.select("product_id", "row_count", share.alias("product_share")))
+    return _with_share(_rows_per_product(interactions, subject)).frame
 
 
 def rate(totals: DataFrame, scores: Measured, subject: str = "user_id") -> DataFrame:
@@ -50,10 +41,11 @@ def rate(totals: DataFrame, scores: Measured, subject: str = "user_id") -> DataF
 
     `totals`, the result of `interaction_totals`, is read twice and should be checkpointed.
     """
+    # Unscored products stay until the shares are taken, because their rows count towards the whole.
+    counts = _rows_per_product(totals, subject).join(scores.lookup, "product_id", "left")
     return (
-        totals.where(f"{subject} IS NOT NULL")
-        .join(product_share(totals, subject).lookup, "product_id")
-        .join(scores.lookup, "product_id")
+        totals.join(_with_share(counts).lookup, "product_id")
+        .where(f"{subject} IS NOT NULL AND product_score IS NOT NULL")
         .selectExpr(
             subject,
             "product_id",
@@ -62,3 +54,17 @@ def rate(totals: DataFrame, scores: Measured, subject: str = "user_id") -> DataF
             "product_score + 1 + total_measure * product_share AS rating",
         )
     )
+
+
+def _rows_per_product(interactions: DataFrame, subject: str) -> DataFrame:
+    return interactions.groupBy("product_id").agg(
+        F.expr("sum(row_count) AS all_rows"),
+        F.expr(f"sum(if({subject} IS NULL, 0, row_count)) AS row_count"),
+    )
+
+
+def _with_share(counts: DataFrame) -> Measured:
+    kept = materialize(counts, all_rows="sum(all_rows)")
+    share = F.col("row_count") / F.lit(kept.metrics["all_rows"])
+    known = kept.frame.where("product_id IS NOT NULL")
+    return kept.narrowed(known.drop("all_rows").withColumn("product_share", share))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -83,20 +84,29 @@ class Features:
         spark = self.events.sparkSession
         summed = (ratings.interaction_totals(rows, self.subject) for rows in interactions)
         scores, *totals = in_parallel(spark, self.scores, *(partial(checkpoint, s) for s in summed))
-        return in_parallel(spark, *(partial(ratings.rate, t, scores, self.subject) for t in totals))
+
+        def rate(table: DataFrame) -> DataFrame:
+            return checkpoint(ratings.rate(table, scores, self.subject))
+
+        return in_parallel(spark, *(partial(rate, table) for table in totals))
 
 
 class Shop:
     """The five input tables, by name, and the first steps that all jobs share.
 
-    A table is touched only when a step needs it.
+    A table is touched only when a step needs it. With a `cutoff`, the shop knows only the events
+    dated before it.
     """
 
     def __init__(
-        self, tables: Mapping[str, DataFrame] | TableFolder, limits: OutlierLimits = LIMITS
+        self,
+        tables: Mapping[str, DataFrame] | TableFolder,
+        limits: OutlierLimits = LIMITS,
+        cutoff: date | None = None,
     ) -> None:
         self.tables = tables
         self.limits = limits
+        self.cutoff = cutoff
 
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str, limits: OutlierLimits = LIMITS) -> Shop:
@@ -121,15 +131,15 @@ class Shop:
 
     @cached_property
     def events(self) -> DataFrame:
-        return drop_outliers(self.raw_events, self.limits)
+        return self._usable(self.raw_events)
 
     @cached_property
     def clicks(self) -> DataFrame:
-        return drop_outliers(as_events(self.tables[CLICK_LOG], CLICK), self.limits)
+        return self._usable(as_events(self.tables[CLICK_LOG], CLICK))
 
     @cached_property
     def purchases(self) -> DataFrame:
-        return drop_outliers(as_events(self.tables[PURCHASE_LOG], PURCHASE), self.limits)
+        return self._usable(as_events(self.tables[PURCHASE_LOG], PURCHASE))
 
     @cached_property
     def encoder(self) -> cohorts.CohortEncoder:
@@ -172,6 +182,10 @@ class Shop:
         """The rating table of each cohort tier."""
         return dict(zip(COHORT_TIERS, self.cohort_features.purchase_and_click_ratings()))
 
+    def _usable(self, events: DataFrame) -> DataFrame:
+        plausible = drop_outliers(events, self.limits)
+        return plausible if self.cutoff is None else plausible.where(F.col("dt") < self.cutoff)
+
 
 def product_report(stored: StoredFeatures) -> DataFrame:
     """Per scored or converted product, its score and the totals of its users' conversions."""

@@ -8,6 +8,7 @@ cohort click model if it only clicked.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -45,7 +46,7 @@ _ADDED_COLUMNS = (*LABELS, "cohort", "tier", "list_size", "recommendation")
 
 
 class TrainedTier(NamedTuple):
-    """A model with the ratings that it was fitted to, which are also what its subjects have seen."""
+    """A model with the ratings that it was fitted to, which its subjects have therefore seen."""
 
     ratings: DataFrame
     model: FactorModel
@@ -91,22 +92,33 @@ class Recommender:
         steps = (partial(self._train, stages, tier, ratings[tier], "cohort") for tier in ratings)
         return dict(zip(ratings, in_parallel(self.spark, *steps)))
 
+    def train_for_serving(self) -> dict[str, FactorModel]:
+        """All tiers' models, with cohorts named by their labels, which outlast the cohort keys."""
+        personal, by_cohort = in_parallel(self.spark, self.train_user_tier, self.train_cohort_tiers)
+        labels = self.shop.encoder.assign(self.shop.users).select("cohort", *LABELS).distinct()
+
+        def by_labels(model: FactorModel) -> FactorModel:
+            return replace(model, subjects=labels.join(model.subjects, "cohort").drop("cohort"))
+
+        labelled = {name: by_labels(tier.model) for name, tier in by_cohort.items()}
+        return {USER_TIER: personal.model, **labelled}
+
     def recommend(self) -> DataFrame:
         """Every target row with its `tier`, `list_size` and `recommendation`."""
         personal, by_cohort = in_parallel(self.spark, self._personal_lists, self._cohort_lists)
         targets = self.shop.encoder.assign(self.shop.targets)
         served = routing.attach_lists(targets, {USER_TIER: personal, **by_cohort})
-        return with_list_size(served.drop(*LABELS, "cohort"))
+        return routing.with_list_size(served.drop(*LABELS, "cohort"))
 
     def recommend_warm(self) -> DataFrame:
         """A personal list for each distinct target who has purchase ratings."""
-        return with_list_size(self._personal_lists().frame)
+        return routing.with_list_size(self._personal_lists().frame)
 
     def recommend_cold(self) -> DataFrame:
         """The other target rows with their `cohort` and its list. No user model is trained."""
         cold, by_cohort = in_parallel(self.spark, self.shop.cold_targets, self._cohort_lists)
         served = routing.attach_lists(self.shop.encoder.assign(cold), by_cohort)
-        return with_list_size(served.drop(*LABELS))
+        return routing.with_list_size(served.drop(*LABELS))
 
     def recommend_from_own_clicks(self) -> DataFrame:
         """A personal list for each cold target who clicked, from a model of all users' clicks."""
@@ -117,7 +129,7 @@ class Recommender:
             return TrainedTier(training.ratings, fit.model)
 
         cold, tier = in_parallel(self.spark, self.shop.cold_targets, train)
-        return with_list_size(self._lists(tier, cold).frame)
+        return routing.with_list_size(self._lists(tier, cold).frame)
 
     def _train(self, stages: Stages, tier: str, ratings: DataFrame, subject: str) -> TrainedTier:
         settings = self.settings.model_for(tier)
@@ -167,16 +179,9 @@ def route_targets(shop: Shop, list_length: int = LIST_LENGTH) -> DataFrame:
     personal, by_cohort = in_parallel(
         spark,
         lambda: counts(shop.user_features.purchase_ratings(), "user_id"),
-        lambda: {tier: counts(ratings, "cohort") for tier, ratings in shop.cohort_ratings().items()},
+        lambda: map_in_parallel(spark, partial(counts, subject="cohort"), shop.cohort_ratings()),
     )
     targets = shop.encoder.assign(shop.targets).drop(*LABELS)
     offers = {USER_TIER: personal, **by_cohort}
     routed = routing.first_offer(targets, offers, "candidate_count", otherwise=F.lit(0))
     return routed.selectExpr("*", f"int(least(candidate_count, {list_length})) AS list_size")
-
-
-def with_list_size(served: DataFrame) -> DataFrame:
-    """End the table with `list_size` and `recommendation`."""
-    return served.selectExpr(
-        "* EXCEPT (recommendation)", "size(recommendation) AS list_size", "recommendation"
-    )

@@ -36,9 +36,10 @@ class ModelServer:
         self.list_length = list_length
 
     @classmethod
-    def from_tables(cls, tables: TableFolder) -> ModelServer:
-        """Serve from a folder that holds both the shop's tables and the model tables."""
-        return cls(Shop(tables), {tier: tier_ranking_model(tables, tier) for tier in TIERS})
+    def from_tables(cls, tables: TableFolder, models: TableFolder | None = None) -> ModelServer:
+        """Serve from model tables, which by default lie in the same folder as the shop's."""
+        by_tier = {tier: tier_ranking_model(models or tables, tier) for tier in TIERS}
+        return cls(Shop(tables), by_tier)
 
     @cached_property
     def seen(self) -> DataFrame:

@@ -95,7 +95,10 @@ class ListStore:
         touched = listed.join(new_events.select(_PAIR).distinct(), _PAIR, "left_semi")
         users = materialize(touched.select("user_id").distinct())
         events = old_events.unionByName(new_events, allowMissingColumns=True)
-        self.rank(users.frame, events.join(users.lookup, "user_id", "left_semi"))
+        if users.is_small:
+            # As a shuffled join, this would send all events of a hot account to one task.
+            events = events.join(users.lookup, "user_id", "left_semi")
+        self.rank(users.frame, events)
 
 
 class DailyActivityStore:

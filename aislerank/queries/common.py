@@ -24,4 +24,5 @@ def model_rows(model: FactorModel) -> DataFrame:
         "product": model.products.withColumnRenamed("product_id", "entity_id"),
     }
     mean = F.lit(model.global_mean).alias("global_mean")
-    return stack("side", sides).select("side", "entity_id", "rating_count", mean, "bias", "features")
+    rows = stack("side", sides)
+    return rows.select("side", "entity_id", "rating_count", mean, "bias", "features")

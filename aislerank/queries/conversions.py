@@ -36,7 +36,7 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the cohorts' conversions and product scores, and list each conversion with its score."""
+    """Store the cohorts' conversions and scores, and list each conversion with its score."""
     features = Shop.from_folder(spark, data_dir).cohort_features
     conversions, scores = features.store(scratch_path(spark, "cohort-features"))
     scored = conversions.join(scores, "product_id", "left")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislerank.execution import checkpoint, map_in_parallel, scratch_path
 from aislerank.model import evaluation, ranking
+from aislerank.operators.events import distinct_pairs
 from aislerank.operators.splits import hold_out_subjects
 from aislerank.plans.features import Shop
 from aislerank.queries.common import stack
@@ -17,15 +18,10 @@ from aislerank.sources.stored import SnapshotTable
 from aislerank.sources.tables import TableFolder
 
 
-def _pairs(events: DataFrame) -> DataFrame:
-    known = events.where("user_id IS NOT NULL AND product_id IS NOT NULL")
-    return known.select("user_id", "product_id").distinct()
-
-
 def predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted rating of each product for each user who clicked it."""
     tables = TableFolder(spark, data_dir)
-    predicted = tier_model(tables, USER_TIER).predict(_pairs(Shop(tables).clicks))
+    predicted = tier_model(tables, USER_TIER).predict(distinct_pairs(Shop(tables).clicks))
     return predicted.withColumnRenamed("known_subject", "known_user")
 
 
@@ -57,7 +53,7 @@ def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the model's lists, ranked without and with biases, named what users then bought."""
     tables = TableFolder(spark, data_dir)
-    bought = checkpoint(_pairs(Shop(tables).purchases))
+    bought = checkpoint(distinct_pairs(Shop(tables).purchases))
     buyers = tier_ranking_model(tables, USER_TIER).for_subjects(bought)
 
     def rates(with_biases: bool) -> DataFrame:

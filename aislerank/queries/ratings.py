@@ -12,13 +12,16 @@ from aislerank.queries.common import stack
 
 def _interactions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     features = Shop.from_folder(spark, data_dir).user_features
-    return {"conversion": features.conversion_interactions(), "click": features.click_interactions()}
+    return {
+        "conversion": features.conversion_interactions(),
+        "click": features.click_interactions(),
+    }
 
 
 def product_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's part of all conversions and of all click rows, which weighs its ratings."""
     shares = map_in_parallel(spark, ratings.product_share, _interactions(spark, data_dir))
-    return stack("basis", {basis: table.frame for basis, table in shares.items()})
+    return stack("basis", shares)
 
 
 def interaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +59,7 @@ def pivot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the cohort purchase matrix as a row, with 0 where there is no rating."""
-    dense = matrix.pivot_ratings(cohort_purchase_ratings(spark, data_dir), "cohort", gap=None)
-    return matrix.unpivot_ratings(dense, "cohort")
+    return matrix.all_cells(cohort_purchase_ratings(spark, data_dir), "cohort")
 
 
 def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,8 @@ COHORT_PURCHASE_CELLS = _CELLS_OF.format(ratings=COHORT_PURCHASE_RATINGS)
 _COHORT_CLICK_CELLS = _CELLS_OF.format(ratings=COHORT_CLICK_RATINGS)
 
 COHORT_CLICK_MATRIX = f"""
-SELECT cohort, count(*) FILTER (is_rated) AS rated_count, list(rating ORDER BY product_id) AS ratings
+SELECT cohort, count(*) FILTER (is_rated) AS rated_count,
+       list(rating ORDER BY product_id) AS ratings
 FROM ({_COHORT_CLICK_CELLS}) GROUP BY cohort
 """
 

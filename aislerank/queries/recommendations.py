@@ -1,4 +1,4 @@
-"""Lists from models trained on the spot. The job over CSV files is `plans.recommend.recommend_all`."""
+"""Lists from models trained on the spot. The job over CSV files is in `plans.recommend`."""
 
 from __future__ import annotations
 

@@ -11,19 +11,19 @@ from aislerank.operators.attribution import converted_pairs
 from aislerank.plans.features import Shop
 from aislerank.plans.serving import ModelServer
 from aislerank.queries.common import stack
-from aislerank.settings import USER_TIER
+from aislerank.settings import COHORT_TIERS, USER_TIER
 from aislerank.sources import csv_files
 from aislerank.sources.models import tier_model, tier_ranking_model
 from aislerank.sources.tables import TableFolder
 
 # The share of the truly best products that the approximate ranking aims to find.
-SHORTLIST_RECALL = 0.97
+SHORTLIST_RECALL = 0.98
 
 
 def _rank_targets(tables: TableFolder, model: FactorModel, **options) -> DataFrame:
     shop = Shop(tables)
-    seen = converted_pairs(shop.events)
-    return ranking.ranked_rows(ranking.top_k_unseen(model.for_subjects(shop.targets), seen, **options))
+    targets, seen = model.for_subjects(shop.targets), converted_pairs(shop.events)
+    return ranking.ranked_rows(ranking.top_k_unseen(targets, seen, **options))
 
 
 def top_k_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,9 @@ def approx_top_k_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of every cohort in the two saved cohort models."""
-    lists = ModelServer.from_tables(TableFolder(spark, data_dir)).cohort_lists
+    tables = TableFolder(spark, data_dir)
+    models = {tier: tier_ranking_model(tables, tier) for tier in COHORT_TIERS}
+    lists = ModelServer(Shop(tables), models).cohort_lists
     return stack("tier", {tier: table.frame for tier, table in lists.items()})
 
 

@@ -61,10 +61,11 @@ SELECT t.*,
        coalesce(own.recommendation, shared.recommendation, []) AS recommendation
 FROM (SELECT *, {LABEL_COLUMNS} FROM target_users) t
 LEFT JOIN ({PERSONAL_LISTS}) own ON own.user_id = t.user_id
-LEFT JOIN (SELECT * FROM ({COHORT_LISTS})
-           QUALIFY tier = 'cohort_purchase' OR count(*) OVER (PARTITION BY age_band, gender_label) = 1
-) shared
-    ON t.user_id IS NOT NULL AND shared.age_band = t.age_band AND shared.gender_label = t.gender_label
+LEFT JOIN (
+    SELECT * FROM ({COHORT_LISTS})
+    QUALIFY tier = 'cohort_purchase' OR count(*) OVER (PARTITION BY age_band, gender_label) = 1
+) shared ON t.user_id IS NOT NULL
+    AND shared.age_band = t.age_band AND shared.gender_label = t.gender_label
 """
 
 SERVED_TARGETS = f"SELECT * EXCLUDE (age_band, gender_label) FROM ({_LABELLED_ANSWERS})"

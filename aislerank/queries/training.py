@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislerank.execution import map_in_parallel, scratch_path
 from aislerank.model import biases, fitting
@@ -15,10 +16,11 @@ from aislerank.operators import splits
 from aislerank.operators.ordering import dense_index
 from aislerank.plans import experiments
 from aislerank.plans.features import Shop
+from aislerank.plans.recommend import Recommender
 from aislerank.queries.common import model_rows, stack
 from aislerank.queries.ratings import cohort_purchase_ratings, purchase_ratings
 from aislerank.settings import COHORT_MODEL, USER_MODEL, USER_TIER
-from aislerank.sources.models import save_model, tier_model, tier_products
+from aislerank.sources.models import save_model, tier_model, tier_products, write_model_tables
 from aislerank.sources.tables import TableFolder
 
 # The settings that `tune_model` compares.
@@ -97,6 +99,31 @@ def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.backtest(Shop.from_folder(spark, data_dir), BACKTEST_CUTOFF)
 
 
+def backtest_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each tier's lists would have beaten the best-scored products in the last week."""
+    return experiments.backtest_tiers(Shop.from_folder(spark, data_dir), BACKTEST_CUTOFF)
+
+
+def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit all tiers, write them as next month's model tables, and describe each as written."""
+    models = Recommender(Shop.from_folder(spark, data_dir)).train_for_serving()
+    tables = write_model_tables(models, scratch_path(spark, "model-tables"))
+    entities = {
+        "user": tables["user_factors"].selectExpr(f"'{USER_TIER}' AS tier"),
+        "cohort": tables["cohort_factors"].select("tier"),
+        "product": tables["product_factors"].select("tier"),
+    }
+    return (
+        tables["model_tiers"]
+        .join(stack("side", entities).groupBy("tier", "side").count(), "tier", "left")
+        .groupBy("tier", "global_mean", "factor_count")
+        .agg(
+            F.expr("sum(if(side != 'product', count, 0)) AS subjects"),
+            F.expr("sum(if(side = 'product', count, 0)) AS products"),
+        )
+    )
+
+
 def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights for the rated users whom the saved model lacks; the enlarged model is saved too."""
     model = tier_model(TableFolder(spark, data_dir), USER_TIER)

@@ -1,13 +1,17 @@
-"""Saving fitted models, loading them again, and reading the shared model tables."""
+"""Saving fitted models, loading them again, and the four model tables that serving reads."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.execution import in_parallel
 from aislerank.model.factor_model import FactorModel
-from aislerank.settings import USER_TIER
+from aislerank.settings import COHORT_TIERS, TIERS, USER_TIER
+from aislerank.sources.schemas import SCHEMAS
 from aislerank.sources.stored import VersionedFolder
 from aislerank.sources.tables import TableFolder
 
@@ -40,6 +44,38 @@ def load_model(spark: SparkSession, path: str) -> FactorModel:
     return FactorModel(mean.global_mean, subjects, products)
 
 
+def write_model_tables(models: Mapping[str, FactorModel], path: str) -> TableFolder:
+    """Store one model per tier as a new version of the model tables at `path`, and open it."""
+    spark = models[USER_TIER].products.sparkSession
+
+    def of_tiers(tiers: Sequence[str], part: Callable[[FactorModel], DataFrame]) -> DataFrame:
+        named = (part(models[tier]).withColumn("tier", F.lit(tier)) for tier in tiers)
+        return reduce(DataFrame.unionByName, named)
+
+    def summary(model: FactorModel) -> DataFrame:
+        length = model.products.selectExpr("coalesce(max(size(features)), 0) AS factor_count")
+        return length.withColumn("global_mean", F.lit(model.global_mean))
+
+    tables = {
+        "model_tiers": of_tiers(TIERS, summary),
+        "user_factors": models[USER_TIER].subjects,
+        "cohort_factors": of_tiers(COHORT_TIERS, lambda model: model.subjects),
+        "product_factors": of_tiers(TIERS, lambda model: model.products),
+    }
+
+    def write(folder: str) -> None:
+        for name, table in tables.items():
+            table.select(*SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+
+    VersionedFolder(spark, path).add(write)
+    return open_model_tables(spark, path)
+
+
+def open_model_tables(spark: SparkSession, path: str) -> TableFolder:
+    """The model tables that were written last at `path`."""
+    return TableFolder(spark, VersionedFolder(spark, path).latest())
+
+
 def tier_products(tables: TableFolder, tier: str) -> DataFrame:
     return _of_tier(tables["product_factors"], tier)
 

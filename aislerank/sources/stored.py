@@ -112,8 +112,9 @@ class KeyedTable(VersionedFolder):
 
     def read_with_status(self) -> DataFrame:
         """The rows, with `merge_status` telling what the last merge did to each."""
-        full, *changes = (self.spark.read.parquet(v.folder) for v in self._live_versions())
-        return self._apply(full, changes)
+        first, *later = (version.folder for version in self._live_versions())
+        full = self.spark.read.parquet(first)
+        return self._apply(full, [self.spark.read.schema(full.schema).parquet(f) for f in later])
 
     def merge(
         self, rows: DataFrame, number: int | None = None, replacing: DataFrame | None = None
@@ -152,13 +153,13 @@ class KeyedTable(VersionedFolder):
             self.keys,
             "left" if replacing is None else "full",
         )
-        status = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
+        status = "if(old IS NULL, 'inserted', if(new IS NULL, 'deleted', 'updated'))"
         return compared.where("new IS DISTINCT FROM old").selectExpr(
             *self.keys, "new.*", f"{status} AS merge_status"
         )
 
     def _apply(self, full: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        """Overlay changes, oldest first. Only they are shuffled while their keys fit a broadcast."""
+        """Overlay changes, oldest first. While they fit a broadcast, `full` is not shuffled."""
         if not changes:
             return full
         aged = (change.withColumn("age", F.lit(age)) for age, change in enumerate(changes[::-1]))

@@ -24,7 +24,9 @@ from aislerank.plans.updates import ConversionStore, DailyActivityStore
 from aislerank.sources.stored import AppendTable, SnapshotTable
 
 
-def load_log_files(lines: DataFrame, store: LogStore, interval: str | None = None) -> StreamingQuery:
+def load_log_files(
+    lines: DataFrame, store: LogStore, interval: str | None = None
+) -> StreamingQuery:
     """Load raw log lines as they arrive. The store, not stream state, recognises redeliveries."""
     return _start(lines, store.load, store.path, interval)
 

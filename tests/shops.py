@@ -73,9 +73,9 @@ def messy_shop(seed: int = 7) -> Tables:
     users = [*range(1, 40), BIG_ID, BIG_ID + 1, -5]
     products = [*range(100, 150), 2**40]
     ages = ["-14", "20-24", "25-29", "35-39", "70-", "unknown", "25~29", " 20-24", "", None]
-    genders = ["F", "F", "F", "M", "M", "f", "it's", "Ｆ", "\U0001f600", "unknown", "", None]
-    notes = [None, "", 'a, "b"', "c\\", " d ", "#e\nf", "선물 \U0001f381"]
-    categories = ["a", "a", "A", "a ", "é", "é", 'b, 12"', "", None]
+    genders = ["F", "F", "F", "M", "M", "f", "it's", "\uff26", "\U0001f600", "unknown", "", None]
+    notes = [None, "", 'a, "b"', "c\\", " d ", "#e\nf", "\uc120\ubb3c \U0001f381"]
+    categories = ["a", "a", "A", "a ", "\xe9", "e\u0301", 'b, 12"', "", None]
     prices = [5.0, 7.5, 20.0, 20.0, 120.0, 0.0, -1.0, math.nan, math.inf, None]
 
     def event(limit: int) -> tuple:

@@ -15,9 +15,9 @@ RESULT = "user_id bigint, tier string, recommendation array<bigint>"
 def awkward_targets():
     """Made-up notes from every character that CSV treats specially."""
     pick = random.Random(4)
-    pieces = [",", '"', '""', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "값", "\U0001f381"]
+    pieces = [*",\"'\\\n\r \t#a\uac12\U0001f381", '""', "\r\n"]
     notes = ["".join(pick.choices(pieces, k=pick.randint(1, 6))) for _ in range(600)]
-    notes += [*pieces, "x" * 50_000, "null", "NaN", "﻿", "\x00", "a\x00b", " "]
+    notes += [*pieces, "x" * 50_000, "null", "NaN", "\ufeff", "\x00", "a\x00b", "\u2028"]
     targets = [(shops.BIG_ID + i, note[::-1], "F", note) for i, note in enumerate(notes)]
     return [*targets, (None, None, None, None), (None, "age_range", "gender", "note")]
 
@@ -41,7 +41,7 @@ def read(spark, tmp_path, name, text):
 
 
 def test_columns_are_matched_by_name_and_only_targets_keep_extra_ones(spark, tmp_path):
-    text = "﻿gender,e.mail,user_id,age_range\r\nF,none,7,\r\n"
+    text = "\ufeffgender,e.mail,user_id,age_range\r\nF,none,7,\r\n"
     assert rows(read(spark, tmp_path, "user_profiles", text)) == [(7, None, "F")]
     targets = read(spark, tmp_path, "target_users", text)
     assert rows(targets, "user_id", "gender", "e.mail") == [(7, "F", "none")]

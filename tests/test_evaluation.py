@@ -25,7 +25,8 @@ def test_errors_worked_out_by_hand(spark):
     assert rows(errors) == [(1, 10, 6.0, 6.5, -0.5), (2, 11, 4.0, 3.0, 1.0)]
     assert_rows(rows(evaluation.rmse(errors)), [(2, 0.790569)], tolerance=1e-6)
 
-    held_out = evaluation.holdout_errors(model, frame(spark, [(2, 11, 4.0)], SCHEMA), model.products)
+    second_user = frame(spark, [(2, 11, 4.0)], SCHEMA)
+    held_out = evaluation.holdout_errors(model, second_user, model.products)
     assert_rows(rows(held_out), [(1, 1, 1.0, 4, 4.086946)], tolerance=1e-6)
 
 
@@ -45,11 +46,11 @@ def test_each_epoch_of_the_curve_is_the_model_after_that_many_passes(spark, any_
     training = TrainingSet(frame(spark, train, SCHEMA))
     fits = [fit_factors(training, ModelSettings(2, passes, tolerance=None)) for passes in (1, 2)]
 
-    expected = []
+    expected, whole_rows = [], brute_force.with_unrated(holdout, ratings)
     for epoch, fit in enumerate(fits, start=1):
         users = weights_of(fit.model.subjects, "user_id")
         model = training.mean, users, weights_of(fit.model.products, "product_id")
-        errors = (brute_force.rmse(r, *model) for r in (train, brute_force.with_unrated(holdout, ratings)))
+        errors = (brute_force.rmse(cells, *model) for cells in (train, whole_rows))
         expected.append((epoch, 36, 2 * 13, *errors))
     curve = evaluation.learning_curve(fits[-1], training.ratings, frame(spark, holdout, SCHEMA))
     assert_rows(rows(curve), expected, tolerance=1e-6)

@@ -37,7 +37,9 @@ def executed_plan(capsys):
         training.split_subjects,
     ],
 )
-def test_large_inputs_meet_no_cross_join_broadcast_or_single_task(spark, messy, executed_plan, query):
+def test_large_inputs_meet_no_cross_join_broadcast_or_single_task(
+    spark, messy, executed_plan, query
+):
     with configured(spark, NOTHING_FITS):
         plan = executed_plan(query(spark, messy))
     for node in ("Cartesian", "NestedLoop", "Broadcast", "SinglePartition", "BatchEvalPython"):
@@ -66,7 +68,8 @@ def test_an_account_with_a_third_of_the_events_is_split(spark, executed_plan):
 
 
 def test_a_table_is_measured_by_its_contents_not_its_row_count(spark):
-    wide = materialize(spark.range(2).selectExpr("repeat('x', 5000) AS s", "sequence(1L, 1000) AS a"))
+    columns = "repeat('x', 5000) AS text", "sequence(1L, 1000) AS numbers"
+    wide = materialize(spark.range(2).selectExpr(*columns))
     assert wide.rows == 2 and wide.size >= 2 * (5000 + 8000)
     assert materialize(spark.range(0)).size == 0
 

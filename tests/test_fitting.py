@@ -61,6 +61,13 @@ def test_the_history_falls_and_describes_the_returned_model(spark, any_size, sca
     assert last_biases == pytest.approx({name: vector[0] for name, vector in products.items()})
 
 
+def test_an_absurdly_large_rating_still_gives_finite_weights(spark, any_size):
+    ratings = [*skewed_ratings(), (0, 99, 1e80), (1, 99, 1e80)]
+    fit = fit_factors(TrainingSet(frame(spark, ratings, SCHEMA)), SMALL)
+    assert all(np.isfinite(list(side.values())).all() for side in sides(fit.model))
+    assert np.isfinite(fit.history).all()
+
+
 def test_groups_with_opposite_tastes_get_their_own_products(spark, any_size):
     """Each user's list must come from their own factors. Ids are text."""
     ratings, withheld = [], {}
@@ -141,7 +148,7 @@ def test_rebalancing_never_makes_the_next_half_step_worse_than_the_last(users, p
     ratings = [(u, p, random.normal(0, 5)) for u in range(users) for p in range(products)]
     own, other = random.normal(0, 9, (products, 5)), random.normal(0, 0.1, (users, 5))
     before = brute_force.objective(ratings, 0, dict(enumerate(other)), dict(enumerate(own)), 0.01)
-    grams = balance.gram(own, np.full(products, users)), balance.gram(other, np.full(users, products))
+    grams = balance.gram(own, [users] * products), balance.gram(other, [products] * users)
     moved = dict(enumerate(balance.best_move(*grams).apply(own)))
     solved = brute_force.solve_side(ratings, 0, moved, 0.01)
     assert brute_force.objective(ratings, 0, solved, moved, 0.01) <= before

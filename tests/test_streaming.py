@@ -45,7 +45,8 @@ def feed(spark, tmp_path, monkeypatch):
             shuffled = random.Random(0).sample(tables[name], len(tables[name]))
             folder = incoming / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(shuffled[part::3], SCHEMAS[name]), folder / f"{part}.parquet")
+            third = arrow_table(shuffled[part::3], SCHEMAS[name])
+            pq.write_table(third, folder / f"{part}.parquet")
 
     def run(start):
         for part, crash in enumerate([None, die_before, die_after]):
@@ -60,7 +61,8 @@ def feed(spark, tmp_path, monkeypatch):
 
 
 def events(incoming):
-    return drop_outliers(combine_logs(incoming.stream("click_log"), incoming.stream("purchase_log")))
+    logs = incoming.stream("click_log"), incoming.stream("purchase_log")
+    return drop_outliers(combine_logs(*logs))
 
 
 def test_log_files(spark, messy, tmp_path, feed):

@@ -66,7 +66,8 @@ def test_the_training_report_is_true_of_the_saved_model(spark, messy, tmp_path):
     table = frame(spark, ratings, "user_id bigint, product_id bigint, rating double")
     report = experiments.train_model(table, "user_id", COHORT_MODEL, str(tmp_path))
     saved = load_model(spark, str(tmp_path))
-    users, products = weights_of(saved.subjects, "user_id"), weights_of(saved.products, "product_id")
+    users = weights_of(saved.subjects, "user_id")
+    products = weights_of(saved.products, "product_id")
 
     train, holdout = split_by_subject(ratings)
     assert users.keys() == {user for user, _, _ in train}
@@ -76,7 +77,8 @@ def test_the_training_report_is_true_of_the_saved_model(spark, messy, tmp_path):
 
 
 def test_a_lone_subject_leaves_nothing_to_train_on(spark, tmp_path):
-    table = frame(spark, [("a", 1, 2.0), ("a", 2, 3.0)], "cohort string, product_id bigint, rating double")
+    ratings = [("a", 1, 2.0), ("a", 2, 3.0)]
+    table = frame(spark, ratings, "cohort string, product_id bigint, rating double")
     report = experiments.train_model(table, "cohort", COHORT_MODEL, str(tmp_path))
     assert rows(report) == [(0, 1, 0, 2, None, None, None, None, None)]
     assert rows(experiments.learning_curve(table, "cohort", COHORT_MODEL)) == []
@@ -124,7 +126,10 @@ def test_tuning_marks_the_lowest_held_out_error(spark, sample):
 
 def test_the_backtest_knows_nothing_of_the_last_week(spark, messy, tmp_path):
     cutoff = training.BACKTEST_CUTOFF
-    logs = {n: [r for r in SAVED[n] if r[4] and r[4] < cutoff] for n in ("click_log", "purchase_log")}
+    logs = {
+        name: [event for event in SAVED[name] if event[-1] and event[-1] < cutoff]
+        for name in ("click_log", "purchase_log")
+    }
     past = rated(shops.write_parquet(tmp_path, SAVED | logs))
     candidates = {
         user: {p for _, p, _ in past} - {p for u, p, _ in past if u == user} for user, _, _ in past
@@ -142,6 +147,32 @@ def test_the_backtest_knows_nothing_of_the_last_week(spark, messy, tmp_path):
         assert (bought_count, hit_count) == (len(bought[user]), len(bought[user] & set(listed)))
 
 
+def test_the_tier_backtest_counts_hits_among_later_purchases(spark, tmp_path):
+    """User 1 is offered [12], user 3 [10] and user 5 [12]; the chart holds all four products."""
+    tables, day = shops.tidy_shop(), training.BACKTEST_CUTOFF
+    later = [(1, 12), (1, 13), (1, 10), (3, 11), (5, 12), (7, 14)]
+    tables["purchase_log"] += [(90 + i, *pair, 1, day) for i, pair in enumerate(later)]
+    expected = [
+        ("user", "model", 2, 0.5, 0.1, 0.25),
+        ("user", "best_scored", 2, 1.0, 0.3, 1.0),
+        ("cohort_purchase", "model", 1, 1.0, 0.2, 1.0),
+        ("cohort_purchase", "best_scored", 1, 1.0, 0.2, 1.0),
+        ("none", "model", 1, 0.0, 0.0, 0.0),
+        ("none", "best_scored", 1, 0.0, 0.0, 0.0),
+    ]
+    folder = shops.write_parquet(tmp_path, tables)
+    assert_rows(rows(training.backtest_tiers(spark, folder)), expected)
+
+
+def test_published_models_describe_their_ratings(spark, tidy):
+    expected = [
+        ("user", 5.335295, 150, 3, 2),
+        ("cohort_purchase", 4.447748, 30, 2, 2),
+        ("cohort_click", 4.729102, 30, 3, 4),
+    ]
+    assert_rows(rows(training.publish_models(spark, tidy)), expected, tolerance=1e-6)
+
+
 def test_folded_in_users_are_exact_ridge_solutions(spark, messy, any_size):
     known = {user for user, _, _ in SAVED["user_factors"]}
     used = [row for row in rated(messy) if row[0] not in known and row[1] in SAVED_PRODUCTS]
