@@ -11,8 +11,9 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -36,6 +37,22 @@ def block_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_BYTES, str(128 * _MEBIBYTE)))
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Apply session settings for the length of a `with` block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
@@ -94,7 +111,7 @@ class Measured:
         A checkpointed frame enters the shuffled join through a bare exchange, which is the shape
         that adaptive execution needs in order to split a hot key of the left side.
         """
-        return F.broadcast(self.frame) if self.is_small else self.frame
+        return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")
 
     def narrowed(self, frame: DataFrame) -> Measured:
         """A filter or projection of this frame, for which the figures remain an upper bound."""

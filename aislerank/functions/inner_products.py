@@ -33,8 +33,9 @@ class Shelf(NamedTuple):
         products = products.sort_by("product_id")
         matrix = to_matrix(products["features"]) + 0.0
         as_bytes = matrix.view(f"V{matrix[0].nbytes}").ravel()
-        _, firsts, slots = np.unique(as_bytes, return_index=True, return_inverse=True)
-        return cls(products["product_id"].combine_chunks(), matrix[firsts], slots)
+        _, firsts, kinds = np.unique(as_bytes, return_index=True, return_inverse=True)
+        distinct, slots = np.unique(firsts[kinds], return_inverse=True)
+        return cls(products["product_id"].combine_chunks(), matrix[distinct], slots)
 
     def only(self, positions: np.ndarray) -> Shelf:
         used, slots = np.unique(self.slots[positions], return_inverse=True)
@@ -42,7 +43,7 @@ class Shelf(NamedTuple):
 
     def scores(self, subjects: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """The subjects' dot products with every product, a few rows at a time."""
-        for rows in slices(len(subjects), len(self.slots), at_least=32):
+        for rows in slices(len(subjects), len(self.slots), at_least=128):
             yield rows, (subjects[rows] @ self.vectors.T).take(self.slots, axis=1)
 
 

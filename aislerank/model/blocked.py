@@ -77,10 +77,8 @@ class HalfStep:
         block_ratings = math.ceil(block_bytes(training.spark) / vector_bytes)
         shard_ratings = math.ceil(block_ratings * _SHARD_FRACTION)
         cores = training.spark.sparkContext.defaultParallelism
-        self.block_count = max(
-            math.ceil(training.rows / block_ratings),
-            min(cores, 1 + training.rows // _SMALLEST_BLOCK),
-        )
+        at_once = min(cores, 1 + training.rows // _SMALLEST_BLOCK)
+        self.block_count = at_once * max(1, math.ceil(training.rows / block_ratings / at_once))
 
         side = training.sides[entity]
         self.has_splits = side.metrics["most_ratings"] > shard_ratings

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.execution import block_bytes, materialize, measure
+from aislerank.execution import block_bytes, measure
 from aislerank.functions.arrays import to_lists, to_matrix
 from aislerank.functions.inner_products import Shelf, best_unseen, nearly_best_unseen
 from aislerank.model.factor_model import FactorModel

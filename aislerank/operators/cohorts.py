@@ -38,9 +38,9 @@ class CohortEncoder:
     """
 
     def __init__(self, users: DataFrame, most_inline: int = 64) -> None:
-        labels = materialize(label_rows(users).distinct())
-        is_inline = labels.rows <= most_inline and labels.is_small
-        self._labels = sorted(labels.frame.collect()) if is_inline else None
+        labels = label_rows(users).distinct().limit(most_inline + 1).collect()
+        is_inline = len(labels) <= most_inline
+        self._labels = sorted(labels) if is_inline else None
         self._codes = None if is_inline else materialize(label_codes(users))
 
     def assign(self, people: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def pivot_ratings(ratings: DataFrame, subject: str, gap: float | None = 0.0) ->
         dense_index(ratings, "product_id").selectExpr("product_id", "int(dense_index) AS position")
     )
     if columns.size > block_bytes(ratings.sparkSession):
-        raise ValueError(f"a row of {columns.rows} products is too wide; keep the ratings long")
+        raise ValueError(f"a row of {columns.rows} products is too wide; use all_cells")
     cells = (
         ratings.groupBy(subject, "product_id")
         .agg(F.expr("avg(rating) AS rating"))

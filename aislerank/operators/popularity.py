@@ -46,7 +46,8 @@ class Popularity:
             clicked="count(if(clicked, 1, NULL))",
             bought="count(if(bought, 1, NULL))",
             mean="avg(weight)",
-            deviation="stddev_pop(weight)",
+            # Merging partial moments can leave equal weights a deviation that is not quite 0.
+            deviation="if(min(weight) = max(weight), 0D, stddev_pop(weight))",
         )
         self.activity = kept.frame
         self.overall = kept.metrics

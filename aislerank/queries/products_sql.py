@@ -60,7 +60,8 @@ WITH weights AS (
     GROUP BY product_id HAVING bool_or(log_kind = 'click')
 ), standardised AS (
     SELECT product_id,
-           coalesce((weight - avg(weight) OVER ()) / nullif(stddev_pop(weight) OVER (), 0), 0) AS z
+           CASE WHEN min(weight) OVER () = max(weight) OVER () THEN 0
+                ELSE (weight - avg(weight) OVER ()) / stddev_pop(weight) OVER () END AS z
     FROM weights
 )
 SELECT *, ln(greatest(1 + z, 1e-6)) AS pop_rate FROM standardised

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aislerank.execution import Measured
+from aislerank.execution import Measured, configured
 from aislerank.operators.cohorts import cohort_events, daily_activity
 from aislerank.operators.popularity import Popularity, product_activity
 from aislerank.operators.prices import price_scores
@@ -39,19 +39,25 @@ def track_conversions(
 
 
 def track_product_scores(
-    events: DataFrame, products: DataFrame, table: SnapshotTable, interval: str | None = None
+    events: DataFrame,
+    products: DataFrame,
+    table: SnapshotTable,
+    interval: str | None = None,
+    state_partitions: int = 8,
 ) -> StreamingQuery:
     """Keep the product scores current as plausible events arrive.
 
-    Stream state is one row of totals per product. A single purchase moves the mean and deviation
-    behind every z-score, so each batch scores all products anew from those totals.
+    Stream state is one row of totals per product, so `state_partitions`, which is fixed at the
+    first start, should follow the catalogue and not the traffic. A single purchase moves the mean
+    and deviation behind every z-score, so each batch scores all products anew from those totals.
     """
     prices = price_scores(products)
 
     def rescore(activity: DataFrame, number: int) -> None:
         table.write(Popularity(activity).product_scores(prices).drop("relative_price"), number)
 
-    return _start(product_activity(events), rescore, table.path, interval, output_mode="complete")
+    with configured(events.sparkSession, {"spark.sql.shuffle.partitions": state_partitions}):
+        return _start(product_activity(events), rescore, table.path, interval, "complete")
 
 
 def track_cohort_activity(

@@ -1,8 +1,9 @@
 import pytest
 
+from aislerank.execution import configured
 from aislerank.session import local_session
 from tests import shops
-from tests.support import NOTHING_FITS, configured, sample_folder
+from tests.support import NOTHING_FITS, sample_folder
 
 
 @pytest.fixture(scope="session")

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -46,21 +45,6 @@ def frame(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFra
     return spark.createDataFrame(arrow_table(records, columns))
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder's tables."""
     with duckdb.connect() as connection:

@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from aislerank.model import evaluation
 from aislerank.model.fitting import fit_factors

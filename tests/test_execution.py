@@ -4,10 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from aislerank.execution import in_parallel, materialize, shared_folder
+from aislerank.execution import configured, in_parallel, materialize, shared_folder
 from aislerank.operators.cohorts import cohort_events, daily_activity
 from aislerank.queries import conversions, monitoring, products, ratings, serving, training
-from tests.support import NOTHING_FITS, configured
+from tests.support import NOTHING_FITS
 
 SPLIT_SMALL_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from aislerank.execution import configured
 from aislerank.functions import balance, ridge
 from aislerank.model.blocked import HalfStep, Penalty
 from aislerank.model.fitting import fit_against_baseline, fit_factors
@@ -12,7 +13,7 @@ from aislerank.settings import ModelSettings
 from aislerank.sources.models import load_model, save_model
 from tests import brute_force
 from tests.brute_force import model_of, weights_of
-from tests.support import NOTHING_FITS, configured, frame, rows
+from tests.support import NOTHING_FITS, frame, rows
 
 SCHEMA = "user_id bigint, product_id bigint, rating double"
 SMALL = ModelSettings(factor_count=3, max_passes=3, tolerance=None)

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from aislerank.execution import configured
 from aislerank.queries import (
     cohorts,
     cohorts_sql,
@@ -17,7 +18,6 @@ from aislerank.queries import (
     products_sql,
     ratings,
     ratings_sql,
-    recommendations,
     routing,
     routing_sql,
     serving,
@@ -29,7 +29,7 @@ from aislerank.queries import (
     updates,
     updates_sql,
 )
-from tests.support import NOTHING_FITS, assert_same_table, configured, run_sql
+from tests.support import NOTHING_FITS, assert_same_table, run_sql
 
 STATED_IN_SQL = {
     logs.validate_inputs: logs_sql.INPUT_CHECKS,

@@ -1,6 +1,8 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from aislerank.functions.arrays import from_matrix
 from aislerank.functions.inner_products import Shelf, best_unseen, nearly_best_unseen
@@ -53,6 +55,22 @@ def test_the_prediction_matrix_and_its_summary(spark, any_size):
     assert_rows(rows(ranking.prediction_summary(model)), summary)
 
 
+@settings(deadline=None, max_examples=40)
+@given(st.integers(1, 300), st.integers(1, 4), st.integers(0, 1000))
+def test_ties_go_to_the_lower_id_whatever_was_seen(product_count, width, seed):
+    """Small whole numbers in few dimensions give many ties, parallel vectors and zeros."""
+    random = np.random.default_rng(seed)
+    vectors, subjects = (random.integers(-3, 4, (n, width)) * 1.0 for n in (product_count, 30))
+    ids = np.arange(product_count)
+    seen = [ids[random.random(product_count) < random.random()].tolist() for _ in subjects]
+    shelf = Shelf.of(pa.table({"product_id": ids, "features": from_matrix(vectors)}))
+    picks, scores = best_unseen(shelf, subjects, pa.array(seen, pa.list_(pa.int64())), 5)
+    for row, subject in enumerate(subjects):
+        ranked = np.argsort(-(vectors @ subject), kind="stable")
+        expected = ranked[~np.isin(ranked, seen[row])][:5]
+        assert picks[row, scores[row] > -np.inf].tolist() == expected.tolist()
+
+
 @pytest.mark.parametrize("spread", [0.0, 1.0])
 def test_the_shortlist_keeps_its_recall_with_or_without_favourites(spread):
     random = np.random.default_rng(1)

@@ -80,10 +80,16 @@ def test_a_very_unpopular_product_gets_the_floor_instead_of_no_logarithm(spark):
     assert_rows(lowest, [(0, -2.0, math.log(1e-6))])
 
 
-def test_equal_purchases_are_equally_popular_whatever_the_clicks(spark):
-    clicks = [(1, product, 3 * product + 1) for product in range(7)]
-    figures = popularity(spark, clicks, [(1, product, 1) for product in range(7)] * 3)
-    assert set(rows(figures.scaled(), "z", "pop_rate")) == {(0.0, 0.0)}
+@pytest.mark.parametrize("partitions", [1, 2, 3, 4, 5])
+def test_equal_purchases_are_equally_popular_whatever_the_clicks(spark, partitions):
+    activity = spark.range(49 * partitions, numPartitions=partitions).selectExpr(
+        "id AS product_id",
+        "true AS clicked",
+        "true AS bought",
+        "3 * id + 1 AS click_total",
+        "1L AS purchase_cnt",
+    )
+    assert set(rows(Popularity(activity).scaled(), "z", "pop_rate")) == {(0.0, 0.0)}
 
 
 def test_extreme_prices_neither_overflow_nor_divide_by_zero(spark):
