@@ -46,6 +46,10 @@ class Shelf(NamedTuple):
         for rows in slices(len(subjects), len(self.slots), at_least=128):
             yield rows, (subjects[rows] @ self.vectors.T).take(self.slots, axis=1)
 
+    def score_each(self, subjects: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Each subject's score for one product, the same on any shelf, so ties survive a merge."""
+        return (subjects * self.vectors[self.slots[positions]]).sum(axis=1)
+
 
 def best_unseen(
     shelf: Shelf, subjects: np.ndarray, seen: pa.ListArray, length: int
@@ -62,9 +66,12 @@ def best_unseen(
         for place in range(length):
             # The first maximum is the one with the lowest product id.
             winners = scores.argmax(axis=1)
-            picks[rows, place], best[rows, place] = winners, scores[everyone, winners]
+            summed = shelf.score_each(subjects[rows], winners)
+            picks[rows, place] = winners
+            best[rows, place] = np.where(scores[everyone, winners] > -np.inf, summed, -np.inf)
             scores[everyone, winners] = -np.inf
-    return picks, best
+    order = np.lexsort((picks, -best))
+    return np.take_along_axis(picks, order, axis=1), np.take_along_axis(best, order, axis=1)
 
 
 def nearly_best_unseen(

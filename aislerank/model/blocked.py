@@ -51,9 +51,10 @@ class Solved(NamedTuple):
 
     entity: str
     rows: DataFrame
+    totals_are_small: bool
 
     def kept(self) -> Solved:
-        return Solved(self.entity, checkpoint(self.rows))
+        return self._replace(rows=checkpoint(self.rows))
 
     def factors(self) -> DataFrame:
         """Each entity with its `rating_count`, `bias` and `features`."""
@@ -62,7 +63,11 @@ class Solved(NamedTuple):
 
     def totals(self) -> tuple[float, np.ndarray, np.ndarray]:
         """The squared error, and the `balance.gram` of the entities and of their partners."""
-        summed = _entry_sums(self.rows, "totals").toArrow().sort_by("entry")["value"].to_numpy()
+        if self.totals_are_small:
+            per_task = self.rows.where("size(totals) > 0").select("totals").toArrow()
+            summed = to_matrix(per_task["totals"]).sum(axis=0)
+        else:
+            summed = _entry_sums(self.rows, "totals").toArrow().sort_by("entry")["value"].to_numpy()
         side = math.isqrt(len(summed) // 2)
         return float(summed[0]), *summed[1:].reshape(2, side, side)
 
@@ -89,11 +94,12 @@ class HalfStep:
         else:
             self.cells = self._deal(training.residuals.selectExpr("*", "bigint(NULL) AS shards"))
         self.routes = materialize(self.cells.selectExpr("partner", "block AS needed_in").distinct())
-        products = training.sides["product_id"]
+
+        products, limit = training.sides["product_id"], broadcast_bytes(training.spark)
         catalogue_bytes = products.size + products.rows * vector_bytes
-        self.broadcasts_partners = (
-            self.partner == "product_id" and catalogue_bytes <= broadcast_bytes(training.spark)
-        )
+        self.broadcasts_partners = self.partner == "product_id" and catalogue_bytes <= limit
+        totals_bytes = self.block_count * 2 * 8 * (factor_count + 2) ** 2
+        self.totals_are_small = not self.has_splits and totals_bytes <= limit
 
     def _deal(self, residuals: DataFrame) -> DataFrame:
         """Give each rating its `block`, salting the entities that have several `shards`."""
@@ -127,7 +133,7 @@ class HalfStep:
             solved = solved.unionByName(
                 merged.mapInArrow(partial(_solve_merged, penalty), schema), allowMissingColumns=True
             )
-        return Solved(self.entity, solved)
+        return Solved(self.entity, solved, self.totals_are_small)
 
     def _deliver(self, partners: DataFrame) -> DataFrame:
         """Each partner's weights in the partition of every block that needs them."""

@@ -199,11 +199,14 @@ def prediction_summary(model: FactorModel) -> DataFrame:
 
 
 def _row_summaries(shelf: Shelf, subjects: pa.RecordBatch) -> Scored:
-    for rows, scores in shelf.scores(to_matrix(subjects["features"])):
+    vectors = to_matrix(subjects["features"])
+    for rows, scores in shelf.scores(vectors):
+        winners = scores.argmax(axis=1)
+        greatest = shelf.score_each(vectors[rows], winners)
         columns = {
-            "least": scores.min(axis=1),
+            "least": np.minimum(scores.min(axis=1), greatest),
             "total": scores.sum(axis=1),
-            "greatest": scores.max(axis=1),
-            "best": shelf.ids.take(scores.argmax(axis=1)),
+            "greatest": greatest,
+            "best": shelf.ids.take(winners),
         }
         yield np.arange(rows.start, rows.stop), columns

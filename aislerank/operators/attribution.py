@@ -64,6 +64,7 @@ def collapse_conversions(attributed: DataFrame, subject: str = "user_id") -> Dat
 
 
 def conversions(events: DataFrame, subject: str = "user_id", order: str = "seq") -> DataFrame:
+    """Attribute and collapse in one step, which takes no shuffle beyond those of attribution."""
     return collapse_conversions(attribute_clicks(events, subject, order), subject)
 
 

@@ -26,10 +26,12 @@ def as_events(log: DataFrame, log_kind: str) -> DataFrame:
 
 
 def combine_logs(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Both logs as one table of events, batch or streaming."""
     return as_events(clicks, CLICK).unionByName(as_events(purchases, PURCHASE))
 
 
 def is_plausible(limits: OutlierLimits = LIMITS) -> Column:
+    """Whether an event's measure is below the limit of its log; null without a measure."""
     return F.expr(f"measure < if({IS_CLICK}, {limits.click}, {limits.purchase})")
 
 

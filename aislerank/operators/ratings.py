@@ -14,11 +14,13 @@ from aislerank.operators.events import IS_CLICK, with_weights
 
 
 def click_interactions(events: DataFrame, subject: str = "user_id") -> DataFrame:
+    """Every click event, attributed or not, with the clicks made as its measure."""
     clicks = with_weights(events).where(IS_CLICK)
     return clicks.select(subject, "product_id", "total_measure", "row_count")
 
 
 def conversion_interactions(conversions: DataFrame, subject: str = "user_id") -> DataFrame:
+    """Every conversion, with the units bought as its measure."""
     return conversions.selectExpr(
         subject, "product_id", "measure_purchase AS total_measure", "1L AS row_count"
     )

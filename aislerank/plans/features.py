@@ -48,9 +48,11 @@ class Features:
         return materialize(popularity.product_scores(prices).drop("click_total", "purchase_cnt"))
 
     def purchase_ratings(self) -> DataFrame:
+        """A checkpointed rating per subject and scored product that it converted on."""
         return self._rate(self._conversion_interactions())[0]
 
     def click_ratings(self) -> DataFrame:
+        """A checkpointed rating per subject and scored product that it clicked."""
         return self._rate(self._click_interactions())[0]
 
     def purchase_and_click_ratings(self) -> list[DataFrame]:
@@ -131,6 +133,7 @@ class Shop:
 
     @cached_property
     def events(self) -> DataFrame:
+        """Both logs without their outliers: where all further work starts."""
         return self._usable(self.raw_events)
 
     @cached_property

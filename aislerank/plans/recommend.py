@@ -79,6 +79,8 @@ class Recommender:
         return cls(shop, settings, SavedStages(spark, work_path) if work_path else None)
 
     def train_user_tier(self) -> TrainedTier:
+        """Rate and fit the conversions of all users, targets or not."""
+
         def build() -> dict[str, DataFrame]:
             return {USER_TIER: self.shop.user_features.purchase_ratings()}
 
@@ -86,7 +88,7 @@ class Recommender:
         return self._train(self.stages, USER_TIER, ratings[USER_TIER], "user_id")
 
     def train_cohort_tiers(self) -> dict[str, TrainedTier]:
-        """A tier without ratings gets a model that knows nobody, so targets fall through it."""
+        """Rate and fit both cohort tiers. One without ratings knows nobody and serves nobody."""
         stages = self.stages.made_from(self.shop.users)
         ratings = stages.tables("cohort_ratings", COHORT_TIERS, self.shop.cohort_ratings)
         steps = (partial(self._train, stages, tier, ratings[tier], "cohort") for tier in ratings)

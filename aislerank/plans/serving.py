@@ -43,6 +43,7 @@ class ModelServer:
 
     @cached_property
     def seen(self) -> DataFrame:
+        """The products that each user has converted on."""
         return checkpoint(converted_pairs(self.shop.events))
 
     @cached_property

@@ -54,6 +54,8 @@ class SavedStages:
         return SavedStages(self.spark, self.path, digest)
 
     def tables(self, stage: str, names: Sequence[str], build: BuildTables) -> dict[str, DataFrame]:
+        """The named tables of a stage, which counts as finished only with all of them."""
+
         def write(folder: str) -> None:
             for name, table in build().items():
                 table.write.parquet(f"{folder}/{name}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 # A job runs hundreds of small plans, many of them again in every pass of a fit.
@@ -17,6 +19,7 @@ _ANYWHERE = {
 }
 # On one machine inputs are small, so files are cut finer and memory is taken in smaller pages.
 _ONE_MACHINE = {
+    "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.buffer.pageSize": "2m",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -30,8 +33,10 @@ def session() -> SparkSession:
     return SparkSession.builder.appName("aislerank").config(map=_ANYWHERE).getOrCreate()
 
 
-def local_session(cores: int | str = "*", memory: str = "6g", partitions: int = 8) -> SparkSession:
-    """A session on this machine."""
-    sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(partitions)}
+def local_session(
+    cores: int | str = "*", memory: str = "6g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine, with any further Spark `settings`."""
+    config = {**_ANYWHERE, **_ONE_MACHINE, "spark.driver.memory": memory, **(settings or {})}
     builder = SparkSession.builder.appName("aislerank").master(f"local[{cores}]")
-    return builder.config(map={**_ANYWHERE, **_ONE_MACHINE, **sizes}).getOrCreate()
+    return builder.config(map=config).getOrCreate()

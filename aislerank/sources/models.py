@@ -77,6 +77,7 @@ def open_model_tables(spark: SparkSession, path: str) -> TableFolder:
 
 
 def tier_products(tables: TableFolder, tier: str) -> DataFrame:
+    """One tier's products with their `bias` and `features`."""
     return _of_tier(tables["product_factors"], tier)
 
 

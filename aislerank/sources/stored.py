@@ -56,6 +56,7 @@ class VersionedFolder:
         return versions
 
     def latest(self) -> str:
+        """The folder of the newest version."""
         return self.require_versions()[-1].folder
 
     def add(

@@ -11,6 +11,8 @@ from aislerank.sources.schemas import SCHEMAS, ddl
 
 @dataclass(frozen=True)
 class TableFolder:
+    """Gives a table by name, with its schema from `SCHEMAS`."""
+
     spark: SparkSession
     path: str
 

@@ -8,7 +8,9 @@ from tests.support import NOTHING_FITS, sample_folder
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session()
+    # Test plans are many and tiny, so the JVM's optimising compiler costs more than it gains.
+    quick_start = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    session = local_session(settings={"spark.driver.extraJavaOptions": quick_start})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -71,6 +71,18 @@ def test_ties_go_to_the_lower_id_whatever_was_seen(product_count, width, seed):
         assert picks[row, scores[row] > -np.inf].tolist() == expected.tolist()
 
 
+def test_a_vector_scores_exactly_the_same_on_shelves_of_any_size():
+    random = np.random.default_rng(2)
+    subjects, vectors = random.normal(size=(37, 150)), random.normal(size=(40, 150))
+    found = set()
+    for size in range(1, 41):
+        products = {"product_id": np.arange(size), "features": from_matrix(vectors[-size:])}
+        others = pa.array([list(range(size - 1))] * len(subjects), pa.list_(pa.int64()))
+        _, scores = best_unseen(Shelf.of(pa.table(products)), subjects, others, 1)
+        found.add(scores.tobytes())
+    assert len(found) == 1
+
+
 @pytest.mark.parametrize("spread", [0.0, 1.0])
 def test_the_shortlist_keeps_its_recall_with_or_without_favourites(spread):
     random = np.random.default_rng(1)
