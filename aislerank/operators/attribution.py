@@ -1,8 +1,8 @@
 """Attribution of clicks to the purchases that followed them.
 
 A conversion is a purchase to which at least one click is attributed. Clicks are never paired with
-purchases: both are reduced to one row per day, and a window walks those days backwards. However
-hot a subject and product are, their window holds no more rows than the calendar has days.
+purchases: both are first reduced to days. However hot a subject and product are, no later step
+holds more rows for them than the calendar has days.
 """
 
 from __future__ import annotations
@@ -68,6 +68,40 @@ def conversions(events: DataFrame, subject: str = "user_id", order: str = "seq")
     return collapse_conversions(attribute_clicks(events, subject, order), subject)
 
 
+def converted_purchases(events: DataFrame, subject: str = "user_id") -> DataFrame:
+    """`conversions` without `measure_click`, which is all that ratings need and costs less.
+
+    A purchase converted if any click fell after the previous purchase's day and not after its own.
+    So only the purchases are sorted; the far more numerous clicks shrink to one bit per day.
+    """
+    if dict(events.dtypes)["dt"] != "date":
+        return conversions(events, subject).drop("measure_click")
+    usable = attributable(events, subject)
+    in_order = Window.partitionBy(subject, "product_id").orderBy("dt_purchase")
+    purchases = (
+        usable.where(IS_PURCHASE)
+        .groupBy(subject, "product_id", F.expr("dt AS dt_purchase"))
+        .agg(F.expr("min_by(measure, seq) AS measure_purchase"))
+        .withColumn("dt_previous", F.lag("dt_purchase").over(in_order))
+    )
+    # Bit n of `clicked_days` stands for the day `first_day` + n, in a period of 64 days.
+    clicks = (
+        usable.where(IS_CLICK)
+        .selectExpr(f"{subject} AS clicker", "product_id AS clicked", "unix_date(dt) AS day")
+        .groupBy("clicker", "clicked", F.expr("day - pmod(day, 64) AS first_day"))
+        .agg(F.expr("bit_or(shiftleft(1L, pmod(day, 64))) AS clicked_days"))
+    )
+    between = f"clicked_days & {_days_through('dt_purchase')} & ~{_days_through('dt_previous')}"
+    led_to_it = F.expr(f"clicker = {subject} AND clicked = product_id AND ({between}) != 0")
+    return purchases.join(clicks, led_to_it, "left_semi").drop("dt_previous")
+
+
+def _days_through(date: str) -> str:
+    """SQL for the bits of a period's days up to and including a date; none for a null date."""
+    day = f"unix_date({date}) - first_day"
+    return f"if({day} >= 0, ~shiftleft(-2L, least({day}, 63)), 0L)"
+
+
 def pair_outcomes(events: DataFrame) -> DataFrame:
     """Whether each user `clicked`, `bought` and `converted` on each product.
 

@@ -77,7 +77,8 @@ class Features:
         )
 
     def _conversion_interactions(self) -> DataFrame:
-        return ratings.conversion_interactions(self.conversions(), self.subject)
+        purchases = attribution.converted_purchases(self.events, self.subject)
+        return ratings.conversion_interactions(purchases, self.subject)
 
     def _click_interactions(self) -> DataFrame:
         return ratings.click_interactions(self.events, self.subject)

@@ -63,12 +63,14 @@ class ConversionStore:
         applied, latest = self.table.last_number(), self.history.last_number()
         if applied == latest:
             return
-        events, touched = self.history.read(), None
+        events, touched, order = self.history.read(), None, "struct(file_name, seq)"
         if applied >= 0:
             touched = materialize(self.history.read(after=applied).select(_PAIR).distinct()).lookup
             events = events.join(touched, _PAIR, "left_semi")
-        conversions = attribution.conversions(events, order="struct(file_name, seq)")
-        self.table.merge(conversions, latest, replacing=touched)
+        elif events.where("file_name IS NOT NULL").isEmpty():
+            # The first load is the large one, and a plain number spares its aggregation a sort.
+            order = "seq"
+        self.table.merge(attribution.conversions(events, order=order), latest, replacing=touched)
 
 
 class ListStore:

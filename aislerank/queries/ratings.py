@@ -13,7 +13,7 @@ from aislerank.queries.common import stack
 def _interactions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     events = Shop.from_folder(spark, data_dir).events
     return {
-        "conversion": ratings.conversion_interactions(attribution.conversions(events)),
+        "conversion": ratings.conversion_interactions(attribution.converted_purchases(events)),
         "click": ratings.click_interactions(events),
     }
 

@@ -12,7 +12,8 @@ def spark():
     quick_start = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = local_session(settings={"spark.driver.extraJavaOptions": quick_start})
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(params=["everything fits", "nothing fits"])
