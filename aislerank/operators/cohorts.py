@@ -108,17 +108,24 @@ def repeat_rows(frame: DataFrame, times: str, step: int = 4096) -> DataFrame:
     )
 
 
-def daily_activity(keyed_events: DataFrame) -> DataFrame:
-    """Rows and summed measures of both logs per cohort and day."""
+def daily_activity(events: DataFrame, members: Measured) -> DataFrame:
+    """Rows and summed measures of both logs per cohort and day, weighted as in `cohort_events`.
+
+    Each user's days are summed before the join, which leaves even the hottest account a few rows.
+    """
+    totals = {
+        "click_rows": f"if({IS_CLICK}, 1, 0)",
+        "click_total": f"if({IS_CLICK}, measure, 0)",
+        "purchase_rows": f"if({IS_PURCHASE}, 1, 0)",
+        "purchase_total": f"if({IS_PURCHASE}, measure, 0)",
+    }
     return (
-        keyed_events.where("dt IS NOT NULL")
+        events.where("user_id IS NOT NULL AND dt IS NOT NULL")
+        .groupBy("user_id", "dt")
+        .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in totals.items()))
+        .join(members.lookup, "user_id")
         .groupBy("cohort", "dt")
-        .agg(
-            F.expr(f"sum(if({IS_CLICK}, row_count, 0)) AS click_rows"),
-            F.expr(f"sum(if({IS_CLICK}, total_measure, 0)) AS click_total"),
-            F.expr(f"sum(if({IS_PURCHASE}, row_count, 0)) AS purchase_rows"),
-            F.expr(f"sum(if({IS_PURCHASE}, total_measure, 0)) AS purchase_total"),
-        )
+        .agg(*(F.expr(f"sum(copies * {name}) AS {name}") for name in totals))
     )
 
 

@@ -45,7 +45,10 @@ def load_model(spark: SparkSession, path: str) -> FactorModel:
 
 
 def write_model_tables(models: Mapping[str, FactorModel], path: str) -> TableFolder:
-    """Store one model per tier as a new version of the model tables at `path`, and open it."""
+    """Store one model per tier as a new version of the model tables at `path`, and open it.
+
+    These tables have numeric ids; `save_model` takes any kind.
+    """
     spark = models[USER_TIER].products.sparkSession
 
     def of_tiers(tiers: Sequence[str], part: Callable[[FactorModel], DataFrame]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from aislerank.execution import Measured, configured
-from aislerank.operators.cohorts import cohort_events, daily_activity
+from aislerank.operators.cohorts import daily_activity
 from aislerank.operators.popularity import Popularity, product_activity
 from aislerank.operators.prices import price_scores
 from aislerank.plans.ingest import LogStore
@@ -63,13 +63,10 @@ def track_product_scores(
 def track_cohort_activity(
     events: DataFrame, members: Measured, store: DailyActivityStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep daily totals per cohort as plausible events arrive.
-
-    The join runs as a batch step, where adaptive execution can split a hot account.
-    """
+    """Keep daily totals per cohort as plausible events arrive."""
 
     def add(batch: DataFrame, number: int) -> None:
-        store.add(daily_activity(cohort_events(batch, members)), number)
+        store.add(daily_activity(batch, members), number)
 
     return _start(events, add, store.path, interval)
 

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from aislerank.execution import configured, in_parallel, materialize, shared_folder
-from aislerank.operators.cohorts import cohort_events, daily_activity
+from aislerank.operators.cohorts import cohort_events
+from aislerank.operators.events import condense
 from aislerank.queries import conversions, monitoring, products, ratings, serving, training
 from tests.support import NOTHING_FITS
 
@@ -63,7 +64,7 @@ def test_an_account_with_a_third_of_the_events_is_split(spark, executed_plan):
     )
     with configured(spark, NOTHING_FITS | SPLIT_SMALL_PARTITIONS):
         users = spark.range(1000).selectExpr("id AS user_id", "'0_0' AS cohort", "1L AS copies")
-        plan = executed_plan(daily_activity(cohort_events(events, materialize(users))))
+        plan = executed_plan(condense(cohort_events(events, materialize(users)), "cohort"))
     assert "skew=true" in plan
 
 
