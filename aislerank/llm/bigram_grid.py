@@ -1,0 +1,281 @@
+"""A corpus's bigram counts as a block matrix, so that no task needs the whole vocabulary.
+
+Words are hashed into stripes. The cell in row i and column j of the grid holds the bigrams whose
+context is in stripe i and whose word is in stripe j, which spreads a frequent word over a whole row
+and column. Cells and stripes are single rows of compressed arrays, and bigrams travel to their cell
+in compressed parcels, at about a quarter of the bytes of one row each.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aislerank.execution import checkpoint, materialize
+from aislerank.functions.arrays import to_lists
+from aislerank.llm.batches import offsets_of, run_offsets, sorted_groups, text_chunks
+from aislerank.llm.words import Words, hash_texts
+
+# No word is empty or holds white space, so these are free. The boundary ends every text and is the
+# context of its first word. Each stripe has the unknown word last.
+_BOUNDARY, _UNKNOWN, _SEPARATOR = "", "\n", " "
+
+_MIN_SIDE = 4
+_WORDS_PER_CELL_TOKEN = 0.5
+_PIECE_BIGRAMS = 500_000
+_PARCEL_COLUMNS = "cell bigint, size bigint, blobs array<binary>"
+
+# Share of the documents from which crowded cells are recognised, and the load that makes one so.
+_PILOT_SHARE = 0.02
+_CROWDED_FACTOR = 4
+
+Bigrams = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def pack(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), level=1)
+
+
+def unpack(blob: bytes, dtype: type = np.int64) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(blob), dtype)
+
+
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One number for a context's and a word's positions in their stripes."""
+    return contexts.astype(np.int64) << 32 | words
+
+
+def unpack_pairs(blob: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts and words of a cell's `singles` or `repeats`, in the order of their keys."""
+    return np.divmod(np.cumsum(unpack(blob)), 1 << 32)
+
+
+@dataclass(frozen=True)
+class Cell:
+    """What a task has of one cell: the blobs of each named input, and the parcels sent to it."""
+
+    number: int
+    inputs: dict[str, list[bytes]]
+    parcels: Iterable[pa.RecordBatch]
+
+    def bigrams(self) -> Iterator[Bigrams]:
+        """The parcels' contexts, words and values, with words as positions in their stripes."""
+        stripes = [_unpack_words(self.inputs[name]) for name in ("contexts", "words")]
+        for batch in self.parcels:
+            pieces = offsets_of(batch["size"].to_numpy())[:-1] // _PIECE_BIGRAMS
+            for start, end in pairwise(run_offsets(pieces).tolist()):
+                *sides, values = zip(*batch["blobs"][start:end].to_pylist())
+                contexts, words = (
+                    pc.index_in(_unpack_words(side), stripe).fill_null(len(stripe) - 1).to_numpy()
+                    for side, stripe in zip(sides, stripes)
+                )
+                yield contexts, words, np.frombuffer(_joined(values), np.int64)
+
+
+@dataclass(frozen=True)
+class Grid:
+    """`stripes` has each stripe's `words`, most frequent first, and their `counts` in training."""
+
+    stripes: DataFrame
+    side: int
+    cell_tokens: int
+    tokens: int
+    types: int
+
+    @classmethod
+    def over(cls, documents: DataFrame, cell_tokens: int) -> Grid:
+        """Count every token of `text`, and choose a side that bounds both cells and stripes."""
+        vocabulary = materialize(
+            documents.select("text")
+            .mapInArrow(_word_counts, "word string, count bigint")
+            .groupBy("word")
+            .agg(F.sum("count").alias("count")),
+            tokens="coalesce(sum(count), 0)",
+        )
+        tokens, types = vocabulary.metrics["tokens"], vocabulary.rows
+        needs = math.sqrt(tokens / cell_tokens), types / (cell_tokens * _WORDS_PER_CELL_TOKEN)
+        side = math.ceil(max(_MIN_SIDE, *needs))
+        unknown = documents.sparkSession.range(side).select(F.lit(_UNKNOWN), F.lit(0), "id")
+        stripes = (
+            vocabulary.frame.withColumn("stripe", F.pmod(F.xxhash64("word"), side))
+            .union(unknown)
+            .repartition(side, "stripe")
+            .groupBy("stripe")
+            .applyInArrow(_stripe, "stripe bigint, words binary, counts binary")
+        )
+        return cls(checkpoint(stripes), side, cell_tokens, tokens, types)
+
+    def across(self, stripes: DataFrame, *columns: str) -> DataFrame:
+        """Copy columns of each stripe to the cells that have its words as contexts."""
+        first = F.col("stripe") * self.side
+        return stripes.select(F.explode(F.sequence(first, first + (self.side - 1))), *columns)
+
+    def down(self, stripes: DataFrame, *columns: str) -> DataFrame:
+        """Copy columns of each stripe to the cells that predict its words."""
+        cells = F.sequence("stripe", F.lit(self.side**2 - 1), F.lit(self.side))
+        return stripes.select(F.explode(cells), *columns)
+
+    def count_bigrams(self, documents: DataFrame) -> DataFrame:
+        """Per `cell`: the bigrams seen once (`singles`), the others (`repeats`) and their `counts`.
+
+        Each chunk of text is counted before the shuffle, so a frequent bigram does not crowd a cell.
+        """
+        parcels = self._parcels(documents.select("text"), _counted_bigrams)
+        columns = "cell bigint, singles binary, repeats binary, counts binary"
+        return self.visit(self._vocabularies(), _merged_counts, columns, parcels)
+
+    def visit_with_tokens(
+        self, documents: DataFrame, inputs: Mapping[str, DataFrame], work: Callable, columns: str
+    ) -> DataFrame:
+        """Like `visit`, with every token of the documents as a bigram whose value is its `doc_id`.
+
+        A cell that a pilot sample shows to be crowded is shared among as many tasks as it needs.
+        """
+        pilot = self._parcels(documents.sample(_PILOT_SHARE, seed=0), _document_bigrams)
+        load = F.sum("size") / (_PILOT_SHARE * _CROWDED_FACTOR * self.cell_tokens)
+        crowded = materialize(pilot.groupBy("cell").agg(F.ceil(load).alias("n")).where("n > 1"))
+        parcels = self._parcels(documents, _document_bigrams)
+        return self.visit({**inputs, **self._vocabularies()}, work, columns, parcels, crowded.lookup)
+
+    def visit(
+        self,
+        inputs: Mapping[str, DataFrame],
+        work: Callable[[Cell], Iterable[pa.RecordBatch]],
+        columns: str,
+        parcels: DataFrame | None = None,
+        shares: DataFrame | None = None,
+    ) -> DataFrame:
+        """Run `work` on every cell, after one shuffle. An input has a cell number, then blobs."""
+        parts = [
+            frame.select(
+                F.col(frame.columns[0]).alias("cell"),
+                F.lit(0).cast("bigint").alias("size"),
+                F.array(frame.columns[1:]).alias("blobs"),
+                F.lit(name).alias("name"),
+            )
+            for name, frame in inputs.items()
+        ]
+        if parcels is not None:
+            parts.append(parcels.withColumn("name", F.lit(None).cast("string")))
+        rows = reduce(DataFrame.unionByName, parts).withColumn("parcel", F.isnull("name"))
+        if shares is None:
+            rows = rows.withColumn("share", F.lit(0))
+        else:
+            count = F.coalesce("n", F.lit(1))
+            every, own = F.sequence(F.lit(0), count - 1), F.array(F.col("sender") % count)
+            rows = rows.withColumn("sender", F.spark_partition_id()).join(shares, "cell", "left")
+            rows = rows.withColumn("share", F.explode(F.when(F.col("parcel"), own).otherwise(every)))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group in sorted_groups(batches, "cell", "share"):
+                runs = sorted_groups(group, "parcel")
+                held = pa.Table.from_batches(next(runs)).to_pydict()
+                named = dict(zip(held["name"], held["blobs"]))
+                yield from work(Cell(held["cell"][0], named, next(runs, ())))
+
+        return (
+            rows.repartition(self.side**2, "cell", "share")
+            .sortWithinPartitions("cell", "share", "parcel")
+            .mapInArrow(run, columns)
+        )
+
+    def _vocabularies(self) -> dict[str, DataFrame]:
+        words = self.stripes, "words"
+        return {"contexts": self.across(*words), "words": self.down(*words)}
+
+    def _parcels(self, documents: DataFrame, bigrams: Callable[..., Bigrams]) -> DataFrame:
+        side = self.side
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in text_chunks(batches):
+                tokens = _tokens(chunk["text"])
+                yield _by_cell(tokens.vocabulary, bigrams(chunk, tokens), side)
+
+        return documents.mapInArrow(send, _PARCEL_COLUMNS)
+
+
+def _tokens(texts: pa.Array) -> Words:
+    """Each text's words with A-Z in lower case, and then the boundary."""
+    words = Words.split(pc.ascii_lower(texts))
+    vocabulary = pa.concat_arrays([words.vocabulary, pa.array([_BOUNDARY], texts.type)])
+    codes = np.insert(words.codes, words.offsets[1:], len(words.vocabulary))
+    return Words(vocabulary, codes, words.counts + 1)
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        tokens = _tokens(chunk["text"])
+        yield pa.record_batch({"word": tokens.vocabulary, "count": np.bincount(tokens.codes)})
+
+
+def _stripe(words: pa.Table) -> pa.Table:
+    words = words.sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
+    everything = np.array([0, len(words)])
+    return pa.table(
+        {
+            "stripe": words["stripe"][:1],
+            "words": _pack_words(words["word"].chunk(0), everything),
+            "counts": [pack(words["count"].to_numpy())],
+        }
+    )
+
+
+def _counted_bigrams(_: pa.RecordBatch, tokens: Words) -> Bigrams:
+    keys, counts = np.unique(pair_keys(np.roll(tokens.codes, 1), tokens.codes), return_counts=True)
+    return *np.divmod(keys, 1 << 32), counts
+
+
+def _document_bigrams(chunk: pa.RecordBatch, tokens: Words) -> Bigrams:
+    return np.roll(tokens.codes, 1), tokens.codes, chunk["doc_id"].to_numpy().repeat(tokens.counts)
+
+
+def _by_cell(vocabulary: pa.Array, bigrams: Bigrams, side: int) -> pa.RecordBatch:
+    """One parcel for each cell that some of the bigrams belong to."""
+    contexts, words, values = bigrams
+    stripes = (hash_texts(vocabulary) % side).astype(np.min_scalar_type(side**2))
+    cells = stripes[contexts] * side + stripes[words]
+    order = np.argsort(cells, kind="stable")
+    bounds = run_offsets(cells[order])
+    compress = zstandard.ZstdCompressor(level=1).compress
+    parcels = zip(
+        _pack_words(vocabulary.take(contexts[order]), bounds),
+        _pack_words(vocabulary.take(words[order]), bounds),
+        map(compress, np.split(values[order], bounds[1:-1])),
+    )
+    numbers = cells[order[bounds[:-1]]].astype(np.int64)
+    return pa.record_batch({"cell": numbers, "size": np.diff(bounds), "blobs": list(parcels)})
+
+
+def _pack_words(words: pa.Array, bounds: np.ndarray) -> list[bytes]:
+    joined = pc.binary_join(to_lists(words, np.diff(bounds)), pa.scalar(_SEPARATOR, words.type))
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [compress(text.as_buffer()) for text in joined]
+
+
+def _unpack_words(blobs: Iterable[bytes]) -> pa.Array:
+    text = pa.array([_joined(blobs, _SEPARATOR.encode())], pa.large_binary())
+    return pc.split_pattern(text, _SEPARATOR).flatten()
+
+
+def _joined(blobs: Iterable[bytes], separator: bytes = b"") -> bytes:
+    return separator.join(map(zstandard.ZstdDecompressor().decompress, blobs))
+
+
+def _merged_counts(cell: Cell) -> Iterator[pa.RecordBatch]:
+    keys = counts = np.zeros(0, np.int64)
+    for contexts, words, more in cell.bigrams():
+        keys, places = np.unique(np.append(keys, pair_keys(contexts, words)), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more)).astype(np.int64)
+    singles, repeats = (np.diff(keys[kind], prepend=0) for kind in (counts == 1, counts > 1))
+    arrays = {"singles": singles, "repeats": repeats, "counts": counts[counts > 1]}
+    yield pa.record_batch({"cell": [cell.number], **{k: [pack(v)] for k, v in arrays.items()}})

@@ -2,20 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.execution import scratch_path
-from aislerank.llm import chat, licenses, mixing, packing, quality, recipe, sharding
+from aislerank.llm import (
+    chat,
+    decontamination,
+    language_id,
+    language_model,
+    licenses,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    recipe,
+    sharding,
+)
 
 # Bytes that a shard spends on a document besides its text.
 _RECORD_OVERHEAD = 8
 
+# Documents fall into five folds by id. Each trained model leaves out a fold of its own.
+_FOLDS = 5
+_TAGGER_FOLD = 0
+_LANGUAGE_MODEL_FOLD = 1
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _in_fold(fold: int) -> Column:
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % _FOLDS).eqNullSafe(fold)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest: each document's size, checksum, shard and slot, and its shard if one is added."""
     content = F.coalesce("text", F.lit("")).cast("binary")
@@ -34,6 +56,16 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, data_dir), licenses.common_notices(spark))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a tagger that learned from all but the held-out ones."""
+    documents, held_out = read_table(spark, data_dir), _in_fold(_TAGGER_FOLD)
+    tagger = language_id.fit_tagger(documents.where(~held_out))
+    tagged = language_id.tag_languages(documents.select("doc_id", "text"), tagger)
+    return tagged.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as training sequences, written to the shared folder and read from there."""
     vocabulary = packing.Vocabulary.load(recipe.VOCABULARY_FILE)
@@ -48,6 +80,12 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the least id of its near-duplicate group."""
+    groups = near_duplicates.find_near_duplicates(read_table(spark, data_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def transcript_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and give each one's counts and digests as read from its transcript."""
     return chat.digest_transcripts(chat.format_conversations(turns))
@@ -61,3 +99,41 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = ((words < quality.MIN_WORDS) | repetitive).alias("base_failed")
     texts = read_table(spark, data_dir).select("doc_id", "text")
     return quality.apply_cascade(texts, report=counts).select("doc_id", *counts, base_failed, "kept")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it leaks a benchmark item, how many, and the closest one."""
+    documents, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    closest = F.min_by("item_id", F.struct(-F.col("similarity"), "item_id"))
+    leaking = (
+        decontamination.find_leaks(documents, benchmark)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n"), F.max("similarity").alias("best"), closest.alias("closest"))
+    )
+    return (
+        documents.select("doc_id")
+        .join(leaking, "doc_id", "left")
+        .selectExpr(
+            "doc_id",
+            "n IS NOT NULL AS contaminated",
+            "coalesce(n, 0) AS n_items",
+            "coalesce(best, 0) AS similarity",
+            "closest AS item_id",
+        )
+    )
+
+
+def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a language model of all but the held-out documents."""
+    documents, held_out = read_table(spark, data_dir), _in_fold(_LANGUAGE_MODEL_FOLD)
+    model = language_model.fit_language_model(documents.where(~held_out))
+    return language_model.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.grid.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )

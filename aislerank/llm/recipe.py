@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from aislerank.llm.mixing import Mixture
 
 SHARD_COUNT = 24
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
+# A document needs a language that at least this share of its words are in.
+MIN_LANGUAGE_SCORE = 0.5
+
 # Numbers of the sources in each domain. Any other source falls into the domain "unknown".
 _DOMAIN_SOURCES = {"web": range(10), "books": range(10, 16), "reference": range(16, 20)}
 _DOMAIN_WEIGHTS = {"web": 50.0, "books": 25.0, "reference": 25.0}
@@ -21,3 +26,6 @@ MIXTURE = Mixture(
     },
     max_epochs=3,
 )
+
+# A stored corpus holds each document once, so it can approach the weights only by leaving some out.
+STORED_MIXTURE = replace(MIXTURE, corpus_share=0.8, max_epochs=1)
