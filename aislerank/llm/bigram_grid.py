@@ -128,7 +128,7 @@ class Grid:
     def count_bigrams(self, documents: DataFrame) -> DataFrame:
         """Per `cell`: the bigrams seen once (`singles`), the others (`repeats`) and their `counts`.
 
-        Each chunk of text is counted before the shuffle, so a frequent bigram does not crowd a cell.
+        Each chunk of text is counted before the shuffle, so no frequent bigram crowds a cell.
         """
         parcels = self._parcels(documents.select("text"), _counted_bigrams)
         columns = "cell bigint, singles binary, repeats binary, counts binary"
@@ -145,7 +145,8 @@ class Grid:
         load = F.sum("size") / (_PILOT_SHARE * _CROWDED_FACTOR * self.cell_tokens)
         crowded = materialize(pilot.groupBy("cell").agg(F.ceil(load).alias("n")).where("n > 1"))
         parcels = self._parcels(documents, _document_bigrams)
-        return self.visit({**inputs, **self._vocabularies()}, work, columns, parcels, crowded.lookup)
+        inputs = {**inputs, **self._vocabularies()}
+        return self.visit(inputs, work, columns, parcels, crowded.lookup)
 
     def visit(
         self,
@@ -174,7 +175,8 @@ class Grid:
             count = F.coalesce("n", F.lit(1))
             every, own = F.sequence(F.lit(0), count - 1), F.array(F.col("sender") % count)
             rows = rows.withColumn("sender", F.spark_partition_id()).join(shares, "cell", "left")
-            rows = rows.withColumn("share", F.explode(F.when(F.col("parcel"), own).otherwise(every)))
+            receivers = F.when(F.col("parcel"), own).otherwise(every)
+            rows = rows.withColumn("share", F.explode(receivers))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for group in sorted_groups(batches, "cell", "share"):

@@ -84,13 +84,14 @@ def find_leaks(
     passes = windows.rows * bytes_per_fingerprint(settings.radius) // pass_bytes + 1
     indexed = (windows.frame.where(F.pmod("item", passes) == n).toArrow() for n in range(passes))
     found = (checkpoint_columnar(_candidates(documents, each, settings)) for each in indexed)
-    candidates = reduce(DataFrame.unionByName, found).withColumn("pair", F.xxhash64("item", "words"))
+    candidates = reduce(DataFrame.unionByName, found)
+    candidates = candidates.withColumn("pair", F.xxhash64("item", "words"))
 
     # A passage that many documents share is verified once.
-    passages = checkpoint_columnar(candidates.select("pair", "item", "words").distinct())
+    distinct = candidates.select("pair", "item", "words").distinct()
+    passages = checkpoint_columnar(distinct.select("pair", "item", _shingles(settings, "passage")))
     verified = materialize(
         look_up(passages, _weighted_items(items, settings), "item")
-        .withColumn("passage", _shingles(settings))
         .select("pair", "item_id", _similarity().alias("similarity"))
         .where(F.col("similarity") >= settings.min_similarity)
     )
@@ -137,8 +138,9 @@ def _item_windows(
         for item, words in zip(batch["item"].to_pylist(), batch["words"]):
             size = settings.window_words(len(words))
             fingerprints = WindowFingerprints(words.values.to_numpy(), size).of_size(size)
+            described = {"item": item, "length": len(words), "size": size}
             windows += [
-                {"item": item, "length": len(words), "size": size, "offset": n, "fingerprint": value}
+                {**described, "offset": n, "fingerprint": value}
                 for n, value in enumerate(fingerprints.view(np.int64).tolist())
             ]
         yield pa.RecordBatch.from_pylist(windows)
@@ -209,32 +211,35 @@ class _PassageFinder:
         return np.concatenate(starts), np.concatenate(rows)
 
 
-def _shingles(settings: LeakSettings) -> Column:
+def _shingles(settings: LeakSettings, name: str) -> Column:
     """The distinct shingles of the column `words`, which is at least one shingle long."""
     size = settings.shingle_words
     starts = F.sequence(F.lit(1), F.size("words") - (size - 1))
-    return F.array_distinct(F.transform(starts, lambda n: F.xxhash64(F.slice("words", n, size))))
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, size)))
+    return F.array_distinct(hashes).alias(name)
 
 
 def _weighted_items(items: DataFrame, settings: LeakSettings) -> Measured:
-    """Each item's `shingles` and their `weights`."""
-    uses = items.select("item", "item_id", F.explode(_shingles(settings)).alias("shingle"))
-    common = materialize(uses.groupBy("shingle").count().where("count > 1"))
-    weight = (1 / (1 + F.log(F.coalesce("count", F.lit(1))))).alias("weight")
+    """Each item's `shingles`, and the `common` ones among them with what they weigh less than 1."""
+    shingled = items.select("item", "item_id", _shingles(settings, "shingles"))
+    uses = shingled.select("item", "item_id", F.explode_outer("shingles").alias("shingle"))
+    counts = materialize(uses.groupBy("shingle").count().where("count > 1"))
+    discounted = "if(count > 1, struct(shingle, 1 - 1 / (1 + ln(count)) AS discount), NULL)"
     return materialize(
-        look_up(uses, common, "shingle")
+        look_up(uses, counts, "shingle")
         .groupBy("item", "item_id")
-        .agg(F.sort_array(F.collect_list(F.struct("shingle", weight))).alias("each"))
-        .selectExpr("item", "item_id", "each.shingle AS shingles", "each.weight AS weights")
+        .agg(
+            F.expr("collect_list(shingle) AS shingles"),
+            F.expr(f"sort_array(collect_list({discounted})) AS common"),
+        )
     )
 
 
 def _similarity() -> Column:
-    def total(weights: Column | str) -> Column:
-        return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
-
-    def if_shared(shingle: Column, weight: Column) -> Column:
-        return F.when(F.array_contains("passage", shingle), weight).otherwise(0.0)
+    def weight(shingles: Column, common: Column) -> Column:
+        discount = F.aggregate(common, F.lit(0.0), lambda total, each: total + each["discount"])
+        return F.size(shingles) - discount
 
-    foreign = F.size(F.array_except("passage", "shingles"))
-    return total(F.zip_with("shingles", "weights", if_shared)) / (total("weights") + foreign)
+    shared_common = F.filter("common", lambda each: F.array_contains("passage", each["shingle"]))
+    shared = weight(F.array_intersect("passage", "shingles"), shared_common)
+    return shared / weight(F.array_union("passage", "shingles"), F.col("common"))

@@ -82,7 +82,9 @@ class LanguageTagger:
         return forward_backward(potentials, words.codes, words.counts, self.transitions)
 
 
-def fit_tagger(labelled: DataFrame, settings: TrainingSettings = TrainingSettings()) -> LanguageTagger:
+def fit_tagger(
+    labelled: DataFrame, settings: TrainingSettings = TrainingSettings()
+) -> LanguageTagger:
     """Learn from the columns `text` and `lang`, and from nothing else.
 
     Rows with a null label or without a letter teach nothing, and copies of a text count once. If no
@@ -157,7 +159,7 @@ def _sampled_words(labelled: DataFrame, settings: TrainingSettings) -> DataFrame
     drawn = checkpoint(usable.select("lang", "draw").distinct())
     sizes = materialize(drawn.groupBy("lang").count())
     if sizes.rows > MAX_LANGUAGES:
-        raise ValueError(f"{sizes.rows} labels are more than the {MAX_LANGUAGES} that are supported")
+        raise ValueError(f"{sizes.rows} labels exceed the limit of {MAX_LANGUAGES} languages")
 
     # Hashes are uniform, so a generous cut-off leaves each language few enough of them to rank.
     quota = max(1, settings.sample_documents // max(1, sizes.rows))
@@ -238,4 +240,5 @@ def _spliced(
         lengths = runs.counts[picked]
         used, codes = np.unique(runs.codes[ranges(offsets[picked], lengths)], return_inverse=True)
         chain_lengths = lengths.reshape(-1, _RUNS_PER_CHAIN).sum(axis=1)
-        yield Words(runs.vocabulary.take(used), codes, chain_lengths), labels[picked].repeat(lengths)
+        chains = Words(runs.vocabulary.take(used), codes, chain_lengths)
+        yield chains, labels[picked].repeat(lengths)

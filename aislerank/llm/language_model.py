@@ -10,7 +10,7 @@ their tables and seat the parent. Predictions are averaged over the seatings of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,6 +38,16 @@ _NULL_ID = -(2**63)
 # Each job's result is checkpointed, so its shuffle files need not outlive it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_SEATED = "cell bigint, tables binary, by_context binary, by_word binary"
+_SUMS = "stripe bigint, name string, values binary"
+_PARENT = (
+    "stripe bigint, tables binary, seated binary, openings binary, weights binary,"
+    " n_customers bigint, n_tables bigint, weight double"
+)
+
+# One array per name, with an entry for each word of a stripe.
+Totals = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class PitmanYorSettings:
@@ -139,14 +149,6 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
     )
 
 
-_SEATED = "cell bigint, tables binary, by_context binary, by_word binary"
-_SUMS = "stripe bigint, name string, values binary"
-_PARENT = (
-    "stripe bigint, tables binary, seated binary, openings binary, weights binary,"
-    " n_customers bigint, n_tables bigint, weight double"
-)
-
-
 def _sweep(
     grid: Grid,
     bigrams: DataFrame,
@@ -186,12 +188,14 @@ def _table_sums(grid: Grid, seated: DataFrame) -> DataFrame:
     )
 
 
-def _per_stripe(grid: Grid, sums: DataFrame, finish, columns: str) -> DataFrame:
+def _per_stripe(
+    grid: Grid, sums: DataFrame, finish: Callable[[int, Totals], list[dict]], columns: str
+) -> DataFrame:
     """Add up the arrays of each name as they stream in, and let `finish` make a stripe's rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "stripe"):
-            totals: dict[str, np.ndarray] = {}
+            totals: Totals = {}
             for row in (row for batch in group for row in batch.to_pylist()):
                 values = unpack(row["values"])
                 total = _padded(totals.get(row["name"], values[:0]), len(values))
@@ -207,7 +211,7 @@ def _padded(values: np.ndarray, length: int) -> np.ndarray:
     return np.pad(values, (0, max(0, length - len(values))))
 
 
-def _as_sums(stripe: int, totals: dict[str, np.ndarray]) -> list[dict]:
+def _as_sums(stripe: int, totals: Totals) -> list[dict]:
     return [{"stripe": stripe, "name": name, "values": pack(sums)} for name, sums in totals.items()]
 
 
@@ -242,7 +246,7 @@ def _seated(
 
 
 def _seat_parent(
-    settings: PitmanYorSettings, seed: tuple, rate: float, stripe: int, totals: dict[str, np.ndarray]
+    settings: PitmanYorSettings, seed: tuple, rate: float, stripe: int, totals: Totals
 ) -> list[dict]:
     """Seat one stripe of the parent, and draw the weights that the cells condition on next."""
     random, counts = np.random.default_rng([*seed, 2, stripe]), totals["counts"]
@@ -254,7 +258,8 @@ def _seat_parent(
     weights[-1] *= stripe == 0
     # Only words that occur more than once, which come first, can be part of a repeated bigram.
     repeated = slice(np.count_nonzero(counts > 1))
-    openings = opening_weights(context_tables[repeated], settings.discount, settings.strength, random)
+    prior = settings.discount, settings.strength
+    openings = opening_weights(context_tables[repeated], *prior, random)
     row = {
         "stripe": stripe,
         "tables": pack(context_tables),

@@ -97,8 +97,9 @@ def scan_licenses(
 
     texts = _shingled(documents, "doc_id", settings)
     last_start = F.greatest(F.size("shingles") - settings.piece, F.lit(0))
-    starts = F.when(F.size("shingles") > 0, F.sequence(F.lit(0), last_start, F.lit(settings.stride)))
-    windows = _with_band_keys(texts.withColumn("start", F.explode(starts)), bands, settings)
+    starts = F.sequence(F.lit(0), last_start, F.lit(settings.stride))
+    start = F.explode(F.when(F.size("shingles") > 0, starts))
+    windows = _with_band_keys(texts.withColumn("start", start), bands, settings)
 
     pass_bytes = max(broadcast_bytes(documents.sparkSession), _MIN_PASS_BYTES)
     passes = max(index.pieces(pass_bytes), catalogue.pieces(pass_bytes))

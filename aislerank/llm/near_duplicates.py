@@ -30,7 +30,7 @@ _BITS = 64
 
 @dataclass(frozen=True)
 class SimHashSettings:
-    """Texts are linked when the fingerprints of their shingles differ in `max_distance` bits or less.
+    """Texts are linked when their fingerprints differ in at most `max_distance` bits.
 
     The other settings affect only the work. There are at least `min_shards` shards of at most
     about `shard_rows` fingerprints, and their boundaries are fitted to `sample_per_shard`
@@ -87,7 +87,8 @@ def find_near_duplicates(
     distinct = materialize(
         rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     )
-    roots = materialize(connected_components(_links(distinct, settings)).toDF("fingerprint", "root"))
+    components = connected_components(_links(distinct, settings))
+    roots = materialize(components.toDF("fingerprint", "root"))
     rooted = checkpoint_columnar(
         look_up(distinct.frame, roots, "fingerprint").withColumn(
             "root", F.coalesce("root", "fingerprint")
@@ -160,8 +161,8 @@ def _routed(points: np.ndarray, partition: VantageTree, reach: int) -> pa.Record
     shards, rows = np.repeat(leaves, list(map(len, visitors))), np.concatenate(visitors)
     home = homes[rows]
     sent = (home == shards) | ((home < shards) == ((home + shards) % 2 == 0))
-    columns = {"shard": shards, "visiting": home != shards, "fingerprint": points[rows].view(np.int64)}
-    return pa.record_batch(columns).filter(sent)
+    columns = [shards, home != shards, points[rows].view(np.int64)]
+    return pa.record_batch(columns, ["shard", "visiting", "fingerprint"]).filter(sent)
 
 
 def _spanning_links(

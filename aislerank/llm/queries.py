@@ -98,7 +98,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     repetitive = 100 * F.col("n_repeat_words") > quality.MAX_REPEAT_PERCENT * words
     base_failed = ((words < quality.MIN_WORDS) | repetitive).alias("base_failed")
     texts = read_table(spark, data_dir).select("doc_id", "text")
-    return quality.apply_cascade(texts, report=counts).select("doc_id", *counts, base_failed, "kept")
+    judged = quality.apply_cascade(texts, report=counts)
+    return judged.select("doc_id", *counts, base_failed, "kept")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ class VantageTree:
                 yield node - leaves, rows
             elif len(rows):
                 beyond = np.bitwise_count(points[rows] ^ self.vantage[node]) - self.radius[node]
-                pending += [(2 * node, rows[beyond <= reach]), (2 * node + 1, rows[beyond > -reach])]
+                pending.append((2 * node, rows[beyond <= reach]))
+                pending.append((2 * node + 1, rows[beyond > -reach]))
 
 
 class NeighbourSearch:
