@@ -38,9 +38,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the token budgets of their domain, language and source cover."""
+    """Keep the documents that the token budgets of their domain, language and source cover.
+
+    The document in which a budget ends stays whole if at least half of it is covered.
+    """
     needed = {name: F.col(name) for name in ("doc_id", "text", "lang", "source")}
-    return unwrapped(mixing.mix_sources(wrapped(docs, **needed), recipe.STORED_MIXTURE))
+    mixed = mixing.mix_sources(wrapped(docs, **needed), recipe.STORED_MIXTURE)
+    return unwrapped(mixed.where("2 * tokens_used >= n_tokens"))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
