@@ -39,10 +39,12 @@ def chunk_slices(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice
     return [slice(*ends) for ends in pairwise(run_offsets(starts // chunk_bytes).tolist())]
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a bounded amount of `text`. No text is cut."""
     for batch in batches:
-        yield from (batch[rows] for rows in chunk_slices(batch["text"]))
+        yield from (batch[rows] for rows in chunk_slices(batch["text"], chunk_bytes))
 
 
 def sorted_groups(

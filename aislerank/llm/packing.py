@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import math
 import os
-import re
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -26,14 +26,18 @@ from xxhash import xxh64_intdigest
 
 from aislerank.functions.arrays import to_lists
 from aislerank.llm.batches import offsets_of, ranges, text_chunks
+from aislerank.llm.words import as_bytes
 
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# That pattern always cuts before a space that precedes a visible character.
-_WORD_BREAK = re.compile(r" (?=\S)")
-_CACHED_WORDS = 500_000
-_CACHED_WORD_LENGTH = 32
+# That pattern always cuts before a space that is followed by a visible character, so the parts
+# between such cuts can be encoded alone. In UTF-8, white space starts with one of these bytes.
+_STARTS_VISIBLE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
+# The more text is encoded at a time, the smaller the share of its words that are distinct.
+_ENCODED_BYTES = 8 << 20
+_POOLS_PER_TASK = 4
 
 _SEGMENT_COLUMNS = "doc_id bigint, text_hash bigint, copy int, piece int, ids binary"
 _SEGMENT_TYPES = {
@@ -44,7 +48,7 @@ _SEGMENT_TYPES = {
     "ids": pa.binary(),
 }
 _SEQUENCE_COLUMNS = (
-    "pool bigint, sequence int, n_tokens int, input_ids binary, position_ids binary,"
+    "pool int, sequence int, n_tokens int, input_ids binary, position_ids binary,"
     " cu_seqlens array<int>, segments array<struct<doc_id: bigint, text_hash: bigint, piece: int>>"
 )
 
@@ -79,26 +83,28 @@ class Vocabulary:
         )
 
 
-class _WordEncoder(dict):
-    """Tokenises texts word by word, remembering the ids of a bounded number of words."""
+class WordEncoder:
+    """Tokenises many texts at a time, running the tokeniser once per distinct word."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._encode = vocabulary.encoding().encode_ordinary
-        self._id_type = vocabulary.id_type
-        self._end = np.array(vocabulary.end_id, self._id_type).tobytes()
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._encode(text), self._id_type).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._ids(" " + word)
-        if len(word) <= _CACHED_WORD_LENGTH and len(self) < _CACHED_WORDS:
-            self[word] = ids
-        return ids
-
-    def document(self, text: str) -> bytes:
-        first, *others = _WORD_BREAK.split(text)
-        return b"".join([self._ids(first), *map(self.__getitem__, others), self._end])
+        self._id_code = vocabulary.id_type.char
+        self._end = array(self._id_code, [vocabulary.end_id]).tobytes()
+
+    def documents(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text, with the end id."""
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        borders = offsets_of(np.fromiter(map(len, texts), np.int64))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & _STARTS_VISIBLE[data[1:]]
+        is_cut[borders] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
+        encoded = map(self._encode, words.dictionary.to_numpy(zero_copy_only=False))
+        ids = pa.array([array(self._id_code, each).tobytes() for each in encoded], pa.binary())
+        by_text = to_lists(ids.take(words.indices), np.diff(np.searchsorted(cuts, borders)))
+        return [joined + self._end for joined in pc.binary_join(by_text, b"").to_pylist()]
 
 
 class CapacityTree:
@@ -176,7 +182,8 @@ def pack_documents(
 
     return (
         texts.mapInArrow(lambda batches: _segments(batches, vocabulary, length), _SEGMENT_COLUMNS)
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "text_hash", "copy", "piece"), pools))
+        .withColumn("pool", F.pmod(F.hash("doc_id", "text_hash", "copy", "piece"), pools))
+        .repartitionById(math.ceil(pools / _POOLS_PER_TASK), "pool")
         .groupBy("pool")
         .applyInArrow(pack, _SEQUENCE_COLUMNS)
     )
@@ -186,12 +193,11 @@ def _segments(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, length: int
 ) -> Iterator[pa.RecordBatch]:
     """Tokenise and cut. `copy` numbers the repeats of a row, so that they go to different pools."""
-    encoder, step = _WordEncoder(vocabulary), length * vocabulary.id_type.itemsize
+    encoder, step = WordEncoder(vocabulary), length * vocabulary.id_type.itemsize
     seen = Counter()
-    for chunk in text_chunks(batches):
-        segments = []
-        for doc_id, text in zip(chunk["doc_id"].to_pylist(), chunk["text"].to_pylist()):
-            ids = encoder.document(text)
+    for chunk in text_chunks(batches, _ENCODED_BYTES):
+        segments, encoded = [], encoder.documents(as_bytes(chunk["text"]))
+        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoded):
             row = doc_id, xxh64_intdigest(ids) >> 1
             seen[row] += 1
             for piece, start in enumerate(range(0, len(ids), step)):
