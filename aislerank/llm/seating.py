@@ -80,5 +80,5 @@ def _further_tables(
         logit += step * np.sign(np.log(others) - log_rates - log_z + (1 - discount) * log_rest)
     mean = np.minimum(np.exp(log_rates) * -np.expm1(discount * log_rest) / discount, others)
     mean_less_variance = others * np.exp(log_rest) / (1 - discount * np.exp(log_z))
-    trials = np.ceil(np.clip(mean**2 / mean_less_variance, mean + 1e-9, 1e15)).astype(np.int64)
-    return np.minimum(random.binomial(trials, mean / trials), others)
+    trials = np.clip(np.round(mean**2 / mean_less_variance), np.ceil(mean), 1e15)
+    return np.minimum(random.binomial(trials.astype(np.int64), mean / trials), others)
