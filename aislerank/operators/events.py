@@ -18,8 +18,8 @@ IS_PURCHASE = f"log_kind = '{PURCHASE}'"
 
 
 def as_events(log: DataFrame, log_kind: str) -> DataFrame:
-    """One log as events. Without a `seq` column, the lower measure counts as the earlier row."""
-    order = "seq" if "seq" in log.columns else "measure"
+    """One log as events. Without a `seq`, the lower measure counts as the earlier row."""
+    order = "coalesce(seq, measure)" if "seq" in log.columns else "measure"
     return log.selectExpr(
         f"'{log_kind}' AS log_kind", f"{order} AS seq", "user_id", "product_id", "measure", "dt"
     )

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aislerank.execution import in_parallel
 from aislerank.functions.text import list_text, quoted
 from aislerank.sources import filesystem
-from aislerank.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, TARGET_USERS, ddl
+from aislerank.sources.schemas import SCHEMAS, TARGET_USERS, ddl, usable_columns
 
 # RFC 4180: a quote is escaped by doubling it, and backslashes and outer spaces are plain text.
 _DIALECT = {
@@ -31,6 +35,10 @@ _STRICT_READING = {
     "positiveInf": "inf",
     "negativeInf": "-inf",
 }
+# Told that lines end in CRLF, the parser would turn a CRLF inside quotes into LF. So they end at
+# LF, which leaves a CR on blank lines, skipped as comments, and on an unquoted last value.
+_CRLF_READING = {"lineSep": "\n", "comment": "\r", "enforceSchema": True}
+_HEADERS_AT_ONCE = 32
 _RESULT_COLUMNS = {"tier": "string", "list_size": "int", "recommendation": "string"}
 
 
@@ -62,14 +70,8 @@ def read_input(
     spark: SparkSession, name: str, path: str, types: Mapping[str, str] | None = None
 ) -> DataFrame:
     """One export. Only the targets keep further columns, which travel on to the result."""
-    known = _with_types(SCHEMAS[name], types)
-    table = _read_csv(spark, path, known)
-    missing = [column for column in known if column not in (*table.columns, *OPTIONAL_COLUMNS)]
-    if missing:
-        raise ValueError(f"{name} at {path} lacks the columns {', '.join(missing)}")
-    if name == TARGET_USERS:
-        return table
-    return table.select([column for column in known if column in table.columns])
+    table = _read_csv(spark, path, _with_types(SCHEMAS[name], types))
+    return table.select(*map(quoted, usable_columns(name, table.columns)))
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -113,19 +115,48 @@ def _with_types(columns: Mapping[str, str], types: Mapping[str, str] | None) ->
 
 
 def _read_csv(spark: SparkSession, path: str, known: Mapping[str, str]) -> DataFrame:
-    """Read the columns that the header names, failing on a value that does not fit its type."""
+    """Read the columns that the headers name, failing on a value that does not fit its type.
+
+    Files may differ in column order and line ends. Those that begin alike are read together.
+    """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(path)
-    header = spark.read.options(**_DIALECT).csv(path).columns
+    files, layouts = sorted(map(unquote, spark.read.text(path).inputFiles())), defaultdict(list)
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        for file, header in zip(files, pool.map(partial(filesystem.first_line, spark), files)):
+            if header:
+                layouts[header].append(filesystem.as_pattern(file))
+    if len(layouts) <= 1:
+        return _read_alike(spark, [path], next(iter(layouts), b""), known)
+    tables = [_read_alike(spark, paths, header, known) for header, paths in layouts.items()]
+    if len({frozenset(table.columns) for table in tables}) > 1:
+        raise ValueError(f"the files at {path} do not all have the same columns")
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _read_alike(
+    spark: SparkSession, paths: list[str], first_line: bytes, known: Mapping[str, str]
+) -> DataFrame:
+    header = spark.read.options(**_DIALECT).csv(paths[0]).columns
     columns = {name: known.get(name, "string") for name in header}
     if not columns:
-        raise ValueError(f"{path} has no header")
+        raise ValueError(f"{paths[0]} has no header")
     # Text may span lines, which stops Spark from splitting a file. The logs hold none.
     has_text = any(kind == "string" and not name.endswith("_id") for name, kind in columns.items())
     reader = spark.read.options(**_DIALECT, **_STRICT_READING, multiLine=has_text)
-    table = reader.schema(ddl(columns)).csv(path)
+    if has_text and first_line.endswith(b"\r"):
+        last = header[-1]
+        table = reader.options(**_CRLF_READING).schema(ddl(columns | {last: "string"})).csv(paths)
+        table = table.withColumn(last, _without_line_end(F.col(quoted(last))).cast(columns[last]))
+    else:
+        table = reader.schema(ddl(columns)).csv(paths)
     return table.selectExpr(*(_without_nan(name, kind) for name, kind in columns.items()))
 
 
+def _without_line_end(value: Column) -> Column:
+    """Drop a final carriage return, unless the rest shows that the value stood in quotes."""
+    return F.nullif(F.regexp_replace(value, r'\A([^,"\r\n]*)\r\z', "$1"), F.lit(""))
+
+
 def _without_nan(name: str, kind: str) -> str:
     return f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" if kind == "double" else quoted(name)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+_LONGEST_HEADER = 1 << 14
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -21,6 +26,26 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, or a folder with files that Spark would read."""
+    return exists(spark, path) and bool(spark.read.text(path).inputFiles())
+
+
+def first_line(spark: SparkSession, path: str) -> bytes:
+    """What precedes the first line feed of a file, which may be compressed."""
+    system, location = _resolve(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    codec, stream = codecs.getCodec(location), system.open(location)
+    with closing(codec.createInputStream(stream) if codec else stream) as plain:
+        start = spark._jvm.java.io.BufferedInputStream(plain).readNBytes(_LONGEST_HEADER)
+    return bytes(start).partition(b"\n")[0]
+
+
+def as_pattern(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file that does not exist yet."""
     system, location = _resolve(spark, path)

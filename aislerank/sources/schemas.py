@@ -47,6 +47,14 @@ SCHEMAS = {
 OPTIONAL_COLUMNS = ("seq", "note")
 
 
+def usable_columns(name: str, present: list[str]) -> list[str]:
+    """The columns to read of those present. Only targets keep unknown ones, for the result."""
+    missing = [column for column in SCHEMAS[name] if column not in (*present, *OPTIONAL_COLUMNS)]
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
+    return present if name == TARGET_USERS else [c for c in SCHEMAS[name] if c in present]
+
+
 def ddl(columns: dict[str, str]) -> str:
     """A schema in the text form that Spark's readers accept."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())

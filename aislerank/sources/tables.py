@@ -6,21 +6,41 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislerank.sources.schemas import SCHEMAS, ddl
+from aislerank.functions.text import quoted
+from aislerank.sources import filesystem
+from aislerank.sources.schemas import SCHEMAS, ddl, usable_columns
 
 
 @dataclass(frozen=True)
 class TableFolder:
-    """Gives a table by name, with its schema from `SCHEMAS`."""
+    """Gives a table by name, with the columns that `usable_columns` finds in its files."""
 
     spark: SparkSession
     path: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{self.path}/{name}.parquet")
+        return self._conformed(name, self._as_stored(name))
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream that picks up the files added to it."""
+        """The table as a stream that picks up the files added to it, shaped like the first ones."""
+        has_files = filesystem.holds_data(self.spark, f"{self.path}/{name}.parquet")
+        schema = self._as_stored(name).schema if has_files else ddl(SCHEMAS[name])
         # A file source insists on a folder unless its path is a pattern, hence the braces.
         pattern = f"{self.path}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(ddl(SCHEMAS[name])).parquet(pattern)
+        return self._conformed(name, self.spark.readStream.schema(schema).parquet(pattern))
+
+    def _as_stored(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{name}.parquet")
+
+    def _conformed(self, name: str, table: DataFrame) -> DataFrame:
+        """Known columns get their usual types, except that text ids and timestamps stay."""
+        stored = dict(table.dtypes)
+
+        def typed(column: str) -> str:
+            kind = stored[column]
+            stays = kind.startswith("timestamp") or (kind == "string" and column.endswith("_id"))
+            wanted = kind if stays else SCHEMAS[name].get(column, kind)
+            field = quoted(column)
+            return field if wanted == kind else f"cast({field} AS {wanted}) AS {field}"
+
+        return table.selectExpr(*map(typed, usable_columns(name, table.columns)))

@@ -1,4 +1,5 @@
 import csv
+import gzip
 import math
 import random
 
@@ -47,6 +48,28 @@ def test_columns_are_matched_by_name_and_only_targets_keep_extra_ones(spark, tmp
     assert rows(targets, "user_id", "gender", "e.mail") == [(7, "F", "none")]
 
 
+def test_line_ends_inside_quotes_survive_in_a_file_with_crlf(spark, tmp_path):
+    lines = ["user_id,gender,age_range,note", '1,"a\r\nb",,"c\r\n"', "", '2,"d\n",,e ', "3,,,"]
+    targets = read(spark, tmp_path, "target_users", "\r\n".join([*lines, '4,,,"f,\r"', ""]))
+    assert rows(targets, "user_id", "gender", "note") == [
+        (1, "a\r\nb", "c\r\n"),
+        (2, "d\n", "e "),
+        (3, None, None),
+        (4, None, "f,\r"),
+    ]
+
+
+def test_files_in_a_folder_may_order_their_columns_differently(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_bytes(b"product_id,category,price\r\n1,x,2.5\r\n3,z,nan\r\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"price,product_id,category\n4,2,y\n"))
+    (tmp_path / "empty.csv").touch()
+    products = csv_files.read_input(spark, "products", str(tmp_path))
+    assert rows(products) == [(1, "x", 2.5), (2, "y", 4.0), (3, "z", None)]
+    (tmp_path / "c.csv").write_bytes(b"product_id,category\n5,w\n")
+    with pytest.raises(ValueError, match="same columns"):
+        csv_files.read_input(spark, "products", str(tmp_path))
+
+
 def test_nan_and_empty_text_read_as_null(spark, tmp_path):
     text = 'product_id,category,price\n1,"",NaN\n2,a,0.1\n3,a,nan\n4,a,inf\n5,a,-Infinity\n'
     assert rows(read(spark, tmp_path, "products", text)) == [
