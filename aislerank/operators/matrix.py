@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.execution import block_bytes, materialize
@@ -26,28 +26,48 @@ class RatingMatrix(NamedTuple):
 
 
 def pivot_ratings(ratings: DataFrame, subject: str, gap: float | None = 0.0) -> RatingMatrix:
-    """Lay ratings out by ascending product id, averaging repeated cells and filling gaps."""
+    """Lay ratings out by ascending product id, averaging repeated cells and filling gaps.
+
+    A row is sorted and filled in stretches of bounded width, which are only joined at the end.
+    """
     columns = materialize(
         dense_index(ratings, "product_id").selectExpr("product_id", "int(dense_index) AS position")
     )
-    if columns.size > block_bytes(ratings.sparkSession):
-        raise ValueError(f"a row of {columns.rows} products is too wide; use all_cells")
+    width = max(1, block_bytes(ratings.sparkSession) // _STRIPES_PER_BLOCK)
     cells = (
         ratings.groupBy(subject, "product_id")
-        .agg(F.expr("avg(rating) AS rating"))
+        .agg(F.expr("array(avg(rating)) AS ratings"), F.expr("1L AS rated_count"))
         .join(columns.lookup, "product_id")
-        .groupBy(subject)
-        .agg(F.expr("sort_array(collect_list(struct(position, rating))) AS cells"))
-        .withColumn("gap", F.lit(gap).cast("double"))
+        .withColumn("stretch", F.expr(f"position div {width}"))
     )
-    gaps_after = f"coalesce(get(cells, i + 1).position, {columns.rows}) - cell.position - 1"
-    runs = f"transform(cells, (cell, i) -> array(cell.rating) || array_repeat(gap, {gaps_after}))"
-    rows = cells.selectExpr(
-        subject,
-        "bigint(size(cells)) AS rated_count",
-        f"array_repeat(gap, cells[0].position) || flatten({runs}) AS ratings",
+    rows = _joined_runs(_joined_runs(cells, [subject, "stretch"], gap), [subject], gap)
+    before, after = F.col("position"), columns.rows - F.col("position") - F.size("ratings")
+    padded = F.concat(_gaps(gap, before), "ratings", _gaps(gap, after)).alias("ratings")
+    return RatingMatrix(rows.select(subject, "rated_count", padded), columns.frame)
+
+
+def _joined_runs(runs: DataFrame, keys: list[str], gap: float | None) -> DataFrame:
+    """Per key, one run of `ratings` from the first `position` on, with the gaps between filled."""
+
+    def with_gaps_after(run: Column, place: Column) -> Column:
+        end = run["position"] + F.size(run["ratings"])
+        following = F.coalesce(F.get("runs", place + 1)["position"], end)
+        return F.concat(run["ratings"], _gaps(gap, following - end))
+
+    return (
+        runs.groupBy(keys)
+        .agg(
+            F.expr("min(position) AS position"),
+            F.expr("sum(rated_count) AS rated_count"),
+            F.expr("sort_array(collect_list(struct(position, ratings))) AS runs"),
+        )
+        .withColumn("ratings", F.flatten(F.transform("runs", with_gaps_after)))
+        .drop("runs")
     )
-    return RatingMatrix(rows, columns.frame)
+
+
+def _gaps(gap: float | None, count: Column) -> Column:
+    return F.array_repeat(F.lit(gap).cast("double"), count)
 
 
 def unpivot_ratings(matrix: RatingMatrix, subject: str) -> DataFrame:
@@ -65,26 +85,30 @@ def unseen_candidates(ratings: DataFrame, subject: str) -> DataFrame:
     """For each rated subject, the products that only others have rated.
 
     The products are dealt into stripes of bounded size, and a subject's own products are taken out
-    of each stripe, so only the rows of the result are ever generated.
+    of each stripe, so only the rows of the result are ever generated. The pairs of subject and
+    stripe are few and would be left to one task, so they are dealt out by the size of the result.
     """
+    spark = ratings.sparkSession
     products = materialize(ratings.select("product_id").distinct())
-    stripe_count = products.pieces(block_bytes(ratings.sparkSession) / _STRIPES_PER_BLOCK)
+    subjects = materialize(ratings.select(subject).distinct())
+    stripe_count = products.pieces(block_bytes(spark) / _STRIPES_PER_BLOCK)
+    blocks = subjects.rows * products.size // block_bytes(spark)
+    tasks = max(blocks, 2 * spark.sparkContext.defaultParallelism)
     stripe = F.expr(f"pmod(hash(product_id), {stripe_count}) AS stripe")
     offered = products.frame.groupBy(stripe).agg(F.expr("collect_list(product_id) AS offered"))
     seen = ratings.groupBy(subject, stripe).agg(F.expr("collect_set(product_id) AS seen"))
     unseen = "explode(array_except(offered, coalesce(seen, array()))) AS product_id"
     return (
-        ratings.select(subject)
-        .distinct()
-        .selectExpr(subject, f"explode(sequence(0, {stripe_count - 1})) AS stripe")
+        subjects.frame.selectExpr(subject, f"explode(sequence(0, {stripe_count - 1})) AS stripe")
         .join(seen, [subject, "stripe"], "left")
-        .join(F.broadcast(offered) if products.is_small else offered, "stripe")
+        .repartition(tasks, *([subject, "stripe"] if products.is_small else ["stripe"]))
+        .join(products.narrowed(offered).lookup, "stripe")
         .selectExpr(subject, unseen)
     )
 
 
 def all_cells(ratings: DataFrame, subject: str) -> DataFrame:
-    """What unpivoting the pivoted ratings gives, without the wide rows and their size limit."""
+    """What unpivoting the pivoted ratings gives, without the wide rows."""
     rated = ratings.selectExpr(subject, "product_id", "rating", "true AS is_rated")
     gaps = unseen_candidates(ratings, subject).selectExpr("*", "0D AS rating", "false AS is_rated")
     return rated.unionByName(gaps)
