@@ -10,6 +10,7 @@ from aislerank.functions.demographics import age_band, gender_label
 from aislerank.functions.text import quoted
 from aislerank.operators.events import IS_CLICK, IS_PURCHASE
 from aislerank.operators.ordering import dense_index
+from aislerank.operators.skew import salted_join
 
 LABELS = ("age_band", "gender_label")
 
@@ -87,7 +88,7 @@ def memberships(users: DataFrame) -> DataFrame:
 
 def cohort_events(events: DataFrame, members: Measured) -> DataFrame:
     """Key events by the acting user's cohort, each weighing one log row per profile row."""
-    return events.join(members.lookup, "user_id").selectExpr(
+    return salted_join(events, members, ["user_id"], "inner").selectExpr(
         "log_kind",
         "seq",
         "cohort",

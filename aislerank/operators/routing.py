@@ -12,6 +12,7 @@ from aislerank.functions.text import quoted
 from aislerank.operators.attribution import converted_pairs
 from aislerank.operators.cohorts import LABELS
 from aislerank.operators.prices import categorized
+from aislerank.operators.skew import salted_join
 from aislerank.settings import NO_TIER
 
 
@@ -28,7 +29,7 @@ def warm_targets(targets: DataFrame, warm: Measured) -> DataFrame:
 
 def cold_targets(targets: DataFrame, warm: Measured) -> DataFrame:
     """All other target rows, repeated rows and null ids included."""
-    return targets.join(warm.lookup, "user_id", "left_anti")
+    return salted_join(targets, warm, ["user_id"], "left_anti")
 
 
 def cohorts_without_ratings(assigned_users: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -65,7 +66,8 @@ def first_offer(
     joined = targets
     for tier, table in offers.items():
         keys = [name for name in table.frame.columns if name != column]
-        joined = joined.join(table.lookup.withColumnRenamed(column, f"_{tier}"), keys, "left")
+        renamed = table.narrowed(table.frame.withColumnRenamed(column, f"_{tier}"))
+        joined = salted_join(joined, renamed, keys, "left")
     cases = " ".join(f"WHEN _{tier} IS NOT NULL THEN '{tier}'" for tier in offers)
     chosen = f"CASE WHEN user_id IS NULL THEN '{NO_TIER}' {cases} ELSE '{NO_TIER}' END AS tier"
     offered = F.coalesce(*(f"_{tier}" for tier in offers), otherwise)

@@ -3,19 +3,15 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from aislerank.execution import configured, in_parallel, materialize, shared_folder
 from aislerank.operators.cohorts import cohort_events
-from aislerank.operators.events import condense
+from aislerank.operators.routing import cold_targets
 from aislerank.queries import conversions, monitoring, products, ratings, serving, training
 from tests.support import NOTHING_FITS
 
-SPLIT_SMALL_PARTITIONS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
+UNAIDED = NOTHING_FITS | {"spark.sql.adaptive.enabled": "false"}
 
 
 @pytest.fixture
@@ -53,7 +49,11 @@ def test_attribution_filters_at_the_scan_and_joins_nothing(spark, messy, execute
     assert "Join" not in plan
 
 
-def test_an_account_with_a_third_of_the_events_is_split(spark, executed_plan):
+def rows_per_task(table):
+    return [count for _, count in table.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_an_account_with_a_third_of_the_events_is_split(spark):
     events = spark.range(60_000, numPartitions=8).selectExpr(
         "'click' AS log_kind",
         "id AS seq",
@@ -62,10 +62,18 @@ def test_an_account_with_a_third_of_the_events_is_split(spark, executed_plan):
         "hash(id) AS measure",
         "date'2023-03-01' AS dt",
     )
-    with configured(spark, NOTHING_FITS | SPLIT_SMALL_PARTITIONS):
+    with configured(spark, UNAIDED):
         users = spark.range(1000).selectExpr("id AS user_id", "'0_0' AS cohort", "1L AS copies")
-        plan = executed_plan(condense(cohort_events(events, materialize(users)), "cohort"))
-    assert "skew=true" in plan
+        counts = rows_per_task(cohort_events(events, materialize(users)))
+    assert sum(counts) == 60_000 and max(counts) < 15_000
+
+
+def test_targets_without_an_id_are_spread_too(spark):
+    targets = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id) AS user_id")
+    with configured(spark, UNAIDED):
+        warm = materialize(spark.range(3000).toDF("user_id"))
+        counts = rows_per_task(cold_targets(targets, warm))
+    assert sum(counts) == 58_000 and max(counts) < 15_000
 
 
 def test_a_table_is_measured_by_its_contents_not_its_row_count(spark):
