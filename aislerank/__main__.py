@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
-from dataclasses import fields, replace
+from dataclasses import fields
 
 from aislerank.plans.recommend import recommend_all
 from aislerank.session import session
-from aislerank.settings import JOB, JobSettings, OutlierLimits
+from aislerank.settings import JOB, JobSettings, ModelSettings, OutlierLimits
 from aislerank.sources.csv_files import InputPaths
 
 
@@ -24,6 +24,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--list-length", type=int, default=JOB.list_length, help="products per list")
     add("--user-factors", type=int, default=JOB.user_model.factor_count, help="model size")
     add("--cohort-factors", type=int, default=JOB.cohort_model.factor_count, help="model size")
+    add("--user-passes", type=int, default=JOB.user_model.max_passes, help="limit of a fit")
+    add("--cohort-passes", type=int, default=JOB.cohort_model.max_passes, help="limit of a fit")
+    add("--tolerance", type=float, default=JOB.user_model.tolerance, help="gain that ends a fit")
     add("--penalty", type=float, default=JOB.user_model.penalty, help="L2 weight of all models")
     add("--click-limit", type=int, default=JOB.limits.click, help="outliers start here")
     add("--purchase-limit", type=int, default=JOB.limits.purchase, help="outliers start here")
@@ -36,10 +39,11 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     paths = InputPaths(**{field.name: getattr(options, field.name) for field in fields(InputPaths)})
+    shared = options.penalty, options.tolerance
     settings = JobSettings(
         OutlierLimits(options.click_limit, options.purchase_limit),
-        replace(JOB.user_model, factor_count=options.user_factors, penalty=options.penalty),
-        replace(JOB.cohort_model, factor_count=options.cohort_factors, penalty=options.penalty),
+        ModelSettings(options.user_factors, options.user_passes, *shared),
+        ModelSettings(options.cohort_factors, options.cohort_passes, *shared),
         options.list_length,
         options.rank_with_biases,
     )
@@ -47,7 +51,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.timestamps:
         types["dt"] = "timestamp"
     result = recommend_all(session(), paths, options.output, settings, options.work, types)
-    for tier, targets in sorted(result.groupBy("tier").count().collect()):
+    for tier, history in sorted(result.histories.items()):
+        print(f"{tier} model: {len(history)} passes, training RMSE {history[-1].train_rmse:.4g}")
+    for tier, targets in sorted(result.rows.groupBy("tier").count().collect()):
         print(f"{tier}: {targets} targets")
 
 

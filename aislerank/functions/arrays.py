@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +27,22 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def to_binary(rows: np.ndarray, present: np.ndarray | None = None) -> pa.Array:
+    """Rows of doubles as binary values, which Spark moves far faster than arrays.
+
+    With `present`, the rows go to its true places and the others are null.
+    """
+    present = np.ones(len(rows), bool) if present is None else present
+    offsets = np.concatenate([[0], np.cumsum(present)]) * (8 * math.prod(rows.shape[1:]))
+    buffers = np.packbits(present, bitorder="little"), offsets.astype(np.int32), rows.ravel()
+    return pa.Array.from_buffers(pa.binary(), len(present), list(map(pa.py_buffer, buffers)))
+
+
+def from_binary(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The reverse of `to_binary`, for one or more values without nulls."""
+    return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False))).reshape(len(values), -1)
+
+
 def positions_in(values: pa.Array | pa.ChunkedArray, known: pa.Array) -> np.ndarray:
     """Where each value stands among the known ones, which must include it."""
     return np.asarray(pc.index_in(values, value_set=known))

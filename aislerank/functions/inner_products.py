@@ -11,11 +11,6 @@ import pyarrow.compute as pc
 
 from aislerank.functions.arrays import slices, to_matrix
 
-# Subjects per batch that are ranked exactly in order to choose a shortlist for the others.
-_PILOT_SIZE = 256
-# A product's promise is its mean score over the pilot plus this many standard deviations.
-_PROMISE_DEVIATIONS = 2.5
-
 
 class Shelf(NamedTuple):
     """Products in ascending id order; product p has the vector `vectors[slots[p]]`.
@@ -37,10 +32,6 @@ class Shelf(NamedTuple):
         distinct, slots = np.unique(firsts[kinds], return_inverse=True)
         return cls(products["product_id"].combine_chunks(), matrix[distinct], slots)
 
-    def only(self, positions: np.ndarray) -> Shelf:
-        used, slots = np.unique(self.slots[positions], return_inverse=True)
-        return Shelf(self.ids.take(positions), self.vectors[used], slots)
-
     def scores(self, subjects: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """The subjects' dot products with every product, a few rows at a time."""
         for rows in slices(len(subjects), len(self.slots), at_least=128):
@@ -52,13 +43,17 @@ class Shelf(NamedTuple):
 
 
 def best_unseen(
-    shelf: Shelf, subjects: np.ndarray, seen: pa.ListArray, length: int
+    shelf: Shelf, subjects: np.ndarray, seen: pa.ListArray, length: int, decimals: int | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Shelf positions and scores of each subject's best products; unfilled places score -inf."""
+
+    def rounded(values: np.ndarray) -> np.ndarray:
+        return values if decimals is None else values.round(decimals)
+
     picks = np.empty((len(subjects), length), dtype=np.int64)
     best = np.empty((len(subjects), length))
     for rows, scores in shelf.scores(subjects):
-        lists = seen[rows]
+        lists, scores = seen[rows], rounded(scores)
         everyone = np.arange(len(scores))
         owners = np.repeat(everyone, pc.list_value_length(lists).fill_null(0))
         hidden = np.asarray(pc.index_in(lists.flatten(), value_set=shelf.ids).fill_null(-1))
@@ -66,42 +61,9 @@ def best_unseen(
         for place in range(length):
             # The first maximum is the one with the lowest product id.
             winners = scores.argmax(axis=1)
-            summed = shelf.score_each(subjects[rows], winners)
+            summed = rounded(shelf.score_each(subjects[rows], winners))
             picks[rows, place] = winners
             best[rows, place] = np.where(scores[everyone, winners] > -np.inf, summed, -np.inf)
             scores[everyone, winners] = -np.inf
     order = np.lexsort((picks, -best))
     return np.take_along_axis(picks, order, axis=1), np.take_along_axis(best, order, axis=1)
-
-
-def nearly_best_unseen(
-    shelf: Shelf, subjects: np.ndarray, seen: pa.ListArray, length: int, recall: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Like `best_unseen`, but most subjects see only a shortlist of promising products.
-
-    The shortlist is cut where it holds the fraction `recall` of a random pilot group's exact
-    picks, so it is as long as these vectors need. Whoever it cannot fill is ranked exactly.
-    """
-    has_taste = subjects.any(axis=1)
-    if has_taste.sum() <= _PILOT_SIZE:
-        return best_unseen(shelf, subjects, seen, length)
-    pilot = np.random.default_rng(0).choice(np.flatnonzero(has_taste), _PILOT_SIZE, replace=False)
-    pilot_picks, pilot_best = best_unseen(shelf, subjects[pilot], seen.take(pilot), length)
-    promise = _promise(shelf, subjects[pilot])
-    least = np.quantile(promise[pilot_picks], 1 - recall, method="lower")
-
-    shortlist = np.flatnonzero(promise >= least)
-    picks, best = best_unseen(shelf.only(shortlist), subjects, seen, length)
-    picks = shortlist[picks]
-    picks[pilot], best[pilot] = pilot_picks, pilot_best
-    redo = np.flatnonzero(np.isneginf(best[:, -1]) | ~has_taste)
-    picks[redo], best[redo] = best_unseen(shelf, subjects[redo], seen.take(redo), length)
-    return picks, best
-
-
-def _promise(shelf: Shelf, subjects: np.ndarray) -> np.ndarray:
-    directions = subjects / np.linalg.norm(subjects, axis=1, keepdims=True)
-    centre = directions.mean(axis=0)
-    covariance = (directions - centre).T @ (directions - centre) / len(directions)
-    variance = np.maximum(((shelf.vectors @ covariance) * shelf.vectors).sum(axis=1), 0.0)
-    return (shelf.vectors @ centre + _PROMISE_DEVIATIONS * np.sqrt(variance))[shelf.slots]

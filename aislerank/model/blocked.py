@@ -1,9 +1,10 @@
 """Alternating least squares for any number of subjects and products.
 
 With one side held still, every entity of the other side is an independent ridge regression. The
-ratings are dealt into blocks of bounded size by the entity being solved, and each partner's vector
-is sent once to every block that needs it. An entity with too many ratings for one block is split
-over several; those return sums, which Spark adds up before the entity is solved.
+ratings are dealt into blocks of bounded size by the entity being solved, and stay there for the
+whole fit; only the weights travel, once to every block that needs them. An entity with too many
+ratings for one block is split over several, whose sums are added up before it is solved. Blocks
+decide only where the work happens, so the model is the same on any cluster.
 
 MLlib's ALS is not used because it has no biases, cannot start from given factors, works in single
 precision on 32-bit ids, and keeps all ratings of a hot product in one task.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +24,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.execution import block_bytes, broadcast_bytes, checkpoint, in_parallel, materialize
+from aislerank.execution import block_bytes, checkpoint, in_parallel, materialize
 from aislerank.functions import balance, ridge
-from aislerank.functions.arrays import from_weights, positions_in, to_lists, to_matrix, to_weights
+from aislerank.functions.arrays import (
+    from_binary,
+    from_weights,
+    positions_in,
+    to_binary,
+    to_lists,
+    to_weights,
+)
 from aislerank.functions.text import double
 from aislerank.model.factor_model import FactorModel, Fit, Progress
 from aislerank.model.training_set import TrainingSet
@@ -33,162 +42,238 @@ from aislerank.settings import ModelSettings
 # No entity may fill more than this fraction of a block, which keeps blocks evenly sized.
 _SHARD_FRACTION = 1 / 8
 # Below this many ratings a block costs more to schedule than to solve.
-_SMALLEST_BLOCK = 2000
-
-
-class Penalty(NamedTuple):
-    """The weight of an entity's squared bias and factors, per rating or else once in all."""
-
-    weight: float
-    per_rating: bool = True
-
-    def of(self, rating_counts: np.ndarray) -> np.ndarray:
-        return self.weight * (rating_counts if self.per_rating else np.ones(len(rating_counts)))
+_SMALLEST_BLOCK = 8000
+# Matrices that one task adds up.
+_FAN_IN = 256
+# The first passes of a fresh fit are penalised this many times harder. That shrinks the random
+# start away, which the real penalty would take dozens of passes to do.
+_WARM_UP = (25, 10)
+
+_SOLVED_COLUMNS = (
+    "rating_count bigint, bias double, weights binary, needed_in array<int>, block int,"
+    " totals binary, sums binary"
+)
+
+
+class Blocks:
+    """The ratings, each with the block that it belongs to when either side is solved."""
+
+    def __init__(self, training: TrainingSet, factor_count: int) -> None:
+        self.training = training
+        self._width = factor_count + 1
+        block_ratings = math.ceil(block_bytes(training.spark) / (8 * self._width))
+        shard_ratings = math.ceil(block_ratings * _SHARD_FRACTION)
+        cores = training.spark.sparkContext.defaultParallelism
+        at_once = min(cores, 1 + training.rows // _SMALLEST_BLOCK)
+        self.count = at_once * max(1, math.ceil(training.rows / block_ratings / at_once))
+        self.has_splits = {
+            entity: side.metrics["most_ratings"] > shard_ratings
+            for entity, side in training.sides.items()
+        }
+        dealt = training.residuals
+        for entity in training.sides:
+            dealt = self._deal(dealt, entity, shard_ratings)
+        self.ratings = checkpoint(dealt) if any(self.has_splits.values()) else dealt
+
+    def partner_of(self, entity: str) -> str:
+        return self.training.subject if entity == "product_id" else "product_id"
+
+    def _deal(self, ratings: DataFrame, entity: str, shard_ratings: int) -> DataFrame:
+        """Add the entity's block, and whether it is split.
+
+        A split entity is salted by partner. The very hottest ones, whose sums are far smaller than
+        their ratings' vectors even if every block has a share, go by partner alone, so that one
+        copy of a partner's vector serves them all.
+        """
+        key, is_split, columns = f"hash({entity})", "false", ratings.columns
+        if self.has_splits[entity]:
+            side, partner = self.training.sides[entity].frame, self.partner_of(entity)
+            hot = side.where(F.col("rating_count") > shard_ratings).select(entity, "rating_count")
+            ratings = ratings.join(materialize(hot).lookup, entity, "left")
+            salt = f"pmod(hash({partner}), ceil(rating_count / {shard_ratings}))"
+            is_hottest = f"rating_count > {4 * self._width * self.count}"
+            key = f"if({is_hottest}, hash({partner}), hash({entity}, {salt}))"
+            is_split = "rating_count IS NOT NULL"
+        block = f"pmod({key}, {self.count}) AS {entity}_block"
+        return ratings.selectExpr(*columns, block, f"{is_split} AS {entity}_is_split")
 
 
 class Solved(NamedTuple):
-    """The output of a half-step's tasks, for the side named `entity`."""
+    """The side named `entity`: each `id`, its `weights` and the blocks they are `needed_in`."""
 
     entity: str
     rows: DataFrame
-    totals_are_small: bool
+    block_count: int
 
     def kept(self) -> Solved:
         return self._replace(rows=checkpoint(self.rows))
 
+    @property
+    def weights(self) -> DataFrame:
+        return self.rows.where("weights IS NOT NULL")
+
     def factors(self) -> DataFrame:
         """Each entity with its `rating_count`, `bias` and `features`."""
-        whole = self.rows.where("moments IS NULL OR size(moments) = 0")
-        return whole.selectExpr(f"id AS {self.entity}", "rating_count", "bias", "features")
+        named = self.weights.selectExpr(f"id AS {self.entity}", "rating_count", "weights")
+        columns = f"{named.drop('weights').schema.toDDL()}, bias double, features array<double>"
+        return named.mapInArrow(_unpacked, columns)
 
     def totals(self) -> tuple[float, np.ndarray, np.ndarray]:
         """The squared error, and the `balance.gram` of the entities and of their partners."""
-        if self.totals_are_small:
-            per_task = self.rows.where("size(totals) > 0").select("totals").toArrow()
-            summed = to_matrix(per_task["totals"]).sum(axis=0)
-        else:
-            summed = _entry_sums(self.rows, "totals").toArrow().sort_by("entry")["value"].to_numpy()
+        parts = self.rows.where("totals IS NOT NULL").selectExpr(
+            "0 AS id", "block", "totals AS sums", "cast(array() AS array<int>) AS needed_in"
+        )
+        few = _added_up(parts, self.block_count, down_to=_FAN_IN).select("block", "sums")
+        summed = sum(np.frombuffer(sums) for _, sums in sorted(few.collect()))
         side = math.isqrt(len(summed) // 2)
         return float(summed[0]), *summed[1:].reshape(2, side, side)
 
 
 class HalfStep:
-    """The ratings laid out once for solving one side, `entity`, any number of times."""
-
-    def __init__(self, training: TrainingSet, entity: str, factor_count: int) -> None:
-        self.entity = entity
-        self.partner = training.subject if entity == "product_id" else "product_id"
-        vector_bytes = 8 * (factor_count + 1)
-        block_ratings = math.ceil(block_bytes(training.spark) / vector_bytes)
-        shard_ratings = math.ceil(block_ratings * _SHARD_FRACTION)
-        cores = training.spark.sparkContext.defaultParallelism
-        at_once = min(cores, 1 + training.rows // _SMALLEST_BLOCK)
-        self.block_count = at_once * max(1, math.ceil(training.rows / block_ratings / at_once))
+    """The ratings cached by block for solving one side, `entity`, until the `with` block ends."""
 
-        side = training.sides[entity]
-        self.has_splits = side.metrics["most_ratings"] > shard_ratings
-        if self.has_splits:
-            shards = f"ceil(rating_count / {shard_ratings}) AS shards"
-            hot = materialize(side.frame.selectExpr(entity, shards).where("shards > 1"))
-            self.cells = checkpoint(self._deal(training.residuals.join(hot.lookup, entity, "left")))
-        else:
-            self.cells = self._deal(training.residuals.selectExpr("*", "bigint(NULL) AS shards"))
-        self.routes = materialize(self.cells.selectExpr("partner", "block AS needed_in").distinct())
-
-        products, limit = training.sides["product_id"], broadcast_bytes(training.spark)
-        catalogue_bytes = products.size + products.rows * vector_bytes
-        self.broadcasts_partners = self.partner == "product_id" and catalogue_bytes <= limit
-        totals_bytes = self.block_count * 2 * 8 * (factor_count + 2) ** 2
-        self.totals_are_small = not self.has_splits and totals_bytes <= limit
-
-    def _deal(self, residuals: DataFrame) -> DataFrame:
-        """Give each rating its `block`, salting the entities that have several `shards`."""
-        salt = f"pmod(hash({self.partner}), coalesce(shards, 1))"
-        return residuals.selectExpr(
-            f"{self.entity} AS id",
+    def __init__(self, blocks: Blocks, entity: str) -> None:
+        self.entity, self.partner = entity, blocks.partner_of(entity)
+        self.block_count, self.has_splits = blocks.count, blocks.has_splits[entity]
+        cells = blocks.ratings.selectExpr(
+            f"{entity} AS id",
             f"{self.partner} AS partner",
             "residual",
-            f"pmod(hash({self.entity}, {salt}), {self.block_count}) AS block",
-            "shards IS NOT NULL AS is_split",
+            f"{entity}_block AS block",
+            f"{self.partner}_block AS partner_block",
+            f"{entity}_is_split AS is_split",
         )
+        self._columns = f"id {dict(cells.dtypes)['id']}, {_SOLVED_COLUMNS}"
+        self.cells = cells.repartitionById(blocks.count, "block").sortWithinPartitions("block")
+        self.cells.persist().count()
+
+    def __enter__(self) -> HalfStep:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.cells.unpersist()
+
+    def addressed(self, partners: DataFrame) -> DataFrame:
+        """Factors of all partners in the form in which the other half-step would deliver them."""
+        routes = self.cells.groupBy("partner").agg(F.collect_set("block").alias("needed_in"))
+        named = partners.selectExpr(f"{self.partner} AS partner", "bias", "features")
+        routed = named.join(routes, "partner").withColumnRenamed("partner", "id")
+        columns = f"id {dict(routed.dtypes)['id']}, needed_in array<int>, weights binary"
+        return routed.mapInArrow(_packed, columns)
 
     def solve(
-        self, partners: DataFrame, penalty: Penalty, move: balance.Move | None = None
+        self, partners: DataFrame, penalty: float, move: balance.Move | None = None
     ) -> Solved:
         """The entities' best weights, given those of all their partners after any `move`."""
-        schema = (
-            f"id {dict(self.cells.dtypes)['id']}, rating_count bigint, bias double, "
-            "features array<double>, totals array<double>"
-        )
+        delivered = partners.selectExpr("id AS sender", "weights", "explode(needed_in) AS address")
         solved = (
-            self.cells.repartitionById(self.block_count, "block")
-            .groupBy("block")
-            .cogroup(self._deliver(partners).groupBy("needed_in"))
-            .applyInArrow(partial(_solve_block, penalty, move), f"{schema}, moments array<double>")
+            self.cells.groupBy("block")
+            .cogroup(delivered.repartitionById(self.block_count, "address").groupBy("address"))
+            .applyInArrow(partial(_solve_block, penalty, move), self._columns)
         )
         if self.has_splits:
             solved = checkpoint(solved)
-            moments = "sort_array(collect_list(struct(entry, value))).value AS moments"
-            merged = _entry_sums(solved, "moments", "id").groupBy("id").agg(F.expr(moments))
-            solved = solved.unionByName(
-                merged.mapInArrow(partial(_solve_merged, penalty), schema), allowMissingColumns=True
-            )
-        return Solved(self.entity, solved, self.totals_are_small)
-
-    def _deliver(self, partners: DataFrame) -> DataFrame:
-        """Each partner's weights in the partition of every block that needs them."""
-        vectors = partners.selectExpr(f"{self.partner} AS partner", "bias", "features")
-        if self.broadcasts_partners:
-            # Most blocks need most products, so a shuffle would send each one very often.
-            routes = self.routes.frame.repartitionById(self.block_count, "needed_in")
-            return routes.join(F.broadcast(vectors), "partner")
-        routed = vectors.join(self.routes.lookup, "partner")
-        return routed.repartitionById(self.block_count, "needed_in")
-
-
-def _entry_sums(frame: DataFrame, arrays: str, *keys: str) -> DataFrame:
-    """Add up arrays as one row per `entry`, so that no task has to receive all of them."""
-    entries = frame.selectExpr(*keys, f"posexplode({arrays}) AS (entry, value)")
-    return entries.groupBy(*keys, "entry").agg(F.expr("sum(value) AS value"))
+            shards = solved.where("sums IS NOT NULL").select("id", "block", "sums", "needed_in")
+            merged = _added_up(shards, self.block_count, down_to=1)
+            solved = solved.union(merged.mapInArrow(partial(_solve_merged, penalty), self._columns))
+        return Solved(self.entity, solved, self.block_count)
+
+
+def _added_up(parts: DataFrame, block_count: int, down_to: int) -> DataFrame:
+    """Add up each `id`'s `sums` over the blocks, in as many levels as bounded groups take."""
+    while block_count > down_to:
+        parts = parts.withColumn("block", F.expr(f"int(block div {_FAN_IN})"))
+        parts = parts.groupBy("id", "block").applyInArrow(_sum_of, parts.schema)
+        block_count = math.ceil(block_count / _FAN_IN)
+    return parts
+
+
+def _sum_of(parts: pa.Table) -> pa.Table:
+    needed_in = pc.unique(pc.list_flatten(parts["needed_in"]))
+    return pa.table(
+        {
+            "id": parts["id"][:1],
+            "block": parts["block"][:1],
+            "sums": to_binary(from_binary(parts["sums"]).sum(axis=0, keepdims=True)),
+            "needed_in": to_lists(needed_in, [len(needed_in)]),
+        }
+    )
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        weights = to_binary(to_weights(batch))
+        yield batch.select(["id", "needed_in"]).append_column("weights", weights)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = {name: batch[name] for name in batch.column_names[:-1]}
+        yield pa.record_batch({**keys, **from_weights(from_binary(batch["weights"]))})
 
 
 def _solve_block(
-    penalty: Penalty, move: balance.Move | None, cells: pa.Table, partners: pa.Table
+    penalty: float, move: balance.Move | None, cells: pa.Table, partners: pa.Table
 ) -> pa.Table:
-    """Solve a block's entities. Those that are split return their `moments` as well."""
+    """Solve a block's whole entities. Those that are split return their moments as `sums`."""
     cells = cells.sort_by([("id", "ascending"), ("partner", "ascending")])
     runs = pc.run_end_encode(cells["id"].combine_chunks())
     sizes = np.diff(runs.run_ends, prepend=0).astype(np.int64)
-    fixed = to_weights(partners) if move is None else move.apply(to_weights(partners))
-    rows = positions_in(cells["partner"], partners["partner"].combine_chunks())
+    fixed = from_binary(partners["weights"])
+    fixed = fixed if move is None else move.apply(fixed)
+    rows = positions_in(cells["partner"], partners["sender"].combine_chunks())
     problems = ridge.regressions(fixed, rows, cells["residual"].to_numpy(), sizes)
-    weights, errors = ridge.solve(problems, penalty.of(sizes))
-
-    split = cells["is_split"].to_numpy()[problems.starts]
-    moments = ridge.moments(problems.only(split))
-    grams = balance.gram(weights, sizes * ~split), balance.gram(fixed, np.bincount(rows))
-    columns = _output(runs.values, sizes, weights, errors[~split].sum(), grams)
-    return pa.table({**columns, "moments": to_lists(moments.ravel(), split * grams[0].size)})
+    whole = ~cells["is_split"].to_numpy()[problems.starts]
+    weights = np.zeros((len(sizes), fixed.shape[1]))
+    weights[whole], errors = ridge.solve(problems.only(whole), penalty * sizes[whole])
+
+    routes = np.unique(np.repeat(np.arange(len(sizes)) << 32, sizes) | cells["partner_block"])
+    needed_in = to_lists(routes.astype(np.int32), np.bincount(routes >> 32))
+    grams = balance.gram(weights, sizes * whole), balance.gram(fixed, np.bincount(rows))
+    return pa.table(
+        {
+            **_weight_columns(runs.values, sizes, weights, needed_in),
+            "weights": to_binary(weights[whole], whole),
+            "block": cells["block"][: len(sizes)],
+            "totals": _on_first_row(len(sizes), errors.sum(), grams),
+            "sums": to_binary(ridge.moments(problems.only(~whole)), ~whole),
+        }
+    )
 
 
-def _solve_merged(penalty: Penalty, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _solve_merged(penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Solve split entities from their summed moments. Their blocks have counted the partners."""
     for batch in batches:
-        flat = to_matrix(batch["moments"])
+        flat = from_binary(batch["sums"])
         side = math.isqrt(flat.shape[1])
         sizes = flat[:, 0].astype(np.int64)
-        weights, errors = ridge.solve_moments(flat.reshape(-1, side, side), penalty.of(sizes))
+        weights, errors = ridge.solve_moments(flat.reshape(-1, side, side), penalty * sizes)
         grams = balance.gram(weights, sizes), np.zeros((side, side))
-        yield pa.record_batch(_output(batch["id"], sizes, weights, errors.sum(), grams))
+        yield pa.record_batch(
+            {
+                **_weight_columns(batch["id"], sizes, weights, batch["needed_in"]),
+                "block": batch["block"],
+                "totals": _on_first_row(len(sizes), errors.sum(), grams),
+                "sums": pa.nulls(len(sizes), pa.binary()),
+            }
+        )
 
 
-def _output(
-    ids: pa.Array, sizes: np.ndarray, weights: np.ndarray, error: float, grams: tuple
+def _weight_columns(
+    ids: pa.Array, sizes: np.ndarray, weights: np.ndarray, needed_in: pa.Array
 ) -> dict:
-    """The columns of a task's output. The task's `totals` ride on its first row."""
-    totals = np.concatenate([[error], np.ravel(grams)])
-    on_first_row = to_lists(totals, (np.arange(len(ids)) == 0) * len(totals))
-    return {"id": ids, "rating_count": sizes, **from_weights(weights), "totals": on_first_row}
+    return {
+        "id": ids,
+        "rating_count": sizes,
+        "bias": weights[:, 0],
+        "weights": to_binary(weights),
+        "needed_in": needed_in,
+    }
+
+
+def _on_first_row(rows: int, error: float, grams: tuple) -> pa.Array:
+    """A task's totals ride on the first row of its output."""
+    return to_binary(np.concatenate([[error], np.ravel(grams)])[None], np.arange(rows) == 0)
 
 
 def initial_products(training: TrainingSet, settings: ModelSettings) -> DataFrame:
@@ -217,35 +302,39 @@ def fit_in_blocks(
 ) -> Fit:
     """Solve subjects, then products, in every pass.
 
-    A fresh fit is rebalanced between passes. One from `start`, which must cover all rated
-    products, is not: its factors keep the meaning that they had in the model they came from.
+    A fresh fit is warmed up, and rebalanced between passes. One from `start`, which must cover all
+    rated products, is neither: its factors keep the meaning that they had in their model.
     """
-    subject_step, product_step, products = in_parallel(
-        training.spark,
-        lambda: HalfStep(training, training.subject, settings.factor_count),
-        lambda: HalfStep(training, "product_id", settings.factor_count),
-        lambda: checkpoint(initial_products(training, settings) if start is None else start),
-    )
-    penalty, move = Penalty(settings.penalty), None
-    history, products_by_pass = [], []
-    while not settings.is_finished([progress.objective for progress in history]):
-        subjects = subject_step.solve(products, penalty, move).factors()
-        solved = product_step.solve(subjects, penalty).kept()
-        products = solved.factors()
-        products_by_pass.append(products)
-        error, *grams = solved.totals()
-        objective = error + settings.penalty * balance.squared_weights(*grams)
-        history.append(Progress(objective, math.sqrt(error / training.rows)))
-        move = balance.best_move(*grams) if start is None else None
-
-    # Only the last pass's subjects are kept: they are by far the larger side.
-    model = FactorModel(training.mean, checkpoint(subjects), products)
+    blocks = Blocks(training, settings.factor_count)
+    steps = (partial(HalfStep, blocks, entity) for entity in (training.subject, "product_id"))
+    subject_step, product_step = in_parallel(training.spark, *steps)
+    warm_up = _WARM_UP[: settings.max_passes - 1] if start is None else ()
+    history, products_by_pass, move = [], [], None
+    with subject_step, product_step:
+        first = initial_products(training, settings) if start is None else start
+        fixed = subject_step.addressed(first)
+        for multiple in chain(warm_up, repeat(1)):
+            subjects = subject_step.solve(fixed, multiple * settings.penalty, move)
+            products = product_step.solve(subjects.weights, multiple * settings.penalty).kept()
+            fixed = products.weights
+            products_by_pass.append(fixed)
+            error, *grams = products.totals()
+            objective = error + settings.penalty * balance.squared_weights(*grams)
+            history.append(Progress(objective, math.sqrt(error / training.rows)))
+            if multiple == 1 and settings.is_finished([each.objective for each in history]):
+                break
+            move = balance.best_move(*grams) if start is None else None
+
+        # Subjects are by far the larger side, so solving them once more costs less than storing
+        # them in every pass.
+        sides = (partial(checkpoint, side.factors()) for side in (subjects, products))
+        model = FactorModel(training.mean, *in_parallel(training.spark, *sides))
     return Fit(model, history, partial(_biases_by_epoch, products_by_pass))
 
 
 def _biases_by_epoch(products_by_pass: list[DataFrame]) -> DataFrame:
     epochs = (
-        products.selectExpr(f"{epoch} AS epoch", "product_id", "bias")
+        products.selectExpr(f"{epoch} AS epoch", "id AS product_id", "bias")
         for epoch, products in enumerate(products_by_pass, start=1)
     )
     return reduce(DataFrame.unionByName, epochs)

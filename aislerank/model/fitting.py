@@ -8,66 +8,19 @@ and both squared vector lengths.
 from __future__ import annotations
 
 from dataclasses import replace
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from aislerank.execution import checkpoint, in_parallel, measure
-from aislerank.model.biases import fit_biases
-from aislerank.model.blocked import HalfStep, Penalty, fit_in_blocks
-from aislerank.model.evaluation import cell_errors
+from aislerank.execution import checkpoint, measure
+from aislerank.model.blocked import Blocks, HalfStep, fit_in_blocks
 from aislerank.model.factor_model import FactorModel, Fit
-from aislerank.model.few_subjects import fit_few_subjects, has_few_subjects
 from aislerank.model.training_set import TrainingSet
 from aislerank.settings import USER_MODEL, ModelSettings
 
 
 def fit_factors(training: TrainingSet, settings: ModelSettings = USER_MODEL) -> Fit:
     """Minimise the objective. Without ratings, the model knows nobody and the history is empty."""
-    if not training.rows:
-        return _empty_fit(training)
-    solver = fit_few_subjects if has_few_subjects(training, settings) else fit_in_blocks
-    return solver(training, settings)
-
-
-class CheckedFit(NamedTuple):
-    """A model with its own training error and the bias model's; both None without ratings."""
-
-    model: FactorModel
-    train_rmse: float | None
-    bias_rmse: float | None
-
-
-def fit_against_baseline(training: TrainingSet, settings: ModelSettings = USER_MODEL) -> CheckedFit:
-    """Fit a model that is no worse on its own ratings than biases alone.
-
-    When biases explain nearly everything, the objective's optimum can trade some of that accuracy
-    for smaller weights. The factors are then fitted to what the biases leave over instead.
-    """
-    fit, (baseline, bias_rmse) = in_parallel(
-        training.spark,
-        lambda: fit_factors(training, settings),
-        lambda: fit_biases(training, settings.penalty),
-    )
-    if not training.rows:
-        return CheckedFit(fit.model, None, None)
-    if fit.history[-1].train_rmse < bias_rmse:
-        return CheckedFit(fit.model, fit.history[-1].train_rmse, bias_rmse)
-
-    errors = cell_errors(baseline, training.ratings)
-    leftovers = errors.selectExpr(training.subject, "product_id", "error AS rating")
-    rest = fit_factors(TrainingSet(leftovers, training.subject, mean=0.0), settings)
-    model = FactorModel(
-        training.mean,
-        _add_biases(rest.model.subjects, baseline.subjects, training.subject),
-        _add_biases(rest.model.products, baseline.products, "product_id"),
-    )
-    return CheckedFit(model, rest.history[-1].train_rmse, bias_rmse)
-
-
-def _add_biases(factors: DataFrame, biases: DataFrame, key: str) -> DataFrame:
-    joined = factors.join(biases.selectExpr(key, "bias AS base"), key)
-    return checkpoint(joined.selectExpr(key, "rating_count", "base + bias AS bias", "features"))
+    return fit_in_blocks(training, settings) if training.rows else _empty_fit(training)
 
 
 def continue_fit(training: TrainingSet, products: DataFrame, settings: ModelSettings) -> Fit:
@@ -93,7 +46,7 @@ def fold_in(
 ) -> DataFrame:
     """Weights for the rated subjects that a model lacks, leaving the model as it is.
 
-    Only ratings of products that the model knows are used, and the penalty counts once per subject.
+    Only ratings of products that the model knows are used. Each of them adds the penalty once.
     """
     (subject,) = model.keys
     known_products = measure(model.products.select("product_id"))
@@ -101,8 +54,8 @@ def fold_in(
     training = TrainingSet(
         usable.join(model.subjects, subject, "left_anti"), subject, model.global_mean
     )
-    step = HalfStep(training, subject, _factor_count(model.products))
-    return step.solve(model.products, Penalty(penalty, per_rating=False)).kept().factors()
+    with HalfStep(Blocks(training, _factor_count(model.products)), subject) as step:
+        return checkpoint(step.solve(step.addressed(model.products), penalty).factors())
 
 
 def _factor_count(products: DataFrame) -> int:

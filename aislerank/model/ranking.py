@@ -8,7 +8,8 @@ one is cut into shelves of bounded size, and the shelves' summaries are merged p
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from dataclasses import replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aislerank.execution import block_bytes, measure
 from aislerank.functions.arrays import to_lists, to_matrix
-from aislerank.functions.inner_products import Shelf, best_unseen, nearly_best_unseen
+from aislerank.functions.inner_products import Shelf, best_unseen
 from aislerank.model.factor_model import FactorModel
 from aislerank.settings import LIST_LENGTH
 
@@ -28,12 +29,12 @@ Scored = Iterator[tuple[np.ndarray, dict]]
 Scorer = Callable[[Shelf, pa.RecordBatch], Scored]
 
 
-class _Scoring:
-    """A model's vectors, with the products arranged on as many shelves as their size requires."""
+class Ranker:
+    """A model's products on as many shelves as their size requires, for any number of requests."""
 
-    def __init__(self, model: FactorModel, with_biases: bool) -> None:
-        self.keys = model.keys
-        self.subjects, products = model.vectors(with_biases)
+    def __init__(self, model: FactorModel, with_biases: bool = False) -> None:
+        self.model, self.with_biases, self.keys = model, with_biases, model.keys
+        _, products = model.vectors(with_biases)
         self.spark = products.sparkSession
         self.products = measure(products)
         self.id_type = dict(products.dtypes)["product_id"]
@@ -41,19 +42,41 @@ class _Scoring:
         self.shelf_count = 1 if self.products.is_small else self.products.pieces(self.shelf_bytes)
         self.shelf_of_product = F.expr(f"pmod(hash(product_id), {self.shelf_count}) AS shelf")
 
-    def run(self, scorer: Scorer, columns: str, seen: DataFrame | None = None) -> DataFrame:
+    @cached_property
+    def _shared_shelf(self) -> Broadcast:
+        return self.spark.sparkContext.broadcast(tuple(Shelf.of(self.products.frame.toArrow())))
+
+    def top_k_unseen(
+        self,
+        subjects: DataFrame,
+        seen: DataFrame | None = None,
+        length: int = LIST_LENGTH,
+        decimals: int | None = None,
+    ) -> DataFrame:
+        """The function of this name for some of the model's subjects. Scores may be rounded."""
+        types = {"recommendation": f"array<{self.id_type}>", "scores": "array<double>"}
+        if not self.products.rows:
+            empty = (f"cast(array() AS {kind}) AS {name}" for name, kind in types.items())
+            return subjects.selectExpr(*self.keys, *empty)
+        columns = ", ".join(f"{name} {kind}" for name, kind in types.items())
+        lists = self.run(subjects, partial(_best_lists, length, decimals), columns, seen)
+        return lists if self.shelf_count == 1 else _merge_lists(lists, self.keys, length)
+
+    def run(
+        self, subjects: DataFrame, scorer: Scorer, columns: str, seen: DataFrame | None = None
+    ) -> DataFrame:
         """The subjects' keys and the scorer's `columns`, from every shelf that is not empty."""
-        types = dict(self.subjects.dtypes)
+        vectors, _ = replace(self.model, subjects=subjects).vectors(self.with_biases)
+        types = dict(vectors.dtypes)
         schema = ", ".join([*(f"{key} {types[key]}" for key in self.keys), columns])
         if not self.products.rows:
             return self.spark.createDataFrame([], schema)
-        visits = self._visits(seen)
+        visits = self._visits(vectors, seen)
         if self.products.is_small:
-            shelf = Shelf.of(self.products.frame.toArrow())
-            shared = self.spark.sparkContext.broadcast(tuple(shelf))
-            return visits.mapInArrow(partial(_score_batches, shared, self.keys, scorer), schema)
+            score = partial(_score_batches, self._shared_shelf, self.keys, scorer)
+            return visits.mapInArrow(score, schema)
 
-        group_count = measure(self.subjects).pieces(self.shelf_bytes)
+        group_count = measure(vectors).pieces(self.shelf_bytes)
         group = f"pmod(hash({', '.join(self.keys)}), {group_count}) AS subject_group"
         every_group = F.expr(f"explode(sequence(0, {group_count - 1})) AS subject_group")
         copies = self.products.frame.select("*", self.shelf_of_product, every_group)
@@ -64,17 +87,15 @@ class _Scoring:
             .applyInArrow(partial(_score_tile, self.keys, scorer), schema)
         )
 
-    def _visits(self, seen: DataFrame | None) -> DataFrame:
+    def _visits(self, subjects: DataFrame, seen: DataFrame | None) -> DataFrame:
         """Each subject once per `shelf`, with the products that it has `seen` there."""
-        visits = self.subjects.selectExpr(
-            "*", f"explode(sequence(0, {self.shelf_count - 1})) AS shelf"
-        )
+        visits = subjects.selectExpr("*", f"explode(sequence(0, {self.shelf_count - 1})) AS shelf")
         if seen is None:
             return visits.selectExpr("*", f"cast(NULL AS array<{self.id_type}>) AS seen")
         # Keeping only the model's products bounds even the busiest subject's set by one shelf.
         seen_sets = (
             seen.join(self.products.lookup, "product_id", "left_semi")
-            .join(self.subjects, self.keys, "left_semi")
+            .join(subjects, self.keys, "left_semi")
             .groupBy(*self.keys, self.shelf_of_product)
             .agg(F.expr("collect_set(product_id) AS seen"))
         )
@@ -110,29 +131,20 @@ def top_k_unseen(
     seen: DataFrame | None = None,
     length: int = LIST_LENGTH,
     with_biases: bool = False,
-    recall: float | None = None,
 ) -> DataFrame:
     """For every subject of the model, its best products as `recommendation`, with their `scores`.
 
     Products are ranked by the dot product of the factors, or `with_biases` by the whole prediction;
     ties go to the lower id. The pairs in `seen` are left out, so a list may be short or empty.
-    With `recall`, only a shortlist is scored that finds about that fraction of the best products.
     """
-    scoring = _Scoring(model, with_biases)
-    types = {"recommendation": f"array<{scoring.id_type}>", "scores": "array<double>"}
-    if not scoring.products.rows:
-        empty = (f"cast(array() AS {kind}) AS {name}" for name, kind in types.items())
-        return model.subjects.selectExpr(*model.keys, *empty)
-    columns = ", ".join(f"{name} {kind}" for name, kind in types.items())
-    lists = scoring.run(partial(_best_lists, length, recall), columns, seen)
-    return lists if scoring.shelf_count == 1 else _merge_lists(lists, model.keys, length)
+    return Ranker(model, with_biases).top_k_unseen(model.subjects, seen, length)
 
 
 def _best_lists(
-    length: int, recall: float | None, shelf: Shelf, subjects: pa.RecordBatch
+    length: int, decimals: int | None, shelf: Shelf, subjects: pa.RecordBatch
 ) -> Scored:
-    search = best_unseen if recall is None else partial(nearly_best_unseen, recall=recall)
-    picks, scores = search(shelf, to_matrix(subjects["features"]), subjects["seen"], length)
+    vectors = to_matrix(subjects["features"])
+    picks, scores = best_unseen(shelf, vectors, subjects["seen"], length, decimals)
     filled = scores > -np.inf
     sizes = filled.sum(axis=1)
     columns = {
@@ -165,8 +177,9 @@ def collect_ranked(ranked: DataFrame, keys: Sequence[str] = ("user_id",)) -> Dat
 
 def predict_all(model: FactorModel) -> DataFrame:
     """The whole prediction matrix as rows, for export. `prediction_summary` is far smaller."""
-    scoring = _Scoring(model, with_biases=True)
-    return scoring.run(_every_cell, f"product_id {scoring.id_type}, prediction double")
+    ranker = Ranker(model, with_biases=True)
+    columns = f"product_id {ranker.id_type}, prediction double"
+    return ranker.run(model.subjects, _every_cell, columns)
 
 
 def _every_cell(shelf: Shelf, subjects: pa.RecordBatch) -> Scored:
@@ -178,10 +191,10 @@ def _every_cell(shelf: Shelf, subjects: pa.RecordBatch) -> Scored:
 
 def prediction_summary(model: FactorModel) -> DataFrame:
     """Per subject, the least, mean and greatest prediction over all products, and the best one."""
-    scoring = _Scoring(model, with_biases=True)
-    columns = f"least double, total double, greatest double, best {scoring.id_type}"
-    summary = scoring.run(_row_summaries, columns)
-    if scoring.shelf_count > 1:
+    ranker = Ranker(model, with_biases=True)
+    columns = f"least double, total double, greatest double, best {ranker.id_type}"
+    summary = ranker.run(model.subjects, _row_summaries, columns)
+    if ranker.shelf_count > 1:
         summary = summary.groupBy(model.keys).agg(
             F.expr("min(least) AS least"),
             F.expr("sum(total) AS total"),
@@ -190,9 +203,9 @@ def prediction_summary(model: FactorModel) -> DataFrame:
         )
     return summary.selectExpr(
         *model.keys,
-        f"{scoring.products.rows}L AS cell_count",
+        f"{ranker.products.rows}L AS cell_count",
         "least AS min_prediction",
-        f"try_divide(total, {scoring.products.rows}) AS mean_prediction",
+        f"try_divide(total, {ranker.products.rows}) AS mean_prediction",
         "greatest AS max_prediction",
         "best AS best_product_id",
     )

@@ -20,16 +20,13 @@ class TrainingSet:
         self, ratings: DataFrame, subject: str = "user_id", mean: float | None = None
     ) -> None:
         kept = materialize(
-            ratings.select(subject, "product_id", "rating"),
-            mean="coalesce(avg(rating), 0)",
-            deviation="coalesce(stddev_pop(rating), 0)",
+            ratings.select(subject, "product_id", "rating"), mean="coalesce(avg(rating), 0)"
         )
         self.spark = ratings.sparkSession
         self.subject = subject
         self.ratings = kept.frame
         self.rows = kept.rows
         self.mean = kept.metrics["mean"] if mean is None else mean
-        self.deviation = kept.metrics["deviation"]
         self.residuals = kept.frame.select(
             subject, "product_id", (F.col("rating") - self.mean).alias("residual")
         )

@@ -167,13 +167,17 @@ class Shop:
     def cohort_features(self) -> Features:
         """Features of the cohorts. Their scores differ from the users', who need no profile.
 
-        If finding the cohorts takes a shuffle of the logs, it is done once, and what is kept is
-        bounded by cohorts, products and days. A broadcast join is cheaper to repeat than to keep.
+        For a single table of them, a broadcast join is cheaper to repeat than to keep.
         """
-        keyed = cohorts.cohort_events(self.events, self.members)
         if not self.members.is_small:
-            keyed = checkpoint(condense(keyed, "cohort"))
-        return Features(keyed, self.products, "cohort")
+            return self._condensed_cohort_features
+        return Features(cohorts.cohort_events(self.events, self.members), self.products, "cohort")
+
+    @cached_property
+    def _condensed_cohort_features(self) -> Features:
+        """The same from one scan of the logs, kept at one row per cohort, product and day."""
+        keyed = cohorts.cohort_events(self.events, self.members)
+        return Features(checkpoint(condense(keyed, "cohort")), self.products, "cohort")
 
     @cached_property
     def warm_users(self) -> Measured:
@@ -184,7 +188,8 @@ class Shop:
 
     def cohort_ratings(self) -> dict[str, DataFrame]:
         """The rating table of each cohort tier."""
-        return dict(zip(COHORT_TIERS, self.cohort_features.purchase_and_click_ratings()))
+        tables = self._condensed_cohort_features.purchase_and_click_ratings()
+        return dict(zip(COHORT_TIERS, tables))
 
     def _usable(self, events: DataFrame) -> DataFrame:
         plausible = drop_outliers(events, self.limits)

@@ -23,7 +23,7 @@ from aislerank.execution import (
     map_in_parallel,
     materialize,
 )
-from aislerank.model.factor_model import FactorModel
+from aislerank.model.factor_model import FactorModel, Progress
 from aislerank.model.fitting import fit_factors
 from aislerank.model.ranking import top_k_unseen
 from aislerank.model.training_set import TrainingSet
@@ -52,13 +52,24 @@ class TrainedTier(NamedTuple):
     model: FactorModel
 
 
+class JobResult(NamedTuple):
+    """The rows written, and the progress of each fit by tier. A reused model has none."""
+
+    rows: DataFrame
+    histories: dict[str, list[Progress]]
+
+
 class Recommender:
-    """Trains the tiers on a shop's whole history and serves its targets from them."""
+    """Trains the tiers on a shop's whole history and serves its targets from them.
+
+    `histories` has the objective and error after every pass of the tiers fitted so far.
+    """
 
     def __init__(self, shop: Shop, settings: JobSettings = JOB, stages: Stages | None = None):
         self.shop = shop
         self.spark = shop.events.sparkSession
         self.settings = settings
+        self.histories: dict[str, list[Progress]] = {}
         self.stages = (stages or UnsavedStages()).made_from(shop.events, shop.products)
 
     @classmethod
@@ -135,10 +146,12 @@ class Recommender:
 
     def _train(self, stages: Stages, tier: str, ratings: DataFrame, subject: str) -> TrainedTier:
         settings = self.settings.model_for(tier)
-        model = stages.made_from(settings).model(
-            f"{tier}_model", lambda: fit_factors(TrainingSet(ratings, subject), settings).model
-        )
-        return TrainedTier(ratings, model)
+
+        def fit() -> FactorModel:
+            model, self.histories[tier], _ = fit_factors(TrainingSet(ratings, subject), settings)
+            return model
+
+        return TrainedTier(ratings, stages.made_from(settings).model(f"{tier}_model", fit))
 
     def _personal_lists(self) -> Measured:
         return self._lists(self.train_user_tier(), self.shop.targets)
@@ -159,19 +172,20 @@ def recommend_all(
     settings: JobSettings = JOB,
     work_path: str | None = None,
     types: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Go from five CSV exports to a CSV result at `output_path`, and return the rows written.
+) -> JobResult:
+    """Go from five CSV exports to a CSV result at `output_path`.
 
     With a `work_path`, every finished rating table and model is saved there, and a later run
     reuses those that it would make from the same data and settings.
     """
     check_replaceable(spark, output_path)
-    result = checkpoint(Recommender.from_csv(spark, paths, settings, work_path, types).recommend())
-    write_recommendations(result, output_path)
-    return result
+    recommender = Recommender.from_csv(spark, paths, settings, work_path, types)
+    rows = checkpoint(recommender.recommend())
+    write_recommendations(rows, output_path)
+    return JobResult(rows, recommender.histories)
 
 
-def route_targets(shop: Shop, list_length: int = LIST_LENGTH) -> DataFrame:
+def route_targets(shop: Shop, targets: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
     """Without training: each target row's `cohort`, `tier`, `candidate_count` and `list_size`."""
     spark = shop.events.sparkSession
 
@@ -183,7 +197,7 @@ def route_targets(shop: Shop, list_length: int = LIST_LENGTH) -> DataFrame:
         lambda: counts(shop.user_features.purchase_ratings(), "user_id"),
         lambda: map_in_parallel(spark, partial(counts, subject="cohort"), shop.cohort_ratings()),
     )
-    targets = shop.encoder.assign(shop.targets).drop(*LABELS)
+    targets = shop.encoder.assign(targets).drop(*LABELS)
     offers = {USER_TIER: personal, **by_cohort}
     routed = routing.first_offer(targets, offers, "candidate_count", otherwise=F.lit(0))
     return routed.selectExpr("*", f"int(least(candidate_count, {list_length})) AS list_size")

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from aislerank.execution import Measured, checkpoint, in_parallel, materialize
 from aislerank.model.factor_model import FactorModel
-from aislerank.model.ranking import top_k_unseen
+from aislerank.model.ranking import Ranker, top_k_unseen
 from aislerank.operators.attribution import converted_pairs
 from aislerank.operators.cohorts import LABELS, with_labels
 from aislerank.operators.routing import attach_lists
 from aislerank.plans.features import Shop
 from aislerank.settings import LIST_LENGTH, NO_TIER, TIERS, USER_TIER
+from aislerank.sources.clustered import Clustering, clustered_copy, read_clustered
 from aislerank.sources.models import tier_ranking_model
 from aislerank.sources.tables import TableFolder
 
+_BY_USER = Clustering(["user_id"])
+
 
 class ModelServer:
     """Answers targets from one saved model per tier.
@@ -34,6 +38,7 @@ class ModelServer:
         self.spark = shop.events.sparkSession
         self.models = models
         self.list_length = list_length
+        self._lookup_paths: list[str] = []
 
     @classmethod
     def from_tables(cls, tables: TableFolder, models: TableFolder | None = None) -> ModelServer:
@@ -53,6 +58,16 @@ class ModelServer:
         steps = (partial(self._rank_cohorts, tier, table) for tier, table in ratings.items())
         return dict(zip(ratings, in_parallel(self.spark, *steps)))
 
+    @cached_property
+    def _user_ranker(self) -> Ranker:
+        return Ranker(self.models[USER_TIER])
+
+    def prepare_lookups(self) -> None:
+        """Copy the users' factors and seen products, so that a small batch reads only its own."""
+        if not self._lookup_paths:
+            tables = self.models[USER_TIER].subjects, self.seen
+            self._lookup_paths = [clustered_copy(table, _BY_USER) for table in tables]
+
     def serve(self, targets: DataFrame) -> DataFrame:
         """Every target row, unchanged, with a `tier` and a `recommendation`."""
         return self._serve_labelled(with_labels(targets)).drop(*LABELS)
@@ -70,16 +85,22 @@ class ModelServer:
 
     def _serve_labelled(self, people: DataFrame) -> DataFrame:
         personal, by_cohort = in_parallel(
-            self.spark,
-            lambda: self._rank(self.models[USER_TIER].for_subjects(people), self.seen),
-            lambda: self.cohort_lists,
+            self.spark, lambda: self._personal_lists(people), lambda: self.cohort_lists
         )
         return attach_lists(people, {USER_TIER: personal, **by_cohort})
 
+    def _personal_lists(self, people: DataFrame) -> Measured:
+        model, seen = self.models[USER_TIER], self.seen
+        if self._lookup_paths:
+            near = _BY_USER.around(people)
+            subjects, seen = (read_clustered(self.spark, p, where=near) for p in self._lookup_paths)
+            model = replace(model, subjects=subjects)
+        known = model.for_subjects(people).subjects
+        lists = self._user_ranker.top_k_unseen(known, seen, self.list_length)
+        return materialize(lists.drop("scores"))
+
     def _rank_cohorts(self, tier: str, ratings: DataFrame) -> Measured:
         model = self.models[tier]
         cohort_labels = self.shop.encoder.encode(model.subjects.select(*LABELS))
-        return self._rank(model, ratings.join(cohort_labels, "cohort"))
-
-    def _rank(self, model: FactorModel, seen: DataFrame) -> Measured:
+        seen = ratings.join(cohort_labels, "cohort")
         return materialize(top_k_unseen(model, seen, self.list_length).drop("scores"))

@@ -2,19 +2,56 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.execution import materialize
+from aislerank.execution import checkpoint, materialize
 from aislerank.model.factor_model import FactorModel
-from aislerank.model.ranking import top_k_unseen
+from aislerank.model.ranking import Ranker
 from aislerank.operators import attribution
+from aislerank.operators.events import IS_CLICK
 from aislerank.settings import LIST_LENGTH
-from aislerank.sources.stored import AppendTable, KeyedTable
+from aislerank.sources.clustered import Clustering, read_clustered
+from aislerank.sources.stored import KeyedTable, VersionedFolder
 
 _PAIR = ["user_id", "product_id"]
 
 
+class History(VersionedFolder):
+    """Events that only ever grow, each with the `batch` that added it, clustered for lookups.
+
+    Batches are compacted like the digits of a binary counter: batch 12 is stored together with 9 to
+    11, and batch 16 with 1 to 15. After n batches a row has been rewritten at most log n times and
+    a reader opens as many folders. Batch 0, the large first load, is never rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, clustering: Clustering) -> None:
+        super().__init__(spark, path)
+        self.clustering = clustering
+
+    def append(self, rows: DataFrame, number: int | None = None) -> None:
+        number = self.last_number() + 1 if number is None else number
+        rows = rows.withColumn("batch", F.lit(number).cast("bigint"))
+        if absorbed := self._folders(after=number & (number - 1)):
+            rows = rows.unionByName(read_clustered(self.spark, *absorbed))
+        self.add(partial(self.clustering.write, rows), number, is_partial=True)
+
+    def read(self, where: str = "true", after: int = -1) -> DataFrame:
+        """The batches numbered above `after`, narrowed by a filter from `clustering.around`."""
+        rows = read_clustered(self.spark, *self._folders(after), where=where)
+        return rows.where(F.col("batch") > after)
+
+    def _folders(self, after: int) -> list[str]:
+        folders, versions = [], self.versions()
+        while versions and versions[-1].number > after:
+            number, _, folder = versions.pop()
+            folders.append(folder)
+            versions = [version for version in versions if version.number <= number & (number - 1)]
+        return folders
+
+
 class ProfileStore:
     """One profile per user, in `table`."""
 
@@ -40,8 +77,9 @@ class ConversionStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self.history = AppendTable(spark, f"{path}/history")
-        self.table = KeyedTable(spark, f"{path}/conversions", [*_PAIR, "dt_purchase"])
+        keys = [*_PAIR, "dt_purchase"]
+        self.table = KeyedTable(spark, f"{path}/conversions", keys, clustered_keys=len(_PAIR))
+        self.history = History(spark, f"{path}/history", self.table.clustering)
 
     def merge(self, events: DataFrame, number: int | None = None) -> None:
         """Take in plausible events. Taking the same events in again changes no conversion.
@@ -66,7 +104,8 @@ class ConversionStore:
         events, touched, order = self.history.read(), None, "struct(file_name, seq)"
         if applied >= 0:
             touched = materialize(self.history.read(after=applied).select(_PAIR).distinct()).lookup
-            events = events.join(touched, _PAIR, "left_semi")
+            near = self.history.read(self.history.clustering.around(touched))
+            events = near.join(touched, _PAIR, "left_semi")
         elif events.where("file_name IS NOT NULL").isEmpty():
             # The first load is the large one, and a plain number spares its aggregation a sort.
             order = "seq"
@@ -74,33 +113,48 @@ class ConversionStore:
 
 
 class ListStore:
-    """A personal list per user, in `table`, from a model that stays as it is."""
+    """A personal list per user, in `table`, from a model that stays as it is.
+
+    Whether a user converted on a product follows from their first click and their last purchase.
+    Those are kept in `history`, so a refresh needs only the new events and never the logs.
+    """
 
     def __init__(self, model: FactorModel, path: str, list_length: int = LIST_LENGTH) -> None:
-        self.model = model
+        spark = model.subjects.sparkSession
+        self.ranker = Ranker(model)
         self.list_length = list_length
-        self.table = KeyedTable(model.subjects.sparkSession, path, ["user_id"])
+        self.table = KeyedTable(spark, f"{path}/lists", ["user_id"])
+        self.history = History(spark, f"{path}/history", self.table.clustering)
 
     def rank(self, users: DataFrame, events: DataFrame) -> None:
         """Store lists for those of the users whom the model knows, hiding their conversions."""
-        seen = attribution.converted_pairs(events)
-        lists = top_k_unseen(self.model.for_subjects(users), seen, self.list_length)
-        self.table.merge(lists.drop("scores"))
+        self.history.append(_decisive(events))
+        self._store_lists(users, self.history.read())
 
-    def refresh(self, old_events: DataFrame, new_events: DataFrame) -> None:
-        """Bring lists that were right for the old events up to date with the new ones.
+    def refresh(self, new_events: DataFrame) -> None:
+        """Bring the lists up to date with further events. Repeating them changes nothing.
 
         A list changes only if its user converts on a listed product, which takes a new event on
         that product. Nobody else is ranked again.
         """
-        listed = self.table.read().selectExpr("user_id", "explode(recommendation) AS product_id")
-        touched = listed.join(new_events.select(_PAIR).distinct(), _PAIR, "left_semi")
-        users = materialize(touched.select("user_id").distinct())
-        events = old_events.unionByName(new_events, allowMissingColumns=True)
-        if users.is_small:
-            # As a shuffled join, this would send all events of a hot account to one task.
-            events = events.join(users.lookup, "user_id", "left_semi")
-        self.rank(users.frame, events)
+        new, around = checkpoint(_decisive(new_events)), self.table.clustering.around
+        self.history.append(new)
+        lists = self.table.read(around(new))
+        listed = lists.selectExpr("user_id", "explode(recommendation) AS product_id")
+        users = materialize(listed.join(new, _PAIR, "left_semi").select("user_id").distinct())
+        events = self.history.read(around(users.frame)).join(users.lookup, "user_id", "left_semi")
+        self._store_lists(users.frame, events)
+
+    def _store_lists(self, users: DataFrame, events: DataFrame) -> None:
+        subjects = self.ranker.model.for_subjects(users).subjects
+        seen = attribution.converted_pairs(events)
+        self.table.merge(self.ranker.top_k_unseen(subjects, seen, self.list_length).drop("scores"))
+
+
+def _decisive(events: DataFrame) -> DataFrame:
+    """Each user's first click on a product and last purchase of it."""
+    by_log = attribution.attributable(events).groupBy(*_PAIR, "log_kind")
+    return by_log.agg(F.expr(f"if({IS_CLICK}, min(dt), max(dt)) AS dt"))
 
 
 class DailyActivityStore:

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislerank.execution import checkpoint, map_in_parallel, scratch_path
 from aislerank.model import evaluation, ranking
+from aislerank.operators.audit import audit_lists
 from aislerank.operators.events import distinct_pairs
 from aislerank.operators.splits import hold_out_subjects
 from aislerank.plans.features import Shop
+from aislerank.plans.recommend import route_targets
+from aislerank.plans.serving import ModelServer
 from aislerank.queries.common import stack
 from aislerank.queries.ratings import purchase_ratings
 from aislerank.queries.serving import top_k_unseen
@@ -67,3 +70,12 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's presence in the targets' lists, which shows how few of them fill most."""
     products = tier_products(TableFolder(spark, data_dir), USER_TIER)
     return evaluation.exposure(top_k_unseen(spark, data_dir), products)
+
+
+def audit_served_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tier of the saved models, what is stale in its lists and whom retraining would move."""
+    server = ModelServer.from_tables(TableFolder(spark, data_dir))
+    shop = server.shop
+    routed = route_targets(shop, shop.targets.select("user_id", "age_range", "gender"))
+    served = server.serve(checkpoint(routed.withColumnRenamed("tier", "fresh_tier")))
+    return audit_lists(served, shop.products, shop.purchases)

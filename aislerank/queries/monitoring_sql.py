@@ -1,6 +1,7 @@
 """The results of `monitoring`, stated in DuckDB SQL by scoring every pair."""
 
-from aislerank.queries.serving_sql import DOT, TOP_UNSEEN, USER_TIER_MEAN
+from aislerank.queries.routing_sql import TARGET_ROUTES
+from aislerank.queries.serving_sql import DOT, SERVED_TARGETS, TOP_UNSEEN, USER_TIER_MEAN
 from aislerank.queries.training_sql import SPLIT_RATINGS
 
 # Predicts the rows of a table `cells`.
@@ -77,3 +78,27 @@ SELECT product_id, count(list_rank) AS list_count, count(*) FILTER (list_rank =
 FROM product_factors LEFT JOIN ({TOP_UNSEEN}) USING (product_id)
 WHERE tier = 'user' GROUP BY product_id
 """
+
+LIST_AUDIT = f"""
+WITH served AS MATERIALIZED (
+    SELECT s.*, r.tier AS fresh_tier
+    FROM ({SERVED_TARGETS}) s
+    JOIN (SELECT DISTINCT user_id, age_range, gender, tier FROM ({TARGET_ROUTES})) r
+      ON (s.user_id, s.age_range, s.gender) IS NOT DISTINCT FROM (r.user_id, r.age_range, r.gender)
+), entries AS (
+    SELECT tier, product_id,
+           NOT EXISTS (FROM products p WHERE p.product_id = e.product_id) AS is_delisted,
+           EXISTS (FROM purchase_log p WHERE p.user_id = e.user_id AND p.product_id = e.product_id
+                                         AND measure < 10) AS is_bought
+    FROM (SELECT tier, user_id, unnest(recommendation) AS product_id FROM served) e
+)
+SELECT *
+FROM (SELECT unnest(['user', 'cohort_purchase', 'cohort_click', 'none']) AS tier) t,
+     (SELECT count(*) AS target_rows, count(*) FILTER (len(recommendation) < 5) AS short_lists,
+             count(*) FILTER (tier <> fresh_tier) AS rerouted_rows
+      FROM served WHERE tier = t.tier),
+     (SELECT count(*) AS entries, count(DISTINCT product_id) AS listed_products,
+             count(*) FILTER (is_delisted) AS delisted_entries,
+             count(*) FILTER (is_bought) AS bought_entries
+      FROM entries WHERE tier = t.tier)
+"""

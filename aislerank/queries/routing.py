@@ -39,4 +39,5 @@ def converting_target_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the whole job: each target row's tier and the length its list would have."""
-    return recommend.route_targets(Shop.from_folder(spark, data_dir)).drop("note")
+    shop = Shop.from_folder(spark, data_dir)
+    return recommend.route_targets(shop, shop.targets).drop("note")

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislerank.execution import scratch_path
-from aislerank.model import ranking
+from aislerank.execution import map_in_parallel, scratch_path
+from aislerank.model import ranking, shortlist, similarity
 from aislerank.model.factor_model import FactorModel
 from aislerank.operators.attribution import converted_pairs
 from aislerank.plans.features import Shop
 from aislerank.plans.serving import ModelServer
 from aislerank.queries.common import stack
-from aislerank.settings import COHORT_TIERS, USER_TIER
+from aislerank.settings import COHORT_TIERS, TIERS, USER_TIER
 from aislerank.sources import csv_files
-from aislerank.sources.models import tier_model, tier_ranking_model
+from aislerank.sources.models import tier_model, tier_products, tier_ranking_model
 from aislerank.sources.tables import TableFolder
 
 # The share of the truly best products that the approximate ranking aims to find.
@@ -41,7 +41,16 @@ def top_k_with_biases(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_k_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `top_k_unseen`, scoring only a shortlist that holds nearly all of the winners."""
     tables = TableFolder(spark, data_dir)
-    return _rank_targets(tables, tier_ranking_model(tables, USER_TIER), recall=SHORTLIST_RECALL)
+    shop = Shop(tables)
+    targets = tier_ranking_model(tables, USER_TIER).for_subjects(shop.targets)
+    lists = shortlist.nearly_top_k_unseen(targets, converted_pairs(shop.events), SHORTLIST_RECALL)
+    return ranking.ranked_rows(lists)
+
+
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's five nearest neighbours in each saved model, for visitors who are unknown."""
+    by_tier = {tier: tier_products(TableFolder(spark, data_dir), tier) for tier in TIERS}
+    return stack("tier", map_in_parallel(spark, similarity.similar_products, by_tier))
 
 
 def collect_ranked(spark: SparkSession, data_dir: str) -> DataFrame:

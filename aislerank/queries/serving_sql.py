@@ -85,3 +85,18 @@ SELECT user_id, nullif(age_range, '') AS age_range, nullif(gender, '') AS gender
        nullif(note, '') AS note, tier, recommendation::VARCHAR AS recommendation
 FROM ({SERVED_TARGETS})
 """
+
+NEAREST_PRODUCTS = f"""
+WITH used AS (
+    SELECT *, sqrt(list_dot_product(features, features)) AS norm FROM product_factors WHERE norm > 0
+)
+SELECT tier, product_id,
+       row_number() OVER (PARTITION BY tier, product_id
+                          ORDER BY round(similarity, 9) DESC, similar_product_id)::INTEGER
+           AS list_rank,
+       similar_product_id, similarity
+FROM (SELECT tier, u.product_id, p.product_id AS similar_product_id,
+             {DOT} / (u.norm * p.norm) AS similarity
+      FROM used u JOIN used p USING (tier) WHERE u.product_id <> p.product_id)
+QUALIFY list_rank <= 5
+"""

@@ -63,7 +63,7 @@ def fit_biases(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user model fitted to all ratings: a bias and 150 factors per user and product."""
     training = TrainingSet(purchase_ratings(spark, data_dir))
-    return model_rows(fitting.fit_against_baseline(training, USER_MODEL).model)
+    return model_rows(fitting.fit_factors(training, USER_MODEL).model)
 
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:

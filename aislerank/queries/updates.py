@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislerank.execution import checkpoint, scratch_path
+from aislerank.execution import scratch_path
 from aislerank.operators.events import drop_outliers
 from aislerank.operators.log_lines import delivered_events, parse_lines
 from aislerank.plans.features import Shop
@@ -42,7 +42,7 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(tables)
     store = ListStore(tier_ranking_model(tables, USER_TIER), scratch_path(spark, "lists"))
     store.rank(shop.targets, shop.events)
-    store.refresh(shop.events, checkpoint(_new_events(tables)))
+    store.refresh(_new_events(tables))
     return store.table.read_with_status().selectExpr(
         "user_id", "recommendation", "merge_status = 'updated' AS is_changed"
     )

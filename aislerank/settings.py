@@ -41,7 +41,7 @@ class ModelSettings:
     factor_count: int
     max_passes: int
     penalty: float = 0.002
-    tolerance: float | None = 0.02
+    tolerance: float | None = 0.0003
     seed: int = SEED
 
     def __post_init__(self) -> None:

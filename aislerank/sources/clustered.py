@@ -1,0 +1,56 @@
+"""Parquet files sorted by a hash of their key, so that a few keys are found without a full scan."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aislerank.execution import scratch_path
+
+CLUSTER = "_cluster"
+
+# Parquet skips whole pages by their least and greatest value, so a key costs this many rows a file.
+_PAGE_ROWS = 1024
+# The longest list of keys that is handed to the reader as a filter.
+_MOST_KEYS = 1024
+_TERMS_PER_GROUP = 32
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """Files that carry the hash of the columns `keys` as a further column, and are sorted by it."""
+
+    keys: Sequence[str]
+
+    @property
+    def _hash(self) -> Column:
+        return F.hash(*(F.col(key).cast("string") for key in self.keys))
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        ordered = rows.withColumn(CLUSTER, self._hash).sortWithinPartitions(CLUSTER)
+        ordered.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
+
+    def around(self, wanted: DataFrame) -> str:
+        """A filter that keeps at least the keys of `wanted`; all rows if those keys are many."""
+        hashes = wanted.select(self._hash).distinct().take(_MOST_KEYS + 1)
+        if len(hashes) > _MOST_KEYS:
+            return "true"
+        # Pages are skipped for equalities, but not for the values of a long IN list.
+        groups = batched((f"{CLUSTER} = {value}" for (value,) in hashes), _TERMS_PER_GROUP)
+        return " OR ".join(f"({' OR '.join(terms)})" for terms in groups) or "false"
+
+
+def read_clustered(spark: SparkSession, *folders: str, where: str = "true") -> DataFrame:
+    """The rows that `Clustering.write` was given, narrowed by a filter from `around`."""
+    return spark.read.parquet(*folders).where(where).drop(CLUSTER)
+
+
+def clustered_copy(rows: DataFrame, clustering: Clustering) -> str:
+    """Write a copy for many small lookups to the shared folder, and return its path."""
+    path = scratch_path(rows.sparkSession, "clustered")
+    clustering.write(rows, path)
+    return path

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aislerank.execution import materialize
+from aislerank.execution import checkpoint, materialize
 from aislerank.sources import filesystem
+from aislerank.sources.clustered import CLUSTER, Clustering
 
 _MARKER = "_COMPLETE"
 
@@ -88,34 +89,41 @@ class AppendTable(VersionedFolder):
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         self.add(rows.write.parquet, number, is_partial=True)
 
-    def read(self, after: int = -1) -> DataFrame:
-        """The rows of all versions numbered above `after`."""
-        versions = self.require_versions()
-        return self.spark.read.parquet(*(v.folder for v in versions if v.number > after))
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(*(version.folder for version in self.require_versions()))
 
 
 class KeyedTable(VersionedFolder):
     """A table with one row per key, to which a merge writes only the rows that changed.
 
     Reading applies the changes to the last full version. So that this stays cheap, every
-    `rewrite_every`-th merge writes a full version again.
+    `rewrite_every`-th merge writes a full version again. Files are clustered by the first
+    `clustered_keys` keys, so a small merge reads little of them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], rewrite_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        rewrite_every: int = 16,
+        clustered_keys: int = 1,
     ) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
         self.rewrite_every = rewrite_every
+        self.clustering = Clustering(self.keys[:clustered_keys])
 
-    def read(self) -> DataFrame:
-        return self.read_with_status().drop("merge_status")
+    def read(self, where: str = "true") -> DataFrame:
+        """The rows, narrowed on request by a filter from `clustering.around`."""
+        return self.read_with_status(where).drop("merge_status")
 
-    def read_with_status(self) -> DataFrame:
+    def read_with_status(self, where: str = "true") -> DataFrame:
         """The rows, with `merge_status` telling what the last merge did to each."""
-        first, *later = (version.folder for version in self._live_versions())
-        full = self.spark.read.parquet(first)
-        return self._apply(full, [self.spark.read.schema(full.schema).parquet(f) for f in later])
+        folders = [version.folder for version in self._live_versions()]
+        reader = self.spark.read.schema(self.spark.read.parquet(folders[0]).schema)
+        full, *changes = (reader.parquet(folder).where(where).drop(CLUSTER) for folder in folders)
+        return self._apply(full, changes)
 
     def merge(
         self, rows: DataFrame, number: int | None = None, replacing: DataFrame | None = None
@@ -128,15 +136,15 @@ class KeyedTable(VersionedFolder):
         last = self.last_number()
         if number is not None and number <= last:
             return
+        is_partial = last >= 0 and len(self._live_versions()) < self.rewrite_every
         if last < 0:
-            self.add(rows.withColumn("merge_status", F.lit("inserted")).write.parquet, number)
-            return
-        stored = self.read()
-        changes = self._differences(stored, rows, replacing)
-        if len(self._live_versions()) < self.rewrite_every:
-            self.add(changes.write.parquet, number, is_partial=True)
+            rows = rows.withColumn("merge_status", F.lit("inserted"))
         else:
-            self.add(self._apply(stored, [changes]).write.parquet, number)
+            rows = checkpoint(rows) if replacing is None else rows
+            near = self.read(self.clustering.around(rows if replacing is None else replacing))
+            changes = self._differences(near, rows, replacing)
+            rows = changes if is_partial else self._apply(self.read(), [changes])
+        self.add(partial(self.clustering.write, rows), number, is_partial)
 
     def _live_versions(self) -> list[Version]:
         versions = self.require_versions()

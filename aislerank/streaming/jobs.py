@@ -75,6 +75,7 @@ def serve_targets(
     targets: DataFrame, server: ModelServer, answers: AppendTable, interval: str | None = None
 ) -> StreamingQuery:
     """Append a tier and a list for every target row that arrives."""
+    server.prepare_lookups()
 
     def answer(batch: DataFrame, number: int) -> None:
         answers.append(server.serve(batch), number)

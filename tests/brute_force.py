@@ -45,16 +45,14 @@ def objective(
     return len(ratings) * rmse(ratings, mean, subjects, products) ** 2 + penalty * norms
 
 
-def solve_side(
-    ratings: Ratings, mean: float, partners: Weights, penalty: float, per_rating: bool = True
-) -> Weights:
+def solve_side(ratings: Ratings, mean: float, partners: Weights, penalty: float) -> Weights:
     """The best weights of each rating's first id, given those of its second."""
     solved = {}
     for entity in {entity for entity, _, _ in ratings}:
         own = [(partners[partner], rating) for e, partner, rating in ratings if e == entity]
         x = np.array([[1.0, *weights[1:]] for weights, _ in own])
         y = np.array([rating - mean - weights[0] for weights, rating in own])
-        ridge = penalty * (len(own) if per_rating else 1)
+        ridge = penalty * len(own)
         solved[entity] = np.linalg.solve(x.T @ x + ridge * np.eye(x.shape[1]), x.T @ y)
     return solved
 

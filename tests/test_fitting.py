@@ -1,19 +1,24 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aislerank.execution import configured
+from aislerank.execution import BLOCK_BYTES, configured
 from aislerank.functions import balance, ridge
-from aislerank.model.blocked import HalfStep, Penalty
-from aislerank.model.fitting import fit_against_baseline, fit_factors
-from aislerank.model.ranking import top_k_unseen
+from aislerank.model import blocked
+from aislerank.model.biases import fit_biases
+from aislerank.model.blocked import Blocks, HalfStep
+from aislerank.model.fitting import fit_factors, fold_in
+from aislerank.model.ranking import predict_all, top_k_unseen
 from aislerank.model.training_set import TrainingSet
-from aislerank.settings import ModelSettings
+from aislerank.queries import ratings_sql
+from aislerank.settings import COHORT_MODEL, USER_MODEL, ModelSettings
 from aislerank.sources.models import load_model, save_model
 from tests import brute_force
 from tests.brute_force import model_of, weights_of
-from tests.support import NOTHING_FITS, frame, rows
+from tests.support import NOTHING_FITS, assert_rows, frame, rows, run_sql
 
 SCHEMA = "user_id bigint, product_id bigint, rating double"
 SMALL = ModelSettings(factor_count=3, max_passes=3, tolerance=None)
@@ -31,16 +36,18 @@ def sides(model):
     return weights_of(model.subjects, "user_id"), weights_of(model.products, "product_id")
 
 
-def test_a_hot_user_is_spread_over_blocks_and_still_solved_exactly(spark):
+def test_a_hot_user_is_spread_over_blocks_and_still_solved_exactly(spark, monkeypatch):
+    monkeypatch.setattr(blocked, "_FAN_IN", 2)
     ratings = skewed_ratings()
     products = dict(enumerate(np.random.default_rng(0).normal(size=(40, 4))))
     with configured(spark, NOTHING_FITS):
         training = TrainingSet(frame(spark, ratings, SCHEMA))
-        step = HalfStep(training, "user_id", factor_count=15)
-        assert step.cells.where("id = 0").select("block").distinct().count() > 1
-        solved = step.solve(model_of(spark, 0, {}, products).products, Penalty(0.01)).factors()
-        users = weights_of(solved, "user_id")
-        assert solved.count() == len(users) == 40
+        with HalfStep(Blocks(training, factor_count=15), "user_id") as step:
+            assert step.cells.where("id = 0").select("block").distinct().count() > 2
+            fixed = step.addressed(model_of(spark, 0, {}, products).products)
+            solved = step.solve(fixed, 0.01).factors()
+            users = weights_of(solved, "user_id")
+            assert solved.count() == len(users) == 40
     for user, expected in brute_force.solve_side(ratings, training.mean, products, 0.01).items():
         np.testing.assert_allclose(users[user], expected, atol=1e-9)
 
@@ -97,12 +104,64 @@ def test_a_fit_does_not_depend_on_row_order(spark):
         assert predictions[0] == pytest.approx(predictions[1], abs=1e-6)
 
 
-def test_factors_beat_biases_even_where_biases_explain_almost_everything(spark):
+def test_limits_and_layout_change_neither_predictions_nor_lists(spark, sample):
+    ratings = spark.createDataFrame(run_sql(sample, ratings_sql.COHORT_PURCHASE_RATINGS))
+
+    def outcome(limits, partitions):
+        with configured(spark, limits | {"spark.sql.shuffle.partitions": partitions}):
+            fit = fit_factors(TrainingSet(ratings.repartition(partitions), "cohort"), COHORT_MODEL)
+        lists = top_k_unseen(fit.model, ratings).drop("scores")
+        return rows(predict_all(fit.model)), rows(lists), len(fit.history)
+
+    predictions, *expected = outcome({}, 1)
+    for limits, partitions in [({}, 5), (NOTHING_FITS | {BLOCK_BYTES: 20_000}, 3)]:
+        other_predictions, *others = outcome(limits, partitions)
+        assert_rows(other_predictions, predictions, tolerance=1e-6)
+        assert others == expected
+
+
+def test_the_default_fit_ends_within_half_a_percent_of_a_long_one(spark, sample):
+    training = TrainingSet(spark.createDataFrame(run_sql(sample, ratings_sql.PURCHASE_RATINGS)))
+    usual, long = (
+        fit_factors(training, settings).history[-1].objective
+        for settings in (USER_MODEL, replace(USER_MODEL, max_passes=50, tolerance=None))
+    )
+    assert long <= usual <= 1.005 * long
+
+
+def test_a_pass_shuffles_weights_but_no_ratings(spark, capsys):
+    training = TrainingSet(frame(spark, skewed_ratings(), SCHEMA))
+    with configured(spark, {BLOCK_BYTES: 10_240}), HalfStep(Blocks(training, 3), "user_id") as step:
+        fixed = step.addressed(blocked.initial_products(training, SMALL)).checkpoint()
+        step.solve(fixed, 0.01).rows.explain()
+    above_cache, _ = capsys.readouterr().out.split("InMemoryTableScan", 1)
+    assert "Exchange" not in above_cache and "Sort" not in above_cache
+
+
+def test_the_hottest_products_share_the_vector_of_a_user(spark):
+    pairs = spark.range(6000).selectExpr("id div 3 AS user_id", "id % 3 AS product_id")
+    ratings = pairs.selectExpr("*", "1D AS rating")
+    with configured(spark, {BLOCK_BYTES: 32_000}):
+        blocks = Blocks(TrainingSet(ratings), factor_count=3)
+    copies = blocks.ratings.select("user_id", "product_id_block").distinct()
+    assert copies.count() == 2000 and copies.drop("user_id").distinct().count() == 6
+
+
+def test_the_objective_beats_biases_even_where_they_explain_almost_everything(spark):
     ratings = [(i, i, float(i % 7)) for i in range(20)]
-    fit = fit_against_baseline(TrainingSet(frame(spark, ratings, SCHEMA)), SMALL)
-    error = brute_force.rmse(ratings, fit.model.global_mean, *sides(fit.model))
-    assert error == pytest.approx(fit.train_rmse, rel=1e-3)
-    assert error < fit.bias_rmse < 1e-4
+    training = TrainingSet(frame(spark, ratings, SCHEMA))
+    factors, biases = (
+        brute_force.objective(ratings, training.mean, *sides(model), SMALL.penalty)
+        for model in (fit_factors(training, SMALL).model, fit_biases(training)[0])
+    )
+    assert factors < biases
+
+
+def test_a_folded_in_user_pays_the_penalty_for_each_rating(spark):
+    """The two products' rows [1, 1] and [1, -1] are orthogonal, so each weight is found alone."""
+    model = model_of(spark, 1.0, {}, {1: np.array([0.0, 1.0]), 2: np.array([0.5, -1.0])})
+    newcomer = fold_in(model, frame(spark, [(7, 1, 4.0), (7, 2, 2.5), (7, 3, 9.0)], SCHEMA))
+    assert_rows(rows(newcomer), [(7, 2, (3 + 1) / 2.004, [(3 - 1) / 2.004])])
 
 
 def test_equal_ratings_give_a_finite_model_that_predicts_them(spark, any_size):

@@ -78,6 +78,7 @@ STATED_IN_SQL = {
     training.fit_biases: training_sql.BIASES,
     serving.top_k_unseen: serving_sql.TOP_UNSEEN,
     serving.top_k_with_biases: serving_sql.TOP_UNSEEN_WITH_BIASES,
+    serving.similar_products: serving_sql.NEAREST_PRODUCTS,
     serving.collect_ranked: serving_sql.COHORT_LISTS,
     serving.fan_out_cohorts: serving_sql.COHORT_SERVED_TARGETS,
     serving.merge_tiers: serving_sql.SERVING_TABLE,
@@ -89,6 +90,7 @@ STATED_IN_SQL = {
     monitoring.holdout_rmse: monitoring_sql.HOLDOUT_ERROR,
     monitoring.saved_model_hit_rate: monitoring_sql.HIT_RATES,
     monitoring.recommendation_exposure: monitoring_sql.PRODUCT_EXPOSURE,
+    monitoring.audit_served_lists: monitoring_sql.LIST_AUDIT,
     updates.upsert_user_profiles: updates_sql.MERGED_PROFILES,
     updates.merge_new_conversions: updates_sql.MERGED_CONVERSIONS,
     updates.refresh_recommendations: updates_sql.REFRESHED_LISTS,

@@ -1,12 +1,16 @@
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from aislerank.execution import configured
 from aislerank.functions.arrays import from_matrix
-from aislerank.functions.inner_products import Shelf, best_unseen, nearly_best_unseen
-from aislerank.model import ranking
+from aislerank.functions.inner_products import Shelf, best_unseen
+from aislerank.model import ranking, shortlist
+from aislerank.model.similarity import similar_products
 from aislerank.queries import serving
 from tests import brute_force
 from tests.brute_force import model_of
@@ -83,22 +87,48 @@ def test_a_vector_scores_exactly_the_same_on_shelves_of_any_size():
     assert len(found) == 1
 
 
-@pytest.mark.parametrize("spread", [0.0, 1.0])
-def test_the_shortlist_keeps_its_recall_with_or_without_favourites(spread):
+@pytest.mark.parametrize("spread, most_listed", [(0.0, 399), (1.0, 100)])
+def test_the_shortlist_keeps_its_recall_whatever_the_batches_are(spark, spread, most_listed):
     random = np.random.default_rng(1)
-    vectors = random.normal(size=(400, 16)) * random.lognormal(0, spread, (400, 1))
-    shelf = Shelf.of(pa.table({"product_id": np.arange(400), "features": from_matrix(vectors)}))
-    subjects = random.normal(size=(3000, 16))
-    subjects[1] = 0
-    longest = np.argsort(-np.linalg.norm(vectors, axis=1))
-    seen = pa.array([longest[:397].tolist(), None] + [longest[:2].tolist()] * 2998)
-
-    exact_picks, exact = best_unseen(shelf, subjects, seen, 5)
-    picks, scores = nearly_best_unseen(shelf, subjects, seen, 5, recall=0.97)
-    assert 0.93 < np.mean(scores >= exact[:, -1:]) < 1
-    assert picks[:2, :3].tolist() == exact_picks[:2, :3].tolist()
-    assert not np.isin(picks[2:], longest[:2]).any()
-    np.testing.assert_allclose(scores[1:], np.einsum("uk,upk->up", subjects, vectors[picks])[1:])
+    products = random.normal(size=(400, 17)) * random.lognormal(0, spread, (400, 1))
+    users = random.normal(size=(1500, 17))
+    users[1] = 0
+    longest = np.argsort(-np.linalg.norm(products[:, 1:], axis=1)).tolist()
+    pairs = [(user, p) for user in range(1500) for p in longest[: 2 if user else 397]]
+    model = model_of(spark, 0.0, dict(enumerate(users)), dict(enumerate(products)))
+    seen, outcomes = frame(spark, pairs, PAIRS), []
+    for batch_rows, partitions in [(100, 7), (10_000, 1)]:
+        with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            dealt = replace(model, subjects=model.subjects.repartition(partitions))
+            outcomes.append(rows(shortlist.nearly_top_k_unseen(dealt, seen, recall=0.97)))
+    assert outcomes[0] == outcomes[1]
+    assert shortlist.shortlist(model, seen, recall=0.97).count() <= most_listed
+
+    (nearly_sated, *rough), (sated, *exact) = outcomes[0], rows(ranking.top_k_unseen(model, seen))
+    (_, picks, scores), (_, _, best) = (map(np.array, zip(*lists)) for lists in (rough, exact))
+    assert nearly_sated == sated and len(sated[1]) == 3
+    assert 0.93 < np.mean(scores >= best[:, -1:]) < 1
+    assert not np.isin(picks, longest[:2]).any()
+    np.testing.assert_allclose(scores, np.einsum("uk,upk->up", users[1:, 1:], products[picks, 1:]))
+
+
+def test_without_any_taste_the_approximate_lists_are_the_exact_ones(spark):
+    model = model_of(spark, 0.0, {1: np.zeros(3)}, {8: np.ones(3), 7: np.ones(3)})
+    lists = shortlist.nearly_top_k_unseen(model, frame(spark, [], PAIRS), recall=0.9)
+    assert rows(lists) == [(1, [7, 8], [0.0, 0.0])]
+
+
+def test_parallel_vectors_of_any_length_tie_and_zero_vectors_are_left_out(spark, any_size):
+    scales = {1: 0.3, 2: 1e-200, 3: 7e200, 4: 0.0, 5: -1 / 3}
+    weights = {name: scale * np.array([0, 0.1, 0.7]) for name, scale in scales.items()}
+    found = similar_products(model_of(spark, 0.0, {}, weights).products, length=2)
+    neighbours = {1: (2, 3), 2: (1, 3), 3: (1, 2), 5: (1, 2)}
+    expected = [
+        (name, rank, other, np.sign(scales[name]))
+        for name, others in neighbours.items()
+        for rank, other in enumerate(others, start=1)
+    ]
+    assert_rows(rows(found), expected)
 
 
 def test_approximate_lists_are_nearly_the_exact_ones(spark):

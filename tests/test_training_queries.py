@@ -1,17 +1,19 @@
 """The queries that fit a model, checked against plain NumPy on ratings from DuckDB."""
 
 import hashlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from aislerank.execution import configured
 from aislerank.plans import experiments
 from aislerank.queries import ratings_sql, training, training_sql
 from aislerank.settings import COHORT_MODEL
 from aislerank.sources.models import load_model
 from tests import brute_force, shops
 from tests.brute_force import weights_of
-from tests.support import assert_rows, frame, rows, run_sql
+from tests.support import NOTHING_FITS, assert_rows, frame, rows, run_sql
 
 SAVED = shops.messy_shop()
 SAVED_PRODUCTS = {
@@ -76,6 +78,21 @@ def test_the_training_report_is_true_of_the_saved_model(spark, messy, tmp_path):
     assert_rows(rows(report.drop("bias_rmse")), [(*split_counts(ratings), *errors)], 1e-6)
 
 
+def test_the_training_error_is_true_for_huge_ratings_and_any_training_share(spark, tmp_path):
+    random = np.random.default_rng(0)
+    ratings = [(u, p, 10 ** random.uniform(0, 11)) for u in range(10) for p in range(60)]
+    table = frame(spark, ratings, "user_id bigint, product_id bigint, rating double")
+    settings = replace(COHORT_MODEL, max_passes=4)
+    with configured(spark, NOTHING_FITS):
+        report = experiments.train_model(table, "user_id", settings, str(tmp_path), 0.5).first()
+    saved = load_model(spark, str(tmp_path))
+    users = weights_of(saved.subjects, "user_id")
+    trained = [rating for rating in ratings if rating[0] in users]
+    products = weights_of(saved.products, "product_id")
+    error = brute_force.rmse(trained, saved.global_mean, users, products)
+    assert (report.train_subjects, report.train_rmse) == (5, pytest.approx(error, rel=1e-3))
+
+
 def test_a_lone_subject_leaves_nothing_to_train_on(spark, tmp_path):
     ratings = [("a", 1, 2.0), ("a", 2, 3.0)]
     table = frame(spark, ratings, "cohort string, product_id bigint, rating double")
@@ -176,7 +193,7 @@ def test_published_models_describe_their_ratings(spark, tidy):
 def test_folded_in_users_are_exact_ridge_solutions(spark, messy, any_size):
     known = {user for user, _, _ in SAVED["user_factors"]}
     used = [row for row in rated(messy) if row[0] not in known and row[1] in SAVED_PRODUCTS]
-    solved = brute_force.solve_side(used, 3.0, SAVED_PRODUCTS, 0.002, per_rating=False)
+    solved = brute_force.solve_side(used, 3.0, SAVED_PRODUCTS, 0.002)
     expected = [
         (user, sum(row[0] == user for row in used), weights[0], list(weights[1:]))
         for user, weights in solved.items()
