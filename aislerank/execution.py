@@ -147,7 +147,8 @@ def _field_bytes(column: str, kind: str) -> str:
         characters = f"octet_length(concat_ws('', {column}))"
         return f"24 + coalesce(16 * array_size({column}) + {characters}, 0)"
     if kind.startswith("array"):
-        return f"24 + coalesce(8 * array_size({column}), 0)"
+        entry = 16 + 8 * kind.count(":") if "struct" in kind else 8
+        return f"24 + coalesce({entry} * array_size({column}), 0)"
     return "8"
 
 

@@ -13,9 +13,9 @@ precision on 32-bit ids, and keeps all ratings of a hot product in one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
-from itertools import chain, repeat
+from itertools import chain, islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -44,10 +44,12 @@ _SHARD_FRACTION = 1 / 8
 # Below this many ratings a block costs more to schedule than to solve.
 _SMALLEST_BLOCK = 8000
 # Matrices that one task adds up.
-_FAN_IN = 256
+_FAN_IN = 128
 # The first passes of a fresh fit are penalised this many times harder. That shrinks the random
 # start away, which the real penalty would take dozens of passes to do.
 _WARM_UP = (25, 10)
+# Later passes creep along the same direction, so this share of the last step is taken in advance.
+_MOMENTUM = 0.9
 
 _SOLVED_COLUMNS = (
     "rating_count bigint, bias double, weights binary, needed_in array<int>, block int,"
@@ -105,9 +107,6 @@ class Solved(NamedTuple):
     rows: DataFrame
     block_count: int
 
-    def kept(self) -> Solved:
-        return self._replace(rows=checkpoint(self.rows))
-
     @property
     def weights(self) -> DataFrame:
         return self.rows.where("weights IS NOT NULL")
@@ -118,15 +117,27 @@ class Solved(NamedTuple):
         columns = f"{named.drop('weights').schema.toDDL()}, bias double, features array<double>"
         return named.mapInArrow(_unpacked, columns)
 
-    def totals(self) -> tuple[float, np.ndarray, np.ndarray]:
-        """The squared error, and the `balance.gram` of the entities and of their partners."""
-        parts = self.rows.where("totals IS NOT NULL").selectExpr(
-            "0 AS id", "block", "totals AS sums", "cast(array() AS array<int>) AS needed_in"
-        )
-        few = _added_up(parts, self.block_count, down_to=_FAN_IN).select("block", "sums")
-        summed = sum(np.frombuffer(sums) for _, sums in sorted(few.collect()))
+    def kept(self) -> tuple[Solved, float, np.ndarray]:
+        """A checkpoint, its squared error, and the `balance.gram` of entities and of partners."""
+        if self.block_count <= _FAN_IN:
+            stored = materialize(self.rows, totals="collect_list(totals)")
+            rows, parts = stored.frame, stored.metrics["totals"]
+        else:
+            rows = checkpoint(self.rows)
+            per_block = rows.where("totals IS NOT NULL").selectExpr(
+                "0 AS id", "block", "totals AS sums", "cast(array() AS array<int>) AS needed_in"
+            )
+            parts = [row.sums for row in _added_up(per_block, self.block_count, _FAN_IN).collect()]
+        summed = sum(map(np.frombuffer, sorted(parts)))
         side = math.isqrt(len(summed) // 2)
-        return float(summed[0]), *summed[1:].reshape(2, side, side)
+        return self._replace(rows=rows), float(summed[0]), summed[1:].reshape(2, side, side)
+
+
+class Sent(NamedTuple):
+    """Partners' `weights` as one pass left them, and the `move` that rebalances them."""
+
+    weights: DataFrame
+    move: balance.Move | None = None
 
 
 class HalfStep:
@@ -161,15 +172,15 @@ class HalfStep:
         columns = f"id {dict(routed.dtypes)['id']}, needed_in array<int>, weights binary"
         return routed.mapInArrow(_packed, columns)
 
-    def solve(
-        self, partners: DataFrame, penalty: float, move: balance.Move | None = None
-    ) -> Solved:
-        """The entities' best weights, given those of all their partners after any `move`."""
-        delivered = partners.selectExpr("id AS sender", "weights", "explode(needed_in) AS address")
+    def solve(self, trail: Sequence[Sent], penalty: float) -> Solved:
+        """The entities' best weights, given their partners' from the last one or two passes."""
+        columns = "id AS sender", "weights", "explode(needed_in) AS address"
+        aged = (sent.weights.selectExpr(*columns, f"{n} AS pass") for n, sent in enumerate(trail))
+        delivered, moves = reduce(DataFrame.union, aged), [sent.move for sent in trail]
         solved = (
             self.cells.groupBy("block")
             .cogroup(delivered.repartitionById(self.block_count, "address").groupBy("address"))
-            .applyInArrow(partial(_solve_block, penalty, move), self._columns)
+            .applyInArrow(partial(_solve_block, penalty, moves), self._columns)
         )
         if self.has_splits:
             solved = checkpoint(solved)
@@ -212,16 +223,23 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({**keys, **from_weights(from_binary(batch["weights"]))})
 
 
-def _solve_block(
-    penalty: float, move: balance.Move | None, cells: pa.Table, partners: pa.Table
-) -> pa.Table:
+def _held_still(partners: pa.Table, moves: list) -> tuple[pa.Array, np.ndarray]:
+    """The partners' ids and their latest weights, carried on along their last step and moved."""
+    partners = partners.sort_by([("pass", "ascending"), ("sender", "ascending")])
+    *earlier, latest = np.split(from_binary(partners["weights"]), len(moves))
+    if earlier:
+        latest = latest + _MOMENTUM * (latest - moves[0].apply(earlier[0]))
+    ids = partners["sender"][: len(latest)].combine_chunks()
+    return ids, latest if moves[-1] is None else moves[-1].apply(latest)
+
+
+def _solve_block(penalty: float, moves: list, cells: pa.Table, partners: pa.Table) -> pa.Table:
     """Solve a block's whole entities. Those that are split return their moments as `sums`."""
     cells = cells.sort_by([("id", "ascending"), ("partner", "ascending")])
     runs = pc.run_end_encode(cells["id"].combine_chunks())
     sizes = np.diff(runs.run_ends, prepend=0).astype(np.int64)
-    fixed = from_binary(partners["weights"])
-    fixed = fixed if move is None else move.apply(fixed)
-    rows = positions_in(cells["partner"], partners["sender"].combine_chunks())
+    senders, fixed = _held_still(partners, moves)
+    rows = positions_in(cells["partner"], senders)
     problems = ridge.regressions(fixed, rows, cells["residual"].to_numpy(), sizes)
     whole = ~cells["is_split"].to_numpy()[problems.starts]
     weights = np.zeros((len(sizes), fixed.shape[1]))
@@ -302,28 +320,31 @@ def fit_in_blocks(
 ) -> Fit:
     """Solve subjects, then products, in every pass.
 
-    A fresh fit is warmed up, and rebalanced between passes. One from `start`, which must cover all
-    rated products, is neither: its factors keep the meaning that they had in their model.
+    A fresh fit is warmed up, rebalanced between passes and given momentum. One from `start`, which
+    must cover all rated products, takes plain passes, so its factors keep their meaning.
     """
     blocks = Blocks(training, settings.factor_count)
     steps = (partial(HalfStep, blocks, entity) for entity in (training.subject, "product_id"))
     subject_step, product_step = in_parallel(training.spark, *steps)
     warm_up = _WARM_UP[: settings.max_passes - 1] if start is None else ()
-    history, products_by_pass, move = [], [], None
+    history, products_by_pass = [], []
     with subject_step, product_step:
         first = initial_products(training, settings) if start is None else start
-        fixed = subject_step.addressed(first)
-        for multiple in chain(warm_up, repeat(1)):
-            subjects = subject_step.solve(fixed, multiple * settings.penalty, move)
-            products = product_step.solve(subjects.weights, multiple * settings.penalty).kept()
-            fixed = products.weights
-            products_by_pass.append(fixed)
-            error, *grams = products.totals()
+        trail = [Sent(subject_step.addressed(first))]
+        for multiple in islice(chain(warm_up, repeat(1)), settings.max_passes):
+            penalty = multiple * settings.penalty
+            subjects = subject_step.solve(trail, penalty)
+            products, error, grams = product_step.solve([Sent(subjects.weights)], penalty).kept()
+            products_by_pass.append(products.weights)
             objective = error + settings.penalty * balance.squared_weights(*grams)
+            overshot = len(trail) > 1 and objective > history[-1].objective
             history.append(Progress(objective, math.sqrt(error / training.rows)))
-            if multiple == 1 and settings.is_finished([each.objective for each in history]):
+            objectives = [progress.objective for progress in history[len(warm_up) :]]
+            if settings.is_finished(objectives) and not overshot:
                 break
-            move = balance.best_move(*grams) if start is None else None
+            latest = Sent(products.weights, balance.best_move(*grams) if start is None else None)
+            has_direction = start is None and len(objectives) > 2 and not overshot
+            trail = [trail[-1], latest] if has_direction else [latest]
 
         # Subjects are by far the larger side, so solving them once more costs less than storing
         # them in every pass.

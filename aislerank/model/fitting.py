@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from aislerank.execution import checkpoint, measure
-from aislerank.model.blocked import Blocks, HalfStep, fit_in_blocks
+from aislerank.model.blocked import Blocks, HalfStep, Sent, fit_in_blocks
 from aislerank.model.factor_model import FactorModel, Fit
 from aislerank.model.training_set import TrainingSet
 from aislerank.settings import USER_MODEL, ModelSettings
@@ -55,7 +55,7 @@ def fold_in(
         usable.join(model.subjects, subject, "left_anti"), subject, model.global_mean
     )
     with HalfStep(Blocks(training, _factor_count(model.products)), subject) as step:
-        return checkpoint(step.solve(step.addressed(model.products), penalty).factors())
+        return checkpoint(step.solve([Sent(step.addressed(model.products))], penalty).factors())
 
 
 def _factor_count(products: DataFrame) -> int:

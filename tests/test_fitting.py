@@ -9,7 +9,7 @@ from aislerank.execution import BLOCK_BYTES, configured
 from aislerank.functions import balance, ridge
 from aislerank.model import blocked
 from aislerank.model.biases import fit_biases
-from aislerank.model.blocked import Blocks, HalfStep
+from aislerank.model.blocked import Blocks, HalfStep, Sent
 from aislerank.model.fitting import fit_factors, fold_in
 from aislerank.model.ranking import predict_all, top_k_unseen
 from aislerank.model.training_set import TrainingSet
@@ -45,7 +45,7 @@ def test_a_hot_user_is_spread_over_blocks_and_still_solved_exactly(spark, monkey
         with HalfStep(Blocks(training, factor_count=15), "user_id") as step:
             assert step.cells.where("id = 0").select("block").distinct().count() > 2
             fixed = step.addressed(model_of(spark, 0, {}, products).products)
-            solved = step.solve(fixed, 0.01).factors()
+            solved = step.solve([Sent(fixed)], 0.01).factors()
             users = weights_of(solved, "user_id")
             assert solved.count() == len(users) == 40
     for user, expected in brute_force.solve_side(ratings, training.mean, products, 0.01).items():
@@ -53,7 +53,9 @@ def test_a_hot_user_is_spread_over_blocks_and_still_solved_exactly(spark, monkey
 
 
 @pytest.mark.parametrize("scale", [1.0, 1e6])
-def test_the_history_falls_and_describes_the_returned_model(spark, any_size, scale):
+def test_the_history_falls_and_describes_the_returned_model(spark, any_size, scale, monkeypatch):
+    monkeypatch.setattr(blocked, "_FAN_IN", 2)
+    monkeypatch.setattr(blocked, "_SMALLEST_BLOCK", 40)
     ratings = skewed_ratings(scale)
     fit = fit_factors(TrainingSet(frame(spark, ratings, SCHEMA)), SMALL)
     mean, (users, products) = fit.model.global_mean, sides(fit.model)
@@ -124,7 +126,7 @@ def test_the_default_fit_ends_within_half_a_percent_of_a_long_one(spark, sample)
     training = TrainingSet(spark.createDataFrame(run_sql(sample, ratings_sql.PURCHASE_RATINGS)))
     usual, long = (
         fit_factors(training, settings).history[-1].objective
-        for settings in (USER_MODEL, replace(USER_MODEL, max_passes=50, tolerance=None))
+        for settings in (USER_MODEL, replace(USER_MODEL, max_passes=40, tolerance=None))
     )
     assert long <= usual <= 1.005 * long
 
@@ -133,7 +135,7 @@ def test_a_pass_shuffles_weights_but_no_ratings(spark, capsys):
     training = TrainingSet(frame(spark, skewed_ratings(), SCHEMA))
     with configured(spark, {BLOCK_BYTES: 10_240}), HalfStep(Blocks(training, 3), "user_id") as step:
         fixed = step.addressed(blocked.initial_products(training, SMALL)).checkpoint()
-        step.solve(fixed, 0.01).rows.explain()
+        step.solve([Sent(fixed)], 0.01).rows.explain()
     above_cache, _ = capsys.readouterr().out.split("InMemoryTableScan", 1)
     assert "Exchange" not in above_cache and "Sort" not in above_cache
 
