@@ -1,13 +1,13 @@
 """Near-duplicate groups by SimHash (Charikar, 2002), searched exactly with vantage-point trees.
 
-Copies are first reduced to their distinct fingerprints. One tree partitions these into shards, and
-a fingerprint near a boundary also visits the shards behind it. A task searches a shard with a tree
-of its own, and passes on just enough links to keep every group connected.
+Copies are first reduced to their distinct fingerprints. The top levels of each tree partition these
+into shards, and a fingerprint near a boundary also visits the shards behind it. A task grows and
+searches the rest of the tree for one shard, and passes on just enough links to connect every group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -22,7 +22,7 @@ from aislerank.functions.arrays import slices
 from aislerank.llm.batches import sorted_groups
 from aislerank.llm.components import connected_components
 from aislerank.llm.frames import look_up, without_ids
-from aislerank.llm.vantage_tree import NeighbourSearch, VantageTree
+from aislerank.llm.vantage_tree import NeighbourSearch, VantageTree, bit_masks
 from aislerank.llm.words import HASH_SEED, as_bytes
 
 _BITS = 64
@@ -32,20 +32,21 @@ _BITS = 64
 class SimHashSettings:
     """Texts are linked when their fingerprints differ in at most `max_distance` bits.
 
-    The other settings affect only the work. There are at least `min_shards` shards of at most
-    about `shard_rows` fingerprints, and their boundaries are fitted to `sample_per_shard`
-    fingerprints each, `max_sample` at most.
+    The other settings affect only the work. The bits are divided among `trees`, each of which has
+    at least `min_shards` shards of at most about `shard_rows` fingerprints. Their boundaries are
+    fitted to `sample_per_shard` fingerprints each, `max_sample` at most.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
+    trees: int = 2
     shard_rows: int = 500_000
     min_shards: int = 16
     sample_per_shard: int = 64
     max_sample: int = 2_000_000
 
     def __post_init__(self) -> None:
-        sizes = self.shingle_words, self.shard_rows, self.min_shards
+        sizes = self.shingle_words, self.trees, self.shard_rows, self.min_shards
         if min(sizes) < 1 or not 0 <= self.max_distance <= _BITS:
             raise ValueError(f"sizes must be positive and the distance at most 64: {self}")
 
@@ -126,19 +127,24 @@ def _links(distinct: Measured, settings: SimHashSettings) -> DataFrame:
     depth = max(settings.min_shards - 1, distinct.rows // settings.shard_rows).bit_length()
     sample_rows = min(settings.sample_per_shard << depth, settings.max_sample)
     sample = fingerprints.where(F.pmod(F.xxhash64("fingerprint"), distinct.rows + 1) < sample_rows)
-    partition = VantageTree.fit(np.sort(_points(sample.toArrow())), depth)
+    sampled, trees = np.sort(_points(sample.toArrow())), settings.trees
+    partitions = [VantageTree.fit(sampled, depth, mask) for mask in bit_masks(trees)]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_routed(_points(batch), partition, reach) for batch in filter(len, batches))
+        for points in map(_points, filter(len, batches)):
+            for tree, partition in enumerate(partitions):
+                leaves, visiting, sent = _routed(points, partition, reach // trees)
+                columns = [(leaves * trees + tree).astype(np.int32), visiting, sent.view(np.int64)]
+                yield pa.record_batch(columns, ["shard", "visiting", "fingerprint"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in sorted_groups(batches, "shard"):
-            for a, b in _spanning_links(sorted_groups(shard, "visiting"), reach):
+            for a, b in _spanning_links(sorted_groups(shard, "visiting"), trees, reach):
                 yield pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return (
-        fingerprints.mapInArrow(route, "shard bigint, visiting boolean, fingerprint bigint")
-        .repartition(1 << depth, "shard")
+        fingerprints.mapInArrow(route, "shard int, visiting boolean, fingerprint bigint")
+        .repartitionById(trees << depth, "shard")
         .sortWithinPartitions("shard", "visiting")
         .mapInArrow(search, "a bigint, b bigint")
     )
@@ -148,7 +154,7 @@ def _points(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return rows["fingerprint"].to_numpy().view(np.uint64)
 
 
-def _routed(points: np.ndarray, partition: VantageTree, reach: int) -> pa.RecordBatch:
+def _routed(points: np.ndarray, partition: VantageTree, reach: int) -> tuple[np.ndarray, ...]:
     """Send each point to its own shard, and as a visitor to others that may hold a neighbour.
 
     Two neighbours can each reach the other's shard, so of any two shards only one need visit the
@@ -161,20 +167,18 @@ def _routed(points: np.ndarray, partition: VantageTree, reach: int) -> pa.Record
     shards, rows = np.repeat(leaves, list(map(len, visitors))), np.concatenate(visitors)
     home = homes[rows]
     sent = (home == shards) | ((home < shards) == ((home + shards) % 2 == 0))
-    columns = [shards, home != shards, points[rows].view(np.int64)]
-    return pa.record_batch(columns, ["shard", "visiting", "fingerprint"]).filter(sent)
+    return shards[sent], (home != shards)[sent], points[rows[sent]]
 
 
 def _spanning_links(
-    runs: Iterable[Iterable[pa.RecordBatch]], reach: int
+    runs: Iterator[Iterator[pa.RecordBatch]], trees: int, reach: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Search one shard, given its residents and then its visitors. At most one link per point."""
-    runs, residents = iter(runs), []
-    for batch in next(runs):
-        if batch["visiting"][0].as_py():
-            return
-        residents.append(_points(batch))
-    search = NeighbourSearch(np.concatenate(residents))
+    first = next(residents := next(runs))
+    if first["visiting"][0].as_py():
+        return
+    points = np.concatenate([_points(batch) for batch in (first, *residents)])
+    search = NeighbourSearch(points, first["shard"][0].as_py() % trees, trees)
     forest = _Forest(len(search.points))
 
     def connect(queries: np.ndarray) -> np.ndarray:

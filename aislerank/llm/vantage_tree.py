@@ -1,4 +1,10 @@
-"""A vantage-point tree (Yianilos, 1993) over 64-bit fingerprints under the Hamming distance."""
+"""A vantage-point tree (Yianilos, 1993) over 64-bit fingerprints under the Hamming distance.
+
+Random fingerprints all lie at nearly the same distance from a vantage point, so a search within
+three bits enters both branches of half the nodes. But such neighbours differ in at most one bit of
+one of their halves. Two trees that each measure one half therefore find the same pairs, and prune
+far more.
+"""
 
 from __future__ import annotations
 
@@ -13,22 +19,31 @@ _DISTANCES = 65
 _LEAF_POINTS = 256
 
 
+def bit_masks(parts: int) -> list[np.uint64]:
+    """The 64 bits dealt into disjoint parts."""
+    return [np.uint64(sum(1 << bit for bit in range(part, 64, parts))) for part in range(parts)]
+
+
 @dataclass(frozen=True)
 class VantageTree:
-    """Node n sends the points within `radius[n]` of `vantage[n]` to node 2n, the rest to 2n + 1."""
+    """Node n sends the points within `radius[n]` of `vantage[n]` to node 2n, the rest to 2n + 1.
+
+    Distances count the bits in `mask`.
+    """
 
+    mask: np.uint64
     vantage: np.ndarray
     radius: np.ndarray
 
     @classmethod
-    def fit(cls, points: np.ndarray, depth: int) -> VantageTree:
+    def fit(cls, points: np.ndarray, depth: int, mask: np.uint64) -> VantageTree:
         """A tree with 2^depth leaves. Each node halves its points around a random one of them."""
-        tree = cls(np.zeros(1 << depth, np.uint64), np.zeros(1 << depth, np.int16))
+        tree = cls(mask, np.zeros(1 << depth, np.uint64), np.zeros(1 << depth, np.int16))
         random, nodes = np.random.default_rng(0), np.ones(len(points), np.int64)
         for width in (1 << level for level in range(depth)):
             shuffled = random.permutation(len(points))
             tree.vantage[nodes[shuffled]] = points[shuffled]
-            distances = np.bitwise_count(points ^ tree.vantage[nodes])
+            distances = tree._distances(points, nodes)
             cells = (nodes - width) * _DISTANCES + distances
             within = np.bincount(cells, minlength=width * _DISTANCES).reshape(width, -1).cumsum(1)
             tree.radius[width : 2 * width] = np.abs(2 * within - within[:, -1:]).argmin(axis=1)
@@ -48,22 +63,31 @@ class VantageTree:
             if len(rows) and node >= leaves:
                 yield node - leaves, rows
             elif len(rows):
-                beyond = np.bitwise_count(points[rows] ^ self.vantage[node]) - self.radius[node]
+                beyond = self._distances(points[rows], node) - self.radius[node]
                 pending.append((2 * node, rows[beyond <= reach]))
                 pending.append((2 * node + 1, rows[beyond > -reach]))
 
+    def _distances(self, points: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
+        return np.bitwise_count((points ^ self.vantage[nodes]) & self.mask)
+
 
 class NeighbourSearch:
-    """Exact search for the points within a Hamming distance of given queries."""
+    """Exact search for close points. With several `parts`, this tree is that of one `part`."""
 
-    def __init__(self, points: np.ndarray, leaf_points: int = _LEAF_POINTS) -> None:
-        self.points = points
-        self._tree = VantageTree.fit(points, (len(points) // leaf_points).bit_length())
+    def __init__(
+        self, points: np.ndarray, part: int = 0, parts: int = 1, leaf_points: int = _LEAF_POINTS
+    ) -> None:
+        self.points, self._parts = points, parts
+        depth = (len(points) // leaf_points).bit_length()
+        self._tree = VantageTree.fit(points, depth, bit_masks(parts)[part])
         self._members = dict(self._tree.visits(points))
 
     def pairs(self, queries: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions of queries and of the points close to them, a bounded number at a time."""
-        for leaf, rows in self._tree.visits(queries, reach):
+        """Positions of queries and of points within reach of them, a bounded number at a time.
+
+        Among them are all pairs that spend at most an even share of the reach in this part.
+        """
+        for leaf, rows in self._tree.visits(queries, reach // self._parts):
             members = self._members.get(leaf, rows[:0])
             for some in (rows[part] for part in slices(len(rows), len(members))):
                 distances = np.bitwise_count(queries[some, None] ^ self.points[members])

@@ -13,7 +13,7 @@ from aislerank.llm.near_duplicates import (
     drop_near_duplicates,
     find_near_duplicates,
 )
-from aislerank.llm.vantage_tree import NeighbourSearch, VantageTree
+from aislerank.llm.vantage_tree import NeighbourSearch, VantageTree, bit_masks
 from tests.llm import corpora
 from tests.llm.corpora import TEXTS, prose
 from tests.support import frame, rows, sample_folder
@@ -51,22 +51,24 @@ def drifting_copies() -> list[tuple]:
 
 
 @settings(deadline=None, max_examples=40)
-@given(st.integers(1, 300), st.integers(0, 6), st.integers(0, 1000))
-def test_the_tree_finds_exactly_the_close_pairs(count, reach, seed):
+@given(st.integers(1, 300), st.integers(0, 6), st.integers(1, 3), st.integers(0, 1000))
+def test_the_trees_find_exactly_the_close_pairs(count, reach, parts, seed):
     random = np.random.default_rng(seed)
     flips = np.uint64(1) << random.integers(0, 20, (count, 3), np.uint64)
     points = random.choice(random.integers(0, 2**64, 9, np.uint64), count)
     points ^= np.bitwise_xor.reduce(flips, axis=1)
-    search = NeighbourSearch(points, leaf_points=4)
-    found = [pair for block in search.pairs(points, reach) for pair in zip(*block)]
+    searches = [NeighbourSearch(points, part, parts, leaf_points=4) for part in range(parts)]
+    blocks = (block for search in searches for block in search.pairs(points, reach))
+    found = {pair for block in blocks for pair in zip(*block)}
     expected = zip(*np.nonzero(np.bitwise_count(points[:, None] ^ points) <= reach))
     assert sorted(found) == list(expected)
 
 
-def test_the_triangle_bounds_prune_most_leaves():
+@pytest.mark.parametrize("parts, most_visited", [(1, 0.1), (2, 0.02)])
+def test_the_triangle_bounds_prune_most_leaves(parts, most_visited):
     points = np.random.default_rng(0).integers(0, 2**64, 50_000, np.uint64)
-    visits = VantageTree.fit(points, depth=10).visits(points[:500], reach=3)
-    assert sum(len(rows) for _, rows in visits) / 500 < 0.1 * 2**10
+    visits = VantageTree.fit(points, 10, bit_masks(parts)[0]).visits(points[:500], 3 // parts)
+    assert sum(len(rows) for _, rows in visits) / 500 < most_visited * 2**10
 
 
 @pytest.mark.parametrize("reach", [3, 5])
