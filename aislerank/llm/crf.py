@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -84,22 +83,24 @@ def forward_backward(
     places = bounds[ranges(np.zeros_like(lengths), lengths)] + np.repeat(ranks, lengths)
     laid_out = np.empty_like(codes)
     laid_out[places] = codes
-    steps = [
-        (slice(start, start + end - middle), slice(middle, end))
-        for (start, middle), (_, end) in pairwise(pairwise(bounds.tolist()))
-    ]
+    edges, positions = bounds.tolist(), range(1, len(alive))
+
+    def step(position: int) -> tuple[slice, slice]:
+        """The rows of the chains that reach a position: one word earlier, and there."""
+        start, middle, end = edges[position - 1 : position + 2]
+        return slice(start, start + end - middle), slice(middle, end)
 
     moves = np.exp(transitions - transitions.max()).astype(potentials.dtype)
     ones = np.ones((len(moves), 1), moves.dtype)
     local = potentials.take(laid_out, axis=0)
     forward, backward = local.copy(), np.ones_like(local)
-    for earlier, later in steps:
+    for earlier, later in map(step, positions):
         reached = (forward[earlier] @ moves) * local[later]
         scale = reached @ ones
         forward[later] = reached / scale
         local[later] /= scale
     flows = np.zeros_like(moves)
-    for earlier, later in reversed(steps):
+    for earlier, later in map(step, reversed(positions)):
         ahead = local[later] * backward[later]
         backward[earlier] = ahead @ moves.T
         flows += forward[earlier].T @ ahead
