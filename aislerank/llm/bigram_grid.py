@@ -55,9 +55,22 @@ def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return contexts.astype(np.int64) << 32 | words
 
 
-def unpack_pairs(blob: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The contexts and words of a cell's `singles` or `repeats`, in the order of their keys."""
-    return np.divmod(np.cumsum(unpack(blob)), 1 << 32)
+def split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return keys >> 32, keys & 0xFFFFFFFF
+
+
+def unpack_keys(blob: bytes) -> np.ndarray:
+    """The ascending keys of a cell's `singles` or `repeats`, which are stored as differences."""
+    return np.cumsum(unpack(blob))
+
+
+def places_in(known: pa.Array, values: pa.Array, otherwise: int) -> np.ndarray:
+    """Where each value stands among the known ones. The hash table is of the fewer values."""
+    coded = values.dictionary_encode()
+    codes = pc.index_in(known, value_set=coded.dictionary).fill_null(-1).to_numpy()
+    places = np.full(len(coded.dictionary), otherwise)
+    places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+    return places.take(coded.indices)
 
 
 @dataclass(frozen=True)
@@ -76,7 +89,7 @@ class Cell:
             for start, end in pairwise(run_offsets(pieces).tolist()):
                 *sides, values = zip(*batch["blobs"][start:end].to_pylist())
                 contexts, words = (
-                    pc.index_in(_unpack_words(side), stripe).fill_null(len(stripe) - 1).to_numpy()
+                    places_in(stripe, _unpack_words(side), otherwise=len(stripe) - 1)
                     for side, stripe in zip(sides, stripes)
                 )
                 yield contexts, words, np.frombuffer(_joined(values), np.int64)
@@ -185,8 +198,9 @@ class Grid:
                 named = dict(zip(held["name"], held["blobs"]))
                 yield from work(Cell(held["cell"][0], named, next(runs, ())))
 
+        task = (F.col("cell") + F.col("share") * (self.side + 1)) % self.side**2
         return (
-            rows.repartition(self.side**2, "cell", "share")
+            rows.repartitionById(self.side**2, task.cast("int"))
             .sortWithinPartitions("cell", "share", "parcel")
             .mapInArrow(run, columns)
         )
@@ -234,7 +248,7 @@ def _stripe(words: pa.Table) -> pa.Table:
 
 def _counted_bigrams(_: pa.RecordBatch, tokens: Words) -> Bigrams:
     keys, counts = np.unique(pair_keys(np.roll(tokens.codes, 1), tokens.codes), return_counts=True)
-    return *np.divmod(keys, 1 << 32), counts
+    return *split_keys(keys), counts
 
 
 def _document_bigrams(chunk: pa.RecordBatch, tokens: Words) -> Bigrams:

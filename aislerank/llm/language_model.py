@@ -16,13 +16,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.execution import checkpoint, configured, materialize
 from aislerank.llm.batches import run_offsets, sorted_groups
-from aislerank.llm.bigram_grid import Cell, Grid, pack, pair_keys, unpack, unpack_pairs
+from aislerank.llm.bigram_grid import (
+    Cell,
+    Grid,
+    pack,
+    pair_keys,
+    places_in,
+    split_keys,
+    unpack,
+    unpack_keys,
+)
 from aislerank.llm.seating import draw_tables, opening_weights
 
 # At this discount the weight of a restaurant's empty tables has a known law, the inverse Gaussian,
@@ -203,8 +211,8 @@ def _per_stripe(
                 totals[row["name"]] = total
             yield pa.RecordBatch.from_pylist(finish(row["stripe"], totals))
 
-    by_stripe = sums.repartition(grid.side, "stripe").sortWithinPartitions("stripe")
-    return by_stripe.mapInArrow(run, columns)
+    by_stripe = sums.repartitionById(grid.side, F.col("stripe").cast("int"))
+    return by_stripe.sortWithinPartitions("stripe").mapInArrow(run, columns)
 
 
 def _padded(values: np.ndarray, length: int) -> np.ndarray:
@@ -217,7 +225,7 @@ def _as_sums(stripe: int, totals: Totals) -> list[dict]:
 
 def _seat_singles(cell: Cell) -> Iterator[pa.RecordBatch]:
     """A bigram that was seen once has one table in every seating."""
-    contexts, words = unpack_pairs(*cell.inputs["singles"])
+    contexts, words = split_keys(unpack_keys(*cell.inputs["singles"]))
     yield _seated(cell, contexts, words, np.ones_like(words))
 
 
@@ -226,7 +234,7 @@ def _seat_repeats(
 ) -> Iterator[pa.RecordBatch]:
     """Draw a cell's tables. The chain starts from the count at which they grow under the prior."""
     pairs, counts = cell.inputs["repeats"]
-    (contexts, words), customers = unpack_pairs(pairs), unpack(counts)
+    (contexts, words), customers = split_keys(unpack_keys(pairs)), unpack(counts)
     if total_weight is None:
         tables = np.round(customers**settings.discount).astype(np.int64)
     else:
@@ -283,7 +291,7 @@ def _score_cell(
     """
     discount, strength, inputs = settings.discount, settings.strength, cell.inputs
     singles, repeats, counts = inputs["bigrams"]
-    keys = np.concatenate([pair_keys(*unpack_pairs(pairs)) for pairs in (repeats, singles)])
+    keys = np.concatenate([unpack_keys(repeats), unpack_keys(singles)])
     tables = np.mean([unpack(*inputs[f"bigram tables {n}"]) for n in range(len(totals))], axis=0)
     lone = np.full(len(keys) - len(tables), 1 - discount)
     direct = np.concatenate([unpack(counts) - discount * tables, lone, [0.0]])
@@ -297,9 +305,9 @@ def _score_cell(
         backoffs.append((strength + discount * unpack(*inputs[f"context tables {n}"]), parent))
 
     for contexts, words, doc_ids in cell.bigrams():
-        places = pc.index_in(pair_keys(contexts, words), pa.array(keys)).fill_null(len(keys))
+        places = places_in(pa.array(keys), pa.array(pair_keys(contexts, words)), len(keys))
         backoff = sum(opening[contexts] * parent[words] for opening, parent in backoffs)
-        mass = direct[places.to_numpy()] + backoff / len(backoffs)
+        mass = direct[places] + backoff / len(backoffs)
         figures = {
             "n_tokens": np.ones_like(doc_ids),
             "n_known": np.sign(word_counts[words]),
