@@ -25,6 +25,7 @@ from aislerank.execution import checkpoint, materialize
 from aislerank.functions.arrays import to_lists
 from aislerank.llm.batches import offsets_of, run_offsets, sorted_groups, text_chunks
 from aislerank.llm.words import Words, hash_texts
+from aislerank.sources.schemas import ddl
 
 # No word is empty or holds white space, so these are free. The boundary ends every text and is the
 # context of its first word. Each stripe has the unknown word last.
@@ -39,6 +40,9 @@ _PARCEL_COLUMNS = "cell bigint, size bigint, blobs array<binary>"
 _PILOT_SHARE = 0.02
 _CROWDED_FACTOR = 4
 
+# 2^64 divided by the golden ratio, which spreads ids of any stride evenly.
+_ID_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 Bigrams = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -147,19 +151,45 @@ class Grid:
         columns = "cell bigint, singles binary, repeats binary, counts binary"
         return self.visit(self._vocabularies(), _merged_counts, columns, parcels)
 
-    def visit_with_tokens(
-        self, documents: DataFrame, inputs: Mapping[str, DataFrame], work: Callable, columns: str
+    def sums_by_document(
+        self,
+        documents: DataFrame,
+        inputs: Mapping[str, DataFrame],
+        work: Callable[[Cell], Iterable[dict[str, np.ndarray]]],
+        record: np.dtype,
     ) -> DataFrame:
-        """Like `visit`, with every token of the documents as a bigram whose value is its `doc_id`.
+        """Send every token to its cell, and add up by document the figures that `work` gives it.
 
-        A cell that a pilot sample shows to be crowded is shared among as many tasks as it needs.
+        A bigram's value is its `doc_id`, and `work` yields that and the other fields of `record`.
+        A document has a partial sum in every cell that it touches, so these return in parcels too.
+        A pilot sample sizes the work: a crowded cell is shared among as many tasks as it needs.
         """
         pilot = self._parcels(documents.sample(_PILOT_SHARE, seed=0), _document_bigrams)
-        load = F.sum("size") / (_PILOT_SHARE * _CROWDED_FACTOR * self.cell_tokens)
-        crowded = materialize(pilot.groupBy("cell").agg(F.ceil(load).alias("n")).where("n > 1"))
-        parcels = self._parcels(documents, _document_bigrams)
-        inputs = {**inputs, **self._vocabularies()}
-        return self.visit(inputs, work, columns, parcels, crowded.lookup)
+        load = F.sum("size") / (_PILOT_SHARE * self.cell_tokens)
+        loads = materialize(pilot.groupBy("cell").agg(load.alias("load")), total="sum(load)")
+        shares = loads.frame.select("cell", F.ceil(F.col("load") / _CROWDED_FACTOR).alias("n"))
+        buckets = max(_MIN_SIDE**2, math.ceil(loads.metrics["total"] or 0))
+
+        def replies(cell: Cell) -> Iterator[pa.RecordBatch]:
+            return (_by_bucket(_summed(figures, record), buckets) for figures in work(cell))
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(0, record)
+            for batch in batches:
+                arrived = np.frombuffer(b"".join(batch["records"].to_pylist()), record)
+                sums = np.append(sums, arrived)
+                sums = _summed(sums.take(np.argsort(sums["doc_id"])), record)
+            yield pa.record_batch({name: sums[name] for name in record.names})
+
+        returned = self.visit(
+            {**inputs, **self._vocabularies()},
+            replies,
+            "bucket int, records binary",
+            self._parcels(documents, _document_bigrams),
+            loads.narrowed(shares.where("n > 1")).lookup,
+        )
+        kinds = {name: "double" if record[name].kind == "f" else "bigint" for name in record.names}
+        return returned.repartitionById(buckets, "bucket").mapInArrow(add_up, ddl(kinds))
 
     def visit(
         self,
@@ -272,6 +302,22 @@ def _by_cell(vocabulary: pa.Array, bigrams: Bigrams, side: int) -> pa.RecordBatc
     return pa.record_batch({"cell": numbers, "size": np.diff(bounds), "blobs": list(parcels)})
 
 
+def _summed(figures: Mapping[str, np.ndarray] | np.ndarray, record: np.dtype) -> np.ndarray:
+    """One record for each run of equal `doc_id`."""
+    starts = run_offsets(figures["doc_id"])[:-1]
+    sums = (np.add.reduceat(figures[name], starts) for name in record.names[1:])
+    return np.rec.fromarrays([figures["doc_id"][starts], *sums], record).view(np.ndarray)
+
+
+def _by_bucket(records: np.ndarray, count: int) -> pa.RecordBatch:
+    mixed = records["doc_id"].astype(np.uint64) * _ID_MIXER >> np.uint64(32)
+    buckets = (mixed % np.uint64(count)).astype(np.int32)
+    order = np.argsort(buckets, kind="stable")
+    starts = run_offsets(buckets[order])[:-1]
+    parcels = [part.tobytes() for part in np.split(records.take(order), starts[1:])]
+    return pa.record_batch({"bucket": buckets[order[starts]], "records": parcels})
+
+
 def _pack_words(words: pa.Array, bounds: np.ndarray) -> list[bytes]:
     joined = pc.binary_join(to_lists(words, np.diff(bounds)), pa.scalar(_SEPARATOR, words.type))
     compress = zstandard.ZstdCompressor(level=1).compress

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.execution import checkpoint, configured, materialize
-from aislerank.llm.batches import run_offsets, sorted_groups
+from aislerank.llm.batches import sorted_groups
 from aislerank.llm.bigram_grid import (
     Cell,
     Grid,
@@ -52,6 +52,9 @@ _PARENT = (
     "stripe bigint, tables binary, seated binary, openings binary, weights binary,"
     " n_customers bigint, n_tables bigint, weight double"
 )
+_SCORE_RECORD = np.dtype(
+    [("doc_id", "i8"), ("n_tokens", "i8"), ("n_known", "i8"), ("base_score", "f8"), ("score", "f8")]
+)
 
 # One array per name, with an entry for each word of a stripe.
 Totals = dict[str, np.ndarray]
@@ -147,12 +150,9 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
     work = partial(_score_cell, settings, grid.tokens, grid.types, totals)
 
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID)).alias("doc_id")
-    sums = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
-    columns = ", ".join(f"{name} {kind}" for name, kind in {"doc_id": "bigint", **sums}.items())
     return (
-        grid.visit_with_tokens(documents.select(doc_id, "text"), inputs, work, columns)
-        .groupBy(F.when(F.col("doc_id") != _NULL_ID, F.col("doc_id")).alias("doc_id"))
-        .agg(*(F.sum(name).alias(name) for name in sums))
+        grid.sums_by_document(documents.select(doc_id, "text"), inputs, work, _SCORE_RECORD)
+        .withColumn("doc_id", F.nullif("doc_id", F.lit(_NULL_ID)))
         .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
     )
 
@@ -283,8 +283,8 @@ def _seat_parent(
 
 def _score_cell(
     settings: PitmanYorSettings, tokens: int, types: int, totals: list[tuple[int, int]], cell: Cell
-) -> Iterator[pa.RecordBatch]:
-    """Sum the log probabilities of a cell's tokens by document.
+) -> Iterator[dict[str, np.ndarray]]:
+    """The log probabilities of a cell's tokens.
 
     In one seating, P(word | context) is (customers - discount * tables + opening * P(word)) divided
     by (strength + the context's customers), where opening = strength + discount * its tables.
@@ -308,12 +308,10 @@ def _score_cell(
         places = places_in(pa.array(keys), pa.array(pair_keys(contexts, words)), len(keys))
         backoff = sum(opening[contexts] * parent[words] for opening, parent in backoffs)
         mass = direct[places] + backoff / len(backoffs)
-        figures = {
+        yield {
+            "doc_id": doc_ids,
             "n_tokens": np.ones_like(doc_ids),
             "n_known": np.sign(word_counts[words]),
             "base_score": base[words],
             "score": np.log10(mass / (strength + context_counts[contexts])),
         }
-        starts = run_offsets(doc_ids)[:-1]
-        sums = {name: np.add.reduceat(values, starts) for name, values in figures.items()}
-        yield pa.record_batch({"doc_id": doc_ids[starts], **sums})
