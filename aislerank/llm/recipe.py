@@ -13,8 +13,8 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 MIN_LANGUAGE_SCORE = 0.5
 
 # Numbers of the sources in each domain. Any other source falls into the domain "unknown".
-_DOMAIN_SOURCES = {"web": range(10), "books": range(10, 16), "reference": range(16, 20)}
-_DOMAIN_WEIGHTS = {"web": 50.0, "books": 25.0, "reference": 25.0}
+_DOMAIN_SOURCES = {"web": range(10), "books": range(10, 16), "wiki": range(16, 20)}
+_DOMAIN_WEIGHTS = {"web": 50.0, "books": 25.0, "wiki": 25.0}
 _LANGUAGE_WEIGHTS = {"en": 40.0, "de": 20.0, "es": 20.0, "fr": 20.0}
 
 # As many tokens as the corpus has, with less of the web and of English, in at most three epochs.

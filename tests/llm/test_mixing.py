@@ -125,5 +125,5 @@ def test_the_sample_reaches_its_domain_weights(spark):
         used[row.domain] += row.tokens_used
     texts = corpora.sample_rows("sf0.01", "documents", "text")
     total = sum(len(corpora.words_of(text)) for (text,) in texts)
-    expected = {"web": total / 2, "books": total / 4, "reference": total / 4}
+    expected = {"web": total / 2, "books": total / 4, "wiki": total / 4}
     assert used == pytest.approx(expected, abs=1)
