@@ -156,15 +156,18 @@ def _pieces(catalogue: DataFrame, settings: ScanSettings) -> DataFrame:
 def _with_band_keys(windows: DataFrame, bands: int, settings: ScanSettings) -> DataFrame:
     """One row per band for the window of `shingles` that begins at `start`.
 
-    Bands are rows rather than array entries because Spark then compiles them into one tight loop.
+    Bands are rows rather than array entries, and the window is first unpacked into columns, because
+    Spark then compiles the hashing into one tight loop.
     """
     last = F.size("shingles") - 1
-    members = [F.col("shingles")[F.least(F.col("start") + n, last)] for n in range(settings.window)]
-    minima = [
-        F.least(*(F.xxhash64(F.col("band") + row * bands, member) for member in members))
-        for row in range(settings.rows_per_band)
-    ]
-    banded = windows.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+    members = {
+        f"member_{n}": F.coalesce(F.get("shingles", F.least(F.col("start") + n, last)), F.lit(0))
+        for n in range(settings.window)
+    }
+    seeds = [F.col("band"), *(F.col("band") + n * bands for n in range(1, settings.rows_per_band))]
+    minima = [F.least(*(F.xxhash64(seed, member) for member in members)) for seed in seeds]
+    band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
+    banded = windows.withColumns(members).withColumn("band", band)
     return banded.withColumn("band_key", F.xxhash64(*minima))
 
 
