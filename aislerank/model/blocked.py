@@ -119,16 +119,12 @@ class Solved(NamedTuple):
 
     def kept(self) -> tuple[Solved, float, np.ndarray]:
         """A checkpoint, its squared error, and the `balance.gram` of entities and of partners."""
-        if self.block_count <= _FAN_IN:
-            stored = materialize(self.rows, totals="collect_list(totals)")
-            rows, parts = stored.frame, stored.metrics["totals"]
-        else:
-            rows = checkpoint(self.rows)
-            per_block = rows.where("totals IS NOT NULL").selectExpr(
-                "0 AS id", "block", "totals AS sums", "cast(array() AS array<int>) AS needed_in"
-            )
-            parts = [row.sums for row in _added_up(per_block, self.block_count, _FAN_IN).collect()]
-        summed = sum(map(np.frombuffer, sorted(parts)))
+        rows = checkpoint(self.rows)
+        per_block = rows.where("totals IS NOT NULL").selectExpr(
+            "0 AS id", "block", "totals AS sums", "cast(array() AS array<int>) AS needed_in"
+        )
+        parts = _added_up(per_block, self.block_count, down_to=_FAN_IN).collect()
+        summed = sum(np.frombuffer(part.sums) for part in sorted(parts))
         side = math.isqrt(len(summed) // 2)
         return self._replace(rows=rows), float(summed[0]), summed[1:].reshape(2, side, side)
 

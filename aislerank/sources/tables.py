@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from aislerank.functions.text import quoted
 from aislerank.sources import filesystem
@@ -17,6 +18,7 @@ class TableFolder:
 
     spark: SparkSession
     path: str
+    _schemas: dict[str, StructType] = field(default_factory=dict, compare=False, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._conformed(name, self._as_stored(name))
@@ -30,7 +32,12 @@ class TableFolder:
         return self._conformed(name, self.spark.readStream.schema(schema).parquet(pattern))
 
     def _as_stored(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{name}.parquet")
+        """Finding a table's schema takes a Spark job, so that is done once."""
+        known = self._schemas.get(name)
+        reader = self.spark.read if known is None else self.spark.read.schema(known)
+        table = reader.parquet(f"{self.path}/{name}.parquet")
+        self._schemas[name] = table.schema
+        return table
 
     def _conformed(self, name: str, table: DataFrame) -> DataFrame:
         """Known columns get their usual types, except that text ids and timestamps stay."""
@@ -40,7 +47,9 @@ class TableFolder:
             kind = stored[column]
             stays = kind.startswith("timestamp") or (kind == "string" and column.endswith("_id"))
             wanted = kind if stays else SCHEMAS[name].get(column, kind)
-            field = quoted(column)
-            return field if wanted == kind else f"cast({field} AS {wanted}) AS {field}"
+            value = quoted(column)
+            return value if wanted == kind else f"cast({value} AS {wanted}) AS {value}"
 
+        if table.dtypes == list(SCHEMAS[name].items()):
+            return table
         return table.selectExpr(*map(typed, usable_columns(name, table.columns)))

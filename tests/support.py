@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -62,6 +63,22 @@ def rows(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=_sort_key)
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that the tasks of some work read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark soon forgets the stages that it skipped.
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide first, so that rounding noise cannot pair up the wrong rows."""
     exact = [(0, 0) if v is None else (1, 0 if isinstance(v, float) else v) for v in row]
