@@ -3,7 +3,7 @@
 Words are hashed into stripes. The cell in row i and column j of the grid holds the bigrams whose
 context is in stripe i and whose word is in stripe j, which spreads a frequent word over a whole row
 and column. Cells and stripes are single rows of compressed arrays, and bigrams travel to their cell
-in compressed parcels, at about a quarter of the bytes of one row each.
+in compressed parcels, at about six bytes each.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.execution import checkpoint, materialize
+from aislerank.execution import checkpoint, checkpoint_columnar, materialize, measure
 from aislerank.functions.arrays import to_lists
 from aislerank.llm.batches import offsets_of, run_offsets, sorted_groups, text_chunks
 from aislerank.llm.words import Words, hash_texts
@@ -32,7 +32,9 @@ from aislerank.sources.schemas import ddl
 _BOUNDARY, _UNKNOWN, _SEPARATOR = "", "\n", " "
 
 _MIN_SIDE = 4
+# A task holds two stripes, so each has at most half as many words as a cell has tokens.
 _WORDS_PER_CELL_TOKEN = 0.5
+# Bigrams that a task unpacks at a time.
 _PIECE_BIGRAMS = 500_000
 _PARCEL_COLUMNS = "cell bigint, size bigint, blobs array<binary>"
 
@@ -68,15 +70,6 @@ def unpack_keys(blob: bytes) -> np.ndarray:
     return np.cumsum(unpack(blob))
 
 
-def places_in(known: pa.Array, values: pa.Array, otherwise: int) -> np.ndarray:
-    """Where each value stands among the known ones. The hash table is of the fewer values."""
-    coded = values.dictionary_encode()
-    codes = pc.index_in(known, value_set=coded.dictionary).fill_null(-1).to_numpy()
-    places = np.full(len(coded.dictionary), otherwise)
-    places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
-    return places.take(coded.indices)
-
-
 @dataclass(frozen=True)
 class Cell:
     """What a task has of one cell: the blobs of each named input, and the parcels sent to it."""
@@ -92,10 +85,7 @@ class Cell:
             pieces = offsets_of(batch["size"].to_numpy())[:-1] // _PIECE_BIGRAMS
             for start, end in pairwise(run_offsets(pieces).tolist()):
                 *sides, values = zip(*batch["blobs"][start:end].to_pylist())
-                contexts, words = (
-                    places_in(stripe, _unpack_words(side), otherwise=len(stripe) - 1)
-                    for side, stripe in zip(sides, stripes)
-                )
+                contexts, words = map(_positions, stripes, map(_unpack_words, sides))
                 yield contexts, words, np.frombuffer(_joined(values), np.int64)
 
 
@@ -112,13 +102,9 @@ class Grid:
     @classmethod
     def over(cls, documents: DataFrame, cell_tokens: int) -> Grid:
         """Count every token of `text`, and choose a side that bounds both cells and stripes."""
-        vocabulary = materialize(
-            documents.select("text")
-            .mapInArrow(_word_counts, "word string, count bigint")
-            .groupBy("word")
-            .agg(F.sum("count").alias("count")),
-            tokens="coalesce(sum(count), 0)",
-        )
+        per_chunk = documents.select("text").mapInArrow(_word_counts, "word string, count bigint")
+        counts = checkpoint_columnar(per_chunk.groupBy("word").agg(F.sum("count").alias("count")))
+        vocabulary = measure(counts, tokens="coalesce(sum(count), 0)")
         tokens, types = vocabulary.metrics["tokens"], vocabulary.rows
         needs = math.sqrt(tokens / cell_tokens), types / (cell_tokens * _WORDS_PER_CELL_TOKEN)
         side = math.ceil(max(_MIN_SIDE, *needs))
@@ -199,7 +185,10 @@ class Grid:
         parcels: DataFrame | None = None,
         shares: DataFrame | None = None,
     ) -> DataFrame:
-        """Run `work` on every cell, after one shuffle. An input has a cell number, then blobs."""
+        """Run `work` on every cell, after one shuffle. An input has a cell number, then blobs.
+
+        A cell listed in `shares` is worked on `n` times, each with all inputs and some parcels.
+        """
         parts = [
             frame.select(
                 F.col(frame.columns[0]).alias("cell"),
@@ -329,6 +318,15 @@ def _unpack_words(blobs: Iterable[bytes]) -> pa.Array:
     return pc.split_pattern(text, _SEPARATOR).flatten()
 
 
+def _positions(stripe: pa.Array, words: pa.Array) -> np.ndarray:
+    """Where each word stands in its stripe. The hash table is of the words, which are far fewer."""
+    coded = words.dictionary_encode()
+    codes = pc.index_in(stripe, value_set=coded.dictionary).fill_null(-1).to_numpy()
+    positions = np.full(len(coded.dictionary), len(stripe) - 1)
+    positions[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+    return positions.take(coded.indices)
+
+
 def _joined(blobs: Iterable[bytes], separator: bytes = b"") -> bytes:
     return separator.join(map(zstandard.ZstdDecompressor().decompress, blobs))
 

@@ -21,16 +21,7 @@ from pyspark.sql import functions as F
 
 from aislerank.execution import checkpoint, configured, materialize
 from aislerank.llm.batches import sorted_groups
-from aislerank.llm.bigram_grid import (
-    Cell,
-    Grid,
-    pack,
-    pair_keys,
-    places_in,
-    split_keys,
-    unpack,
-    unpack_keys,
-)
+from aislerank.llm.bigram_grid import Cell, Grid, pack, pair_keys, split_keys, unpack, unpack_keys
 from aislerank.llm.seating import draw_tables, opening_weights
 
 # At this discount the weight of a restaurant's empty tables has a known law, the inverse Gaussian,
@@ -281,6 +272,12 @@ def _seat_parent(
     return [row]
 
 
+def _find(keys: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The position of each asked key among the ascending keys, or -1."""
+    positions = np.searchsorted(keys, asked)
+    return np.where(np.append(keys, -1)[positions] == asked, positions, -1)
+
+
 def _score_cell(
     settings: PitmanYorSettings, tokens: int, types: int, totals: list[tuple[int, int]], cell: Cell
 ) -> Iterator[dict[str, np.ndarray]]:
@@ -290,11 +287,10 @@ def _score_cell(
     by (strength + the context's customers), where opening = strength + discount * its tables.
     """
     discount, strength, inputs = settings.discount, settings.strength, cell.inputs
-    singles, repeats, counts = inputs["bigrams"]
-    keys = np.concatenate([unpack_keys(repeats), unpack_keys(singles)])
+    *keys, counts = inputs["bigrams"]
+    singles, repeats = map(unpack_keys, keys)
     tables = np.mean([unpack(*inputs[f"bigram tables {n}"]) for n in range(len(totals))], axis=0)
-    lone = np.full(len(keys) - len(tables), 1 - discount)
-    direct = np.concatenate([unpack(counts) - discount * tables, lone, [0.0]])
+    discounted = np.append(unpack(counts) - discount * tables, 0.0)
     context_counts, word_counts = unpack(*inputs["context counts"]), unpack(*inputs["word counts"])
     base = np.log10((word_counts + _BASE_SMOOTHING) / (tokens + _BASE_SMOOTHING * (types + 1)))
 
@@ -305,7 +301,8 @@ def _score_cell(
         backoffs.append((strength + discount * unpack(*inputs[f"context tables {n}"]), parent))
 
     for contexts, words, doc_ids in cell.bigrams():
-        places = places_in(pa.array(keys), pa.array(pair_keys(contexts, words)), len(keys))
+        asked, places = np.unique(pair_keys(contexts, words), return_inverse=True)
+        direct = discounted[_find(repeats, asked)] + (1 - discount) * (_find(singles, asked) >= 0)
         backoff = sum(opening[contexts] * parent[words] for opening, parent in backoffs)
         mass = direct[places] + backoff / len(backoffs)
         yield {
