@@ -130,7 +130,7 @@ class KeyedTable(VersionedFolder):
     ) -> None:
         """Insert the rows with new keys and update those whose values differ.
 
-        `replacing` names, by some of the key columns, the part of the table for which `rows` is
+        `replacing` names, by at least the clustered keys, the part of the table for which `rows` is
         the whole truth: stored rows in that part that `rows` lacks are deleted.
         """
         last = self.last_number()
