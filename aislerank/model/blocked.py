@@ -322,7 +322,7 @@ def fit_in_blocks(
     blocks = Blocks(training, settings.factor_count)
     steps = (partial(HalfStep, blocks, entity) for entity in (training.subject, "product_id"))
     subject_step, product_step = in_parallel(training.spark, *steps)
-    warm_up = _WARM_UP[: settings.max_passes - 1] if start is None else ()
+    warm_up = _WARM_UP if start is None else ()
     history, products_by_pass = [], []
     with subject_step, product_step:
         first = initial_products(training, settings) if start is None else start
