@@ -1,11 +1,12 @@
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aislerank.execution import BLOCK_BYTES, configured
+from aislerank.execution import BLOCK_BYTES, configured, in_parallel
 from aislerank.functions import balance, ridge
 from aislerank.model import blocked
 from aislerank.model.biases import fit_biases
@@ -124,10 +125,9 @@ def test_limits_and_layout_change_neither_predictions_nor_lists(spark, sample):
 
 def test_the_default_fit_ends_within_half_a_percent_of_a_long_one(spark, sample):
     training = TrainingSet(spark.createDataFrame(run_sql(sample, ratings_sql.PURCHASE_RATINGS)))
-    usual, long = (
-        fit_factors(training, settings).history[-1].objective
-        for settings in (USER_MODEL, replace(USER_MODEL, max_passes=40, tolerance=None))
-    )
+    trials = USER_MODEL, replace(USER_MODEL, max_passes=40, tolerance=None)
+    fits = in_parallel(spark, *(partial(fit_factors, training, trial) for trial in trials))
+    usual, long = (fit.history[-1].objective for fit in fits)
     assert long <= usual <= 1.005 * long
 
 
