@@ -35,6 +35,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # between such cuts can be encoded alone. In UTF-8, white space starts with one of these bytes.
 _STARTS_VISIBLE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# The tokeniser overflows its stack on runs of about a million characters, and is slow well before.
+_LONGEST_RUN = 50_000
+
 # The more text is encoded at a time, the smaller the share of its words that are distinct.
 _ENCODED_BYTES = 8 << 20
 _POOLS_PER_TASK = 4
@@ -101,11 +104,17 @@ class WordEncoder:
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        encoded = map(self._encode, words.dictionary.to_numpy(zero_copy_only=False))
+        has_long_run = np.diff(cuts).max(initial=0) > _LONGEST_RUN
+        encode = self._encode_in_parts if has_long_run else self._encode
+        encoded = map(encode, words.dictionary.to_numpy(zero_copy_only=False))
         ids = pa.array([array(self._id_code, each).tobytes() for each in encoded], pa.binary())
         by_text = to_lists(ids.take(words.indices), np.diff(np.searchsorted(cuts, borders)))
         return [joined + self._end for joined in pc.binary_join(by_text, b"").to_pylist()]
 
+    def _encode_in_parts(self, word: str) -> list[int]:
+        parts = (word[start : start + _LONGEST_RUN] for start in range(0, len(word), _LONGEST_RUN))
+        return [token for part in parts for token in self._encode(part)]
+
 
 class CapacityTree:
     """Open sequences by their free space, in a segment tree over the possible amounts.
@@ -166,7 +175,8 @@ def pack_documents(
     `pool_bytes` of text, whatever the sources and copies are.
 
     A null or empty text is its end id alone. Repeated rows are each packed, and a null id is kept.
-    Segments of equal size are placed in id order. An empty table gives an empty result.
+    Segments of equal size are placed in id order. An empty table gives an empty result. A run of
+    over 50,000 characters without a word break is tokenised in parts, which loses nothing.
     """
     if length < 1 or pool_bytes < 1:
         raise ValueError("length and pool_bytes must be positive")

@@ -44,6 +44,13 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
         assert as_matrix([ids], len(expected)).tolist() == [expected]
 
 
+def test_a_run_too_long_for_the_tokeniser_is_encoded_without_loss(encoders):
+    by_word, whole = encoders
+    text = f"a{' ' * 1_200_000}\u6f22 b"
+    [ids] = by_word.documents([text.encode()])
+    assert whole.decode(as_matrix([ids], len(ids) // 2)[0, :-1].tolist()) == text
+
+
 def test_matrices_borders_and_positions_describe_each_other(spark, vocabulary):
     documents = frame(spark, [(n, prose(n, n)) for n in range(60)], TEXTS)
     sequences = pack_documents(documents, vocabulary, length=64, pool_bytes=5000).collect()
