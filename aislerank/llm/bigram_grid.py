@@ -162,7 +162,7 @@ class Grid:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(0, record)
             for batch in batches:
-                arrived = np.frombuffer(b"".join(batch["records"].to_pylist()), record)
+                arrived = np.frombuffer(_joined(batch["records"].to_pylist()), record)
                 sums = np.append(sums, arrived)
                 sums = _summed(sums.take(np.argsort(sums["doc_id"])), record)
             yield pa.record_batch({name: sums[name] for name in record.names})
@@ -303,7 +303,8 @@ def _by_bucket(records: np.ndarray, count: int) -> pa.RecordBatch:
     buckets = (mixed % np.uint64(count)).astype(np.int32)
     order = np.argsort(buckets, kind="stable")
     starts = run_offsets(buckets[order])[:-1]
-    parcels = [part.tobytes() for part in np.split(records.take(order), starts[1:])]
+    compress = zstandard.ZstdCompressor(level=1).compress
+    parcels = [compress(part.tobytes()) for part in np.split(records.take(order), starts[1:])]
     return pa.record_batch({"bucket": buckets[order[starts]], "records": parcels})
 
 
