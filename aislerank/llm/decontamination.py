@@ -1,62 +1,59 @@
-"""Finding benchmark items inside documents by SimHash, and removing those documents.
+"""Finding benchmark items inside documents by their shingles, and removing those documents.
 
-An item-sized window starts at every word of every text. Its fingerprint is looked up among the
-items' fingerprints, and each passage found is compared with its item shingle by shingle. The corpus
-is scanned in place; only candidate passages are shuffled.
+Every shingle of every text is looked up among the items' shingles. Where a text has enough of an
+item to leak it, all its passages of that item's length are compared with the item, so none that
+reaches the threshold is missed. The corpus is scanned in place; only the leaks are shuffled.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.execution import Measured, broadcast_bytes, checkpoint_columnar, materialize
 from aislerank.functions.arrays import to_lists
-from aislerank.llm.batches import ranges, text_chunks
+from aislerank.llm.batches import offsets_of, ranges, run_offsets, text_chunks
 from aislerank.llm.frames import look_up, without_ids
-from aislerank.llm.hamming_index import HammingIndex, WindowFingerprints, bytes_per_fingerprint
 from aislerank.llm.words import Words
 
 # Case, spacing and punctuation do not disguise a passage.
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 
-# Window starts that are fingerprinted at a time; few enough to stay in the processor's cache.
-_TILE_WORDS = 8192
+# An odd multiplier of the SplitMix64 mixing function.
+_MIXER = np.uint64(0xBF58476D1CE4E5B9)
+
+# Weights are whole numbers, with this standing for 1, so that sums and ties are exact.
+_FULL_WEIGHT = 1 << 36
+
+# Matches between texts and the shingles of items that are added up at a time.
+_PIECE_MATCHES = 1 << 20
+_BYTES_PER_SHINGLE = 96
 _MIN_PASS_BYTES = 1 << 18
 
+_LEAK = np.dtype([("text", "i8"), ("item", "i8"), ("similarity", "f8"), ("first_word", "i8")])
+
 
 @dataclass(frozen=True)
 class LeakSettings:
     """A passage leaks an item if their shingles of `shingle_words` reach `min_similarity`.
 
-    Passages are found by fingerprints within `radius` bits. So that items of nearly equal length
-    can share a window size, a window may be shorter than its item by the fraction `size_slack`.
-    All such windows of the item are then indexed, so a verbatim copy is always found.
+    A passage is any run of as many words as the item has, or of fewer at either end of a text.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 7
-    size_slack: float = 0.1
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 2 or self.radius < 0 or not 0 <= self.size_slack < 1:
-            raise ValueError(f"shingles need two words, and the slack must be a fraction: {self}")
-
-    def window_words(self, item_words: int) -> int:
-        """The window size for an item: the longest that it fills, of one series for all items."""
-        size = self.shingle_words
-        while (longer := math.floor(size / (1 - self.size_slack)) + 1) <= item_words:
-            size = longer
-        return size
+        if self.shingle_words < 2 or not 0 < self.min_similarity <= 1:
+            raise ValueError(f"shingles need two words, and similarity must be a fraction: {self}")
 
 
 def find_leaks(
@@ -73,29 +70,18 @@ def find_leaks(
     a null `doc_id` are reported together, and of equally good passages the earliest. Empty tables
     give an empty result, and other columns are ignored.
     """
-    items = _items(benchmark, settings)
-    windows = materialize(
-        items.mapInArrow(
-            lambda batches: _item_windows(batches, settings),
-            "item bigint, length bigint, size bigint, offset bigint, fingerprint bigint",
-        )
-    )
+    shingles = _weighted_shingles(benchmark, settings)
     pass_bytes = max(broadcast_bytes(documents.sparkSession), _MIN_PASS_BYTES)
-    passes = windows.rows * bytes_per_fingerprint(settings.radius) // pass_bytes + 1
-    indexed = (windows.frame.where(F.pmod("item", passes) == n).toArrow() for n in range(passes))
-    found = (checkpoint_columnar(_candidates(documents, each, settings)) for each in indexed)
-    candidates = reduce(DataFrame.unionByName, found)
-    candidates = candidates.withColumn("pair", F.xxhash64("item", "words"))
-
-    # A passage that many documents share is verified once.
-    distinct = candidates.select("pair", "item", "words").distinct()
-    passages = checkpoint_columnar(distinct.select("pair", "item", _shingles(settings, "passage")))
-    verified = materialize(
-        look_up(passages, _weighted_items(items, settings), "item")
-        .select("pair", "item_id", _similarity().alias("similarity"))
-        .where(F.col("similarity") >= settings.min_similarity)
+    passes = shingles.rows * _BYTES_PER_SHINGLE // pass_bytes + 1
+    indexed = (shingles.frame.where(F.pmod("item", passes) == n).toArrow() for n in range(passes))
+    columns = (
+        f"doc_id {documents.schema['doc_id'].dataType.simpleString()},"
+        f" item_id {benchmark.schema['item_id'].dataType.simpleString()},"
+        " similarity double, first_word bigint"
     )
-    leaks = look_up(candidates.drop("words"), verified, "pair").where("similarity IS NOT NULL")
+    texts = documents.select("doc_id", "text")
+    found = (texts.mapInArrow(partial(_scan, each, settings), columns) for each in indexed)
+    leaks = reduce(DataFrame.unionByName, map(checkpoint_columnar, found))
     best = F.struct(-F.col("similarity"), "first_word")
     return leaks.groupBy("doc_id", "item_id").agg(
         F.max("similarity").alias("similarity"), F.min_by("first_word", best).alias("first_word")
@@ -113,133 +99,141 @@ def drop_contaminated(
     return clean.where("doc_id IS NOT NULL") if leaking.metrics["unnamed"] else clean
 
 
-def _items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
-    """The distinct items that have a shingle, as hashes of their `words` under the key `item`."""
+def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles of some texts in order, and how many each text has."""
+    words = Words.normalized(texts, _SEPARATORS)
+    hashes = words.hashes().view(np.uint64)
+    mixed = hashes.copy()
+    for step in range(1, size):
+        mixed *= _MIXER
+        mixed ^= mixed >> np.uint64(31)
+        mixed[:-step] += hashes[step:]
+    counts = np.maximum(words.counts - (size - 1), 0)
+    return mixed.view(np.int64)[ranges(words.offsets[:-1], counts)], counts
+
+
+def _weighted_shingles(benchmark: DataFrame, settings: LeakSettings) -> Measured:
+    """The `weight` of each distinct `shingle` of each distinct `item`, which has `span` in all."""
 
     @F.arrow_udf("array<bigint>")
-    def hashed(texts: pa.Array) -> pa.Array:
-        words = Words.normalized(texts, _SEPARATORS)
-        return to_lists(words.hashes(), words.counts)
+    def shingled(texts: pa.Array) -> pa.Array:
+        return to_lists(*_shingles(texts, settings.shingle_words))
 
-    return checkpoint_columnar(
-        benchmark.select("item_id", hashed("text").alias("words"))
-        .groupBy("words")
+    uses = checkpoint_columnar(
+        benchmark.select("item_id", shingled("text").alias("shingles"))
+        .groupBy("shingles")
         .agg(F.min("item_id").alias("item_id"))
-        .where(F.size("words") >= settings.shingle_words)
-        .withColumn("item", F.xxhash64("words"))
+        .withColumns({"item": F.xxhash64("shingles"), "span": F.size("shingles")})
+        .select("item", "item_id", "span", F.explode(F.array_distinct("shingles")).alias("shingle"))
     )
+    counts = materialize(uses.groupBy("shingle").count().where("count > 1"))
+    weight = f"bigint({_FULL_WEIGHT} / (1 + ln(coalesce(count, 1)))) AS weight"
+    return materialize(look_up(uses, counts, "shingle").selectExpr(*uses.columns, weight))
 
 
-def _item_windows(
-    batches: Iterator[pa.RecordBatch], settings: LeakSettings
+def _scan(
+    indexed: pa.Table, settings: LeakSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        windows = []
-        for item, words in zip(batch["item"].to_pylist(), batch["words"]):
-            size = settings.window_words(len(words))
-            fingerprints = WindowFingerprints(words.values.to_numpy(), size).of_size(size)
-            described = {"item": item, "length": len(words), "size": size}
-            windows += [
-                {**described, "offset": n, "fingerprint": value}
-                for n, value in enumerate(fingerprints.view(np.int64).tolist())
-            ]
-        yield pa.RecordBatch.from_pylist(windows)
-
-
-def _candidates(documents: DataFrame, windows: pa.Table, settings: LeakSettings) -> DataFrame:
-    """The passages with a window close to one of an item's, cut to that item's length."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = _PassageFinder(windows, settings.radius)
-        return map(finder.passages, text_chunks(batches))
-
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {id_type}, item bigint, first_word bigint, words array<bigint>"
-    return documents.select("doc_id", "text").mapInArrow(scan, columns)
-
-
-class _PassageFinder:
-    """The item windows of one pass, with a Hamming index for each window size."""
-
-    def __init__(self, windows: pa.Table, radius: int) -> None:
-        self._windows = windows.combine_chunks()
-        sizes, fingerprints = windows["size"].to_numpy(), windows["fingerprint"].to_numpy()
-        self._longest = int(sizes.max(initial=1))
-        self._indexes = [
-            (size, rows, HammingIndex(fingerprints[rows].view(np.uint64), radius))
-            for size in np.unique(sizes).tolist()
-            for rows in [np.flatnonzero(sizes == size)]
-        ]
-
-    def passages(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words.normalized(chunk["text"], _SEPARATORS)
-        hashes, offsets = words.hashes(), words.offsets
-        starts, rows = self._close_windows(hashes)
-        found = self._windows.take(rows)
-        texts = np.searchsorted(offsets, starts, side="right") - 1
-        within_text = starts + found["size"].to_numpy() <= offsets[texts + 1]
-        aligned = starts - found["offset"].to_numpy()
-        spans = pa.table(
-            {
-                "text": texts,
-                "item": found["item"],
-                "begin": np.maximum(aligned, offsets[texts]),
-                "end": np.minimum(aligned + found["length"].to_numpy(), offsets[texts + 1]),
-            }
+    return map(_LeakFinder(indexed, settings).leaks, text_chunks(batches))
+
+
+class _LeakFinder:
+    """The weighted shingles of one pass, listed by item and by shingle."""
+
+    def __init__(self, indexed: pa.Table, settings: LeakSettings) -> None:
+        self._settings = settings
+        indexed = indexed.sort_by("item")
+        self._shingles, self._weights = indexed["shingle"].to_numpy(), indexed["weight"].to_numpy()
+        _, self._items, sizes = np.unique(
+            indexed["item"].to_numpy(), return_inverse=True, return_counts=True
         )
-        spans = spans.filter(within_text).group_by(spans.column_names, use_threads=False)
-        texts, items, begins, ends = (column.to_numpy() for column in spans.aggregate([]).columns)
+        self._item_offsets = offsets_of(sizes)
+        firsts = indexed.take(self._item_offsets[:-1])
+        self._ids, self._spans = firsts["item_id"].combine_chunks(), firsts["span"].to_pylist()
+        self._totals = np.add.reduceat(self._weights, self._item_offsets[:-1])
+
+        self._by_shingle = np.argsort(self._shingles)
+        self._known, self._uses = np.unique(self._shingles, return_counts=True)
+        self._use_offsets = offsets_of(self._uses)
+        # A table of the known hashes' last bits spares most other shingles the binary search.
+        self._mask = (1 << max(20, (8 * len(self._known)).bit_length())) - 1
+        self._occupied = np.zeros(self._mask + 1, bool)
+        self._occupied[self._known & self._mask] = True
+
+    def leaks(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
+        """The best passage of each text for each item that it leaks."""
+        shingles, counts = _shingles(chunk["text"], self._settings.shingle_words)
+        offsets, compared = offsets_of(counts), []
+        for text, pairs in groupby(self._candidates(shingles, offsets), key=itemgetter(0)):
+            passages = _Passages(shingles[offsets[text] : offsets[text + 1]])
+            for _, item in pairs:
+                own = slice(*self._item_offsets[item : item + 2])
+                best = passages.best(self._shingles[own], self._weights[own], self._spans[item])
+                compared.append((text, item, *best))
+        found = np.array(compared, _LEAK)
+        found = found[found["similarity"] >= self._settings.min_similarity]
         return pa.record_batch(
             {
-                "doc_id": pc.take(chunk["doc_id"], texts),
-                "item": items,
-                "first_word": begins - offsets[texts],
-                "words": to_lists(hashes[ranges(begins, ends - begins)], ends - begins),
+                "doc_id": chunk["doc_id"].take(found["text"]),
+                "item_id": self._ids.take(found["item"]),
+                "similarity": found["similarity"],
+                "first_word": found["first_word"],
             }
         )
 
-    def _close_windows(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The starts of windows, and the rows of the item windows within the radius of them."""
-        starts, rows = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for first in range(0, len(hashes), _TILE_WORDS):
-            end = first + _TILE_WORDS + self._longest
-            tile = WindowFingerprints(hashes[first:end], self._longest)
-            for size, members, index in self._indexes:
-                for window, member in index.search(tile.of_size(size)[:_TILE_WORDS]):
-                    starts.append(first + window)
-                    rows.append(members[member])
-        return np.concatenate(starts), np.concatenate(rows)
-
-
-def _shingles(settings: LeakSettings, name: str) -> Column:
-    """The distinct shingles of the column `words`, which is at least one shingle long."""
-    size = settings.shingle_words
-    starts = F.sequence(F.lit(1), F.size("words") - (size - 1))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, size)))
-    return F.array_distinct(hashes).alias(name)
-
-
-def _weighted_items(items: DataFrame, settings: LeakSettings) -> Measured:
-    """Each item's `shingles`, and the `common` ones among them with what they weigh less than 1."""
-    shingled = items.select("item", "item_id", _shingles(settings, "shingles"))
-    uses = shingled.select("item", "item_id", F.explode_outer("shingles").alias("shingle"))
-    counts = materialize(uses.groupBy("shingle").count().where("count > 1"))
-    discounted = "if(count > 1, struct(shingle, 1 - 1 / (1 + ln(count)) AS discount), NULL)"
-    return materialize(
-        look_up(uses, counts, "shingle")
-        .groupBy("item", "item_id")
-        .agg(
-            F.expr("collect_list(shingle) AS shingles"),
-            F.expr(f"sort_array(collect_list({discounted})) AS common"),
-        )
-    )
-
-
-def _similarity() -> Column:
-    def weight(shingles: Column, common: Column) -> Column:
-        discount = F.aggregate(common, F.lit(0.0), lambda total, each: total + each["discount"])
-        return F.size(shingles) - discount
-
-    shared_common = F.filter("common", lambda each: F.array_contains("passage", each["shingle"]))
-    shared = weight(F.array_intersect("passage", "shingles"), shared_common)
-    return shared / weight(F.array_union("passage", "shingles"), F.col("common"))
+    def _candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each text, in order, with the items of whose weight it has `min_similarity` or more.
+
+        No other pair can leak: a passage shares no more with an item than its whole text does, and
+        their union weighs no less than the item.
+        """
+        places = np.flatnonzero(self._occupied.take(shingles & self._mask))
+        codes = np.searchsorted(self._known, shingles[places])
+        is_known = self._known.take(codes, mode="clip") == shingles[places]
+        if not is_known.any():
+            return
+        texts = np.searchsorted(offsets, places[is_known], side="right") - 1
+        n_known, n_items = len(self._known), len(self._totals)
+        texts, codes = np.divmod(np.unique(texts * n_known + codes[is_known]), n_known)
+        starts, sizes = self._use_offsets[codes], self._uses[codes]
+        # A text is in the piece of its first match, so its sums are whole.
+        pieces = offsets_of(sizes)[np.searchsorted(texts, texts)] // _PIECE_MATCHES
+        for piece in (slice(*ends) for ends in pairwise(run_offsets(pieces).tolist())):
+            rows = self._by_shingle[ranges(starts[piece], sizes[piece])]
+            keys = texts[piece].repeat(sizes[piece]) * n_items + self._items[rows]
+            pairs, groups = np.unique(keys, return_inverse=True)
+            shared = np.zeros(len(pairs), np.int64)
+            np.add.at(shared, groups, self._weights[rows])
+            enough = shared / self._totals[pairs % n_items] >= self._settings.min_similarity
+            yield from (divmod(pair, n_items) for pair in pairs[enough].tolist())
+
+
+class _Passages:
+    """The shingles of one text, arranged to compare all its passages with an item in one sweep."""
+
+    def __init__(self, shingles: np.ndarray) -> None:
+        self._order = np.argsort(shingles, kind="stable")
+        self._sorted = shingles[self._order]
+        repeats = np.flatnonzero(self._sorted[1:] == self._sorted[:-1])
+        self._previous = np.full(len(shingles), np.iinfo(np.int64).min)
+        self._previous[self._order[repeats + 1]] = self._order[repeats]
+
+    def best(self, shingles: np.ndarray, weights: np.ndarray, span: int) -> tuple[float, int]:
+        """The greatest similarity to an item that the text touches, and where it is first reached.
+
+        A window of `span` shingles slides over the text. A shingle counts from the step at which it
+        enters, or at which its previous occurrence leaves if that is later, until it leaves itself.
+        """
+        starts, ends = (np.searchsorted(self._sorted, shingles, side) for side in ("left", "right"))
+        hits = self._order[ranges(starts, ends - starts)]
+        first, end = max(hits.min() - span + 1, 0), min(hits.max() + span, len(self._order))
+        places = np.arange(first, end)
+        # Per place: its weight among the shared shingles, and among those that the item lacks.
+        values = np.tile([0, _FULL_WEIGHT], (len(places), 1))
+        values[hits - first, 0], values[hits - first, 1] = weights.repeat(ends - starts), 0
+        changes = np.pad(-values, ((span, 0), (0, 0)))
+        np.add.at(changes, np.maximum(places, self._previous[first:end] + span) - first, values)
+        shared, foreign = changes.cumsum(axis=0).T
+        similarities = shared / (weights.sum() + foreign)
+        step = similarities.argmax()
+        return similarities[step], max(first + step - span + 1, 0)

@@ -1,14 +1,14 @@
 import math
+import random
 import re
+from collections import Counter
+from operator import itemgetter
 
-import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 
 from aislerank.execution import configured
 from aislerank.llm import queries
 from aislerank.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
-from aislerank.llm.hamming_index import HammingIndex, WindowFingerprints
 from tests.llm import corpora
 from tests.llm.corpora import TEXTS, prose
 from tests.support import NOTHING_FITS, assert_rows, frame, rows, sample_folder
@@ -20,33 +20,60 @@ def plain(text: str) -> str:
     return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
 
 
-@settings(deadline=None, max_examples=30)
-@given(st.integers(0, 12), st.integers(0, 1000))
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, seed):
-    random = np.random.default_rng(seed)
-    stored = np.append(random.integers(0, 2**64, 30, np.uint64), np.uint64(2**64 - 1))
-    flips = np.packbits(random.random((400, 64)) < 0.1, axis=1).view(np.uint64).ravel()
-    asked = random.choice(stored, 400) ^ flips
-    found = {pair for block in HammingIndex(stored, radius).search(asked) for pair in zip(*block)}
-    assert found == set(zip(*np.nonzero(np.bitwise_count(asked[:, None] ^ stored) <= radius)))
+def brute_force(documents: list, items: list, size: int = 5, least: float = 0.8) -> list[tuple]:
+    def shingles(words):
+        return {tuple(words[n : n + size]) for n in range(len(words) - size + 1)}
 
+    wanted = [(item_id, len(text.split()), shingles(text.split())) for item_id, text in items]
+    uses, leaks = Counter(shingle for *_, item in wanted for shingle in item), []
 
-@settings(deadline=None, max_examples=20)
-@given(st.sampled_from([2, 3, 14, 255, 256, 600]), st.integers(1, 50))
-def test_running_totals_give_the_majority_bits_of_every_window(size, distinct):
-    words = np.random.default_rng(size).integers(1, distinct + 1, 1200)
-    features = WindowFingerprints(words, 2).of_size(2)
-    bits = np.unpackbits(features.view(np.uint8)).reshape(-1, 64).astype(int)
-    votes = np.array([bits[n : n + size - 1].sum(0) for n in range(len(words) - size + 1)])
-    expected = np.packbits(2 * votes > size - 1).view(np.uint64)
-    assert WindowFingerprints(words, size).of_size(size).tolist() == expected.tolist()
-    assert len(WindowFingerprints(words[: size - 1], size).of_size(size)) == 0
+    def weight(some):
+        return math.fsum(1 / (1 + math.log(uses[shingle])) for shingle in some)
 
-
-@given(st.integers(5, 3000))
-def test_windows_are_nearly_as_long_as_their_items(words):
-    assert 0.9 * words <= LeakSettings().window_words(words) <= words
-    assert LeakSettings(size_slack=0).window_words(words) == words
+    for doc_id, text in documents:
+        words = text.split()
+        present = shingles(words)
+        for item_id, length, item in (each for each in wanted if each[2] & present):
+            compared = []
+            for start in range(1 - length, len(words)):
+                passage = shingles(words[max(start, 0) : start + length])
+                similarity = weight(passage & item) / (weight(item) + len(passage - item))
+                compared.append((round(similarity, 12), max(start, 0)))
+            leaks.append((doc_id, item_id, *max(compared, key=itemgetter(0))))
+    return [leak for leak in leaks if leak[2] >= least]
+
+
+def test_clipped_and_edited_copies_of_every_length_give_what_brute_force_gives(spark):
+    # The items and their damaged copies are made up for the test.
+    items, texts = [(n, prose(n, n, "bb")) for n in range(5, 66)], []
+    for n, text in items:
+        words = text.split()
+        copies = [copy for cut in (1, n // 10 + 1, n // 6) for copy in (words[cut:], words[:-cut])]
+        for at in (1, n // 2, n - 2):
+            edits = ["changed"], ["added", words[at]], []
+            copies += [[*words[:at], *edit, *words[at + 1 :]] for edit in edits]
+        for copy in map(" ".join, copies):
+            texts += [copy, f"{prose(n, 12)} {copy} {prose(n + 1, 12)}"]
+    documents = list(enumerate(texts))
+    expected = brute_force(documents, items)
+    assert 0 < len(expected) < len(documents)
+    tables = frame(spark, documents, TEXTS), frame(spark, items, ITEMS)
+    found = rows(find_leaks(*tables))
+    assert len(found) == len(expected)
+    assert_rows(found, expected)
+    clean = set(range(len(texts))) - {doc_id for doc_id, *_ in expected}
+    assert rows(drop_contaminated(*tables), "doc_id") == [(n,) for n in sorted(clean)]
+
+
+@pytest.mark.parametrize("size, least", [(2, 0.77), (3, 0.43), (5, 0.21)])
+def test_repeated_and_shared_shingles_give_what_brute_force_gives(spark, size, least):
+    pick = random.Random(size)
+    texts = [" ".join(pick.choices("xyz", k=n)) for n in (*range(2, 22), *range(60))]
+    items, documents = list(enumerate(texts[:20])), list(enumerate(texts[20:]))
+    tables = frame(spark, documents, TEXTS), frame(spark, items, ITEMS)
+    expected = brute_force(documents, items, size, least)
+    assert expected
+    assert_rows(rows(find_leaks(*tables, LeakSettings(size, least))), expected)
 
 
 def test_every_copy_is_found_even_by_a_search_in_several_passes(spark):
@@ -58,7 +85,7 @@ def test_every_copy_is_found_even_by_a_search_in_several_passes(spark):
         assert rows(found) == [(n, n, 1.0, 9 * n) for n in range(130)]
 
 
-def test_nearly_all_lightly_edited_copies_are_found_and_heavily_edited_ones_pass(spark):
+def test_all_lightly_edited_copies_are_found_and_heavily_edited_ones_pass(spark):
     items, documents = [(n, prose(n, 60, "bb")) for n in range(100)], []
     for n, text in items:
         words = text.split()
@@ -67,7 +94,7 @@ def test_nearly_all_lightly_edited_copies_are_found_and_heavily_edited_ones_pass
         words[5] = words[55] = "changed"
         documents.append((1000 + n, " ".join(words)))
     found = rows(find_leaks(frame(spark, documents, TEXTS), frame(spark, items, ITEMS)))
-    assert len(found) >= 90
+    assert len(found) == 100
     assert_rows(found, [(doc_id, doc_id, 51 / 61, 20) for doc_id, *_ in found])
 
 
