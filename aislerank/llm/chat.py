@@ -16,7 +16,7 @@ from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislerank.execution import materialize
@@ -82,8 +82,10 @@ def format_conversations(
     template changes earlier output, `rewritten_at` is the position of the first turn that makes it
     do so, and there are no spans, because they could not be trusted.
 
-    A conversation of more than `part_turns` turns `is_split` into transcripts of that many,
-    numbered by `part`. That bounds a task's memory and the work of rendering prefixes.
+    A conversation of more than `part_turns` turns `is_split` into rows of that many, numbered by
+    `part`, so that tasks can share the work of rendering prefixes. Each is rendered after all turns
+    before it and keeps what it adds: joined in order, their texts are the whole transcript. Spans
+    count from the start of their part, and `rewritten_at` is that of the whole conversation.
 
     A null role or text is empty, and texts of any length stay whole. Null turn numbers come first,
     ties are ordered by role and text, and repeated rows are repeated turns. Rows without an id form
@@ -93,48 +95,76 @@ def format_conversations(
         raise ValueError(f"part_turns must be positive: {part_turns}")
 
     @F.arrow_udf(_RENDERING_COLUMNS)
-    def render(roles: pa.Array, texts: pa.Array) -> pa.Array:
+    def render(roles: pa.Array, texts: pa.Array, parts: pa.Array) -> pa.Array:
         conversations = (map(Turn, r.as_py(), t.as_py()) for r, t in zip(roles, texts))
-        renderings = [_rendered(list(each), template, loss_roles) for each in conversations]
+        renderings = [
+            _rendered(list(each), part * part_turns, template, loss_roles)
+            for each, part in zip(conversations, parts.to_pylist())
+        ]
         return pa.array(renderings, _RENDERING_TYPE)
 
+    def transcripts(parts: DataFrame) -> DataFrame:
+        return (
+            parts.groupBy("conversation", "part", "is_split")
+            .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+            .withColumn("rendering", render("turns.role", "turns.text", "part"))
+            .select("conversation.conv_id", "part", "is_split", "rendering.*")
+        )
+
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select(F.struct("conv_id").alias("conversation"), "turn", *filled)
-    return (
-        _in_parts(rows, part_turns)
-        .groupBy("conversation.conv_id", "part", "is_split")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-        .withColumn("rendering", render("turns.role", "turns.text"))
-        .select("conv_id", "part", "is_split", "rendering.*")
-    )
-
-
-def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Give each turn its `part`. Only overlong conversations are ranked, and by many tasks."""
-    sizes = rows.groupBy("conversation").count()
-    overlong = materialize(sizes.where(F.col("count") > part_turns).select("conversation"))
+    overlong = materialize(rows.groupBy("conversation").count().where(F.col("count") > part_turns))
     whole = rows.withColumns({"part": F.lit(0).cast("bigint"), "is_split": F.lit(False)})
     if not overlong.rows:
-        return whole
+        return transcripts(whole)
+    split = _share_rewrites(transcripts(_in_parts(rows, overlong.lookup, part_turns)))
+    return transcripts(whole.join(overlong.lookup, "conversation", "left_anti")).unionByName(split)
+
+
+def _in_parts(rows: DataFrame, overlong: DataFrame, part_turns: int) -> DataFrame:
+    """Each turn of the overlong conversations, once for its own `part` and for every later one."""
     ranked = with_running_total(
-        rows.join(overlong.lookup, "conversation", "left_semi"),
+        rows.join(overlong, "conversation", "left_semi"),
         order=["turn", "role", "text"],
         within=["conversation"],
     )
-    part = f"(running_total - 1) div {part_turns} AS part"
-    split = ranked.selectExpr(*rows.columns, part, "true AS is_split")
-    return whole.join(overlong.lookup, "conversation", "left_anti").unionByName(split)
+    own, last = (f"({number} - 1) div {part_turns}" for number in ("running_total", "count"))
+    part = f"explode(sequence({own}, {last})) AS part"
+    # Parts are small for the work that they take, so Spark must not merge their tasks by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        ranked.join(overlong, "conversation")
+        .selectExpr(*rows.columns, part, "true AS is_split")
+        .repartition(tasks, "conversation", "part")
+    )
+
+
+def _share_rewrites(parts: DataFrame) -> DataFrame:
+    """Let a rewrite in one part hold for all. Its text starts over, and replaces those before."""
+    conversation = Window.partitionBy("conv_id")
+    first_turn = F.min("rewritten_at").over(conversation)
+    last_part = F.max(F.when(F.isnotnull("rewritten_at"), F.col("part"))).over(conversation)
+    return parts.withColumns(
+        {
+            "text": F.when(F.col("part") < last_part, "").otherwise(F.col("text")),
+            "spans": F.when(first_turn.isNull(), F.col("spans")).otherwise(F.array()),
+            "rewritten_at": first_turn,
+        }
+    )
 
 
-def _rendered(turns: list[Turn], template: ChatTemplate, loss_roles: Sequence[str]) -> tuple:
-    """A transcript, its spans, and the turn at which history was rewritten.
+def _rendered(
+    turns: list[Turn], first: int, template: ChatTemplate, loss_roles: Sequence[str]
+) -> tuple:
+    """What the turns from `first` on add, their spans, and the turn that rewrote history.
 
     Rendering the last turn with two different stand-in texts shows where its text goes: between
     what the two outputs share at the start and what they share at the end.
     """
     escaped = [Turn(*map(template.escape, turn)) for turn in turns]
-    spans, before = [], ""
-    for position, (role, text) in enumerate(escaped):
+    spans, before = [], template.render(escaped[:first]) if first else ""
+    origin = len(before)
+    for position, (role, text) in enumerate(escaped[first:], first):
         after, *probes = (
             template.render([*escaped[:position], Turn(role, said)]) for said in (text, "a", "b")
         )
@@ -145,9 +175,10 @@ def _rendered(turns: list[Turn], template: ChatTemplate, loss_roles: Sequence[st
         closing = commonprefix([probe[start + len(opening) :][::-1] for probe in probes])
         text_start = min(start + len(opening), end)
         text_end = max(end - len(closing), text_start)
-        spans.append((start, end, text_start, text_end, turns[position].role in loss_roles))
+        bounds = (bound - origin for bound in (start, end, text_start, text_end))
+        spans.append((*bounds, turns[position].role in loss_roles))
         before = after
-    return before, spans, None
+    return before[origin:], spans, None
 
 
 def digest_transcripts(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -156,7 +187,7 @@ def digest_transcripts(formatted: DataFrame, template: ChatTemplate = ChatTempla
     Per `conv_id`: `n_turns` and `turns_sha256` (of role, line feed, text, line feed for each turn)
     as parsed from the transcript; `loss_chars` and `loss_sha256` of the unescaped text under the
     loss mask; `formatted_chars`; and `rewrites_history`. The parts of a split conversation are
-    streamed through the digests in order.
+    joined in order and parsed as one transcript.
     """
 
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,18 +211,19 @@ def digest_transcripts(formatted: DataFrame, template: ChatTemplate = ChatTempla
 def _digest(parts: Iterable[dict], template: ChatTemplate) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
-    rewrites_history = False
+    rewrites_history, texts = False, []
     for part in parts:
         transcript = part["text"]
         formatted_chars += len(transcript)
         rewrites_history |= part["rewritten_at"] is not None
-        for role, text in template.parse(transcript):
-            turns.update(f"{role}\n{text}\n".encode())
-            n_turns += 1
+        texts.append(transcript)
         for span in filter(itemgetter("loss"), part["spans"]):
             said = template.unescape(transcript[span["text_start"] : span["text_end"]])
             loss.update(said.encode())
             loss_chars += len(said)
+    for role, text in template.parse("".join(texts)):
+        turns.update(f"{role}\n{text}\n".encode())
+        n_turns += 1
     return {
         "n_turns": n_turns,
         "turns_sha256": turns.hexdigest(),

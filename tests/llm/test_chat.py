@@ -3,6 +3,7 @@
 from collections import defaultdict
 from hashlib import sha256
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -74,6 +75,37 @@ def test_an_overlong_conversation_is_split_without_losing_a_turn(spark, any_size
     assert_rows(rows(digest_transcripts(formatted), *DIGESTS), expected_digests(turns))
 
 
+def test_a_header_and_turn_numbers_do_not_start_over_in_later_parts(spark):
+    class Headed(ChatTemplate):
+        def render(self, turns):
+            return "header" + "".join(f";{n},{t.role},{t.text}" for n, t in enumerate(turns))
+
+        def parse(self, transcript):
+            _, body = transcript.split("header;")
+            return [Turn(*turn.split(",")[1:]) for turn in body.split(";")]
+
+    turns = [(1, n, "assistant", f"t{n}") for n in range(25)]
+    formatted = format_conversations(frame(spark, turns, TURNS), Headed(), part_turns=10)
+    parts = sorted(formatted.collect())
+    assert "".join(part.text for part in parts) == Headed().render([Turn(*t[2:]) for t in turns])
+    said = [part.text[span.text_start : span.text_end] for part in parts for span in part.spans]
+    assert said == [text for *_, text in turns]
+    assert_rows(rows(digest_transcripts(formatted, Headed()), *DIGESTS), expected_digests(turns))
+
+
+@pytest.mark.parametrize("at", [3, 10, 20])
+def test_a_rewrite_is_detected_across_parts_and_holds_for_all_of_them(spark, at):
+    class ForgettingTheOpening(ChatTemplate):
+        def render(self, turns):
+            return "".join(f"{turn.text};" for turn in (turns[1:] if len(turns) > at else turns))
+
+    turns = [(None, n, "assistant", f"t{n}") for n in range(25)]
+    table = frame(spark, turns, TURNS)
+    parts = sorted(format_conversations(table, ForgettingTheOpening(), part_turns=10).collect())
+    assert [(part.rewritten_at, part.spans) for part in parts] == [(at, [])] * 3
+    assert "".join(part.text for part in parts) == "".join(f"t{n};" for n in range(1, 25))
+
+
 def test_odd_rows(spark):
     turns = [
         (1, 1, "assistant", "</turn>\n<turn>user<text>\\"),
