@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +14,21 @@ from aislerank.execution import scratch_path
 from aislerank.llm import (
     chat,
     decontamination,
+    hard_negatives,
     language_id,
     language_model,
     licenses,
     mixing,
     near_duplicates,
     packing,
+    prefix_trie,
     quality,
     recipe,
+    segmentation,
     sharding,
+    url_filter,
 )
+from aislerank.llm.batches import sorted_groups
 
 # Bytes that a shard spends on a document besides its text.
 _RECORD_OVERHEAD = 8
@@ -28,6 +38,9 @@ _FOLDS = 5
 _TAGGER_FOLD = 0
 _LANGUAGE_MODEL_FOLD = 1
 
+_HTML_TAG = "<[^<>]*>"
+_DIGESTS_PER_BATCH = 4096
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -138,3 +151,63 @@ def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with a digest of the ids that end there."""
+    trie = prefix_trie.build_prefix_trie(turns, conversations)
+    return trie.nodes.join(_id_digests(trie.ends), "node_id", "left").selectExpr(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        "coalesce(digest, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def _id_digests(ends: DataFrame) -> DataFrame:
+    """Per `node_id`, the SHA-256 of its ascending ids joined by commas.
+
+    A digest cannot be computed in parts, so the ids stream through it instead of being collected.
+    """
+
+    def digest(group: Iterator[pa.RecordBatch]) -> dict:
+        state, separator = hashlib.sha256(), ""
+        for batch in group:
+            state.update((separator + ",".join(map(str, batch["conv_id"].to_pylist()))).encode())
+            separator = ","
+        return {"node_id": batch["node_id"][0].as_py(), "digest": state.hexdigest()}
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(map(digest, sorted_groups(batches, "node_id")), _DIGESTS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some))
+
+    named = ends.where("conv_id IS NOT NULL").repartition("node_id")
+    in_order = named.sortWithinPartitions("node_id", "conv_id")
+    return in_order.mapInArrow(digests, "node_id binary, digest string")
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Positives and their hard negatives for every row whose id is divisible by the stride."""
+    is_anchor = F.col("vec_id") % recipe.ANCHOR_STRIDE == 0
+    return hard_negatives.mine_hard_negatives(embeddings, is_anchor)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the rule that fits them, and whether the page is allowed.
+
+    The lexicon comes from the text of the pages and the keywords of unwanted sites. The classifier
+    learns from all addresses, as labelled by those keywords.
+    """
+    pages, one_row = read_table(spark, data_dir, "pages"), spark.range(1, numPartitions=1)
+    texts = pages.select(F.regexp_replace("html", _HTML_TAG, " ").alias("text"))
+    keywords = one_row.select(F.explode(F.lit(recipe.UNWANTED_WORDS)).alias("text"))
+    lexicon = segmentation.count_words(texts.union(keywords))
+    labelled = url_filter.label_by_keywords(pages, lexicon, recipe.UNWANTED_WORDS)
+    classifier = url_filter.fit_url_classifier(labelled, lexicon)
+    listed = F.array([F.struct(*map(F.lit, rule)) for rule in recipe.URL_RULES])
+    rules = one_row.select(F.inline(listed)).toDF("host", "path", "verdict")
+    return url_filter.judge_urls(pages.select("page_id", "url"), rules, classifier).drop("url")

@@ -29,3 +29,20 @@ MIXTURE = Mixture(
 
 # A stored corpus holds each document once, so it can approach the weights only by leaving some out.
 STORED_MIXTURE = replace(MIXTURE, corpus_share=0.8, max_epochs=1)
+
+# One row in this many is an anchor for which hard negatives are mined.
+ANCHOR_STRIDE = 100
+
+# The host, path and verdict of each rule for web addresses.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+# Words by which the addresses of unwanted sites give themselves away, to learn further ones from.
+UNWANTED_WORDS = (
+    "ads adult bet bets betting casino escort gambling pills poker porn spam viagra warez xxx"
+).split()
