@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.functions.text import quoted
+from aislerank.sources import filesystem
 
 BROADCAST_BYTES = "spark.aislerank.broadcastBytes"
 BLOCK_BYTES = "spark.aislerank.blockBytes"
@@ -53,6 +54,23 @@ def configured(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A session like the given one but for some settings, which jobs in other threads never see."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            side.conf.set(key, value)
+    return side
+
+
+def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """The same rows, planned from here on with the settings of another session."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in frame.schema)
+    # A union belongs to the session of its first part, and an empty part is optimised away.
+    return spark.range(0).where("false").select(*nulls).union(frame)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
@@ -78,11 +96,23 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+class ScratchTable:
+    """A frame written as Parquet to a new folder in the shared one, to be freed after use."""
+
+    def __init__(self, frame: DataFrame) -> None:
+        self._path = scratch_path(frame.sparkSession, "table")
+        frame.write.parquet(self._path)
+        self.frame = frame.sparkSession.read.schema(frame.schema).parquet(self._path)
+
+    def free(self) -> None:
+        """Delete the folder that this object made. Nothing may read its frame afterwards."""
+        system, location = filesystem.resolve(self.frame.sparkSession, self._path)
+        system.delete(location, True)
+
+
 def checkpoint_columnar(frame: DataFrame) -> DataFrame:
     """Like `checkpoint`, as Parquet: for large tables whose readers each need a few columns."""
-    path = scratch_path(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return ScratchTable(frame).frame
 
 
 @dataclass(frozen=True)

@@ -10,19 +10,20 @@ from pyspark.sql import SparkSession
 _LONGEST_HEADER = 1 << 14
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a pattern, in order."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return bool(system.globStatus(location))
 
 
@@ -33,7 +34,7 @@ def holds_data(spark: SparkSession, path: str) -> bool:
 
 def first_line(spark: SparkSession, path: str) -> bytes:
     """What precedes the first line feed of a file, which may be compressed."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
     codec, stream = codecs.getCodec(location), system.open(location)
     with closing(codec.createInputStream(stream) if codec else stream) as plain:
@@ -48,14 +49,27 @@ def as_pattern(path: str) -> str:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file that does not exist yet."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that does not exist yet."""
+    system, location = resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def rename(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a name that is not in use."""
-    system, old = _resolve(spark, source)
-    _, new = _resolve(spark, destination)
+    system, old = resolve(spark, source)
+    _, new = resolve(spark, destination)
     if system.exists(new) or not system.rename(old, new):
         raise OSError(f"could not rename {source} to {destination}")
 

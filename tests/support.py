@@ -63,8 +63,8 @@ def rows(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=_sort_key)
 
 
-def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
-    """The rows that the tasks of some work read from files."""
+def jobs_run(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """The ids of the Spark jobs that some work takes."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -72,11 +72,24 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    return context.statusTracker().getJobIdsForGroup(group)
+
+
+def _stages_run(spark: SparkSession, work: Callable[[], object]) -> list:
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, jobs_run(spark, work))
     # Spark soon forgets the stages that it skipped.
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that the tasks of some work read from files."""
+    return sum(stage.inputRecords() for stage in _stages_run(spark, work))
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in _stages_run(spark, work))
 
 
 def _sort_key(row: tuple) -> tuple:
