@@ -10,7 +10,7 @@ from aislerank.functions.demographics import age_band, gender_label
 from aislerank.functions.text import quoted
 from aislerank.operators.events import IS_CLICK, IS_PURCHASE
 from aislerank.operators.ordering import dense_index
-from aislerank.operators.skew import salted_join
+from aislerank.operators.skew import salted_join, summed_in_place
 
 LABELS = ("age_band", "gender_label")
 
@@ -112,7 +112,9 @@ def repeat_rows(frame: DataFrame, times: str, step: int = 4096) -> DataFrame:
 def daily_activity(events: DataFrame, members: Measured) -> DataFrame:
     """Rows and summed measures of both logs per cohort and day, weighted as in `cohort_events`.
 
-    Each user's days are summed before the join, which leaves even the hottest account a few rows.
+    The events may be a stream, which cannot be sampled for hot users. Where the members are too
+    many to broadcast, each task therefore sums its own rows by user and day before the join, which
+    leaves even the hottest account few of them.
     """
     totals = {
         "click_rows": f"if({IS_CLICK}, 1, 0)",
@@ -120,10 +122,11 @@ def daily_activity(events: DataFrame, members: Measured) -> DataFrame:
         "purchase_rows": f"if({IS_PURCHASE}, 1, 0)",
         "purchase_total": f"if({IS_PURCHASE}, measure, 0)",
     }
+    days = events.where("user_id IS NOT NULL AND dt IS NOT NULL").selectExpr(
+        "user_id", "dt", *(f"bigint({value}) AS {name}" for name, value in totals.items())
+    )
     return (
-        events.where("user_id IS NOT NULL AND dt IS NOT NULL")
-        .groupBy("user_id", "dt")
-        .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in totals.items()))
+        (days if members.is_small else summed_in_place(days, ["user_id", "dt"]))
         .join(members.lookup, "user_id")
         .groupBy("cohort", "dt")
         .agg(*(F.expr(f"sum(copies * {name}) AS {name}") for name in totals))

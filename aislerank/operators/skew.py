@@ -1,9 +1,11 @@
-"""A join that stays even when one key, or the null key, holds much of a table."""
+"""Ways to keep a join even when one key, or the null key, holds much of a table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from aislerank.execution import Measured, checkpoint, materialize
 _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED = 20
 
+# Arrow batches that are summed together.
+_BATCHES_AT_ONCE = 64
+
 
 def salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join of `rows` to a table with few rows per key.
@@ -37,3 +42,17 @@ def salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str)
     copies = salted(table.frame, F.explode(F.sequence(F.lit(0), spread - 1)))
     dealt = salted(rows, F.spark_partition_id() % spread)
     return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def summed_in_place(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partial sums of all other columns by key, without a shuffle or stream state."""
+    columns = rows.columns
+    sums = [(name, "sum") for name in columns if name not in keys]
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            summed = pa.Table.from_batches(some).group_by(keys, use_threads=False).aggregate(sums)
+            named = summed.rename_columns({f"{name}_sum": name for name, _ in sums})
+            yield from named.select(columns).to_batches()
+
+    return rows.mapInArrow(partial_sums, rows.schema.toNullable())

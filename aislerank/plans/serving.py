@@ -3,25 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from aislerank.execution import Measured, checkpoint, in_parallel, materialize
+from aislerank.execution import Measured, checkpoint, in_parallel, materialize, scratch_path
 from aislerank.model.factor_model import FactorModel
 from aislerank.model.ranking import Ranker, top_k_unseen
 from aislerank.operators.attribution import converted_pairs
 from aislerank.operators.cohorts import LABELS, with_labels
-from aislerank.operators.routing import attach_lists
+from aislerank.operators.routing import attach_lists, cold_targets
 from aislerank.plans.features import Shop
 from aislerank.settings import LIST_LENGTH, NO_TIER, TIERS, USER_TIER
-from aislerank.sources.clustered import Clustering, clustered_copy, read_clustered
+from aislerank.sources.bucketed import BucketedTable
 from aislerank.sources.models import tier_ranking_model
 from aislerank.sources.tables import TableFolder
 
-_BY_USER = Clustering(["user_id"])
-
 
 class ModelServer:
     """Answers targets from one saved model per tier.
@@ -38,7 +35,7 @@ class ModelServer:
         self.spark = shop.events.sparkSession
         self.models = models
         self.list_length = list_length
-        self._lookup_paths: list[str] = []
+        self._by_user: list[BucketedTable] = []
 
     @classmethod
     def from_tables(cls, tables: TableFolder, models: TableFolder | None = None) -> ModelServer:
@@ -62,11 +59,20 @@ class ModelServer:
     def _user_ranker(self) -> Ranker:
         return Ranker(self.models[USER_TIER])
 
-    def prepare_lookups(self) -> None:
-        """Copy the users' factors and seen products, so that a small batch reads only its own."""
-        if not self._lookup_paths:
-            tables = self.models[USER_TIER].subjects, self.seen
-            self._lookup_paths = [clustered_copy(table, _BY_USER) for table in tables]
+    def prepare_lookups(self, bucket_count: int | None = None) -> None:
+        """Partition factors and seen products by user, so that a batch reads only its buckets."""
+
+        def bucketed(rows: DataFrame) -> BucketedTable:
+            path = scratch_path(self.spark, "by-user")
+            table = BucketedTable(self.spark, path, ["user_id"], bucket_count)
+            table.replace(rows.select("user_id"), rows)
+            return table
+
+        self._by_user = self._by_user or in_parallel(
+            self.spark,
+            lambda: bucketed(self.models[USER_TIER].subjects),
+            lambda: bucketed(converted_pairs(self.shop.events)),
+        )
 
     def serve(self, targets: DataFrame) -> DataFrame:
         """Every target row, unchanged, with a `tier` and a `recommendation`."""
@@ -80,7 +86,8 @@ class ModelServer:
     def fan_out(self, targets: DataFrame) -> DataFrame:
         """The target rows that the user model does not know and whose cohort has a list."""
         people = with_labels(targets).select("user_id", *LABELS)
-        strangers = people.join(self.models[USER_TIER].subjects, "user_id", "left_anti")
+        known = materialize(self.models[USER_TIER].subjects.select("user_id"))
+        strangers = cold_targets(people, known)
         return attach_lists(strangers, self.cohort_lists).where(f"tier != '{NO_TIER}'")
 
     def _serve_labelled(self, people: DataFrame) -> DataFrame:
@@ -90,12 +97,10 @@ class ModelServer:
         return attach_lists(people, {USER_TIER: personal, **by_cohort})
 
     def _personal_lists(self, people: DataFrame) -> Measured:
-        model, seen = self.models[USER_TIER], self.seen
-        if self._lookup_paths:
-            near = _BY_USER.around(people)
-            subjects, seen = (read_clustered(self.spark, p, where=near) for p in self._lookup_paths)
-            model = replace(model, subjects=subjects)
-        known = model.for_subjects(people).subjects
+        if self._by_user:
+            known, seen = (table.lookup(people.select("user_id")) for table in self._by_user)
+        else:
+            known, seen = self.models[USER_TIER].for_subjects(people).subjects, self.seen
         lists = self._user_ranker.top_k_unseen(known, seen, self.list_length)
         return materialize(lists.drop("scores"))
 

@@ -66,7 +66,7 @@ class SavedStages:
 
     def model(self, stage: str, build: Callable[[], FactorModel]) -> FactorModel:
         saved = self._folder(stage)
-        if not saved.versions():
+        if not saved.newest():
             save_model(build(), saved.path)
         return load_model(self.spark, saved.path)
 

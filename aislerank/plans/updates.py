@@ -1,62 +1,31 @@
-"""Stored tables that take in new data by recomputing only the part that it can affect."""
+"""Stored tables that take in new data by recomputing only the part that it can affect.
 
-from __future__ import annotations
+`bucket_count` is the number of partitions of a store's tables, as `BucketedTable` describes it.
+"""
 
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.execution import checkpoint, materialize
+from aislerank.execution import checkpoint, in_parallel
 from aislerank.model.factor_model import FactorModel
 from aislerank.model.ranking import Ranker
 from aislerank.operators import attribution
 from aislerank.operators.events import IS_CLICK
 from aislerank.settings import LIST_LENGTH
-from aislerank.sources.clustered import Clustering, read_clustered
-from aislerank.sources.stored import KeyedTable, VersionedFolder
+from aislerank.sources.bucketed import BucketedTable, KeyedTable
 
+_USER = ["user_id"]
 _PAIR = ["user_id", "product_id"]
-
-
-class History(VersionedFolder):
-    """Events that only ever grow, each with the `batch` that added it, clustered for lookups.
-
-    Batches are compacted like the digits of a binary counter: batch 12 is stored together with 9 to
-    11, and batch 16 with 1 to 15. After n batches a row has been rewritten at most log n times and
-    a reader opens as many folders. Batch 0, the large first load, is never rewritten.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, clustering: Clustering) -> None:
-        super().__init__(spark, path)
-        self.clustering = clustering
-
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        number = self.last_number() + 1 if number is None else number
-        rows = rows.withColumn("batch", F.lit(number).cast("bigint"))
-        if absorbed := self._folders(after=number & (number - 1)):
-            rows = rows.unionByName(read_clustered(self.spark, *absorbed))
-        self.add(partial(self.clustering.write, rows), number, is_partial=True)
-
-    def read(self, where: str = "true", after: int = -1) -> DataFrame:
-        """The batches numbered above `after`, narrowed by a filter from `clustering.around`."""
-        rows = read_clustered(self.spark, *self._folders(after), where=where)
-        return rows.where(F.col("batch") > after)
-
-    def _folders(self, after: int) -> list[str]:
-        folders, versions = [], self.versions()
-        while versions and versions[-1].number > after:
-            number, _, folder = versions.pop()
-            folders.append(folder)
-            versions = [version for version in versions if version.number <= number & (number - 1)]
-        return folders
+_DAY = [*_PAIR, "dt", "log_kind"]
 
 
 class ProfileStore:
     """One profile per user, in `table`."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, ["user_id"])
+    def __init__(self, spark: SparkSession, path: str, bucket_count: int | None = None) -> None:
+        self.table = KeyedTable(spark, path, _USER, bucket_count=bucket_count)
 
     def merge(self, people: DataFrame) -> None:
         """Insert or update by id. Of an id's rows, the greatest age range, then gender, wins."""
@@ -71,65 +40,82 @@ class ProfileStore:
 class ConversionStore:
     """The conversions of all events merged so far, in `table`, however late any of them came.
 
-    A late purchase can take clicks from a stored conversion, so the first event of every day is
-    kept in `history`, and the users and products that new events touch are attributed afresh.
+    A late purchase can take clicks from a stored conversion, so the first click and purchase of
+    every day are kept in `days`, and the users and products that new events touch are attributed
+    afresh. Both tables are bucketed by user and product, which spreads a hot account over all
+    buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, bucket_count: int | None = None) -> None:
+        self.spark, self.path = spark, path
         keys = [*_PAIR, "dt_purchase"]
-        self.table = KeyedTable(spark, f"{path}/conversions", keys, clustered_keys=len(_PAIR))
-        self.history = History(spark, f"{path}/history", self.table.clustering)
+        self.table = KeyedTable(spark, f"{path}/conversions", keys, _PAIR, bucket_count)
+        self.days = BucketedTable(spark, f"{path}/days", _PAIR, bucket_count)
 
-    def merge(self, events: DataFrame, number: int | None = None) -> None:
-        """Take in plausible events. Taking the same events in again changes no conversion.
+    def merge(self, events: DataFrame, batch: int | None = None) -> None:
+        """Take in plausible events. Repeating a merge completes it, and otherwise changes nothing.
 
         Same-day repeats are ordered by `file_name`, then `seq`; events without a file come first.
         """
-        if "file_name" not in events.columns:
-            events = events.selectExpr("*", "string(NULL) AS file_name")
-        firsts = (
-            attribution.attributable(events)
-            .groupBy(*_PAIR, "dt", "log_kind", "file_name")
-            .agg(F.expr("min(seq) AS seq"), F.expr("min_by(measure, seq) AS measure"))
+        days = _firsts_per_file(events)
+        if self.days.newest():
+            days = checkpoint(days)
+            days = _earliest(days.unionByName(self.days.lookup(days.select(_PAIR))))
+        elif "file_name" in events.columns:
+            days = _earliest(days)
+        days = checkpoint(days)
+        touched = days.select(_PAIR)
+        in_parallel(
+            self.spark,
+            lambda: self.days.replace(touched, days, batch),
+            lambda: self.table.merge(attribution.conversions(days), batch, replacing=touched),
         )
-        self.history.append(firsts, number)
-        self._catch_up()
-
-    def _catch_up(self) -> None:
-        """Apply all history that the table lacks, which also repairs a merge that crashed."""
-        applied, latest = self.table.last_number(), self.history.last_number()
-        if applied == latest:
-            return
-        events, touched, order = self.history.read(), None, "struct(file_name, seq)"
-        if applied >= 0:
-            touched = materialize(self.history.read(after=applied).select(_PAIR).distinct()).lookup
-            near = self.history.read(self.history.clustering.around(touched))
-            events = near.join(touched, _PAIR, "left_semi")
-        elif events.where("file_name IS NOT NULL").isEmpty():
-            # The first load is the large one, and a plain number spares its aggregation a sort.
-            order = "seq"
-        self.table.merge(attribution.conversions(events, order=order), latest, replacing=touched)
+
+
+def _firsts_per_file(events: DataFrame) -> DataFrame:
+    """Each file's first event of a day. Ordered by a plain number, this needs no sort."""
+    if "file_name" not in events.columns:
+        events = events.selectExpr("*", "string(NULL) AS file_name")
+    by_file = attribution.attributable(events).groupBy(*_DAY, "file_name")
+    return by_file.agg(F.expr("min(seq) AS seq"), F.expr("min_by(measure, seq) AS measure"))
+
+
+def _earliest(firsts: DataFrame) -> DataFrame:
+    first = F.expr("min(struct(file_name, seq, measure)) AS first")
+    return firsts.groupBy(_DAY).agg(first).select(*_DAY, "first.*")
 
 
 class ListStore:
     """A personal list per user, in `table`, from a model that stays as it is.
 
     Whether a user converted on a product follows from their first click and their last purchase.
-    Those are kept in `history`, so a refresh needs only the new events and never the logs.
+    Those are kept in `decisive` and the listed users' vectors in `factors`, so a refresh reads only
+    the new events and the buckets of their users.
     """
 
-    def __init__(self, model: FactorModel, path: str, list_length: int = LIST_LENGTH) -> None:
-        spark = model.subjects.sparkSession
+    def __init__(
+        self,
+        model: FactorModel,
+        path: str,
+        list_length: int = LIST_LENGTH,
+        bucket_count: int | None = None,
+    ) -> None:
+        self.spark = model.subjects.sparkSession
         self.ranker = Ranker(model)
         self.list_length = list_length
-        self.table = KeyedTable(spark, f"{path}/lists", ["user_id"])
-        self.history = History(spark, f"{path}/history", self.table.clustering)
+        self.table = KeyedTable(self.spark, f"{path}/lists", _USER, bucket_count=bucket_count)
+        self.decisive = BucketedTable(self.spark, f"{path}/decisive", _USER, bucket_count)
+        self.factors = BucketedTable(self.spark, f"{path}/factors", _USER, bucket_count)
 
     def rank(self, users: DataFrame, events: DataFrame) -> None:
         """Store lists for those of the users whom the model knows, hiding their conversions."""
-        self.history.append(_decisive(events))
-        self._store_lists(users, self.history.read())
+        subjects = checkpoint(self.ranker.model.for_subjects(users).subjects)
+        in_parallel(
+            self.spark,
+            lambda: self.factors.replace(subjects.select(_USER), subjects),
+            lambda: self._take_in(events),
+        )
+        self._store_lists(subjects)
 
     def refresh(self, new_events: DataFrame) -> None:
         """Bring the lists up to date with further events. Repeating them changes nothing.
@@ -137,17 +123,23 @@ class ListStore:
         A list changes only if its user converts on a listed product, which takes a new event on
         that product. Nobody else is ranked again.
         """
-        new, around = checkpoint(_decisive(new_events)), self.table.clustering.around
-        self.history.append(new)
-        lists = self.table.read(around(new))
+        new = self._take_in(new_events)
+        lists = self.table.lookup(new.select(_USER))
         listed = lists.selectExpr("user_id", "explode(recommendation) AS product_id")
-        users = materialize(listed.join(new, _PAIR, "left_semi").select("user_id").distinct())
-        events = self.history.read(around(users.frame)).join(users.lookup, "user_id", "left_semi")
-        self._store_lists(users.frame, events)
-
-    def _store_lists(self, users: DataFrame, events: DataFrame) -> None:
-        subjects = self.ranker.model.for_subjects(users).subjects
-        seen = attribution.converted_pairs(events)
+        affected = listed.join(new, _PAIR, "left_semi").select(_USER)
+        self._store_lists(checkpoint(self.factors.lookup(affected)))
+
+    def _take_in(self, events: DataFrame) -> DataFrame:
+        """Store what the events decide, and return the users and products that they touch."""
+        rows = checkpoint(_decisive(events))
+        touched = rows.select(_PAIR)
+        if self.decisive.newest():
+            rows = _decisive(rows.unionByName(self.decisive.lookup(touched)))
+        self.decisive.replace(touched, rows)
+        return touched
+
+    def _store_lists(self, subjects: DataFrame) -> None:
+        seen = attribution.converted_pairs(self.decisive.lookup(subjects.select(_USER)))
         self.table.merge(self.ranker.top_k_unseen(subjects, seen, self.list_length).drop("scores"))
 
 
@@ -158,18 +150,8 @@ def _decisive(events: DataFrame) -> DataFrame:
 
 
 class DailyActivityStore:
-    """Running totals per cohort and day, in `table`."""
+    """The totals per cohort and day that a stream keeps current, in `table`."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, bucket_count: int = 8) -> None:
         self.path = path
-        self.table = KeyedTable(spark, f"{path}/totals", ["cohort", "dt"])
-
-    def add(self, totals: DataFrame, number: int | None = None) -> None:
-        """Add the `daily_activity` of new events. A `number` that was used before is ignored."""
-        keys = self.table.keys
-        if self.table.versions():
-            new = materialize(totals)
-            sums = (F.expr(f"sum({name}) AS {name}") for name in totals.columns if name not in keys)
-            earlier = self.table.read().join(new.lookup, keys, "left_semi")
-            totals = earlier.unionByName(new.frame).groupBy(keys).agg(*sums)
-        self.table.merge(totals, number)
+        self.table = KeyedTable(spark, f"{path}/totals", ["cohort", "dt"], ["dt"], bucket_count)

@@ -1,32 +1,29 @@
 """Parquet tables that jobs update safely: every write is a new, numbered folder.
 
-A folder counts only once its marker file exists, so a reader never sees a half-finished write, and
-a job that repeats a numbered write after a crash changes nothing. Nothing is renamed or deleted,
-which also makes this safe on object stores. Each table expects one writer at a time.
+A folder counts only once its marker file exists, so a reader never sees a half-finished write. A
+stream passes the number of its `batch`, and a batch that is repeated after a crash changes nothing.
+Nothing is renamed or deleted, which also makes this safe on object stores. Each table expects one
+writer at a time, and at most one stream.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from aislerank.execution import checkpoint, materialize
 from aislerank.sources import filesystem
-from aislerank.sources.clustered import CLUSTER, Clustering
 
 _MARKER = "_COMPLETE"
 
 
 class Version(NamedTuple):
-    """One completed write, which holds either the whole table or a part to add to it."""
+    """One completed write, and the last stream batch that had been stored by then."""
 
     number: int
-    is_partial: bool
+    batch: int
     folder: str
 
 
@@ -36,48 +33,71 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._known: list[Version] = []
 
     def versions(self) -> list[Version]:
         """The completed versions, oldest first."""
-        found = {}
-        for marker in filesystem.glob(self.spark, f"{self.path}/*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _ = filesystem.base_name(folder).split("-")
-            found.setdefault(number, Version(int(number), kind == "partial", folder))
-        return list(found.values())
+        return self._completed("*")
 
-    def last_number(self) -> int:
-        """The number of the newest version, or -1 before the first."""
-        return max((version.number for version in self.versions()), default=-1)
+    def newest(self) -> Version | None:
+        """All versions are listed only once. From then on, just the next number is looked for."""
+        known = self._known or self.versions()[-1:]
+        while known and (later := self._completed(f"{known[0].number + 1:010d}")):
+            known = later
+        self._known = known
+        return known[0] if known else None
 
-    def require_versions(self) -> list[Version]:
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        return versions
+    def next_number(self) -> int:
+        newest = self.newest()
+        return newest.number + 1 if newest else 0
+
+    def holds(self, batch: int | None) -> bool:
+        """Whether this stream batch has been stored."""
+        newest = self.newest()
+        return batch is not None and newest is not None and batch <= newest.batch
 
     def latest(self) -> str:
         """The folder of the newest version."""
-        return self.require_versions()[-1].folder
+        newest = self.newest()
+        if newest is None:
+            raise FileNotFoundError(f"nothing has been stored at {self.path}")
+        return newest.folder
 
-    def add(
-        self, write: Callable[[str], object], number: int | None = None, is_partial: bool = False
-    ) -> None:
-        """Have `write` fill a new folder, unless the version `number` is already complete."""
-        last = self.last_number()
-        number = last + 1 if number is None else number
-        if number > last:
-            kind = "partial" if is_partial else "full"
-            folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-            write(folder)
-            filesystem.create_marker(self.spark, f"{folder}/{_MARKER}")
+    def folders(self) -> list[str]:
+        """The folders of all versions, of which there must be one."""
+        return [version.folder for version in self.versions()] or [self.latest()]
+
+    def is_complete(self, folder: str) -> bool:
+        return filesystem.exists(self.spark, f"{folder}/{_MARKER}")
+
+    def relative(self, folder: str) -> str:
+        """A version's folder as seen from `path`, which stays true if the whole table is copied."""
+        return "/".join(folder.split("/")[-2:])
+
+    def add(self, write: Callable[[str], object], batch: int | None = None) -> None:
+        """Have `write` fill a new folder, unless the stream `batch` is already stored."""
+        if self.holds(batch):
+            return
+        last = self.newest() or Version(-1, -1, self.path)
+        attempt = f"{uuid.uuid4().hex[:8]}_{last.batch if batch is None else batch}"
+        folder = f"{self.path}/{last.number + 1:010d}/{attempt}"
+        write(folder)
+        filesystem.create_marker(self.spark, f"{folder}/{_MARKER}")
+
+    def _completed(self, numbers: str) -> list[Version]:
+        found = {}
+        for marker in filesystem.glob(self.spark, f"{self.path}/{numbers}/*/{_MARKER}"):
+            folder = marker.removesuffix(f"/{_MARKER}")
+            number, attempt = self.relative(folder).split("/")
+            found.setdefault(number, Version(int(number), int(attempt.partition("_")[2]), folder))
+        return list(found.values())
 
 
 class SnapshotTable(VersionedFolder):
     """A table that every write replaces whole."""
 
-    def write(self, rows: DataFrame, number: int | None = None) -> None:
-        self.add(rows.write.parquet, number)
+    def write(self, rows: DataFrame, batch: int | None = None) -> None:
+        self.add(rows.write.parquet, batch)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.latest())
@@ -86,100 +106,8 @@ class SnapshotTable(VersionedFolder):
 class AppendTable(VersionedFolder):
     """A table to which every write adds rows."""
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        self.add(rows.write.parquet, number, is_partial=True)
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        self.add(rows.write.parquet, batch)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(*(version.folder for version in self.require_versions()))
-
-
-class KeyedTable(VersionedFolder):
-    """A table with one row per key, to which a merge writes only the rows that changed.
-
-    Reading applies the changes to the last full version. So that this stays cheap, every
-    `rewrite_every`-th merge writes a full version again. Files are clustered by the first
-    `clustered_keys` keys, so a small merge reads little of them.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        rewrite_every: int = 16,
-        clustered_keys: int = 1,
-    ) -> None:
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.rewrite_every = rewrite_every
-        self.clustering = Clustering(self.keys[:clustered_keys])
-
-    def read(self, where: str = "true") -> DataFrame:
-        """The rows, narrowed on request by a filter from `clustering.around`."""
-        return self.read_with_status(where).drop("merge_status")
-
-    def read_with_status(self, where: str = "true") -> DataFrame:
-        """The rows, with `merge_status` telling what the last merge did to each."""
-        folders = [version.folder for version in self._live_versions()]
-        reader = self.spark.read.schema(self.spark.read.parquet(folders[0]).schema)
-        full, *changes = (reader.parquet(folder).where(where).drop(CLUSTER) for folder in folders)
-        return self._apply(full, changes)
-
-    def merge(
-        self, rows: DataFrame, number: int | None = None, replacing: DataFrame | None = None
-    ) -> None:
-        """Insert the rows with new keys and update those whose values differ.
-
-        `replacing` names, by at least the clustered keys, the part of the table for which `rows` is
-        the whole truth: stored rows in that part that `rows` lacks are deleted.
-        """
-        last = self.last_number()
-        if number is not None and number <= last:
-            return
-        is_partial = last >= 0 and len(self._live_versions()) < self.rewrite_every
-        if last < 0:
-            rows = rows.withColumn("merge_status", F.lit("inserted"))
-        else:
-            rows = checkpoint(rows) if replacing is None else rows
-            near = self.read(self.clustering.around(rows if replacing is None else replacing))
-            changes = self._differences(near, rows, replacing)
-            rows = changes if is_partial else self._apply(self.read(), [changes])
-        self.add(partial(self.clustering.write, rows), number, is_partial)
-
-    def _live_versions(self) -> list[Version]:
-        versions = self.require_versions()
-        last_full = max(version.number for version in versions if not version.is_partial)
-        return [version for version in versions if version.number >= last_full]
-
-    def _differences(
-        self, stored: DataFrame, rows: DataFrame, replacing: DataFrame | None
-    ) -> DataFrame:
-        values = f"struct({', '.join(c for c in stored.columns if c not in self.keys)})"
-        if replacing is not None:
-            stored = stored.join(replacing, replacing.columns, "left_semi")
-        compared = rows.selectExpr(*self.keys, f"{values} AS new").join(
-            stored.selectExpr(*self.keys, f"{values} AS old"),
-            self.keys,
-            "left" if replacing is None else "full",
-        )
-        status = "if(old IS NULL, 'inserted', if(new IS NULL, 'deleted', 'updated'))"
-        return compared.where("new IS DISTINCT FROM old").selectExpr(
-            *self.keys, "new.*", f"{status} AS merge_status"
-        )
-
-    def _apply(self, full: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        """Overlay changes, oldest first. While they fit a broadcast, `full` is not shuffled."""
-        if not changes:
-            return full
-        aged = (change.withColumn("age", F.lit(age)) for age, change in enumerate(changes[::-1]))
-        newest = materialize(
-            reduce(DataFrame.unionByName, aged)
-            .withColumn("newest", F.min("age").over(Window.partitionBy(self.keys)))
-            .where("age = newest")
-            .withColumn("is_deleted", F.expr("merge_status = 'deleted'"))
-            .withColumn("merge_status", F.expr("if(age = 0, merge_status, 'unchanged')"))
-        )
-        untouched = full.join(newest.lookup, self.keys, "left_anti")
-        return untouched.withColumn("merge_status", F.lit("unchanged")).unionByName(
-            newest.frame.where("NOT is_deleted").drop("age", "newest", "is_deleted")
-        )
+        return self.spark.read.parquet(*self.folders())

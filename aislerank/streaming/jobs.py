@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aislerank.execution import Measured, configured
+from aislerank.execution import Measured, checkpoint, configured
 from aislerank.operators.cohorts import daily_activity
 from aislerank.operators.popularity import Popularity, product_activity
 from aislerank.operators.prices import price_scores
@@ -63,12 +63,17 @@ def track_product_scores(
 def track_cohort_activity(
     events: DataFrame, members: Measured, store: DailyActivityStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep daily totals per cohort as plausible events arrive."""
+    """Keep daily totals per cohort as plausible events arrive.
 
-    def add(batch: DataFrame, number: int) -> None:
-        store.add(daily_activity(batch, members), number)
+    The stream is joined to the static members and summed in stream state, which holds one row per
+    cohort and day. Only the totals that a batch changed are merged into the store.
+    """
+
+    def merge(changed: DataFrame, number: int) -> None:
+        # Stream state advances only if a batch is computed, even one that the store already has.
+        store.table.merge(checkpoint(changed), number)
 
-    return _start(events, add, store.path, interval)
+    return _start(daily_activity(events, members), merge, store.path, interval, "update")
 
 
 def serve_targets(
