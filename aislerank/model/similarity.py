@@ -1,12 +1,14 @@
-"""Products that a model sees as alike, for recommending from a product page."""
+"""Products that a model sees as alike, to recommend from a product page or to explain a list."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aislerank.execution import checkpoint
+from aislerank.execution import checkpoint, materialize
 from aislerank.model.factor_model import FactorModel
 from aislerank.model.ranking import Ranker, ranked_rows
+from aislerank.operators.skew import salted_join
 from aislerank.settings import LIST_LENGTH
 
 # Cosines that agree to this many places tie, so rounding noise cannot order parallel vectors.
@@ -19,13 +21,7 @@ def similar_products(products: DataFrame, length: int = LIST_LENGTH) -> DataFram
     Ties go to the lower id. A product whose factors are all zero has no direction, so it gets no
     list and is on none.
     """
-    unit = checkpoint(
-        products.selectExpr("*", "array_max(transform(features, x -> abs(x))) AS peak")
-        .where("peak > 0")
-        .selectExpr("product_id", "transform(features, x -> x / peak) AS scaled")
-        .selectExpr("*", "sqrt(aggregate(scaled, 0D, (total, x) -> total + x * x)) AS norm")
-        .selectExpr("product_id", "0D AS bias", "transform(scaled, x -> x / norm) AS features")
-    )
+    unit = checkpoint(_unit_vectors(products))
     model = FactorModel(0.0, unit.toDF("viewed", "bias", "features"), unit)
     itself = unit.selectExpr("product_id AS viewed", "product_id")
     lists = Ranker(model).top_k_unseen(model.subjects, itself, length, _DECIMALS)
@@ -35,3 +31,54 @@ def similar_products(products: DataFrame, length: int = LIST_LENGTH) -> DataFram
         "product_id AS similar_product_id",
         "prediction AS similarity",
     )
+
+
+def explain_lists(ranked: DataFrame, seen: DataFrame, products: DataFrame) -> DataFrame:
+    """Give each `user_id`, `list_rank` and `product_id` the user's closest `seen` product.
+
+    A user's history is their distinct seen products that have a direction, and `history_count` its
+    size. `because_product_id` has the highest cosine, its `similarity`; ties go to the lower id.
+    Both are null without a history, or if the listed product has no direction. Many users share a
+    pair of products, so each pair's cosine is computed once and no vector travels with a user.
+    """
+    unit = materialize(_unit_vectors(products).drop("bias"))
+    listed = checkpoint(ranked.select("user_id", "list_rank", "product_id"))
+    reasons = unit.narrowed(unit.frame.toDF("because_product_id", "because"))
+    history = seen.selectExpr("user_id", "product_id AS because_product_id").distinct()
+    candidates = checkpoint(listed.join(history, "user_id"))
+
+    pair = ["product_id", "because_product_id"]
+    dot = "aggregate(zip_with(features, because, (p, q) -> p * q), 0D, (sum, term) -> sum + term)"
+    cosines = materialize(
+        candidates.select(pair)
+        .distinct()
+        .join(reasons.lookup, "because_product_id")
+        .join(unit.lookup, "product_id", "left")
+        .selectExpr(*pair, f"{dot} AS similarity")
+    )
+    offer = f"struct(-round(similarity, {_DECIMALS}) + 0D, because_product_id, similarity)"
+    closest = (
+        salted_join(candidates, cosines, pair, "inner")
+        .groupBy("user_id", "list_rank")
+        .agg(
+            F.expr("count(1) AS history_count"),
+            F.expr(f"min({offer}) FILTER (WHERE similarity IS NOT NULL) AS best"),
+        )
+    )
+    return listed.join(closest, ["user_id", "list_rank"], "left").selectExpr(
+        *listed.columns,
+        "coalesce(history_count, 0) AS history_count",
+        "best.because_product_id",
+        "best.similarity",
+    )
+
+
+def _unit_vectors(products: DataFrame) -> DataFrame:
+    """The products that have a direction, with `features` of length one and no bias."""
+    return (
+        products.selectExpr("*", "array_max(transform(features, x -> abs(x))) AS peak")
+        .where("peak > 0")
+        .selectExpr("product_id", "transform(features, x -> x / peak) AS scaled")
+        .selectExpr("*", "sqrt(aggregate(scaled, 0D, (total, x) -> total + x * x)) AS norm")
+        .selectExpr("product_id", "0D AS bias", "transform(scaled, x -> x / norm) AS features")
+    )

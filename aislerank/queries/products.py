@@ -1,10 +1,10 @@
-"""Prices, popularity and the product score made from the two."""
+"""Prices, popularity, the product score made from the two, and lists that need no model."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislerank.operators import baseline, prices
+from aislerank.operators import baseline, baskets, prices
 from aislerank.operators.attribution import converted_pairs
 from aislerank.operators.popularity import Popularity, product_activity
 from aislerank.plans.features import Shop
@@ -62,3 +62,8 @@ def best_scored_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.from_folder(spark, data_dir)
     scores = shop.user_features.scores().frame
     return baseline.best_scored_unseen(shop.targets, scores, converted_pairs(shop.events))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the five others that most of its buyers also bought, for cross-selling."""
+    return baskets.bought_together(Shop.from_folder(spark, data_dir).purchases)

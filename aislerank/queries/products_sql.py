@@ -93,3 +93,19 @@ FROM (SELECT * FROM (SELECT DISTINCT user_id FROM target_users WHERE user_id IS
 ANTI JOIN ({CONVERTED_PAIRS}) USING (user_id, product_id)
 QUALIFY list_rank <= 5
 """
+
+BOUGHT_TOGETHER = """
+WITH bought AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS buyers
+    FROM (SELECT DISTINCT user_id, product_id FROM purchase_log
+          WHERE measure < 10 AND user_id IS NOT NULL AND product_id IS NOT NULL)
+)
+SELECT a.product_id,
+       row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id)::INTEGER
+           AS list_rank,
+       b.product_id AS partner_id, count(*) AS shared_buyers, a.buyers, b.buyers AS partner_buyers,
+       count(*) * (SELECT count(DISTINCT user_id) FROM bought) / (a.buyers * b.buyers) AS lift
+FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.product_id <> b.product_id
+GROUP BY a.product_id, b.product_id, a.buyers, b.buyers
+QUALIFY list_rank <= 5
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislerank.execution import map_in_parallel, scratch_path
+from aislerank.execution import checkpoint, map_in_parallel, scratch_path
 from aislerank.model import ranking, shortlist, similarity
 from aislerank.model.factor_model import FactorModel
 from aislerank.operators.attribution import converted_pairs
@@ -53,6 +53,15 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("tier", map_in_parallel(spark, similarity.similar_products, by_tier))
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each row of `top_k_unseen`, the converted product that is most like the listed one."""
+    tables = TableFolder(spark, data_dir)
+    shop, model = Shop(tables), tier_ranking_model(tables, USER_TIER)
+    seen = checkpoint(converted_pairs(shop.events))
+    ranked = ranking.ranked_rows(ranking.top_k_unseen(model.for_subjects(shop.targets), seen))
+    return similarity.explain_lists(ranked, seen, model.products)
+
+
 def collect_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of every cohort in the two saved cohort models."""
     tables = TableFolder(spark, data_dir)

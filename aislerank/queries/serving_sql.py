@@ -100,3 +100,21 @@ FROM (SELECT tier, u.product_id, p.product_id AS similar_product_id,
       FROM used u JOIN used p USING (tier) WHERE u.product_id <> p.product_id)
 QUALIFY list_rank <= 5
 """
+
+EXPLAINED_LISTS = f"""
+WITH used AS (
+    SELECT *, sqrt(list_dot_product(features, features)) AS norm FROM product_factors
+    WHERE tier = 'user' AND norm > 0
+), offers AS (
+    SELECT t.user_id, list_rank, t.product_id, u.product_id AS bought,
+           {DOT} / (u.norm * p.norm) AS similarity
+    FROM ({TOP_UNSEEN}) t
+    LEFT JOIN used p USING (product_id)
+    LEFT JOIN (FROM ({CONVERTED_PAIRS}) JOIN used USING (product_id)) u ON u.user_id = t.user_id
+)
+SELECT user_id, list_rank, product_id, count(bought) OVER place AS history_count,
+       if(similarity IS NULL, NULL, bought) AS because_product_id, similarity
+FROM offers
+WINDOW place AS (PARTITION BY user_id, list_rank)
+QUALIFY row_number() OVER (place ORDER BY round(similarity, 9) DESC, bought) = 1
+"""

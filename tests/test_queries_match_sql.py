@@ -52,6 +52,7 @@ STATED_IN_SQL = {
     products.product_scores: products_sql.PRODUCT_SCORES,
     products.cohort_product_scores: products_sql.COHORT_PRODUCT_SCORES,
     products.best_scored_unseen: products_sql.BEST_SCORED_UNSEEN,
+    products.bought_together: products_sql.BOUGHT_TOGETHER,
     conversions.attribute_clicks: conversions_sql.ATTRIBUTED_CLICKS,
     conversions.collapse_conversions: conversions_sql.CONVERSIONS,
     conversions.conversion_funnel: conversions_sql.CONVERSION_FUNNEL,
@@ -79,6 +80,7 @@ STATED_IN_SQL = {
     serving.top_k_unseen: serving_sql.TOP_UNSEEN,
     serving.top_k_with_biases: serving_sql.TOP_UNSEEN_WITH_BIASES,
     serving.similar_products: serving_sql.NEAREST_PRODUCTS,
+    serving.explain_recommendations: serving_sql.EXPLAINED_LISTS,
     serving.collect_ranked: serving_sql.COHORT_LISTS,
     serving.fan_out_cohorts: serving_sql.COHORT_SERVED_TARGETS,
     serving.merge_tiers: serving_sql.SERVING_TABLE,
