@@ -4,83 +4,77 @@ Every context word has a restaurant, whose customers are the words that follow i
 tables sends one customer to the unigram restaurant, the parent that all contexts share, which in
 turn draws evenly from the vocabulary and one unknown word.
 
-A Gibbs sweep is two Spark jobs over the `Grid`: the cells seat the bigrams, and the stripes add up
-their tables and seat the parent. Predictions are averaged over the seatings of the last sweeps.
+The model is a table of bigrams and a table of words. A Gibbs sweep joins each repeated bigram to
+its two words, draws its tables, sums those by word and seats the parent. Whatever was seen once has
+one table in every seating and needs no draw. Predictions are averaged over the last sweeps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched, product
+from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.execution import checkpoint, configured, materialize
-from aislerank.llm.batches import sorted_groups
-from aislerank.llm.bigram_grid import Cell, Grid, pack, pair_keys, split_keys, unpack, unpack_keys
-from aislerank.llm.seating import draw_tables, opening_weights
+from aislerank.execution import ScratchTable, checkpoint_columnar, in_session, side_session
+from aislerank.llm.bigrams import PAIR, WordCodes, bigram_rows, is_common, join_words, look_up_words
+from aislerank.llm.seating import RowRandom, draw_tables, opening_weights
 
 # At this discount the weight of a restaurant's empty tables has a known law, the inverse Gaussian,
-# so the parent's distribution can be drawn outright and handed to all cells.
+# so the parent's distribution can be drawn outright and handed to all bigrams.
 _PARENT_DISCOUNT = 0.5
 
 # What the unigram baseline adds to every count.
 _BASE_SMOOTHING = 0.5
 
-# Stands in for a null id inside the parcels.
-_NULL_ID = -(2**63)
+# A bigram is hot when it makes up over one in this many tokens, so fewer than this are broadcast.
+_HOT_BIGRAMS = 2_000_000
 
-# Each job's result is checkpointed, so its shuffle files need not outlive it.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Arrow batches that are seated together, which shares the work on the seating weights.
+_BATCHES_PER_DRAW = 32
 
-_SEATED = "cell bigint, tables binary, by_context binary, by_word binary"
-_SUMS = "stripe bigint, name string, values binary"
-_PARENT = (
-    "stripe bigint, tables binary, seated binary, openings binary, weights binary,"
-    " n_customers bigint, n_tables bigint, weight double"
-)
-_SCORE_RECORD = np.dtype(
-    [("doc_id", "i8"), ("n_tokens", "i8"), ("n_known", "i8"), ("base_score", "f8"), ("score", "f8")]
-)
-
-# One array per name, with an entry for each word of a stripe.
-Totals = dict[str, np.ndarray]
+_SUMS = "n_tokens", "n_known", "base_score", "score"
 
 
 @dataclass(frozen=True)
 class PitmanYorSettings:
-    """The prior of the context restaurants, the length of the chain, and the size of a cell.
+    """The prior of the context restaurants, and the length and accuracy of the chain.
+
+    `strength` also holds for the parent. After `burn_in` sweeps, `samples` more are kept. Dishes
+    with up to `exact_customers` are seated by the exact Gibbs draw, and larger ones by a draw with
+    the same mean and variance. With None all draws are exact, which takes time in the square of the
+    largest count.
 
-    `strength` also holds for the parent. After `burn_in` sweeps, `samples` more are kept.
+    The rest affects only the work: the `common_words` of `sample_documents` texts are broadcast,
+    and a task gets the bigrams of at most about `task_bytes` of text.
     """
 
     discount: float = 0.8
     strength: float = 10.0
     burn_in: int = 4
     samples: int = 3
+    exact_customers: int | None = 256
     seed: int = 0
-    cell_tokens: int = 2_000_000
+    common_words: int = 1 << 17
+    sample_documents: int = 10_000
+    task_bytes: int = 32 << 20
 
     def __post_init__(self) -> None:
-        if not 0 < self.discount < 1 or min(self.strength, self.samples, self.cell_tokens) <= 0:
+        sizes = self.strength, self.samples, self.task_bytes, self.exact_customers
+        if not 0 < self.discount < 1 or any(size is not None and size <= 0 for size in sizes):
             raise ValueError(f"discount must be a fraction, and sizes positive: {self}")
 
 
-@dataclass(frozen=True)
-class Seating:
-    """One state of the chain.
-
-    `cells` has the `tables` of each repeated bigram. `stripes` has, per word, the `tables` of its
-    restaurant and its discounted customers in the parent (`seated`), and the auxiliary `openings`
-    and `weights` for the next sweep. The numbers are the parent's totals.
-    """
+class Parent(NamedTuple):
+    """The unigram restaurant's totals in one seating, and those of the weights drawn from it."""
 
-    cells: DataFrame
-    stripes: DataFrame
     customers: int
     tables: int
     weight: float
@@ -88,10 +82,21 @@ class Seating:
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    grid: Grid
-    bigrams: DataFrame
-    seatings: list[Seating]
+    """What scoring needs, for a corpus of so many `tokens` and distinct `types`.
+
+    `bigrams` has each `context` and `word` with `direct`, its mean discounted count. `words` has
+    each `code` with its `count` and, for the n-th of the `parents`, the `tables_n` of its own
+    restaurant and `seated_n`, its discounted customers in the parent.
+    """
+
     settings: PitmanYorSettings
+    codes: WordCodes
+    tasks: int
+    tokens: int
+    types: int
+    bigrams: DataFrame
+    words: DataFrame
+    parents: list[Parent]
 
 
 def fit_language_model(
@@ -100,215 +105,256 @@ def fit_language_model(
     """Learn from every token of `text`; no word or bigram is pruned.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text.
-    A null text is empty and repeated rows count each time. The draws are seeded by cell and
-    stripe, so the model does not depend on how the rows are partitioned.
-    """
-    with configured(documents.sparkSession, _RELEASE_SHUFFLES):
-        grid = Grid.over(documents, settings.cell_tokens)
-        bigrams = checkpoint(grid.count_bigrams(documents))
-        lone = grid.visit({"singles": bigrams.select("cell", "singles")}, _seat_singles, _SEATED)
-        fixed = checkpoint(_per_stripe(grid, _table_sums(grid, lone), _as_sums, _SUMS))
-        fixed = fixed.union(grid.stripes.select("stripe", F.lit("counts"), "counts"))
-        chain: list[Seating] = []
-        for sweep in range(1 + settings.burn_in + settings.samples):
-            previous = chain[-1] if chain else None
-            chain = [*chain, _sweep(grid, bigrams, fixed, previous, sweep, settings)]
-            chain = chain[-settings.samples :]
-    return PitmanYorModel(grid, bigrams, chain, settings)
-
+    The draws are seeded by word and bigram, so the model does not depend on how rows are laid out.
 
-def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
-    """Per `doc_id`: `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
-
-    `score` is the log10 probability of the whole text, and `base_score` the same under unigram
-    counts with one half added. Known tokens were seen in training; all others count as the one
-    unknown word, which is all that a model of an empty corpus has.
-
-    A null or empty text is its end token alone. Rows with the same or a null id are scored as one
-    document. An empty table gives an empty result, and other columns are ignored.
+    A null text is empty, texts of any length count whole, and repeated rows count each time. An
+    empty table gives a model that knows no word. Other columns are ignored.
     """
-    grid, settings = model.grid, model.settings
-    inputs = {
-        "bigrams": model.bigrams,
-        "context counts": grid.across(grid.stripes, "counts"),
-        "word counts": grid.down(grid.stripes, "counts"),
-    }
-    for n, seating in enumerate(model.seatings):
-        inputs[f"bigram tables {n}"] = seating.cells.select("cell", "tables")
-        inputs[f"context tables {n}"] = grid.across(seating.stripes, "tables")
-        inputs[f"parent {n}"] = grid.down(seating.stripes, "seated")
-    totals = [(seating.customers, seating.tables) for seating in model.seatings]
-    work = partial(_score_cell, settings, grid.tokens, grid.types, totals)
-
-    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID)).alias("doc_id")
-    return (
-        grid.sums_by_document(documents.select(doc_id, "text"), inputs, work, _SCORE_RECORD)
-        .withColumn("doc_id", F.nullif("doc_id", F.lit(_NULL_ID)))
-        .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
-    )
-
-
-def _sweep(
-    grid: Grid,
-    bigrams: DataFrame,
-    fixed: DataFrame,
-    previous: Seating | None,
-    number: int,
-    settings: PitmanYorSettings,
-) -> Seating:
-    """Seat the repeated bigrams given the previous sweep's weights, and then the parent."""
-    seed = (settings.seed, number)
-    inputs = {"repeats": bigrams.select("cell", "repeats", "counts")}
-    if previous is not None:
-        inputs["openings"] = grid.across(previous.stripes, "openings")
-        inputs["weights"] = grid.down(previous.stripes, "weights")
-    seat = partial(_seat_repeats, settings, seed, previous and previous.weight)
-    cells = checkpoint(grid.visit(inputs, seat, _SEATED))
-
-    tables = grid.types if previous is None else previous.tables
-    random = np.random.default_rng([*seed, 0])
-    rate = opening_weights(tables, _PARENT_DISCOUNT, settings.strength, random) / (grid.types + 1)
-    sums = _table_sums(grid, cells).union(fixed)
-    parent = materialize(
-        _per_stripe(grid, sums, partial(_seat_parent, settings, seed, rate), _PARENT),
-        customers="sum(n_customers)",
-        tables="sum(n_tables)",
-        weight="double(sum(cast(weight AS decimal(28, 9))))",
+    (text_bytes,) = documents.agg(F.sum(F.octet_length("text"))).first()
+    tasks = 1 + (text_bytes or 0) // settings.task_bytes
+    texts = in_session(_join_session(documents.sparkSession, tasks), documents.select("text"))
+    codes = WordCodes.from_sample(texts, settings.common_words, settings.sample_documents)
+    tokens = bigram_rows(texts.select(codes.encode("text").alias("codes")))
+    bigrams = checkpoint_columnar(tokens.groupBy(PAIR).count())
+
+    chain = _Chain(bigrams, codes, settings)
+    for sweep in range(1, 1 + settings.burn_in + settings.samples):
+        chain.sweep(sweep, keep=sweep > settings.burn_in)
+    singles = bigrams.where("count = 1").select(*PAIR, F.lit(1 - settings.discount).alias("direct"))
+    direct = F.col("count") - settings.discount * F.col("kept_tables") / settings.samples
+    return PitmanYorModel(
+        settings,
+        codes,
+        tasks,
+        chain.tokens,
+        chain.types,
+        singles.union(chain.repeats.frame.select(*PAIR, direct)),
+        chain.finish(),
+        [seating.parent for seating in chain.kept],
     )
-    totals = (parent.metrics[name] for name in ("customers", "tables", "weight"))
-    return Seating(cells, parent.frame, *totals)
 
 
-def _table_sums(grid: Grid, seated: DataFrame) -> DataFrame:
-    """Each cell's tables by context and by word, addressed to the stripes of its row and column."""
-    return seated.selectExpr(
-        f"stack(2, cell div {grid.side}, 'by_context', by_context,"
-        f" cell % {grid.side}, 'by_word', by_word) AS (stripe, name, values)"
-    )
-
-
-def _per_stripe(
-    grid: Grid, sums: DataFrame, finish: Callable[[int, Totals], list[dict]], columns: str
-) -> DataFrame:
-    """Add up the arrays of each name as they stream in, and let `finish` make a stripe's rows."""
+def _join_session(spark: SparkSession, tasks: int) -> SparkSession:
+    """Settings for a long series of large jobs, each of which stores its result.
 
+    Hash joins hold a partition of the model in memory, so partitions are not merged.
+    """
+    partitions = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.parquet.compression.codec": "zstd",
+    }
+    return side_session(spark, settings)
+
+
+def _stored(frame: DataFrame, *totals: str) -> tuple[ScratchTable, list]:
+    """Store a frame, and sum some expressions over it on the way."""
+    sums = (F.expr(f"coalesce(sum({total}), 0) AS sum_{n}") for n, total in enumerate(totals))
+    observation = Observation()
+    table = ScratchTable(frame.observe(observation, *sums))
+    return table, [observation.get[f"sum_{n}"] for n in range(len(totals))]
+
+
+def _by_word(bigrams: DataFrame, count: str, tables: str) -> DataFrame:
+    """Two rows per bigram: its tables stand in one word's restaurant and serve the other."""
+    columns = "code, count, tables, customers"
+    both = f"stack(2, context, 0L, {tables}, 0L, word, {count}, 0L, {tables}) AS ({columns})"
+    return bigrams.selectExpr(both)
+
+
+def _summed(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.drop(key).columns))
+
+
+class _Seating(NamedTuple):
+    """Each repeated word's `tables` and `seated`, and its `opening` and `weight` for the next."""
+
+    words: ScratchTable
+    parent: Parent
+
+
+class _Chain:
+    """The Gibbs sampler, which starts from the table counts that grow under the prior."""
+
+    def __init__(self, bigrams: DataFrame, codes: WordCodes, settings: PitmanYorSettings) -> None:
+        self.codes, self.settings = codes, settings
+        singles = _summed(_by_word(bigrams, "count", "bigint(count = 1)"), "code")
+        self.vocabulary, totals = _stored(singles, "count", "1", "int(count = 1)")
+        self.tokens, self.types, self.lone_words = totals
+        self.repeats = ScratchTable(bigrams.where("count > 1").selectExpr("*", "0L AS kept_tables"))
+        start = F.round(F.pow("count", settings.discount)).cast("bigint")
+        self.current = self._seat_words(self.repeats.frame.withColumn("tables", start), 0)
+        self.kept: list[_Seating] = []
+
+    def sweep(self, number: int, keep: bool) -> None:
+        """Seat the repeated bigrams given the current weights, and then the parent."""
+        words, parent = previous = self.current
+        openings = words.frame.selectExpr("code AS context", "opening")
+        weights = words.frame.selectExpr("code AS word", "weight")
+        rate = (F.col("opening") * F.col("weight") / parent.weight).alias("rate")
+        rated = look_up_words(look_up_words(self.repeats.frame, openings), weights)
+        seated = _drawn(
+            rated.select(*PAIR, "count", "kept_tables", rate),
+            partial(_seat_bigrams, self.settings, self.codes, number),
+            "context bigint, word bigint, count bigint, kept_tables bigint, tables bigint",
+        )
+        if keep:
+            updated = ScratchTable(seated.withColumn("kept_tables", F.expr("kept_tables + tables")))
+            self.repeats.free()
+            self.repeats, seated = updated, updated.frame
+        self.current = self._seat_words(seated, number)
+        if previous not in self.kept:
+            words.free()
+        if keep:
+            self.kept.append(self.current)
+
+    def _seat_words(self, seated: DataFrame, number: int) -> _Seating:
+        settings, lone = self.settings, self.lone_words
+        random = RowRandom(settings.seed, number)
+        tables = np.array([self.current.parent.tables if number else self.types])
+        (opening,) = opening_weights(tables, _PARENT_DISCOUNT, settings.strength, random)
+        rate = opening / (self.types + 1)
+        rows = _by_word(seated, "0L", "tables").union(self.vocabulary.frame.where("count > 1"))
+        drawn = _drawn(
+            _summed(rows, "code").drop("count"),
+            partial(_seat_parent, settings, self.codes, number, rate),
+            "code bigint, tables bigint, customers bigint, parent_tables bigint, opening double,"
+            " weight double",
+        )
+        # A sum of decimals does not depend on the order of its terms.
+        totals = "customers", "parent_tables", "cast(weight AS decimal(28, 9))"
+        words, (customers, tables, weight) = _stored(drawn, *totals)
+        # The weights of the words seen once and of the unknown word are needed only as a sum.
+        seated_alone = np.array([lone * (1 - _PARENT_DISCOUNT)])
+        (rest,) = _parent_weights(seated_alone, rate * (lone + 1), random)
+        return _Seating(words, Parent(customers + lone, tables + lone, float(weight) + float(rest)))
+
+    def finish(self) -> DataFrame:
+        """The `words` of the model. The tables that they were made from are freed."""
+        words, lone = self.vocabulary.frame.select("code", "count"), {}
+        seated = F.col("customers") - _PARENT_DISCOUNT * F.col("parent_tables")
+        for n, seating in enumerate(self.kept):
+            facts = seating.words.frame.select("code", "tables", seated)
+            words = words.join(facts.toDF("code", f"tables_{n}", f"seated_{n}"), "code", "left")
+            lone |= {f"tables_{n}": 1, f"seated_{n}": 1 - _PARENT_DISCOUNT}
+        words = checkpoint_columnar(words.fillna(lone))
+        for table in (self.vocabulary, *(seating.words for seating in self.kept)):
+            table.free()
+        return words
+
+
+def _drawn(rows: DataFrame, draw: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, "stripe"):
-            totals: Totals = {}
-            for row in (row for batch in group for row in batch.to_pylist()):
-                values = unpack(row["values"])
-                total = _padded(totals.get(row["name"], values[:0]), len(values))
-                total[: len(values)] += values
-                totals[row["name"]] = total
-            yield pa.RecordBatch.from_pylist(finish(row["stripe"], totals))
-
-    by_stripe = sums.repartitionById(grid.side, F.col("stripe").cast("int"))
-    return by_stripe.sortWithinPartitions("stripe").mapInArrow(run, columns)
-
-
-def _padded(values: np.ndarray, length: int) -> np.ndarray:
-    return np.pad(values, (0, max(0, length - len(values))))
-
-
-def _as_sums(stripe: int, totals: Totals) -> list[dict]:
-    return [{"stripe": stripe, "name": name, "values": pack(sums)} for name, sums in totals.items()]
-
-
-def _seat_singles(cell: Cell) -> Iterator[pa.RecordBatch]:
-    """A bigram that was seen once has one table in every seating."""
-    contexts, words = split_keys(unpack_keys(*cell.inputs["singles"]))
-    yield _seated(cell, contexts, words, np.ones_like(words))
+        for some in batched(batches, _BATCHES_PER_DRAW):
+            yield from draw(pa.Table.from_batches(some)).to_batches()
 
+    return rows.mapInArrow(run, columns)
 
-def _seat_repeats(
-    settings: PitmanYorSettings, seed: tuple, total_weight: float | None, cell: Cell
-) -> Iterator[pa.RecordBatch]:
-    """Draw a cell's tables. The chain starts from the count at which they grow under the prior."""
-    pairs, counts = cell.inputs["repeats"]
-    (contexts, words), customers = split_keys(unpack_keys(pairs)), unpack(counts)
-    if total_weight is None:
-        tables = np.round(customers**settings.discount).astype(np.int64)
-    else:
-        openings = unpack(*cell.inputs["openings"], np.float32)[contexts].astype(float)
-        rates = openings * unpack(*cell.inputs["weights"], np.float32)[words] / total_weight
-        random = np.random.default_rng([*seed, 1, cell.number])
-        tables = draw_tables(customers, rates, settings.discount, random)
-    yield _seated(cell, contexts, words, tables)
 
-
-def _seated(
-    cell: Cell, contexts: np.ndarray, words: np.ndarray, tables: np.ndarray
-) -> pa.RecordBatch:
-    by_context, by_word = (np.bincount(side, tables).astype(np.int64) for side in (contexts, words))
-    arrays = {"tables": tables, "by_context": by_context, "by_word": by_word}
-    return pa.record_batch({"cell": [cell.number], **{k: [pack(v)] for k, v in arrays.items()}})
+def _seat_bigrams(
+    settings: PitmanYorSettings, codes: WordCodes, sweep: int, bigrams: pa.Table
+) -> pa.Table:
+    random = RowRandom(settings.seed, sweep, *(codes.hashes(bigrams[name]) for name in PAIR))
+    customers, rates = bigrams["count"].to_numpy(), bigrams["rate"].to_numpy()
+    tables = draw_tables(customers, rates, settings.discount, random, settings.exact_customers)
+    return bigrams.drop_columns("rate").append_column("tables", pa.array(tables))
 
 
 def _seat_parent(
-    settings: PitmanYorSettings, seed: tuple, rate: float, stripe: int, totals: Totals
-) -> list[dict]:
-    """Seat one stripe of the parent, and draw the weights that the cells condition on next."""
-    random, counts = np.random.default_rng([*seed, 2, stripe]), totals["counts"]
-    context_tables, customers = (_padded(totals[n], len(counts)) for n in ("by_context", "by_word"))
-    tables = draw_tables(customers, np.full(len(counts), rate), _PARENT_DISCOUNT, random)
-    seated = customers - _PARENT_DISCOUNT * tables
-    weights = random.gamma(seated) + random.wald(rate, 2 * rate**2, len(counts))
-    # Every stripe lists the unknown word, but it must weigh in only once.
-    weights[-1] *= stripe == 0
-    # Only words that occur more than once, which come first, can be part of a repeated bigram.
-    repeated = slice(np.count_nonzero(counts > 1))
+    settings: PitmanYorSettings, codes: WordCodes, sweep: int, rate: float, words: pa.Table
+) -> pa.Table:
+    """Seat some words in the parent, and draw the weights that bigrams condition on next."""
+    random = RowRandom(settings.seed, sweep, codes.hashes(words["code"]))
+    customers, rates = words["customers"].to_numpy(), np.full(len(words), rate)
+    tables = draw_tables(customers, rates, _PARENT_DISCOUNT, random, settings.exact_customers)
     prior = settings.discount, settings.strength
-    openings = opening_weights(context_tables[repeated], *prior, random)
-    row = {
-        "stripe": stripe,
-        "tables": pack(context_tables),
-        "seated": pack(seated),
-        "openings": pack(openings.astype(np.float32)),
-        "weights": pack(weights[repeated].astype(np.float32)),
-        "n_customers": int(customers.sum()),
-        "n_tables": int(tables.sum()),
-        "weight": float(weights.sum()),
+    drawn = {
+        "parent_tables": tables,
+        "opening": opening_weights(words["tables"].to_numpy(), *prior, random),
+        "weight": _parent_weights(customers - _PARENT_DISCOUNT * tables, rate, random),
     }
-    return [row]
+    return pa.table({**dict(zip(words.column_names, words.columns)), **drawn})
 
 
-def _find(keys: np.ndarray, asked: np.ndarray) -> np.ndarray:
-    """The position of each asked key among the ascending keys, or -1."""
-    positions = np.searchsorted(keys, asked)
-    return np.where(np.append(keys, -1)[positions] == asked, positions, -1)
+def _parent_weights(seated: np.ndarray, rate: float, random: RowRandom) -> np.ndarray:
+    """A dish's weight: that of its occupied tables, if any, and that of its empty ones."""
+    return random.gamma(np.maximum(seated, 1e-100)) + random.inverse_gaussian(rate, 2 * rate**2)
 
 
-def _score_cell(
-    settings: PitmanYorSettings, tokens: int, types: int, totals: list[tuple[int, int]], cell: Cell
-) -> Iterator[dict[str, np.ndarray]]:
-    """The log probabilities of a cell's tokens.
+def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
+    """Per `doc_id`: `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
+
+    `score` is the log10 probability of the whole text, and `base_score` the same under unigram
+    counts with one half added. Known tokens were seen in training; all others count as the one
+    unknown word, which is all that a model of an empty corpus has.
+
+    A null or empty text is its end token alone, and texts of any length are scored whole. Rows with
+    the same or a null id are scored as one document. An empty table gives an empty result, and
+    other columns are ignored.
+    """
+    spark = documents.sparkSession
+    texts = in_session(_join_session(spark, model.tasks), documents.select("doc_id", "text"))
+    encoded = ScratchTable(texts.select("doc_id", model.codes.encode("text").alias("codes")))
+    # The kinds are summed one after the other, so only one has shuffle files at a time.
+    sums = [
+        checkpoint_columnar(_summed(tokens.select("doc_id", *_token_scores(model)), "doc_id"))
+        for tokens in _joined_by_kind(bigram_rows(encoded.frame), model)
+    ]
+    encoded.free()
+    scores = _summed(in_session(spark, reduce(DataFrame.union, sums)), "doc_id")
+    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+
+
+def _joined_by_kind(tokens: DataFrame, model: PitmanYorModel) -> Iterator[DataFrame]:
+    """The tokens with what the model knows of their bigram and its words, in five disjoint parts.
+
+    Hot bigrams are scored where they are. The others are shuffled by bigram, and then by whichever
+    of their words is rare.
+    """
+    seatings = range(len(model.parents))
+    tables, seated = ([f"{name}_{n}" for n in seatings] for name in ("tables", "seated"))
+    contexts = model.words.selectExpr("code AS context", "count AS context_count", *tables)
+    words = model.words.selectExpr("code AS word", "count", *seated)
+
+    def with_words(rows: DataFrame, common_context: bool, common_word: bool) -> DataFrame:
+        steps = sorted([(contexts, common_context), (words, common_word)], key=lambda step: step[1])
+        return reduce(lambda joined, step: join_words(joined, *step), steps, rows)
+
+    is_hot = is_common("context") & is_common("word")
+    is_hot &= F.col("direct") > max(1, model.tokens / _HOT_BIGRAMS)
+    hot = F.broadcast(model.bigrams.where(is_hot))
+    yield with_words(tokens.join(hot, PAIR), True, True)
+    for kind in product((True, False), repeat=2):
+        of_kind = is_common("context", kind[0]) & is_common("word", kind[1])
+        rows = tokens.where(of_kind)
+        rows = rows.join(hot, PAIR, "left_anti") if all(kind) else rows
+        known = model.bigrams.where(of_kind).hint("shuffle_hash")
+        yield with_words(rows.join(known, PAIR, "left"), *kind)
+
+
+def _token_scores(model: PitmanYorModel) -> list[Column]:
+    """What one token adds to its document's sums.
 
     In one seating, P(word | context) is (customers - discount * tables + opening * P(word)) divided
     by (strength + the context's customers), where opening = strength + discount * its tables.
     """
-    discount, strength, inputs = settings.discount, settings.strength, cell.inputs
-    *keys, counts = inputs["bigrams"]
-    singles, repeats = map(unpack_keys, keys)
-    tables = np.mean([unpack(*inputs[f"bigram tables {n}"]) for n in range(len(totals))], axis=0)
-    discounted = np.append(unpack(counts) - discount * tables, 0.0)
-    context_counts, word_counts = unpack(*inputs["context counts"]), unpack(*inputs["word counts"])
-    base = np.log10((word_counts + _BASE_SMOOTHING) / (tokens + _BASE_SMOOTHING * (types + 1)))
-
-    backoffs = []
-    for n, (customers, parent_tables) in enumerate(totals):
-        unseated = (strength + _PARENT_DISCOUNT * parent_tables) / (types + 1)
-        parent = (unpack(*inputs[f"parent {n}"], np.float64) + unseated) / (strength + customers)
-        backoffs.append((strength + discount * unpack(*inputs[f"context tables {n}"]), parent))
-
-    for contexts, words, doc_ids in cell.bigrams():
-        asked, places = np.unique(pair_keys(contexts, words), return_inverse=True)
-        direct = discounted[_find(repeats, asked)] + (1 - discount) * (_find(singles, asked) >= 0)
-        backoff = sum(opening[contexts] * parent[words] for opening, parent in backoffs)
-        mass = direct[places] + backoff / len(backoffs)
-        yield {
-            "doc_id": doc_ids,
-            "n_tokens": np.ones_like(doc_ids),
-            "n_known": np.sign(word_counts[words]),
-            "base_score": base[words],
-            "score": np.log10(mass / (strength + context_counts[contexts])),
-        }
+    discount, strength, types = model.settings.discount, model.settings.strength, model.types + 1
+
+    def backoff(n: int, parent: Parent) -> Column:
+        unseated = (strength + _PARENT_DISCOUNT * parent.tables) / types
+        chance = (F.zeroifnull(f"seated_{n}") + unseated) / (strength + parent.customers)
+        return (strength + discount * F.zeroifnull(f"tables_{n}")) * chance
+
+    backoffs = [backoff(n, parent) for n, parent in enumerate(model.parents)]
+    mass = F.zeroifnull("direct") + reduce(add, backoffs) / len(backoffs)
+    base = (F.zeroifnull("count") + _BASE_SMOOTHING) / (model.tokens + _BASE_SMOOTHING * types)
+    values = (
+        F.lit(1),
+        F.isnotnull("count").cast("int"),
+        F.log10(base),
+        F.log10(mass / (strength + F.zeroifnull("context_count"))),
+    )
+    return [value.alias(name) for name, value in zip(_SUMS, values)]

@@ -146,7 +146,7 @@ def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.grid.tokens).cast("bigint").alias("train_tokens"),
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
         "perplexity",

@@ -6,34 +6,78 @@ customers of a dish are seated anew in one draw of that number, summed over who
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import count, pairwise
 
 import numpy as np
 
 from aislerank.functions.arrays import slices
 from aislerank.llm.batches import run_offsets
 
-# Up to this many customers the distribution is tabulated. Beyond, its saddle point stands in.
-_TABULATED = 256
+# The increment and the two multipliers of the SplitMix64 generator.
+_STEP, _FIRST, _SECOND = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
 
 _LOGIT_RANGE = 700.0
 _BISECTIONS = 60
 
 
-def log_stirling(largest: int, discount: float) -> np.ndarray:
-    """Entry [c, t] is the log of the total weight of all seatings of c customers at t tables."""
-    table = np.full((largest + 1, largest + 1), -np.inf)
-    table[0, 0] = 0.0
-    for seated in range(largest):
-        table[seated + 1, 1:] = table[seated, :-1]
-        used = np.arange(1, seated + 1)
-        joining = table[seated, used] + np.log(seated - discount * used)
-        table[seated + 1, used] = np.logaddexp(table[seated + 1, used], joining)
-    return table
+class RowRandom:
+    """A stream of random numbers per row, decided by the row's integer keys alone.
+
+    A row thus draws the same whichever task gets it, and again if that task is repeated.
+    """
+
+    def __init__(self, *keys: np.ndarray | int) -> None:
+        self._states = np.zeros(1, np.uint64)
+        for key in keys:
+            self._states = self._next() ^ np.asarray(key, np.int64).view(np.uint64)
+
+    def _next(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        self._states[rows] += _STEP
+        bits = self._states[rows]
+        bits = (bits ^ (bits >> 30)) * _FIRST
+        bits = (bits ^ (bits >> 27)) * _SECOND
+        return bits ^ (bits >> 31)
+
+    def uniform(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return ((self._next(rows) >> 12) + 0.5) / 2.0**52
+
+    def normal(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return np.sqrt(-2 * np.log(self.uniform(rows))) * np.cos(2 * np.pi * self.uniform(rows))
+
+    def gamma(self, shapes: np.ndarray) -> np.ndarray:
+        """By rejection (Marsaglia and Tsang, 2000) for each shape plus one, then scaled down."""
+        values, rows = np.empty(len(shapes)), np.arange(len(shapes))
+        while len(rows):
+            centre, noise = shapes[rows] + 2 / 3, self.normal(rows)
+            cube = np.maximum(1 + noise / np.sqrt(9 * centre), 1e-100) ** 3
+            values[rows] = centre * cube
+            log_chance = noise**2 / 2 + centre * (1 - cube + np.log(cube))
+            rows = rows[np.log(self.uniform(rows)) >= log_chance]
+        return values * self.uniform() ** (1 / shapes)
+
+    def inverse_gaussian(self, mean: float, shape: float) -> np.ndarray:
+        """One of the two values that a squared normal stands for (Michael et al., 1976)."""
+        half = mean * self.normal() ** 2 / (2 * shape)
+        ratio = 1 + half + np.sqrt(half * (half + 2))
+        return mean * np.where(self.uniform() * (1 + ratio) < 1, ratio, 1 / ratio)
+
+    def binomial(self, rows: np.ndarray, trials: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        generators = map(np.random.default_rng, self._next(rows).tolist())
+        return np.array([g.binomial(n, p) for g, n, p in zip(generators, trials, chances)], int)
+
+
+def log_stirling(discount: float) -> Iterator[np.ndarray]:
+    """For 0, 1, 2 and more customers: entry t is the log weight of all seatings at t tables."""
+    weights = np.zeros(1)
+    for seated in count():
+        yield weights
+        joining = weights[1:] + np.log(seated - discount * np.arange(1, seated + 1))
+        weights = np.concatenate([[-np.inf], np.logaddexp(weights[:-1], joining), weights[-1:]])
 
 
 def opening_weights(
-    tables: np.ndarray | int, discount: float, strength: float, random: np.random.Generator
+    tables: np.ndarray, discount: float, strength: float, random: RowRandom
 ) -> np.ndarray:
     """Draw each restaurant's weight for a new table, whose mean is strength + discount * tables.
 
@@ -44,34 +88,42 @@ def opening_weights(
 
 
 def draw_tables(
-    customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator
+    customers: np.ndarray,
+    rates: np.ndarray,
+    discount: float,
+    random: RowRandom,
+    exact_customers: int | None = None,
 ) -> np.ndarray:
     """Draw each dish's table count t, in proportion to its seatings' weight times rate^t.
 
-    A dish's rate is its restaurant's opening weight times its probability in the parent.
+    A dish's rate is its restaurant's opening weight times its probability in the parent. The exact
+    weights take time in the square of the largest dish. Above `exact_customers`, if that is given,
+    a binomial with the same mean and variance stands in.
     """
-    tables = np.minimum(customers, 1)
+    tables, quantiles = np.minimum(customers, 1), random.uniform()
     log_rates = np.log(np.maximum(rates, np.finfo(float).tiny))
-    few = np.flatnonzero((customers > 1) & (customers <= _TABULATED))
-    if len(few):
-        few = few[np.argsort(customers[few], kind="stable")]
-        weights = log_stirling(customers[few[-1]], discount)
-        for start, end in pairwise(run_offsets(customers[few])):
-            options = np.arange(1, customers[few[start]] + 1)
-            for rows in (few[start:end][part] for part in slices(end - start, len(options))):
-                logits = weights[len(options), options] + log_rates[rows, None] * options
-                tables[rows] = 1 + (logits + random.gumbel(size=logits.shape)).argmax(axis=1)
-    many = np.flatnonzero(customers > _TABULATED)
-    tables[many] += _further_tables(customers[many] - 1, log_rates[many], discount, random)
+    is_exact = customers <= (exact_customers or np.inf)
+    few = np.flatnonzero((customers > 1) & is_exact)
+    few, stirling = few[np.argsort(customers[few])], log_stirling(discount)
+    for start, end in pairwise(run_offsets(customers[few]) if len(few) else ()):
+        size = customers[few[start]]
+        weights = next(row for row in stirling if len(row) > size)[1:, None]
+        for rows in (few[start:end][part] for part in slices(end - start, size)):
+            logits = weights + np.arange(size)[:, None] * log_rates[rows]
+            running = np.exp(logits - logits.max(axis=0)).cumsum(axis=0)
+            tables[rows] += (running < quantiles[rows] * running[-1]).sum(axis=0)
+    many = np.flatnonzero(~is_exact)
+    further = random.binomial(many, *_stand_in(customers[many] - 1, log_rates[many], discount))
+    tables[many] = np.minimum(1 + further, customers[many])
     return tables
 
 
-def _further_tables(
-    others: np.ndarray, log_rates: np.ndarray, discount: float, random: np.random.Generator
-) -> np.ndarray:
-    """The tables opened by all customers but the first, drawn with the right mean and variance.
+def _stand_in(
+    others: np.ndarray, log_rates: np.ndarray, discount: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Trials and chance of a binomial for the tables opened by all customers but the first.
 
-    Both follow from the z that solves others = rate * z * (1 - z)^(discount - 1).
+    Mean and variance follow from the z that solves others = rate * z * (1 - z)^(discount - 1).
     """
     logit, step = np.zeros(len(others)), _LOGIT_RANGE
     for _ in range(_BISECTIONS):
@@ -81,4 +133,4 @@ def _further_tables(
     mean = np.minimum(np.exp(log_rates) * -np.expm1(discount * log_rest) / discount, others)
     mean_less_variance = others * np.exp(log_rest) / (1 - discount * np.exp(log_z))
     trials = np.clip(np.round(mean**2 / mean_less_variance), np.ceil(mean), 1e15)
-    return np.minimum(random.binomial(trials.astype(np.int64), mean / trials), others)
+    return trials.astype(np.int64), mean / trials

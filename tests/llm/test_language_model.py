@@ -2,14 +2,15 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import pairwise
+from dataclasses import replace
+from itertools import islice, pairwise
 
 import numpy as np
 import pytest
 
 from aislerank.llm import queries
 from aislerank.llm.language_model import PitmanYorSettings, fit_language_model, score_documents
-from aislerank.llm.seating import draw_tables, log_stirling
+from aislerank.llm.seating import RowRandom, draw_tables, log_stirling
 from tests.llm import corpora
 from tests.llm.corpora import TEXTS, lower_words_of
 from tests.support import assert_rows, frame, rows, sample_folder
@@ -99,21 +100,38 @@ def model(spark):
     return fit_language_model(training, PitmanYorSettings(burn_in=3, samples=8))
 
 
+def seating_weights(customers: int, discount: float) -> np.ndarray:
+    return next(islice(log_stirling(discount), customers, None))
+
+
 def test_seating_weights_worked_out_by_hand():
-    np.testing.assert_allclose(np.exp(log_stirling(3, 0.25))[3], [0, 0.75 * 1.75, 3 * 0.75, 1])
+    np.testing.assert_allclose(np.exp(seating_weights(3, 0.25)), [0, 0.75 * 1.75, 3 * 0.75, 1])
+
+
+@pytest.mark.parametrize("size", [0.01, 0.5, 12.5, 1e6])
+def test_keyed_draws_have_the_laws_of_the_usual_generator(size):
+    draws, usual = 40_000, np.random.default_rng(0)
+    keyed, levels = RowRandom(3, np.arange(draws)), np.linspace(0.05, 0.95, 10)
+    for own, expected in [
+        (keyed.gamma(np.full(draws, size)), usual.gamma(size, size=draws)),
+        (keyed.inverse_gaussian(size, 2 * size**2), usual.wald(size, 2 * size**2, draws)),
+    ]:
+        below = own[:, None] <= np.quantile(expected, levels)
+        np.testing.assert_allclose(below.mean(axis=0), levels, atol=0.015)
 
 
 @pytest.mark.parametrize("customers", [0, 1, 2, 40, 256, 257, 1500])
 @pytest.mark.parametrize("rate", [1e-9, 0.5, 30.0, 3000.0])
-def test_drawn_table_counts_follow_the_exact_distribution(customers, rate):
+@pytest.mark.parametrize("exact_customers", [256, None])
+def test_drawn_table_counts_follow_the_exact_distribution(customers, rate, exact_customers):
     options = np.arange(customers + 1)
-    logits = log_stirling(customers, 0.8)[customers] + options * math.log(rate)
+    logits = seating_weights(customers, 0.8) + options * math.log(rate)
     chances = np.exp(logits - np.logaddexp.reduce(logits))
     mean = chances @ options
     variance, draws = chances @ (options - mean) ** 2, 10_000
     sampling_noise = 4 * math.sqrt(chances @ (options - mean) ** 4 / draws)
-    generator = np.random.default_rng(0)
-    drawn = draw_tables(np.full(draws, customers), np.full(draws, rate), 0.8, generator)
+    dishes = np.full(draws, customers), np.full(draws, rate)
+    drawn = draw_tables(*dishes, 0.8, RowRandom(np.arange(draws)), exact_customers)
     assert drawn.mean() == pytest.approx(mean, abs=0.2 * math.sqrt(variance) + 1e-6)
     assert drawn.var() == pytest.approx(variance, abs=0.1 * variance + sampling_noise)
 
@@ -126,6 +144,20 @@ def test_predictions_agree_with_the_textbook_sampler(spark, model):
     assert [score for _, score in found] == pytest.approx(expected, rel=0.03)
 
 
+def test_both_samplers_agree_with_the_textbook_on_bigrams_seen_hundreds_of_times(spark):
+    training = [*patterned_texts(), *["w3 w7 " * 20] * 16]
+    texts = [*training[:5], training[-1], "w3 w8 w7 w1 w7 w7"]
+    assert Counter(bigram for text in training for bigram in bigrams(text))["w3", "w7"] > 300
+    chances = textbook_probabilities(training, sweeps=400)
+    expected = [sum(math.log10(chances[bigram]) for bigram in bigrams(text)) for text in texts]
+    for exact_customers in (256, None):
+        settings = PitmanYorSettings(burn_in=6, samples=6, exact_customers=exact_customers)
+        fitted = fit_language_model(frame(spark, enumerate(training), TEXTS), settings)
+        found = score_documents(frame(spark, enumerate(texts), TEXTS), fitted)
+        scores = [score for _, score in rows(found, "doc_id", "score")]
+        assert scores == pytest.approx(expected, rel=0.03)
+
+
 def test_the_probabilities_of_all_possible_texts_sum_to_one(spark, model):
     """Appending w to a text that ends in u multiplies its probability by P("u w") / P("u")."""
     words = [*WORDS, "unseen"]
@@ -137,13 +169,19 @@ def test_the_probabilities_of_all_possible_texts_sum_to_one(spark, model):
     assert empty[0] + all_lengths.sum() == pytest.approx(1)
 
 
-def test_the_model_and_scores_ignore_layout_and_crowded_cells(spark):
-    settings = PitmanYorSettings(burn_in=0, samples=1, cell_tokens=30)
-    training = frame(spark, enumerate(patterned_texts()), TEXTS)
-    hot = spark.range(400, numPartitions=5).selectExpr("id AS doc_id", "repeat('w1 ', 20) AS text")
-    alone = score_documents(hot.limit(1), fit_language_model(training, settings))
-    crowded = score_documents(hot, fit_language_model(training.repartition(3), settings))
-    assert_rows(rows(crowded.drop("doc_id")), rows(alone.drop("doc_id")) * 400)
+def test_the_scores_ignore_the_layout_and_which_words_are_broadcast(spark):
+    training = frame(spark, enumerate([*patterned_texts(), "w1 once"]), TEXTS)
+    texts = frame(spark, enumerate([*patterned_texts(), "once w1 once never w2 w2"]), TEXTS)
+    shuffling = replace(SHORT_CHAIN, common_words=5, sample_documents=9, task_bytes=100)
+    broadcast = score_documents(texts, fit_language_model(training, SHORT_CHAIN))
+    shuffled = score_documents(texts, fit_language_model(training.repartition(3), shuffling))
+    assert_rows(rows(shuffled), rows(broadcast))
+
+
+def test_every_id_comes_back_as_it_was(spark, model):
+    ids = [None, -(2**63), -1, 0, 2**63 - 1]
+    scored = rows(score_documents(frame(spark, [(n, "w1 " * 20) for n in ids], TEXTS), model))
+    assert_rows(scored, [(doc_id, *scored[0][1:]) for doc_id in ids])
 
 
 def test_odd_rows(spark):
