@@ -6,6 +6,9 @@ whole fit; only the weights travel, once to every block that needs them. An enti
 ratings for one block is split over several, whose sums are added up before it is solved. Blocks
 decide only where the work happens, so the model is the same on any cluster.
 
+The blocks leave adaptive execution nothing to decide, so passes are planned without it. A pass is
+then two Spark jobs: one solves both sides and stores the products, and one adds up their totals.
+
 MLlib's ALS is not used because it has no biases, cannot start from given factors, works in single
 precision on 32-bit ids, and keeps all ratings of a hot product in one task.
 """
@@ -13,7 +16,7 @@ precision on 32-bit ids, and keeps all ratings of a hot product in one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import chain, islice, repeat
 from typing import NamedTuple
@@ -21,10 +24,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from aislerank.execution import block_bytes, checkpoint, in_parallel, materialize
+from pyspark.sql.types import StructType
+
+from aislerank.execution import (
+    block_bytes,
+    checkpoint,
+    in_parallel,
+    in_session,
+    materialize,
+    side_session,
+)
 from aislerank.functions import balance, ridge
 from aislerank.functions.arrays import (
     from_binary,
@@ -51,9 +62,10 @@ _WARM_UP = (25, 10)
 # Later passes creep along the same direction, so this share of the last step is taken in advance.
 _MOMENTUM = 0.9
 
+_FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 _SOLVED_COLUMNS = (
-    "rating_count bigint, bias double, weights binary, needed_in array<int>, block int,"
-    " totals binary, sums binary"
+    "rating_count bigint, bias double, weights binary, needed_in array<int>, ahead binary,"
+    " block int, totals binary, sums binary"
 )
 
 
@@ -75,7 +87,8 @@ class Blocks:
         dealt = training.residuals
         for entity in training.sides:
             dealt = self._deal(dealt, entity, shard_ratings)
-        self.ratings = checkpoint(dealt) if any(self.has_splits.values()) else dealt
+        dealt = checkpoint(dealt) if any(self.has_splits.values()) else dealt
+        self.ratings = in_session(side_session(training.spark, _FIXED_PLANS), dealt)
 
     def partner_of(self, entity: str) -> str:
         return self.training.subject if entity == "product_id" else "product_id"
@@ -103,6 +116,7 @@ class Blocks:
 class Solved(NamedTuple):
     """The side named `entity`: each `id`, its `weights` and the blocks they are `needed_in`."""
 
+    spark: SparkSession
     entity: str
     rows: DataFrame
     block_count: int
@@ -111,11 +125,16 @@ class Solved(NamedTuple):
     def weights(self) -> DataFrame:
         return self.rows.where("weights IS NOT NULL")
 
+    @property
+    def weights_ahead(self) -> DataFrame:
+        """The weights carried on along their last step, if the solve was given earlier ones."""
+        return self.weights.selectExpr("id", "ahead AS weights", "needed_in")
+
     def factors(self) -> DataFrame:
-        """Each entity with its `rating_count`, `bias` and `features`."""
+        """Each entity with its `rating_count`, `bias` and `features`, in the caller's session."""
         named = self.weights.selectExpr(f"id AS {self.entity}", "rating_count", "weights")
         columns = f"{named.drop('weights').schema.toDDL()}, bias double, features array<double>"
-        return named.mapInArrow(_unpacked, columns)
+        return in_session(self.spark, named.mapInArrow(_unpacked, columns))
 
     def kept(self) -> tuple[Solved, float, np.ndarray]:
         """A checkpoint, its squared error, and the `balance.gram` of entities and of partners."""
@@ -130,7 +149,7 @@ class Solved(NamedTuple):
 
 
 class Sent(NamedTuple):
-    """Partners' `weights` as one pass left them, and the `move` that rebalances them."""
+    """One side's `weights` as a pass left them, and the `move` that rebalances them."""
 
     weights: DataFrame
     move: balance.Move | None = None
@@ -140,6 +159,7 @@ class HalfStep:
     """The ratings cached by block for solving one side, `entity`, until the `with` block ends."""
 
     def __init__(self, blocks: Blocks, entity: str) -> None:
+        self.spark = blocks.training.spark
         self.entity, self.partner = entity, blocks.partner_of(entity)
         self.block_count, self.has_splits = blocks.count, blocks.has_splits[entity]
         cells = blocks.ratings.selectExpr(
@@ -150,7 +170,8 @@ class HalfStep:
             f"{self.partner}_block AS partner_block",
             f"{entity}_is_split AS is_split",
         )
-        self._columns = f"id {dict(cells.dtypes)['id']}, {_SOLVED_COLUMNS}"
+        self._columns = StructType.fromDDL(f"id {dict(cells.dtypes)['id']}, {_SOLVED_COLUMNS}")
+        self._cached: list[DataFrame] = []
         self.cells = cells.repartitionById(blocks.count, "block").sortWithinPartitions("block")
         self.cells.persist().count()
 
@@ -158,8 +179,13 @@ class HalfStep:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self._release()
         self.cells.unpersist()
 
+    def _release(self) -> None:
+        while self._cached:
+            self._cached.pop().unpersist()
+
     def addressed(self, partners: DataFrame) -> DataFrame:
         """Factors of all partners in the form in which the other half-step would deliver them."""
         routes = self.cells.groupBy("partner").agg(F.collect_set("block").alias("needed_in"))
@@ -168,22 +194,43 @@ class HalfStep:
         columns = f"id {dict(routed.dtypes)['id']}, needed_in array<int>, weights binary"
         return routed.mapInArrow(_packed, columns)
 
-    def solve(self, trail: Sequence[Sent], penalty: float) -> Solved:
-        """The entities' best weights, given their partners' from the last one or two passes."""
-        columns = "id AS sender", "weights", "explode(needed_in) AS address"
-        aged = (sent.weights.selectExpr(*columns, f"{n} AS pass") for n, sent in enumerate(trail))
-        delivered, moves = reduce(DataFrame.union, aged), [sent.move for sent in trail]
+    def solve(self, partners: Sent, penalty: float, earlier: Sent | None = None) -> Solved:
+        """The entities' best weights, given their partners'.
+
+        Their own `earlier` weights go to one block each, where the step from them is extended.
+        """
+        delivered = partners.weights.selectExpr(
+            "id AS sender", "weights", "explode(needed_in) AS address"
+        )
+        if earlier:
+            own = earlier.weights.selectExpr("id AS own", "weights AS earlier", "block AS address")
+            delivered = delivered.unionByName(own, allowMissingColumns=True)
+        task = _Task(penalty, partners.move, earlier and earlier.move)
         solved = (
             self.cells.groupBy("block")
             .cogroup(delivered.repartitionById(self.block_count, "address").groupBy("address"))
-            .applyInArrow(partial(_solve_block, penalty, moves), self._columns)
+            .applyInArrow(partial(_solve_block, task), self._columns)
         )
         if self.has_splits:
-            solved = checkpoint(solved)
+            self._release()
+            self._cached.append(solved.persist())
             shards = solved.where("sums IS NOT NULL").select("id", "block", "sums", "needed_in")
             merged = _added_up(shards, self.block_count, down_to=1)
-            solved = solved.union(merged.mapInArrow(partial(_solve_merged, penalty), self._columns))
-        return Solved(self.entity, solved, self.block_count)
+            if earlier:
+                merged = merged.join(own, F.col("id") == F.col("own"))
+            solved = solved.union(merged.mapInArrow(partial(_solve_merged, task), self._columns))
+        return Solved(self.spark, self.entity, solved, self.block_count)
+
+
+class _Task(NamedTuple):
+    """What the tasks of a half-step are told: the moves of partners' and of earlier own weights."""
+
+    penalty: float
+    partner_move: balance.Move | None
+    earlier_move: balance.Move | None
+
+    def ahead(self, weights: np.ndarray, earlier: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return weights + _MOMENTUM * (weights - self.earlier_move.apply(from_binary(earlier)))
 
 
 def _added_up(parts: DataFrame, block_count: int, down_to: int) -> DataFrame:
@@ -219,27 +266,30 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({**keys, **from_weights(from_binary(batch["weights"]))})
 
 
-def _held_still(partners: pa.Table, moves: list) -> tuple[pa.Array, np.ndarray]:
-    """The partners' ids and their latest weights, carried on along their last step and moved."""
-    partners = partners.sort_by([("pass", "ascending"), ("sender", "ascending")])
-    *earlier, latest = np.split(from_binary(partners["weights"]), len(moves))
-    if earlier:
-        latest = latest + _MOMENTUM * (latest - moves[0].apply(earlier[0]))
-    ids = partners["sender"][: len(latest)].combine_chunks()
-    return ids, latest if moves[-1] is None else moves[-1].apply(latest)
+def _held_still(delivered: pa.Table, move: balance.Move | None) -> tuple[pa.Array, np.ndarray]:
+    """The partners' ids and their moved weights."""
+    partners = delivered.filter(delivered["sender"].is_valid()).sort_by("sender")
+    weights = from_binary(partners["weights"])
+    return partners["sender"].combine_chunks(), weights if move is None else move.apply(weights)
 
 
-def _solve_block(penalty: float, moves: list, cells: pa.Table, partners: pa.Table) -> pa.Table:
+def _solve_block(task: _Task, cells: pa.Table, delivered: pa.Table) -> pa.Table:
     """Solve a block's whole entities. Those that are split return their moments as `sums`."""
+    if not len(cells):
+        return pa.table({})
     cells = cells.sort_by([("id", "ascending"), ("partner", "ascending")])
     runs = pc.run_end_encode(cells["id"].combine_chunks())
     sizes = np.diff(runs.run_ends, prepend=0).astype(np.int64)
-    senders, fixed = _held_still(partners, moves)
+    senders, fixed = _held_still(delivered, task.partner_move)
     rows = positions_in(cells["partner"], senders)
     problems = ridge.regressions(fixed, rows, cells["residual"].to_numpy(), sizes)
     whole = ~cells["is_split"].to_numpy()[problems.starts]
     weights = np.zeros((len(sizes), fixed.shape[1]))
-    weights[whole], errors = ridge.solve(problems.only(whole), penalty * sizes[whole])
+    weights[whole], errors = ridge.solve(problems.only(whole), task.penalty * sizes[whole])
+    ahead = pa.nulls(len(sizes), pa.binary())
+    if task.earlier_move and whole.any():
+        places = positions_in(runs.values.filter(whole), delivered["own"].combine_chunks())
+        ahead = to_binary(task.ahead(weights[whole], delivered["earlier"].take(places)), whole)
 
     routes = np.unique(np.repeat(np.arange(len(sizes)) << 32, sizes) | cells["partner_block"])
     needed_in = to_lists(routes.astype(np.int32), np.bincount(routes >> 32))
@@ -248,6 +298,7 @@ def _solve_block(penalty: float, moves: list, cells: pa.Table, partners: pa.Tabl
         {
             **_weight_columns(runs.values, sizes, weights, needed_in),
             "weights": to_binary(weights[whole], whole),
+            "ahead": ahead,
             "block": cells["block"][: len(sizes)],
             "totals": _on_first_row(len(sizes), errors.sum(), grams),
             "sums": to_binary(ridge.moments(problems.only(~whole)), ~whole),
@@ -255,20 +306,23 @@ def _solve_block(penalty: float, moves: list, cells: pa.Table, partners: pa.Tabl
     )
 
 
-def _solve_merged(penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _solve_merged(task: _Task, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Solve split entities from their summed moments. Their blocks have counted the partners."""
     for batch in batches:
         flat = from_binary(batch["sums"])
         side = math.isqrt(flat.shape[1])
         sizes = flat[:, 0].astype(np.int64)
-        weights, errors = ridge.solve_moments(flat.reshape(-1, side, side), penalty * sizes)
+        weights, errors = ridge.solve_moments(flat.reshape(-1, side, side), task.penalty * sizes)
+        nothing = pa.nulls(len(sizes), pa.binary())
+        ahead = to_binary(task.ahead(weights, batch["earlier"])) if task.earlier_move else nothing
         grams = balance.gram(weights, sizes), np.zeros((side, side))
         yield pa.record_batch(
             {
                 **_weight_columns(batch["id"], sizes, weights, batch["needed_in"]),
+                "ahead": ahead,
                 "block": batch["block"],
                 "totals": _on_first_row(len(sizes), errors.sum(), grams),
-                "sums": pa.nulls(len(sizes), pa.binary()),
+                "sums": nothing,
             }
         )
 
@@ -326,21 +380,23 @@ def fit_in_blocks(
     history, products_by_pass = [], []
     with subject_step, product_step:
         first = initial_products(training, settings) if start is None else start
-        trail = [Sent(subject_step.addressed(first))]
+        sent, earlier, is_ahead = Sent(subject_step.addressed(first)), None, False
         for multiple in islice(chain(warm_up, repeat(1)), settings.max_passes):
             penalty = multiple * settings.penalty
-            subjects = subject_step.solve(trail, penalty)
-            products, error, grams = product_step.solve([Sent(subjects.weights)], penalty).kept()
+            subjects = subject_step.solve(sent, penalty)
+            solved = product_step.solve(Sent(subjects.weights), penalty, earlier)
+            products, error, grams = solved.kept()
             products_by_pass.append(products.weights)
             objective = error + settings.penalty * balance.squared_weights(*grams)
-            overshot = len(trail) > 1 and objective > history[-1].objective
+            overshot = is_ahead and objective > history[-1].objective
             history.append(Progress(objective, math.sqrt(error / training.rows)))
             objectives = [progress.objective for progress in history[len(warm_up) :]]
             if settings.is_finished(objectives) and not overshot:
                 break
-            latest = Sent(products.weights, balance.best_move(*grams) if start is None else None)
-            has_direction = start is None and len(objectives) > 2 and not overshot
-            trail = [trail[-1], latest] if has_direction else [latest]
+            move = balance.best_move(*grams) if start is None else None
+            is_ahead = earlier is not None and not overshot
+            sent = Sent(products.weights_ahead if is_ahead else products.weights, move)
+            earlier = Sent(products.weights, move) if move and len(objectives) > 1 else None
 
         # Subjects are by far the larger side, so solving them once more costs less than storing
         # them in every pass.

@@ -55,7 +55,7 @@ def fold_in(
         usable.join(model.subjects, subject, "left_anti"), subject, model.global_mean
     )
     with HalfStep(Blocks(training, _factor_count(model.products)), subject) as step:
-        return checkpoint(step.solve([Sent(step.addressed(model.products))], penalty).factors())
+        return checkpoint(step.solve(Sent(step.addressed(model.products)), penalty).factors())
 
 
 def _factor_count(products: DataFrame) -> int:

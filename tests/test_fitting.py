@@ -19,7 +19,7 @@ from aislerank.settings import COHORT_MODEL, USER_MODEL, ModelSettings
 from aislerank.sources.models import load_model, save_model
 from tests import brute_force
 from tests.brute_force import model_of, weights_of
-from tests.support import NOTHING_FITS, assert_rows, frame, rows, run_sql
+from tests.support import NOTHING_FITS, assert_rows, frame, jobs_run, rows, run_sql
 
 SCHEMA = "user_id bigint, product_id bigint, rating double"
 SMALL = ModelSettings(factor_count=3, max_passes=3, tolerance=None)
@@ -46,7 +46,7 @@ def test_a_hot_user_is_spread_over_blocks_and_still_solved_exactly(spark, monkey
         with HalfStep(Blocks(training, factor_count=15), "user_id") as step:
             assert step.cells.where("id = 0").select("block").distinct().count() > 2
             fixed = step.addressed(model_of(spark, 0, {}, products).products)
-            solved = step.solve([Sent(fixed)], 0.01).factors()
+            solved = step.solve(Sent(fixed), 0.01).factors()
             users = weights_of(solved, "user_id")
             assert solved.count() == len(users) == 40
     for user, expected in brute_force.solve_side(ratings, training.mean, products, 0.01).items():
@@ -135,11 +135,22 @@ def test_a_pass_shuffles_weights_but_no_ratings(spark, capsys):
     training = TrainingSet(frame(spark, skewed_ratings(), SCHEMA))
     with configured(spark, {BLOCK_BYTES: 10_240}), HalfStep(Blocks(training, 3), "user_id") as step:
         fixed = step.addressed(blocked.initial_products(training, SMALL)).checkpoint()
-        step.solve([Sent(fixed)], 0.01).rows.explain()
+        step.solve(Sent(fixed), 0.01).rows.explain()
     above_cache, _ = capsys.readouterr().out.split("InMemoryTableScan", 1)
     assert "Exchange" not in above_cache and "Sort" not in above_cache
 
 
+def test_a_pass_takes_two_jobs_and_leaves_the_session_adaptive(spark, any_size):
+    training, fits = TrainingSet(frame(spark, skewed_ratings(), SCHEMA)), []
+
+    def jobs_of(passes):
+        trial = replace(SMALL, max_passes=passes, tolerance=None)
+        return len(jobs_run(spark, lambda: fits.append(fit_factors(training, trial))))
+
+    assert jobs_of(7) - jobs_of(2) == 2 * 5
+    assert fits[0].model.subjects.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_the_hottest_products_share_the_vector_of_a_user(spark):
     pairs = spark.range(6000).selectExpr("id div 3 AS user_id", "id % 3 AS product_id")
     ratings = pairs.selectExpr("*", "1D AS rating")
