@@ -9,33 +9,28 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from operator import itemgetter
 from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import StructType
 
-from aislerank.execution import materialize
-from aislerank.operators.ordering import with_running_total
+from aislerank.llm.batches import CHUNK_BYTES
 
-_SPAN_FIELDS = ("start", "end", "text_start", "text_end")
-_SPAN_TYPE = pa.struct([*((name, pa.int32()) for name in _SPAN_FIELDS), ("loss", pa.bool_())])
-_RENDERING_TYPE = pa.struct(
-    {"text": pa.string(), "spans": pa.list_(_SPAN_TYPE), "rewritten_at": pa.int32()}
-)
 _RENDERING_COLUMNS = (
     "text string, spans array<struct<start: int, end: int, text_start: int, text_end: int,"
     " loss: boolean>>, rewritten_at int"
 )
 _DIGEST_COLUMNS = (
     "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
-    " formatted_chars bigint, rewrites_history boolean"
+    " formatted_chars bigint"
 )
-_DIGESTS_PER_BATCH = 4096
 
 
 class Turn(NamedTuple):
@@ -73,7 +68,6 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     loss_roles: Sequence[str] = ("assistant",),
-    part_turns: int = 512,
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into one transcript per conversation.
 
@@ -82,89 +76,47 @@ def format_conversations(
     template changes earlier output, `rewritten_at` is the position of the first turn that makes it
     do so, and there are no spans, because they could not be trusted.
 
-    A conversation of more than `part_turns` turns `is_split` into rows of that many, numbered by
-    `part`, so that tasks can share the work of rendering prefixes. Each is rendered after all turns
-    before it and keeps what it adds: joined in order, their texts are the whole transcript. Spans
-    count from the start of their part, and `rewritten_at` is that of the whole conversation.
+    Turns are shuffled once, sorted, and rendered in one pass. The template has to be shown every
+    prefix, so a task holds one conversation at a time and works in the square of its turns.
 
     A null role or text is empty, and texts of any length stay whole. Null turn numbers come first,
     ties are ordered by role and text, and repeated rows are repeated turns. Rows without an id form
     one conversation. An empty table gives an empty result, and other columns are ignored.
     """
-    if part_turns < 1:
-        raise ValueError(f"part_turns must be positive: {part_turns}")
-
-    @F.arrow_udf(_RENDERING_COLUMNS)
-    def render(roles: pa.Array, texts: pa.Array, parts: pa.Array) -> pa.Array:
-        conversations = (map(Turn, r.as_py(), t.as_py()) for r, t in zip(roles, texts))
-        renderings = [
-            _rendered(list(each), part * part_turns, template, loss_roles)
-            for each, part in zip(conversations, parts.to_pylist())
-        ]
-        return pa.array(renderings, _RENDERING_TYPE)
-
-    def transcripts(parts: DataFrame) -> DataFrame:
-        return (
-            parts.groupBy("conversation", "part", "is_split")
-            .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-            .withColumn("rendering", render("turns.role", "turns.text", "part"))
-            .select("conversation.conv_id", "part", "is_split", "rendering.*")
-        )
+    schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(_RENDERING_COLUMNS)])
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        done, held = [], 0
+        for conv_id, said in groupby(rows, key=itemgetter(0)):
+            text, *layout = _rendered([Turn(*row[1:]) for row in said], template, loss_roles)
+            done.append((conv_id, text, *layout))
+            held += len(text)
+            if held >= CHUNK_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(done, row_type))
+                done, held = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(done, row_type))
 
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.struct("conv_id").alias("conversation"), "turn", *filled)
-    overlong = materialize(rows.groupBy("conversation").count().where(F.col("count") > part_turns))
-    whole = rows.withColumns({"part": F.lit(0).cast("bigint"), "is_split": F.lit(False)})
-    if not overlong.rows:
-        return transcripts(whole)
-    split = _share_rewrites(transcripts(_in_parts(rows, overlong.lookup, part_turns)))
-    return transcripts(whole.join(overlong.lookup, "conversation", "left_anti")).unionByName(split)
-
-
-def _in_parts(rows: DataFrame, overlong: DataFrame, part_turns: int) -> DataFrame:
-    """Each turn of the overlong conversations, once for its own `part` and for every later one."""
-    ranked = with_running_total(
-        rows.join(overlong, "conversation", "left_semi"),
-        order=["turn", "role", "text"],
-        within=["conversation"],
-    )
-    own, last = (f"({number} - 1) div {part_turns}" for number in ("running_total", "count"))
-    part = f"explode(sequence({own}, {last})) AS part"
-    # Parts are small for the work that they take, so Spark must not merge their tasks by size.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        ranked.join(overlong, "conversation")
-        .selectExpr(*rows.columns, part, "true AS is_split")
-        .repartition(tasks, "conversation", "part")
-    )
-
-
-def _share_rewrites(parts: DataFrame) -> DataFrame:
-    """Let a rewrite in one part hold for all. Its text starts over, and replaces those before."""
-    conversation = Window.partitionBy("conv_id")
-    first_turn = F.min("rewritten_at").over(conversation)
-    last_part = F.max(F.when(F.isnotnull("rewritten_at"), F.col("part"))).over(conversation)
-    return parts.withColumns(
-        {
-            "text": F.when(F.col("part") < last_part, "").otherwise(F.col("text")),
-            "spans": F.when(first_turn.isNull(), F.col("spans")).otherwise(F.array()),
-            "rewritten_at": first_turn,
-        }
+        turns.select("conv_id", "turn", *filled)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "turn", "role", "text")
+        .drop("turn")
+        .mapInArrow(render, schema)
     )
 
 
-def _rendered(
-    turns: list[Turn], first: int, template: ChatTemplate, loss_roles: Sequence[str]
-) -> tuple:
-    """What the turns from `first` on add, their spans, and the turn that rewrote history.
+def _rendered(turns: list[Turn], template: ChatTemplate, loss_roles: Sequence[str]) -> tuple:
+    """The transcript, its spans, and the turn that rewrote history.
 
     Rendering the last turn with two different stand-in texts shows where its text goes: between
     what the two outputs share at the start and what they share at the end.
     """
     escaped = [Turn(*map(template.escape, turn)) for turn in turns]
-    spans, before = [], template.render(escaped[:first]) if first else ""
-    origin = len(before)
-    for position, (role, text) in enumerate(escaped[first:], first):
+    spans, before = [], ""
+    for position, (role, text) in enumerate(escaped):
         after, *probes = (
             template.render([*escaped[:position], Turn(role, said)]) for said in (text, "a", "b")
         )
@@ -175,10 +127,9 @@ def _rendered(
         closing = commonprefix([probe[start + len(opening) :][::-1] for probe in probes])
         text_start = min(start + len(opening), end)
         text_end = max(end - len(closing), text_start)
-        bounds = (bound - origin for bound in (start, end, text_start, text_end))
-        spans.append((*bounds, turns[position].role in loss_roles))
+        spans.append((start, end, text_start, text_end, turns[position].role in loss_roles))
         before = after
-    return before[origin:], spans, None
+    return before, spans, None
 
 
 def digest_transcripts(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -186,49 +137,24 @@ def digest_transcripts(formatted: DataFrame, template: ChatTemplate = ChatTempla
 
     Per `conv_id`: `n_turns` and `turns_sha256` (of role, line feed, text, line feed for each turn)
     as parsed from the transcript; `loss_chars` and `loss_sha256` of the unescaped text under the
-    loss mask; `formatted_chars`; and `rewrites_history`. The parts of a split conversation are
-    joined in order and parsed as one transcript.
+    loss mask; `formatted_chars`; and `rewrites_history`.
     """
+    digest_type = to_arrow_type(StructType.fromDDL(_DIGEST_COLUMNS))
+
+    @F.arrow_udf(_DIGEST_COLUMNS)
+    def read_back(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        digests = (_digest(t.as_py(), s.as_py(), template) for t, s in zip(texts, spans))
+        return pa.array(digests, digest_type)
+
+    return formatted.withColumn("digest", read_back("text", "spans")).select(
+        "conv_id", "digest.*", F.isnotnull("rewritten_at").alias("rewrites_history")
+    )
+
 
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        if first is None:
-            return
-        rows = (row.as_py() for batch in chain([first], batches) for row in batch.to_struct_array())
-        grouped = groupby(rows, key=itemgetter("conv_id"))
-        digests = ((conv_id, _digest(parts, template)) for conv_id, parts in grouped)
-        for some in batched(digests, _DIGESTS_PER_BATCH):
-            ids, values = zip(*some)
-            ids = pa.array(ids, first["conv_id"].type)
-            yield pa.RecordBatch.from_pylist(list(values)).add_column(0, "conv_id", ids)
-
-    columns = f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}, {_DIGEST_COLUMNS}"
-    split = formatted.where("is_split").repartition("conv_id")
-    in_order = split.sortWithinPartitions("conv_id", "part").mapInArrow(read_back, columns)
-    return formatted.where("NOT is_split").mapInArrow(read_back, columns).unionByName(in_order)
-
-
-def _digest(parts: Iterable[dict], template: ChatTemplate) -> dict:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
-    rewrites_history, texts = False, []
-    for part in parts:
-        transcript = part["text"]
-        formatted_chars += len(transcript)
-        rewrites_history |= part["rewritten_at"] is not None
-        texts.append(transcript)
-        for span in filter(itemgetter("loss"), part["spans"]):
-            said = template.unescape(transcript[span["text_start"] : span["text_end"]])
-            loss.update(said.encode())
-            loss_chars += len(said)
-    for role, text in template.parse("".join(texts)):
-        turns.update(f"{role}\n{text}\n".encode())
-        n_turns += 1
-    return {
-        "n_turns": n_turns,
-        "turns_sha256": turns.hexdigest(),
-        "loss_chars": loss_chars,
-        "loss_sha256": loss.hexdigest(),
-        "formatted_chars": formatted_chars,
-        "rewrites_history": rewrites_history,
-    }
+def _digest(transcript: str, spans: list[dict], template: ChatTemplate) -> tuple:
+    turns = template.parse(transcript)
+    whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+    masked = (transcript[span["text_start"] : span["text_end"]] for span in spans if span["loss"])
+    loss = "".join(map(template.unescape, masked))
+    of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
+    return len(turns), of_turns, len(loss), of_loss, len(transcript)

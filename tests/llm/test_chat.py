@@ -65,17 +65,20 @@ def test_a_template_that_rewrites_history_is_detected(spark):
     assert rows(digest_transcripts(formatted), "conv_id", "rewrites_history") == [(1, 1), (2, 0)]
 
 
-def test_an_overlong_conversation_is_split_without_losing_a_turn(spark, any_size):
+def test_a_long_conversation_is_one_row_and_its_turns_are_shuffled_once(spark, capsys):
     roles = "user", "assistant"
-    turns = [(conv_id, 7 * n, roles[n % 2], f"t{n}") for conv_id in (None, 3) for n in range(25)]
+    turns = [(conv_id, 7 * n, roles[n % 2], f"t{n}") for conv_id in (None, 3) for n in range(1100)]
     turns = [*turns[::-1], *EXCHANGE]
-    formatted = format_conversations(frame(spark, turns, TURNS), part_turns=10)
-    parts = rows(formatted.where("conv_id >= 2").selectExpr("conv_id", "part", "size(spans)"))
-    assert parts == [(2, 0, 1), (3, 0, 10), (3, 1, 10), (3, 2, 5)]
+    formatted = format_conversations(frame(spark, turns, TURNS))
+    sizes = rows(formatted.selectExpr("conv_id", "size(spans)"))
+    assert sizes == [(None, 1100), (1, 3), (2, 1), (3, 1100)]
     assert_rows(rows(digest_transcripts(formatted), *DIGESTS), expected_digests(turns))
+    digest_transcripts(formatted).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Generate" not in plan and "Join" not in plan
 
 
-def test_a_header_and_turn_numbers_do_not_start_over_in_later_parts(spark):
+def test_a_header_and_turn_numbers_do_not_start_over_in_a_long_conversation(spark):
     class Headed(ChatTemplate):
         def render(self, turns):
             return "header" + "".join(f";{n},{t.role},{t.text}" for n, t in enumerate(turns))
@@ -84,26 +87,25 @@ def test_a_header_and_turn_numbers_do_not_start_over_in_later_parts(spark):
             _, body = transcript.split("header;")
             return [Turn(*turn.split(",")[1:]) for turn in body.split(";")]
 
-    turns = [(1, n, "assistant", f"t{n}") for n in range(25)]
-    formatted = format_conversations(frame(spark, turns, TURNS), Headed(), part_turns=10)
-    parts = sorted(formatted.collect())
-    assert "".join(part.text for part in parts) == Headed().render([Turn(*t[2:]) for t in turns])
-    said = [part.text[span.text_start : span.text_end] for part in parts for span in part.spans]
+    turns = [(1, n, "assistant", f"t{n}") for n in range(600)]
+    formatted = format_conversations(frame(spark, turns, TURNS), Headed())
+    [row] = formatted.collect()
+    assert row.text == Headed().render([Turn(*turn[2:]) for turn in turns])
+    said = [row.text[span.text_start : span.text_end] for span in row.spans]
     assert said == [text for *_, text in turns]
     assert_rows(rows(digest_transcripts(formatted, Headed()), *DIGESTS), expected_digests(turns))
 
 
-@pytest.mark.parametrize("at", [3, 10, 20])
-def test_a_rewrite_is_detected_across_parts_and_holds_for_all_of_them(spark, at):
+@pytest.mark.parametrize("at", [3, 512, 599])
+def test_a_rewrite_is_detected_however_late_it_comes(spark, at):
     class ForgettingTheOpening(ChatTemplate):
         def render(self, turns):
             return "".join(f"{turn.text};" for turn in (turns[1:] if len(turns) > at else turns))
 
-    turns = [(None, n, "assistant", f"t{n}") for n in range(25)]
-    table = frame(spark, turns, TURNS)
-    parts = sorted(format_conversations(table, ForgettingTheOpening(), part_turns=10).collect())
-    assert [(part.rewritten_at, part.spans) for part in parts] == [(at, [])] * 3
-    assert "".join(part.text for part in parts) == "".join(f"t{n};" for n in range(1, 25))
+    turns = [(None, n, "assistant", f"t{n}") for n in range(600)]
+    [row] = format_conversations(frame(spark, turns, TURNS), ForgettingTheOpening()).collect()
+    assert (row.rewritten_at, row.spans) == (at, [])
+    assert row.text == "".join(f"t{n};" for n in range(1, 600))
 
 
 def test_odd_rows(spark):
