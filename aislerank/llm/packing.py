@@ -14,11 +14,13 @@ from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +37,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # between such cuts can be encoded alone. In UTF-8, white space starts with one of these bytes.
 _STARTS_VISIBLE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-# The tokeniser overflows its stack on runs of about a million characters, and is slow well before.
-_LONGEST_RUN = 50_000
+# The tokeniser overflows its stack when one match of the pattern nears a million characters.
+_LONGEST_MATCH = 500_000
 
 # The more text is encoded at a time, the smaller the share of its words that are distinct.
 _ENCODED_BYTES = 8 << 20
@@ -69,7 +71,10 @@ class Vocabulary:
     @classmethod
     def load(cls, file_name: str, folder: str | None = None) -> Vocabulary:
         """Read a file in `folder`, by default TOKENIZER_DIR. Executors get it with the job."""
-        lines = Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_bytes().splitlines()
+        folder = folder or os.environ.get("TOKENIZER_DIR")
+        if not folder:
+            raise ValueError(f"name the folder that holds {file_name}, or set TOKENIZER_DIR")
+        lines = Path(folder, file_name).read_bytes().splitlines()
         return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
     @property
@@ -104,7 +109,7 @@ class WordEncoder:
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        has_long_run = np.diff(cuts).max(initial=0) > _LONGEST_RUN
+        has_long_run = np.diff(cuts).max(initial=0) > _LONGEST_MATCH
         encode = self._encode_in_parts if has_long_run else self._encode
         encoded = map(encode, words.dictionary.to_numpy(zero_copy_only=False))
         ids = pa.array([array(self._id_code, each).tobytes() for each in encoded], pa.binary())
@@ -112,7 +117,10 @@ class WordEncoder:
         return [joined + self._end for joined in pc.binary_join(by_text, b"").to_pylist()]
 
     def _encode_in_parts(self, word: str) -> list[int]:
-        parts = (word[start : start + _LONGEST_RUN] for start in range(0, len(word), _LONGEST_RUN))
+        """Cut only inside a match of the pattern that the tokeniser could not take whole."""
+        matches = regex.finditer(SPLIT_PATTERN, word) if len(word) > _LONGEST_MATCH else ()
+        cuts = [cut for match in matches for cut in range(*match.span(), _LONGEST_MATCH)[1:]]
+        parts = (word[start:end] for start, end in pairwise([0, *cuts, len(word)]))
         return [token for part in parts for token in self._encode(part)]
 
 
@@ -175,8 +183,10 @@ def pack_documents(
     `pool_bytes` of text, whatever the sources and copies are.
 
     A null or empty text is its end id alone. Repeated rows are each packed, and a null id is kept.
-    Segments of equal size are placed in id order. An empty table gives an empty result. A run of
-    over 50,000 characters without a word break is tokenised in parts, which loses nothing.
+    Segments of equal size are placed in id order. An empty table gives an empty result, and other
+    columns are ignored. Texts of any length get the tokeniser's own ids, except where an unbroken
+    run of letters, digits, symbols or white space exceeds 500,000 characters. Such a run is
+    tokenised in parts, which loses nothing.
     """
     if length < 1 or pool_bytes < 1:
         raise ValueError("length and pool_bytes must be positive")

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -44,6 +45,40 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
         assert as_matrix([ids], len(expected)).tolist() == [expected]
 
 
+@pytest.mark.parametrize("script", ["comma-separated", "unspaced prose", "letters only"])
+def test_long_texts_without_a_space_get_the_ids_of_the_tokeniser(encoders, script):
+    by_word, whole = encoders
+    text = {
+        "comma-separated": prose(0, 90_000).replace(" ", ",").replace("ni,", "\n\n"),
+        "unspaced prose": "".join(random.Random(0).choices("天地人山川日月，。", k=600_000)),
+        "letters only": prose(0, 30_000).replace(" ", ""),
+    }[script]
+    [ids] = by_word.documents([text.encode()])
+    assert len(text) > 200_000
+    assert as_matrix([ids], len(ids) // 2)[0, :-1].tolist() == whole.encode_ordinary(text)
+
+
+def test_a_missing_vocabulary_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        Vocabulary.load(recipe.VOCABULARY_FILE)
+
+
+def test_a_pool_is_packed_like_plain_best_fit_decreasing(spark, vocabulary):
+    texts = [prose(n, n * 7 % 53) for n in range(150)]
+    encoding, expected = vocabulary.encoding(), []
+    lengths = [len(encoding.encode_ordinary(text)) + 1 for text in texts]
+    sizes = [min(64, length - start) for length in lengths for start in range(0, length, 64)]
+    for size in sorted(sizes, reverse=True):
+        # Of equally tight sequences, the one that was filled last takes the segment.
+        roomy = [n for n, sequence in enumerate(expected) if sum(sequence) + size <= 64]
+        tightest = expected.pop(max(roomy, key=lambda n: (sum(expected[n]), n))) if roomy else []
+        expected.append([*tightest, size])
+    packed = pack_documents(frame(spark, enumerate(texts), TEXTS), vocabulary, length=64).collect()
+    found = [[end - start for start, end in pairwise(row.cu_seqlens)] for row in packed]
+    assert sorted(found) == sorted(expected)
+
+
 def test_a_run_too_long_for_the_tokeniser_is_encoded_without_loss(encoders):
     by_word, whole = encoders
     text = f"a{' ' * 1_200_000}\u6f22 b"
