@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 
 from aislerank.llm.batches import offsets_of, ranges
 
-# Features are hashed to this many rows of weights.
+# Features are hashed to rows of weights with numbers of at most this many bits.
 FEATURE_BITS = 17
 
 _LONGEST_GRAM = 3
@@ -27,7 +28,10 @@ class WordFeatures:
     outvote its neighbours.
     """
 
-    def __init__(self, words: pa.Array, lexicon_classes: np.ndarray) -> None:
+    def __init__(
+        self, words: pa.Array, lexicon_classes: np.ndarray, bits: int = FEATURE_BITS
+    ) -> None:
+        hashed = partial(_growing_hashes, bits)
         spaced = f" {' '.join(words.to_numpy(zero_copy_only=False))} "
         letters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
         spaces = np.flatnonzero(letters == ord(" "))
@@ -37,11 +41,11 @@ class WordFeatures:
         positions, limits = np.arange(ends[-1]), np.repeat(ends, self._lengths)
         affix = range(1, _LONGEST_AFFIX + 1)
         gram_letters = (letters[np.minimum(positions + n, limits)] for n in range(_LONGEST_GRAM))
-        self._grams = _growing_hashes(1, gram_letters)
+        self._grams = hashed(1, gram_letters)
         self._whole = [
-            *_growing_hashes(2, (letters[np.minimum(self._starts + n, ends)] for n in affix)),
-            *_growing_hashes(3, (letters[np.maximum(ends - n, self._starts)] for n in affix)),
-            *_growing_hashes(4, [lexicon_classes.astype(np.uint32)]),
+            *hashed(2, (letters[np.minimum(self._starts + n, ends)] for n in affix)),
+            *hashed(3, (letters[np.maximum(ends - n, self._starts)] for n in affix)),
+            *hashed(4, [lexicon_classes.astype(np.uint32)]),
         ]
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
@@ -52,19 +56,23 @@ class WordFeatures:
 
     def gradient(self, score_gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From a gradient by `scores`: the rows of weights that are used, and their gradient."""
-        by_letter = np.repeat(score_gradient * self._scales, self._lengths, axis=0)
-        values = np.vstack([by_letter] * len(self._grams) + [score_gradient] * len(self._whole))
         used, places = np.unique(np.concatenate(self._grams + self._whole), return_inverse=True)
-        return used, np.column_stack([np.bincount(places, column) for column in values.T])
 
+        def of_label(by_word: np.ndarray) -> np.ndarray:
+            by_letter = np.repeat(by_word * self._scales[:, 0], self._lengths)
+            values = [by_letter] * len(self._grams) + [by_word] * len(self._whole)
+            return np.bincount(places, np.concatenate(values))
 
-def _growing_hashes(kind: int, letters: Iterable[np.ndarray]) -> list[np.ndarray]:
+        return used, np.stack([of_label(column) for column in score_gradient.T]).T
+
+
+def _growing_hashes(bits: int, kind: int, letters: Iterable[np.ndarray]) -> list[np.ndarray]:
     """The weight rows of the first letter, of the first two, and so on."""
     rows, state = [], np.uint32(kind << 24)
     for letter in letters:
         state = (state ^ letter) * _MULTIPLIER
         state ^= state >> np.uint32(15)
-        rows.append((state * _MULTIPLIER) >> np.uint32(32 - FEATURE_BITS))
+        rows.append((state * _MULTIPLIER) >> np.uint32(32 - bits))
     return rows
 
 

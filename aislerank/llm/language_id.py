@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aislerank.execution import checkpoint, materialize
@@ -25,11 +25,7 @@ from aislerank.llm.words import Words
 
 UNDETERMINED = "und"
 
-# With this many languages the weights take 64 MiB, which bounds what is sent to the executors.
-MAX_LANGUAGES = 128
-
 _SEPARATORS = r"[^\p{L}\p{M}]+"
-_LONGEST_TRAINING_WORD = 64
 _RUNS_PER_CHAIN = 4
 _RUNS_PER_STEP = 512
 _MIN_STEPS = 60
@@ -50,13 +46,19 @@ class TrainingSettings:
 
     At most `sample_documents` are drawn, equally many per language. Each gives `runs_per_document`
     runs of up to `longest_run` words from anywhere in its text. A language's lexicon holds the
-    `lexicon_words` most frequent words of its sample.
+    `lexicon_words` most frequent words of its sample. Words stay whole: the runs, and likewise the
+    lexicons, end when they have used up `sample_bytes`, of which each language has an equal share.
+
+    The more languages there are, the fewer rows their features are hashed to, so that the weights
+    that every executor receives stay within `weight_bytes`.
     """
 
     sample_documents: int = 4000
     runs_per_document: int = 6
     longest_run: int = 24
     lexicon_words: int = 1000
+    sample_bytes: int = 4 << 20
+    weight_bytes: int = 64 << 20
     epochs: int = 2
     learning_rate: float = 0.2
     seed: int = 0
@@ -74,7 +76,7 @@ class LanguageTagger:
     def features(self, vocabulary: pa.Array) -> WordFeatures:
         listed = pc.index_in(vocabulary, value_set=self.lexicon["word"])
         classes = self.lexicon["lexicon_class"].take(listed).fill_null(0)
-        return WordFeatures(vocabulary, classes.to_numpy())
+        return WordFeatures(vocabulary, classes.to_numpy(), len(self.weights).bit_length() - 1)
 
     def marginals(self, words: Words, features: WordFeatures) -> tuple[np.ndarray, np.ndarray]:
         scores = features.scores(self.weights)
@@ -88,15 +90,20 @@ def fit_tagger(
     """Learn from the columns `text` and `lang`, and from nothing else.
 
     Rows with a null label or without a letter teach nothing, and copies of a text count once. If no
-    row is left, the tagger has no languages. More than `MAX_LANGUAGES` labels are refused.
+    row is left, the tagger has no languages. Every label in the sample is learned. If there are
+    more labels than `sample_documents`, the sample has one text for each of the commonest.
     """
-    sample = checkpoint(_sampled_words(labelled, settings))
-    runs = _runs(sample, settings).toArrow().sort_by([("draw", "ascending"), ("lang", "ascending")])
+    sample, label_count = _sampled_words(labelled, settings)
+    share = settings.sample_bytes // max(1, label_count)
+    runs = _runs(sample, share, settings).toArrow()
+    runs = runs.sort_by([("draw", "ascending"), ("lang", "ascending")])
     languages = sorted(runs["lang"].unique().to_pylist())
+    affordable = settings.weight_bytes // (4 * max(1, len(languages)))
+    bits = min(FEATURE_BITS, max(1, affordable.bit_length() - 1))
     tagger = LanguageTagger(
         languages,
-        _lexicon(sample, settings).toArrow().combine_chunks(),
-        np.zeros((1 << FEATURE_BITS, len(languages)), np.float32),
+        _lexicon(sample, share, settings).toArrow().combine_chunks(),
+        np.zeros((1 << bits, len(languages)), np.float32),
         np.zeros((len(languages), len(languages))),
     )
     if languages:
@@ -113,7 +120,8 @@ def tag_languages(documents: DataFrame, tagger: LanguageTagger) -> DataFrame:
 
     A text that is null or has no letter is "und" with score 0 and no spans, as is every text if the
     tagger has no languages. Texts of any length are labelled whole and each row alone, so repeated
-    rows fare alike. An empty table gives an empty result.
+    rows fare alike. An empty table gives an empty result. Input columns with the names of added
+    ones are replaced, and all others pass through.
     """
     chunk_bytes = 4 * CHUNK_BYTES // max(4, len(tagger.languages))
 
@@ -152,14 +160,13 @@ def _verdicts(tagger: LanguageTagger, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([names.take(best), scores, span_lists], type=_VERDICT_TYPE)
 
 
-def _sampled_words(labelled: DataFrame, settings: TrainingSettings) -> DataFrame:
-    """The `lang` and `words` of the texts with the lowest hashes, the same number per language."""
+def _sampled_words(labelled: DataFrame, settings: TrainingSettings) -> tuple[DataFrame, int]:
+    """The `lang` and `words` of each language's texts with the lowest hashes; the label count."""
     draw = F.xxhash64(F.lit(settings.seed), "text").alias("draw")
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text", draw)
     drawn = checkpoint(usable.select("lang", "draw").distinct())
-    sizes = materialize(drawn.groupBy("lang").count())
-    if sizes.rows > MAX_LANGUAGES:
-        raise ValueError(f"{sizes.rows} labels exceed the limit of {MAX_LANGUAGES} languages")
+    by_size = drawn.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = materialize(by_size.limit(settings.sample_documents))
 
     # Hashes are uniform, so a generous cut-off leaves each language few enough of them to rank.
     quota = max(1, settings.sample_documents // max(1, sizes.rows))
@@ -174,35 +181,46 @@ def _sampled_words(labelled: DataFrame, settings: TrainingSettings) -> DataFrame
     @F.arrow_udf("array<string>")
     def split(texts: pa.Array) -> pa.Array:
         words = Words.normalized(texts, _SEPARATORS)
-        clipped = pc.utf8_slice_codeunits(words.vocabulary, 0, _LONGEST_TRAINING_WORD)
-        return to_lists(clipped.take(words.codes), words.counts)
+        return to_lists(words.vocabulary.take(words.codes), words.counts)
 
     texts = usable.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
-    return texts.select("lang", "draw", split("text").alias("words"))
+    return checkpoint(texts.select("lang", "draw", split("text").alias("words"))), sizes.rows
+
+
+def _within_bytes(rows: DataFrame, text: Column, order: WindowSpec, share: int) -> DataFrame:
+    """Each language's first rows that together fit its share, but for any that alone do not."""
+    size = F.octet_length(text)
+    counted = rows.where(size <= share).withColumn("used", F.sum(size).over(order))
+    return counted.where(F.col("used") <= share).drop("used")
 
 
-def _runs(sample: DataFrame, settings: TrainingSettings) -> DataFrame:
+def _runs(sample: DataFrame, share: int, settings: TrainingSettings) -> DataFrame:
     numbers = F.explode(F.sequence(F.lit(1), F.lit(settings.runs_per_document)))
     start = F.pmod("draw", F.size("words")) + 1
     length = F.pmod(F.xxhash64("draw"), settings.longest_run) + 1
-    return (
+    runs = (
         sample.where(F.size("words") > 0)
         .withColumn("number", numbers)
         .withColumn("draw", F.xxhash64("draw", "number"))
         .select("lang", "draw", F.slice("words", start, length).alias("words"))
     )
+    by_draw = Window.partitionBy("lang").orderBy("draw")
+    return _within_bytes(runs, F.array_join("words", ""), by_draw, share)
 
 
-def _lexicon(sample: DataFrame, settings: TrainingSettings) -> DataFrame:
+def _lexicon(sample: DataFrame, share: int, settings: TrainingSettings) -> DataFrame:
     """Frequent words. One that was seen once is left out, as it would only give its label away."""
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    return (
+    frequent = (
         sample.select("lang", F.explode("words").alias("word"))
         .groupBy("lang", "word")
         .count()
         .where("count > 1")
         .withColumn("rank", F.row_number().over(by_frequency))
         .where(F.col("rank") <= settings.lexicon_words)
+    )
+    return (
+        _within_bytes(frequent, F.col("word"), by_frequency, share)
         .groupBy("word")
         .agg(F.hash(F.sort_array(F.collect_list("lang"))).alias("lexicon_class"))
     )

@@ -1,5 +1,8 @@
 import itertools
+import random
+import re
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +15,7 @@ from aislerank.llm.crf import FEATURE_BITS, WordFeatures, forward_backward
 from aislerank.llm.language_id import TrainingSettings, fit_tagger, tag_languages
 from tests.llm import corpora
 from tests.llm.corpora import DOCUMENTS, SYLLABLES, TEXTS, prose
-from tests.support import frame, rows, sample_folder
+from tests.support import assert_rows, frame, rows, sample_folder
 
 LABELLED = [(n, prose(n, 80, lang), lang, "s") for n, lang in enumerate(list(SYLLABLES) * 30)]
 SMALL_SAMPLE = TrainingSettings(sample_documents=45)
@@ -96,9 +99,71 @@ def test_an_empty_table_teaches_nothing(spark, tagger):
     assert rows(tagged) == [(1, "ka", "und", 0.0, [])]
 
 
-def test_labels_that_cannot_be_languages_are_refused(spark):
-    with pytest.raises(ValueError, match="labels"):
-        fit_tagger(spark.range(200).selectExpr("'ka' AS text", "string(id) AS lang"))
+def test_two_hundred_languages_are_learned_within_the_bound_on_the_weights(spark):
+    def text(label, seed):
+        pick, letters = random.Random(seed), [chr(0x4E00 + 3 * label + n) for n in range(3)]
+        return " ".join("".join(pick.choices(letters, k=3)) for _ in range(12))
+
+    labelled = [(n, text(n % 200, n), f"l{n % 200}", "s") for n in range(400)]
+    bounds = TrainingSettings(longest_run=3, weight_bytes=8 << 20)
+    many = fit_tagger(frame(spark, labelled, DOCUMENTS), bounds)
+    tagged = tag_languages(frame(spark, [(n, text(n, -n - 999)) for n in range(200)], TEXTS), many)
+    assert rows(tagged, "doc_id", "lang_pred") == [(n, f"l{n}") for n in range(200)]
+    assert many.weights.nbytes <= bounds.weight_bytes
+
+
+def test_long_words_are_learned_whole_and_the_sample_is_bounded_in_bytes(spark):
+    def text(seed, ending):
+        return " ".join(prose(seed + n, 20).replace(" ", "") + ending for n in range(4))
+
+    endings = {"x": "ж", "y": "ö"}
+    labelled = [(0, text(n, end), lang, "s") for n in range(9) for lang, end in endings.items()]
+    labelled.append((0, "z" * 11_000, "too long", "s"))
+    fitted = fit_tagger(frame(spark, labelled, DOCUMENTS), TrainingSettings(sample_bytes=30_000))
+    unseen = frame(spark, enumerate(text(50, end) for end in endings.values()), TEXTS)
+    assert fitted.languages == ["x", "y"]
+    assert rows(tag_languages(unseen, fitted), "doc_id", "lang_pred") == [(0, "x"), (1, "y")]
+
+
+def plain_verdict(tagger, text: str) -> tuple[str, float]:
+    """Spell out each word's features, and sum over every labelling of the text."""
+    classes = dict(zip(*tagger.lexicon.to_pydict().values()))
+
+    def weights(kind, letters):
+        state = kind << 24
+        for letter in letters:
+            state = (state ^ letter) * 0x9E3779B1 % 2**32
+            state ^= state >> 15
+        return tagger.weights[state * 0x9E3779B1 % 2**32 >> 32 - FEATURE_BITS].astype(float)
+
+    def scores(word):
+        ahead, behind = ([*map(ord, f"{letters}    ")] for letters in (word, word[::-1]))
+        spaced = [ord(" "), *ahead]
+        grams = sum(weights(1, spaced[i : i + n]) for i in range(len(word) + 1) for n in (1, 2, 3))
+        affixes = sum(weights(2, ahead[:n]) + weights(3, behind[:n]) for n in (1, 2, 3, 4))
+        return grams / (len(word) + 1) ** 0.5 + affixes + weights(4, [classes.get(word, 0)])
+
+    by_word = np.array([scores(word) for word in re.findall(r"[^\W\d_]+", text.lower())])
+    paths = np.array(list(itertools.product(range(3), repeat=len(by_word))))
+    moves = tagger.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+    odds = np.exp(by_word[np.arange(len(by_word)), paths].sum(axis=1) + moves)
+    shares = [odds @ (paths == label).mean(axis=1) / odds.sum() for label in range(3)]
+    return tagger.languages[np.argmax(shares)], float(max(shares))
+
+
+def test_verdicts_equal_those_of_a_plain_tagger(spark, tagger):
+    pick = random.Random(0)
+    mixes = [pick.choices(list(SYLLABLES), k=1 + n % 6) for n in range(40)]
+    texts = [", 7".join(prose(pick.random(), 1, lang).title() for lang in mix) for mix in mixes]
+    tagged = tag_languages(frame(spark, enumerate(texts), TEXTS), tagger)
+    expected = [(n, *plain_verdict(tagger, text)) for n, text in enumerate(texts)]
+    assert_rows(rows(tagged, "doc_id", "lang_pred", "score"), expected, tolerance=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, tagger):
+    undecided = replace(tagger, weights=0 * tagger.weights, transitions=0 * tagger.transitions)
+    tagged = tag_languages(frame(spark, [(1, prose(1, 9, "cc"))], TEXTS), undecided)
+    assert rows(tagged, "lang_pred", "score") == [("aa", pytest.approx(1 / 3))]
 
 
 def test_held_out_accuracy_on_the_sample(spark):
