@@ -1,8 +1,12 @@
 """The notices that a licence scan looks for by default."""
 
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
 # Customary short notices and opening sentences of common licences, by SPDX identifier.
-NOTICES = {
-    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+_WORDINGS = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under the"
@@ -31,13 +35,10 @@ NOTICES = {
         "Creative Commons Attribution-ShareAlike 4.0 International",
     ],
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "GPL-2.0": ["GNU General Public License, version 2"],
-    "GPL-3.0": ["GNU General Public License, version 3"],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted"
     ],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
     "MIT": [
         "under the MIT License",
@@ -48,3 +49,42 @@ NOTICES = {
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
+
+# The GNU licences by SPDX identifier, with the name and the version that their notices give.
+_GNU_LICENSES = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+}
+
+# What stands between name and version in a short notice, and in the headers for one version and
+# for any later one.
+_GNU_LINKS = (
+    ", version",
+    " as published by the Free Software Foundation, version",
+    " as published by the Free Software Foundation, either version",
+)
+
+
+class Notice(NamedTuple):
+    """A template. A match may lack some of its `text`, but none of the `required` phrases."""
+
+    license: str
+    text: str
+    required: tuple[str, ...] = ()
+
+
+def notices() -> Iterator[Notice]:
+    """The customary wordings, and the SPDX tag, of each licence."""
+    for identifier, texts in _WORDINGS.items():
+        yield from (Notice(identifier, text) for text in texts)
+    for identifier, (name, version) in _GNU_LICENSES.items():
+        for link in _GNU_LINKS:
+            text = f"{name}{link} {version}"
+            yield Notice(identifier, text, required=(name, " ".join(text.split()[-3:])))
+    for identifier in (*_WORDINGS, *_GNU_LICENSES):
+        if not identifier.startswith("LicenseRef"):
+            yield Notice(identifier, f"SPDX-License-Identifier: {identifier}")

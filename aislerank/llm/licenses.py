@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.execution import broadcast_bytes, materialize
-from aislerank.llm.license_notices import NOTICES
+from aislerank.llm.license_notices import Notice, notices
 
 # Case and punctuation do not matter in a notice.
 _WORD_PATTERN = r"[\p{L}\p{N}]+"
@@ -58,13 +58,12 @@ class ScanSettings:
 
 
 def common_notices(spark: SparkSession) -> DataFrame:
-    """Templates for widely used licences, with the columns `license` and `text`."""
-    notices = [
-        F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
-        for name, texts in NOTICES.items()
-        for text in texts
+    """Templates for widely used licences, with the columns `license`, `text` and `required`."""
+    listed = [
+        F.struct(F.lit(name), F.lit(text), F.lit(list(required)).cast("array<string>"))
+        for name, text, required in notices()
     ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(notices)))
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(listed))).toDF(*Notice._fields)
 
 
 def scan_licenses(
@@ -73,19 +72,25 @@ def scan_licenses(
     """One row per `doc_id` and `license` found, with its best `containment` and `first_word`.
 
     `templates` has the columns `license` and `text`; a licence may have several, and notices or
-    key paragraphs are cheaper to verify than whole legal texts. A catalogue beyond the broadcast
-    limit is searched in several passes. `first_word` counts runs of letters and digits from 0.
+    key paragraphs are cheaper to verify than whole legal texts. An optional column `required` lists
+    phrases of the text that a match must hold in full, which keeps apart notices that differ only
+    in a name or version. A catalogue beyond the broadcast limit is searched in several passes.
+    `first_word` counts runs of letters and digits from 0.
 
     Texts and templates that are null or shorter than a shingle match nothing, and so do templates
     without a name. Texts of any length are read whole. Rows with the same or a null id are reported
-    together, and of equally good matches the earliest. Empty tables give an empty result.
+    together, and of equally good matches the earliest. Empty tables give an empty result, and other
+    columns are ignored.
     """
     named = templates.where(F.col("license").isNotNull())
+    phrases = F.col("required") if "required" in named.columns else F.array(F.lit(""))
+    required = F.transform(F.array_compact(phrases), lambda each: _shingles(_words(each), settings))
+    required = F.coalesce(F.flatten(required), F.array())
     catalogue = materialize(
-        _shingled(named, "license", settings)
+        _shingled(named.withColumn("required", required), settings, "license", "required")
         .where(F.size("shingles") > 0)
         .distinct()
-        .withColumn("template", F.xxhash64("license", "shingles"))
+        .withColumn("template", F.xxhash64("license", "shingles", "required"))
     )
     pieces = materialize(_pieces(catalogue.frame, settings), jaccard="min(jaccard)")
     bands = settings.band_count(pieces.metrics["jaccard"]) if pieces.rows else 1
@@ -95,7 +100,7 @@ def scan_licenses(
         )
     )
 
-    texts = _shingled(documents, "doc_id", settings)
+    texts = _shingled(documents, settings, "doc_id")
     last_start = F.greatest(F.size("shingles") - settings.piece, F.lit(0))
     starts = F.sequence(F.lit(0), last_start, F.lit(settings.stride))
     start = F.explode(F.when(F.size("shingles") > 0, starts))
@@ -120,17 +125,22 @@ def scan_licenses(
     )
 
 
-def _shingled(frame: DataFrame, name: str, settings: ScanSettings) -> DataFrame:
-    """The column `name` and the hashes of the text's `shingles`, in order."""
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD_PATTERN), 0)
 
+
+def _shingles(words: Column, settings: ScanSettings) -> Column:
     def shingle(first: Column, position: Column) -> Column:
-        following = (F.col("words")[position + n] for n in range(1, settings.shingle_words))
-        return F.xxhash64(first, *following)
+        return F.xxhash64(first, *(words[position + n] for n in range(1, settings.shingle_words)))
+
+    count = F.greatest(F.size(words) - (settings.shingle_words - 1), F.lit(0))
+    return F.transform(F.slice(words, 1, count), shingle)
+
 
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD_PATTERN), 0)
-    count = F.greatest(F.size("words") - (settings.shingle_words - 1), F.lit(0))
-    shingles = F.transform(F.slice("words", 1, count), shingle)
-    return frame.select(name, words.alias("words")).select(name, shingles.alias("shingles"))
+def _shingled(frame: DataFrame, settings: ScanSettings, *kept: str) -> DataFrame:
+    """The `kept` columns and the hashes of the text's `shingles`, in order."""
+    split = frame.select(*kept, _words("text").alias("words"))
+    return split.select(*kept, _shingles(F.col("words"), settings).alias("shingles"))
 
 
 def _pieces(catalogue: DataFrame, settings: ScanSettings) -> DataFrame:
@@ -179,7 +189,7 @@ def _verified(candidates: DataFrame, settings: ScanSettings) -> DataFrame:
     begin = F.greatest(aligned - margin, F.lit(0))
     region = F.slice("shingles", begin + 1, aligned + length + margin - begin)
     shared = F.array_intersect(region, "wanted")
-    scored = candidates.select(
+    scored = candidates.where(F.size(F.array_except("required", region)) == 0).select(
         "doc_id",
         "license",
         (F.size(shared) / F.size(F.array_distinct("wanted"))).alias("containment"),

@@ -4,7 +4,7 @@ import pytest
 
 from aislerank.execution import configured
 from aislerank.llm import queries
-from aislerank.llm.license_notices import NOTICES
+from aislerank.llm.license_notices import notices
 from aislerank.llm.licenses import ScanSettings, common_notices, scan_licenses
 from tests.llm import corpora
 from tests.llm.corpora import TEXTS, prose
@@ -21,8 +21,7 @@ def shingles(text: str) -> set:
 def test_every_notice_is_found_at_every_alignment_and_at_the_end(spark):
     cases = [
         (name, before, f"{prose(before, before)}\n{text.upper()} {prose(0, after)}")
-        for name, texts in NOTICES.items()
-        for text in texts
+        for name, text, _ in notices()
         for before in range(9)
         for after in (0, 20)
     ]
@@ -31,6 +30,67 @@ def test_every_notice_is_found_at_every_alignment_and_at_the_end(spark):
     assert rows(scan_licenses(documents, common_notices(spark))) == expected
 
 
+HEADERS = [
+    (
+        "GPL-2.0",
+        """ * This program is free software; you can redistribute it and/or modify
+         * it under the terms of the GNU General Public License as published by
+         * the Free Software Foundation; either version 2 of the License, or
+         * (at your option) any later version.""",
+    ),
+    (
+        "GPL-2.0",
+        """This program is free software; you can redistribute it and/or modify it under the terms
+        of the GNU General Public License version 2 as published by the Free Software Foundation""",
+    ),
+    (
+        "GPL-3.0",
+        """# This program is free software: you can redistribute it and/or modify
+        # it under the terms of the GNU General Public License as published by
+        # the Free Software Foundation, either version 3 of the License, or
+        # (at your option) any later version. See the GNU General Public License for details.""",
+    ),
+    (
+        "LGPL-2.0",
+        """This library is free software; you can redistribute it and/or modify it under the terms
+        of the GNU Library General Public License as published by the Free Software Foundation;
+        either version 2 of the License, or (at your option) any later version.""",
+    ),
+    (
+        "LGPL-2.1",
+        """// This library is free software; you can redistribute it and/or
+        // modify it under the terms of the GNU Lesser General Public
+        // License as published by the Free Software Foundation; either
+        // version 2.1 of the License, or (at your option) any later version.""",
+    ),
+    (
+        "LGPL-3.0",
+        """you can redistribute it and/or modify it under the terms of the GNU Lesser General Public
+        License as published by the Free Software Foundation, version 3.""",
+    ),
+    (
+        "AGPL-3.0",
+        """This program is free software: you can redistribute it and/or modify
+        it under the terms of the GNU Affero General Public License as published
+        by the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.""",
+    ),
+    ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-only"),
+    ("GPL-3.0", "# SPDX-License-Identifier: GPL-3.0-or-later"),
+    ("LGPL-2.1", "/* SPDX-License-Identifier: LGPL-2.1+ */"),
+    ("AGPL-3.0", "-- SPDX-License-Identifier: AGPL-3.0-only"),
+    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("CC-BY-SA-4.0", "<!-- SPDX-License-Identifier: CC-BY-SA-4.0 -->"),
+    ("MIT", "SPDX-License-Identifier: MIT"),
+]
+
+
+def test_standard_headers_and_tags_are_found_under_their_own_name_and_version_only(spark):
+    texts = [f"{prose(n, n)}\n{text}\n{prose(n, 40)}" for n, (_, text) in enumerate(HEADERS)]
+    found = scan_licenses(frame(spark, enumerate(texts), TEXTS), common_notices(spark))
+    assert rows(found, "doc_id", "license") == [(n, name) for n, (name, _) in enumerate(HEADERS)]
+
+
 @pytest.mark.parametrize("rows_per_band", [1, 2])
 def test_containment_decides_and_must_be_reached_in_one_place(spark, rows_per_band):
     words = prose(1, 32, "bb").split()
@@ -78,13 +138,13 @@ def test_empty_tables(spark):
 
 
 def test_the_sample_gives_what_comparing_every_text_with_every_notice_gives(spark):
-    notices = [(name, shingles(text)) for name, texts in NOTICES.items() for text in texts]
+    catalogue = [(name, shingles(text), [*map(shingles, parts)]) for name, text, parts in notices()]
     expected = {
         (doc_id, name)
         for doc_id, text in corpora.sample_rows("sf0.01", "documents", "doc_id", "text")
         for present in [shingles(text)]
-        for name, wanted in notices
-        if len(wanted & present) >= 0.8 * len(wanted)
+        for name, wanted, required in catalogue
+        if len(wanted & present) >= 0.8 * len(wanted) and all(part <= present for part in required)
     }
     found = queries.license_matches(spark, sample_folder("sf0.01"))
     assert rows(found, "doc_id", "license") == sorted(expected) != []
