@@ -2,6 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 Every result is stored in the shared folder, so a lost executor costs at most part of one stage.
+Stages decide on narrow tables and filter the texts where they lie; only the last shuffles them.
 """
 
 from __future__ import annotations
@@ -9,38 +10,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.execution import checkpoint_columnar
+from aislerank.execution import ScratchTable
 from aislerank.llm import decontamination, language_id, mixing, near_duplicates, recipe, sharding
 from aislerank.llm.frames import unwrapped, wrapped
 from aislerank.llm.queries import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents with a main language, as learned from the labelled ones.
+    """Keep the documents with a main language, and give it to those whose `lang` is null.
 
-    Texts without letters have none. If no document is labelled, nothing can be judged and all stay.
+    Languages are learned from the labelled documents; without any, nothing can be judged and all
+    stay. Null and empty texts, and others without letters, go. Texts of any length are judged
+    whole, repeated rows fare alike, and a tie goes to the first language by name. Other columns
+    pass through whatever their names, and an empty table stays empty.
     """
     tagger = language_id.fit_tagger(docs)
     if not tagger.languages:
         return docs
     tagged = language_id.tag_languages(wrapped(docs, text=F.col("text")), tagger)
-    return unwrapped(tagged.where(F.col("score") >= recipe.MIN_LANGUAGE_SCORE))
+    labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    sure = tagged.where(F.col("score") >= recipe.MIN_LANGUAGE_SCORE)
+    return unwrapped(sure.withColumn("row", labelled))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates."""
+    """Keep the document with the least id of each group of near-duplicates.
+
+    Null and empty texts form one group, and texts of any length count whole. Of repeated rows one
+    stays, and so does a row without an id. Other columns pass through whatever their names, and an
+    empty table stays empty.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no item of the table `benchmark`."""
+    """Keep the documents that hold no item of the table `benchmark`.
+
+    Each row is searched alone and to its end, whatever its id, so repeated rows fare alike. Null
+    and empty texts stay. Other columns pass through whatever their names, and an empty table stays
+    empty.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the token budgets of their domain, language and source cover.
 
-    The document in which a budget ends stays whole if at least half of it is covered.
+    The document in which a budget ends, however long, stays whole if at least half of it is
+    covered. A null language or source is "unknown". Null and empty texts cost nothing, and stay if
+    their turn comes before the budget ends. Rows with the same or a null id each cost their tokens.
+    Other columns pass through whatever their names, and an empty table stays empty.
     """
     needed = {name: F.col(name) for name in ("doc_id", "text", "lang", "source")}
     mixed = mixing.mix_sources(wrapped(docs, **needed), recipe.STORED_MIXTURE)
@@ -48,7 +67,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its `shard` and its `slot` there."""
+    """Give every document its `shard` and its `slot` there.
+
+    Only the id is looked at, so null, empty and long texts all stay. Rows with the same or a null
+    id share a shard and each get a slot. Columns named like the two added ones are replaced, others
+    pass through, and an empty table stays empty.
+    """
     return sharding.assign_shards(docs, recipe.SHARD_COUNT)
 
 
@@ -62,8 +86,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` in the folder `sf_dir`."""
-    docs = read_table(spark, sf_dir)
+    """Apply all stages to the table `documents` in the folder `sf_dir`.
+
+    A stage's stored result is freed as soon as the next one's is complete.
+    """
+    docs, previous = read_table(spark, sf_dir), None
     for _, stage in STAGES:
-        docs = checkpoint_columnar(stage(spark, docs, sf_dir))
+        stored = ScratchTable(stage(spark, docs, sf_dir))
+        if previous:
+            previous.free()
+        docs, previous = stored.frame, stored
     return docs
