@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from aislerank.execution import Measured, broadcast_bytes, checkpoint_columnar, materialize
 from aislerank.functions.arrays import to_lists
 from aislerank.llm.batches import offsets_of, ranges, run_offsets, text_chunks
-from aislerank.llm.frames import look_up, without_ids
+from aislerank.llm.frames import look_up
 from aislerank.llm.words import Words
 
 # Case, spacing and punctuation do not disguise a passage.
@@ -70,10 +70,7 @@ def find_leaks(
     a null `doc_id` are reported together, and of equally good passages the earliest. Empty tables
     give an empty result, and other columns are ignored.
     """
-    shingles = _weighted_shingles(benchmark, settings)
-    pass_bytes = max(broadcast_bytes(documents.sparkSession), _MIN_PASS_BYTES)
-    passes = shingles.rows * _BYTES_PER_SHINGLE // pass_bytes + 1
-    indexed = (shingles.frame.where(F.pmod("item", passes) == n).toArrow() for n in range(passes))
+    indexed = _indexes(benchmark, settings)
     columns = (
         f"doc_id {documents.schema['doc_id'].dataType.simpleString()},"
         f" item_id {benchmark.schema['item_id'].dataType.simpleString()},"
@@ -91,12 +88,36 @@ def find_leaks(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
 ) -> DataFrame:
-    """The documents that leak no item. Rows with the same or a null id go or stay together."""
-    leaking = materialize(
-        find_leaks(documents, benchmark, settings).select("doc_id"), unnamed="any(doc_id IS NULL)"
-    )
-    clean = without_ids(documents, leaking.frame)
-    return clean.where("doc_id IS NOT NULL") if leaking.metrics["unnamed"] else clean
+    """The rows that leak no item, as `find_leaks` defines it, filtered in the scan that reads them.
+
+    Each row is judged alone and whole, whatever its id. Null, empty and short texts stay, all
+    columns pass through, and an empty table gives an empty result.
+    """
+
+    def without_leaks(rows: DataFrame, indexed: pa.Table) -> DataFrame:
+        @F.arrow_udf("boolean")
+        def is_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            finder = _LeakFinder(indexed, settings)
+            for texts in batches:
+                clean = np.ones(len(texts), bool)
+                numbered = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
+                for leaks in map(finder.leaks, text_chunks([numbered])):
+                    clean[leaks["doc_id"].to_numpy()] = False
+                yield pa.array(clean)
+
+        return rows.where(is_clean("text"))
+
+    for number, indexed in enumerate(_indexes(benchmark, settings)):
+        documents = without_leaks(checkpoint_columnar(documents) if number else documents, indexed)
+    return documents
+
+
+def _indexes(benchmark: DataFrame, settings: LeakSettings) -> Iterator[pa.Table]:
+    """The items' weighted shingles, in as many parts as the broadcast limit requires."""
+    shingles = _weighted_shingles(benchmark, settings)
+    pass_bytes = max(broadcast_bytes(benchmark.sparkSession), _MIN_PASS_BYTES)
+    passes = shingles.rows * _BYTES_PER_SHINGLE // pass_bytes + 1
+    return (shingles.frame.where(F.pmod("item", passes) == n).toArrow() for n in range(passes))
 
 
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.execution import Measured, checkpoint, materialize
+from aislerank.execution import (
+    Measured,
+    broadcast_bytes,
+    checkpoint,
+    checkpoint_columnar,
+    materialize,
+    measure,
+    scratch_path,
+)
 
 # A key is hot when it holds more than one in this many rows, so fewer keys than this are hot.
 _HOT_KEYS = 50_000
 
+_MIN_PASS_BYTES = 1 << 18
+
 
 def wrapped(frame: DataFrame, **columns: Column) -> DataFrame:
     """The caller's columns folded into the struct `row`, where no working column can clash."""
@@ -44,8 +55,39 @@ def look_up(rows: DataFrame, table: Measured, key: str) -> DataFrame:
     return in_place.unionByName(rows.join(hot, key, "left_anti").join(table.lookup, key, "left"))
 
 
+def join_in_place(rows: DataFrame, table: Measured, key: str, how: str) -> DataFrame:
+    """A left or anti join to a narrow table with one row per key, which spares wide rows a shuffle.
+
+    A table beyond the broadcast limit is joined in passes. Each reads some of the rows' files and
+    broadcasts only the entries that occur in those, so every file is still read in full just once.
+    Should a file alone need more than the limit, its pass is an ordinary join.
+    """
+    spark = rows.sparkSession
+    pass_bytes = max(broadcast_bytes(spark), _MIN_PASS_BYTES)
+
+    def joined(some: DataFrame, entries: Measured) -> DataFrame:
+        fits = entries.size <= pass_bytes
+        return some.join(F.broadcast(entries.frame) if fits else entries.lookup, key, how)
+
+    if table.size <= pass_bytes:
+        return joined(rows, table)
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return join_in_place(checkpoint_columnar(rows), table, key, how)
+    passes, path = table.pieces(pass_bytes / 2), scratch_path(spark, "passes")
+    number = F.pmod(F.xxhash64(file["file_path"]), passes)
+    needed = rows.select(key, number.alias("pass")).distinct().join(table.frame, key)
+    needed.repartition("pass").write.partitionBy("pass").parquet(f"{path}/entries")
+    needed = spark.read.schema(needed.schema).parquet(f"{path}/entries")
+    for n in range(passes):
+        entries = measure(needed.where(F.col("pass") == n).drop("pass"))
+        joined(rows.where(number == n), entries).write.parquet(f"{path}/rows/{n}")
+    return spark.read.parquet(f"{path}/rows/*")
+
+
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not listed. A null id never is."""
-    listed = materialize(ids.select("doc_id").distinct()).lookup.alias("listed")
-    same_id = F.col("document.doc_id") == F.col("listed.doc_id")
-    return documents.alias("document").join(listed, same_id, "left_anti")
+    listed = materialize(ids.select("doc_id").distinct())
+    rows = wrapped(documents, doc_id=F.col("doc_id"))
+    return unwrapped(join_in_place(rows, listed, "doc_id", "left_anti"))

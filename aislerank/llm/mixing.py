@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislerank.execution import Measured, checkpoint_columnar, materialize
-from aislerank.llm.frames import look_up, unwrapped, wrapped
+from aislerank.llm.frames import join_in_place, look_up, unwrapped, wrapped
 from aislerank.llm.words import WORD_PATTERN
+from aislerank.operators.ordering import with_running_total
 
 # The label of a null language or source, and the domain of a source that is not listed.
 UNKNOWN = "unknown"
@@ -61,8 +62,10 @@ def mix_sources(documents: DataFrame, mixture: Mixture, tokens: Column | None =
     are filtered against one cut-off per leaf and are not sorted.
 
     A null language or source counts as "unknown". A null or empty text has no tokens and goes
-    along for free where its leaf is read. Rows of a leaf with the same or a null id are taken or
-    left together. An empty table gives an empty result.
+    along for free where its leaf is read; a text longer than its leaf's budget uses just that.
+    Rows of a leaf with the same or a null id tie. Where a budget ends among them they share what is
+    left, shortest first, so it is never exceeded. An empty table gives an empty result. Input
+    columns with the names of added ones are replaced, and all others pass through.
     """
     rows = _placed(documents, mixture, tokens)
     sizes = checkpoint_columnar(rows.drop("row"))
@@ -72,15 +75,30 @@ def mix_sources(documents: DataFrame, mixture: Mixture, tokens: Column | None =
     uses = F.col("full_epochs") + F.when(reaches, 1).otherwise(0)
     is_last = (F.col("epoch") == F.col("full_epochs")) & (F.col("draw") == F.col("last_draw"))
     mixed = (
-        look_up(rows, plan, "path")
+        join_in_place(rows, plan, "path", "left")
         .withColumn("epoch", F.explode(F.when(uses > 0, F.sequence(F.lit(0), uses - 1))))
         .withColumn("draw", _draw(mixture.seed, F.col("epoch")))
-        .withColumn("tokens_used", F.least("n_tokens", F.when(is_last, F.col("last_tokens"))))
-        .withColumn("domain", F.col("path")[0])
+        .withColumn("left", F.when(is_last, F.col("last_tokens")))
     )
+    if plan.metrics["ends_in_a_tie"]:
+        mixed = mixed.where("left IS NULL").union(_sharing(mixed.where("left IS NOT NULL")))
+    used = F.least("n_tokens", "left")
+    mixed = mixed.withColumns({"domain": F.col("path")[0], "tokens_used": used})
     return unwrapped(mixed, "domain", "epoch", "draw", "n_tokens", "tokens_used")
 
 
+def _sharing(tied: DataFrame) -> DataFrame:
+    """Let the rows at which a leaf's budget ends take its `left` tokens one after the other."""
+    places = tied.selectExpr("*", "monotonically_increasing_id() AS place")
+    summed = with_running_total(places, ["n_tokens", "place"], "n_tokens", within=["path"])
+    left = F.col("left") - (F.col("running_total") - F.col("n_tokens"))
+    return summed.withColumn("left", left).where("left > 0").select(tied.columns)
+
+
+def count_words(text: Column | str = "text") -> Column:
+    return F.regexp_count(text, F.lit(WORD_PATTERN))
+
+
 def plan_budgets(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
     """Per leaf, the `tokens` at hand and the `budget` that `mix_sources` would give it."""
     budgets = _leaf_budgets(_placed(documents, mixture, tokens), mixture).frame
@@ -90,7 +108,7 @@ def plan_budgets(documents: DataFrame, mixture: Mixture, tokens: Column | None =
 
 def _placed(documents: DataFrame, mixture: Mixture, tokens: Column | None) -> DataFrame:
     """Each document with the `path` of its leaf and its token count."""
-    tokens = F.regexp_count("text", F.lit(WORD_PATTERN)) if tokens is None else tokens
+    tokens = count_words() if tokens is None else tokens
     lang, source = (F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN)) for c in ("lang", "source"))
     return wrapped(
         documents,
@@ -181,14 +199,17 @@ def _reading_plan(sizes: DataFrame, budgets: Measured, seed: int) -> Measured:
         .withColumn("draw", _draw(seed, F.col("full_epochs")))
         .withColumn("range", F.shiftright("draw", 64 - bits))
     )
-    last_range = budgets.narrowed(_where_tokens_end(drawn, "range")).lookup
+    last_range = budgets.narrowed(_where_tokens_end(drawn, "range").drop("tied")).lookup
     last = _where_tokens_end(drawn.drop("wanted").join(last_range, ["path", "range"]), "draw")
-    return materialize(epochs.join(last.toDF("path", "last_draw", "last_tokens"), "path", "left"))
+    plan = epochs.join(last.toDF("path", "last_draw", "tied", "last_tokens"), "path", "left")
+    return materialize(plan, ends_in_a_tie="any(tied)")
 
 
 def _where_tokens_end(drawn: DataFrame, step: str) -> DataFrame:
-    """Per leaf, the value of `step` at which `wanted` tokens are reached, and how many it adds."""
-    sums = drawn.groupBy("path", "wanted", step).agg(F.sum("n_tokens").alias("tokens"))
+    """Per leaf: the `step` that reaches the wanted tokens, if it is `tied`, and what it adds."""
+    sums = drawn.groupBy("path", "wanted", step).agg(
+        F.sum("n_tokens").alias("tokens"), (F.count("*") > 1).alias("tied")
+    )
     before = F.sum("tokens").over(Window.partitionBy("path").orderBy(step)) - F.col("tokens")
-    left = sums.select("path", step, "tokens", (F.col("wanted") - before).alias("wanted"))
+    left = sums.select("path", step, "tokens", "tied", (F.col("wanted") - before).alias("wanted"))
     return left.where("wanted BETWEEN 1 AND tokens").drop("tokens")

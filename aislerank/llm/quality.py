@@ -159,7 +159,8 @@ def apply_cascade(
     `rejected_by` depends on the measured order, for texts that break several rules.
 
     Every row is judged alone and whole, so repeated rows fare alike. A null text counts as empty,
-    which the default rules reject. An empty table gives an empty result.
+    which the default rules reject. An empty table gives an empty result. Input columns with the
+    names of added ones are replaced, and all others pass through.
     """
     cascade = [estimate.rule for estimate in estimate_rules(documents, rules, sample_rows)]
     counts = [(name, pa.int64()) for name in report]

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.execution import scratch_path
+from aislerank.execution import checkpoint_columnar, scratch_path
 from aislerank.llm import (
     chat,
     decontamination,
@@ -88,7 +88,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each use of a document in the training mixture, with its leaf, epoch and tokens."""
-    return mixing.mix_sources(read_table(spark, data_dir), recipe.MIXTURE).select(
+    documents, words = read_table(spark, data_dir), mixing.count_words().alias("n_words")
+    sizes = checkpoint_columnar(documents.select("doc_id", "lang", "source", words))
+    return mixing.mix_sources(sizes, recipe.MIXTURE, F.col("n_words")).select(
         "doc_id", "domain", "lang", "source", "epoch", "draw", "n_tokens", "tokens_used"
     )
 

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from aislerank.execution import BLOCK_BYTES, configured
 from aislerank.llm import queries
 from aislerank.llm.mixing import Mixture, mix_sources, plan_budgets
 from tests.llm import corpora
@@ -84,6 +85,14 @@ def test_each_leaf_is_a_token_prefix_of_its_seeded_epochs(spark, any_size):
     assert {epoch for _, epoch, _ in expected} == {0, 1, 2}
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_budget_that_ends_among_rows_with_one_id_is_not_exceeded(spark, doc_id):
+    table = frame(spark, [(doc_id, "en", "forum", 10)] * 1000, SIZED)
+    with configured(spark, {BLOCK_BYTES: 1 << 20}):
+        mixed = mix_sources(table, Mixture(total_tokens=105), F.col("length"))
+    assert rows(mixed, "tokens_used") == [(5,)] + [(10,)] * 10
+
+
 def test_another_seed_picks_other_documents(spark):
     table, half = frame(spark, uneven_corpus(), SIZED), Mixture(corpus_share=0.5)
     picks = [rows(mix_sources(table, replace(half, seed=n), F.col("length"))) for n in (1, 2)]

@@ -1,10 +1,13 @@
+import re
+
 import pytest
 
 import corpus_pipeline
-from aislerank.execution import checkpoint
+from aislerank.execution import checkpoint, checkpoint_columnar, configured
+from aislerank.llm.frames import without_ids
 from tests.llm import corpora
 from tests.llm.corpora import DOCUMENTS, prose
-from tests.support import frame, rows, sample_folder
+from tests.support import NOTHING_FITS, frame, rows, rows_read, sample_folder, shuffled_bytes
 
 ITEM = prose(999, 25, "bb")
 
@@ -44,6 +47,62 @@ def test_each_stage_removes_what_was_planted_for_it_and_no_more(spark, tables):
     assert len(set(rows(documents, "shard", "slot"))) == len(ids(documents)) == documents.count()
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [None, -7, 4, 5, 6, 6, 2**62]),
+        ("near_duplicates", [None, -7, 1, 4, 5, 9, 2**62]),
+        ("decontamination", [None, -7, 1, 2, 3, 4, 5, 6, 6, 9, 2**62]),
+        ("sharding", [None, -7, 1, 2, 3, 4, 5, 6, 6, 9, 2**62]),
+    ],
+)
+def test_a_stage_alone_on_odd_rows(spark, tables, name, kept):
+    result = dict(corpus_pipeline.STAGES)[name](spark, corpora.odd_frame(spark), tables)
+    assert rows(result, "doc_id") == [(doc_id,) for doc_id in kept]
+    corpora.assert_passed_through(result, {"shard", "slot"} if name == "sharding" else set())
+
+
+def test_the_mixing_stage_alone_on_odd_rows(spark, tables):
+    odd = corpora.odd_frame(spark)
+    mixed = corpus_pipeline.mix_sources(spark, odd, tables)
+    assert ids(mixed) - {5} == {None, -7, 1, 4, 6, 9, 2**62} and mixed.dtypes == odd.dtypes
+
+
+def test_unlabelled_documents_are_budgeted_under_their_predicted_language(spark, tables):
+    labels = {"aa": "en", "bb": "de", "cc": "fr"}
+    true = [(n, prose(n, 30, lang), labels[lang], "src0") for n, lang in enumerate([*labels] * 70)]
+    given = [(n, text, lang if n % 7 else None, source) for n, text, lang, source in true]
+    tagged = corpus_pipeline.identify_languages(spark, frame(spark, given, DOCUMENTS), tables)
+    assert rows(tagged) == true
+    mixed = ids(corpus_pipeline.mix_sources(spark, checkpoint(tagged), tables))
+    assert len(mixed & set(range(0, 210, 7))) / 30 == pytest.approx(len(mixed) / 210, abs=0.15)
+
+
+def test_only_the_last_stage_shuffles_texts_even_if_nothing_fits(spark, tables, capsys):
+    given = [(n, prose(n % 50, 30), "aa", f"src{n % 4}") for n in range(60)]
+    documents, exchanges = checkpoint_columnar(frame(spark, given, DOCUMENTS)), []
+    with configured(spark, NOTHING_FITS):
+        for _, stage in corpus_pipeline.STAGES:
+            stage(spark, documents, tables).explain("formatted")
+            inputs = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+            exchanges.append(sum(bool(re.search(r"\b(text|row)#", each)) for each in inputs))
+    assert exchanges == [0, 0, 0, 0, 1]
+
+
+def test_more_ids_than_can_be_broadcast_are_dropped_without_shuffling_texts(spark):
+    text = "concat_ws('', transform(sequence(1, 8), n -> sha2(concat(id, '-', n), 512))) AS text"
+    stored = checkpoint_columnar(spark.range(0, 30_000, 1, 40).selectExpr("id AS doc_id", text))
+    dropped, kept = spark.range(0, 30_000, 2).toDF("doc_id"), []
+
+    def drop():
+        kept.append(without_ids(stored, dropped))
+
+    with configured(spark, NOTHING_FITS):
+        assert shuffled_bytes(spark, drop) < 0.05 * 30_000 * 1024
+        assert rows_read(spark, drop) < 4 * 30_000
+    assert ids(kept[0]) == set(range(1, 30_000, 2)) and kept[0].columns == stored.columns
+
+
 def test_no_documents_pass_through_all_stages(spark, tables):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tables}/documents.parquet")
     result = corpus_pipeline.run(spark, tables)

@@ -92,3 +92,13 @@ def test_the_sample_is_counted_exactly_and_judged_like_its_labels(spark):
         if doc_id in labels and not base_failed:
             agreements.append(kept == labels[doc_id])
     assert sum(agreements) > 0.98 * len(agreements)
+
+
+def test_the_cascade_keeps_just_the_texts_that_pass_every_rule(spark):
+    expected = [
+        (doc_id, not any([rule.rejects(Text(text.encode())) for rule in PROSE_RULES]))
+        for doc_id, text in sorted(corpora.sample_rows("sf0.01", "documents", "doc_id", "text"))
+    ]
+    found = queries.quality_verdicts(spark, sample_folder("sf0.01"))
+    assert rows(found, "doc_id", "kept") == expected
+    assert {kept for _, kept in expected} == {True, False}
