@@ -1,12 +1,14 @@
-"""Finding benchmark items inside documents by their shingles, and removing those documents.
+"""Finding benchmark items inside documents, and removing those documents.
 
-Every shingle of every text is looked up among the items' shingles. Where a text has enough of an
-item to leak it, all its passages of that item's length are compared with the item, so none that
-reaches the threshold is missed. The corpus is scanned in place; only the leaks are shuffled.
+An item-sized window starts at every word of every text, and its SimHash is looked up among those of
+the items. Where one is close, all passages of the text are compared with that item by their
+weighted shingles. The exact search instead picks the texts to compare from an index of the items'
+shingles. Either way the corpus is scanned in place; only the leaks are shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -22,6 +24,7 @@ from aislerank.execution import Measured, broadcast_bytes, checkpoint_columnar,
 from aislerank.functions.arrays import to_lists
 from aislerank.llm.batches import offsets_of, ranges, run_offsets, text_chunks
 from aislerank.llm.frames import look_up
+from aislerank.llm.hamming_index import WindowFingerprints, WindowIndex, bytes_per_fingerprint
 from aislerank.llm.words import Words
 
 # Case, spacing and punctuation do not disguise a passage.
@@ -46,14 +49,30 @@ class LeakSettings:
     """A passage leaks an item if their shingles of `shingle_words` reach `min_similarity`.
 
     A passage is any run of as many words as the item has, or of fewer at either end of a text.
+
+    With a `radius`, texts are found by fingerprints within that many bits. A verbatim copy is
+    always found, and at 11 bits about 99% of the edited ones. So that items of nearly equal length
+    can share a window size, a window may be shorter than its item by the fraction `size_slack`; all
+    such windows of the item are then indexed. Without a radius, the search is exact.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
+    radius: int | None = None
+    size_slack: float = 0.1
 
     def __post_init__(self) -> None:
         if self.shingle_words < 2 or not 0 < self.min_similarity <= 1:
             raise ValueError(f"shingles need two words, and similarity must be a fraction: {self}")
+        if not (0 <= (self.radius or 0) <= 64 and 0 <= self.size_slack < 1):
+            raise ValueError(f"the radius must be at most 64, and the slack a fraction: {self}")
+
+    def window_words(self, item_words: int) -> int:
+        """The window size for an item: the longest that it fills, of one series for all items."""
+        size = self.shingle_words
+        while (longer := math.floor(size / (1 - self.size_slack)) + 1) <= item_words:
+            size = longer
+        return size
 
 
 def find_leaks(
@@ -116,40 +135,63 @@ def _indexes(benchmark: DataFrame, settings: LeakSettings) -> Iterator[pa.Table]
     """The items' weighted shingles, in as many parts as the broadcast limit requires."""
     shingles = _weighted_shingles(benchmark, settings)
     pass_bytes = max(broadcast_bytes(benchmark.sparkSession), _MIN_PASS_BYTES)
-    passes = shingles.rows * _BYTES_PER_SHINGLE // pass_bytes + 1
+    window_bytes = shingles.metrics["windows"] * bytes_per_fingerprint(settings.radius or 0)
+    passes = (shingles.rows * _BYTES_PER_SHINGLE + window_bytes) // pass_bytes + 1
     return (shingles.frame.where(F.pmod("item", passes) == n).toArrow() for n in range(passes))
 
 
-def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all shingles of some texts in order, and how many each text has."""
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of some texts in order, and how many each text has."""
     words = Words.normalized(texts, _SEPARATORS)
-    hashes = words.hashes().view(np.uint64)
+    return words.hashes(), words.counts
+
+
+def _shingles(words: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """From `_word_hashes`, the same for shingles."""
+    hashes = words.view(np.uint64)
     mixed = hashes.copy()
     for step in range(1, size):
         mixed *= _MIXER
         mixed ^= mixed >> np.uint64(31)
         mixed[:-step] += hashes[step:]
-    counts = np.maximum(words.counts - (size - 1), 0)
-    return mixed.view(np.int64)[ranges(words.offsets[:-1], counts)], counts
+    counts = np.maximum(lengths - (size - 1), 0)
+    return mixed.view(np.int64)[ranges(offsets_of(lengths)[:-1], counts)], counts
 
 
 def _weighted_shingles(benchmark: DataFrame, settings: LeakSettings) -> Measured:
-    """The `weight` of each distinct `shingle` of each distinct `item`, which has `span` in all."""
+    """The `weight` of each distinct `shingle` of each distinct `item`, which has `span` in all.
+
+    An item's first row also has the fingerprints of its `windows`, if they are needed.
+    """
 
     @F.arrow_udf("array<bigint>")
     def shingled(texts: pa.Array) -> pa.Array:
-        return to_lists(*_shingles(texts, settings.shingle_words))
+        return to_lists(*_shingles(*_word_hashes(texts), settings.shingle_words))
+
+    def fingerprints(words: np.ndarray) -> np.ndarray | None:
+        size = settings.window_words(len(words))
+        if settings.radius is None or len(words) < size:
+            return None
+        return WindowFingerprints(words, size).of_size(size).view(np.int64)
+
+    @F.arrow_udf("array<bigint>")
+    def windowed(texts: pa.Array) -> pa.Array:
+        items = (each.values.to_numpy() for each in to_lists(*_word_hashes(texts)))
+        return pa.array(map(fingerprints, items), pa.list_(pa.int64()))
 
     uses = checkpoint_columnar(
-        benchmark.select("item_id", shingled("text").alias("shingles"))
-        .groupBy("shingles")
+        benchmark.select("item_id", shingled("text"), windowed("text"))
+        .toDF("item_id", "shingles", "windows")
+        .groupBy("shingles", "windows")
         .agg(F.min("item_id").alias("item_id"))
         .withColumns({"item": F.xxhash64("shingles"), "span": F.size("shingles")})
-        .select("item", "item_id", "span", F.explode(F.array_distinct("shingles")).alias("shingle"))
+        .selectExpr("*", "posexplode(array_distinct(shingles)) AS (n, shingle)")
+        .selectExpr("item", "item_id", "span", "shingle", "if(n = 0, windows, NULL) AS windows")
     )
     counts = materialize(uses.groupBy("shingle").count().where("count > 1"))
     weight = f"bigint({_FULL_WEIGHT} / (1 + ln(coalesce(count, 1)))) AS weight"
-    return materialize(look_up(uses, counts, "shingle").selectExpr(*uses.columns, weight))
+    weighted = look_up(uses, counts, "shingle").selectExpr(*uses.columns, weight)
+    return materialize(weighted, windows="coalesce(sum(array_size(windows)), 0)")
 
 
 def _scan(
@@ -159,7 +201,7 @@ def _scan(
 
 
 class _LeakFinder:
-    """The weighted shingles of one pass, listed by item and by shingle."""
+    """The weighted shingles of one pass, listed by item and by shingle, and their windows."""
 
     def __init__(self, indexed: pa.Table, settings: LeakSettings) -> None:
         self._settings = settings
@@ -181,11 +223,22 @@ class _LeakFinder:
         self._occupied = np.zeros(self._mask + 1, bool)
         self._occupied[self._known & self._mask] = True
 
+        windows = firsts["windows"].combine_chunks()
+        owners = windows.value_parent_indices().to_numpy()
+        sizes = [settings.window_words(span + settings.shingle_words - 1) for span in self._spans]
+        prints = windows.flatten().to_numpy().view(np.uint64)
+        self._windows = WindowIndex(owners, np.array(sizes)[owners], prints, settings.radius or 0)
+
     def leaks(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
         """The best passage of each text for each item that it leaks."""
-        shingles, counts = _shingles(chunk["text"], self._settings.shingle_words)
+        words = _word_hashes(chunk["text"])
+        shingles, counts = _shingles(*words, self._settings.shingle_words)
         offsets, compared = offsets_of(counts), []
-        for text, pairs in groupby(self._candidates(shingles, offsets), key=itemgetter(0)):
+        if self._settings.radius is None:
+            candidates = self._sharing_enough(shingles, offsets)
+        else:
+            candidates = self._windows.close_pairs(*words)
+        for text, pairs in groupby(candidates, key=itemgetter(0)):
             passages = _Passages(shingles[offsets[text] : offsets[text + 1]])
             for _, item in pairs:
                 own = slice(*self._item_offsets[item : item + 2])
@@ -202,7 +255,7 @@ class _LeakFinder:
             }
         )
 
-    def _candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    def _sharing_enough(self, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """Each text, in order, with the items of whose weight it has `min_similarity` or more.
 
         No other pair can leak: a passage shares no more with an item than its whole text does, and
@@ -240,13 +293,15 @@ class _Passages:
         self._previous[self._order[repeats + 1]] = self._order[repeats]
 
     def best(self, shingles: np.ndarray, weights: np.ndarray, span: int) -> tuple[float, int]:
-        """The greatest similarity to an item that the text touches, and where it is first reached.
+        """The greatest similarity to an item, and where it is first reached.
 
         A window of `span` shingles slides over the text. A shingle counts from the step at which it
         enters, or at which its previous occurrence leaves if that is later, until it leaves itself.
         """
         starts, ends = (np.searchsorted(self._sorted, shingles, side) for side in ("left", "right"))
         hits = self._order[ranges(starts, ends - starts)]
+        if not len(hits):
+            return 0.0, 0
         first, end = max(hits.min() - span + 1, 0), min(hits.max() + span, len(self._order))
         places = np.arange(first, end)
         # Per place: its weight among the shared shingles, and among those that the item lacks.

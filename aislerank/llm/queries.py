@@ -122,7 +122,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
     closest = F.min_by("item_id", F.struct(-F.col("similarity"), "item_id"))
     leaking = (
-        decontamination.find_leaks(documents, benchmark)
+        decontamination.find_leaks(documents, benchmark, recipe.LEAK_SEARCH)
         .groupBy("doc_id")
         .agg(F.count("*").alias("n"), F.max("similarity").alias("best"), closest.alias("closest"))
     )

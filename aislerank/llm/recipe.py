@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from aislerank.llm.decontamination import LeakSettings
 from aislerank.llm.mixing import Mixture
 
 SHARD_COUNT = 24
@@ -12,6 +13,9 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # A document needs a language that at least this share of its words are in.
 MIN_LANGUAGE_SCORE = 0.5
 
+# Four more bits would find a further 0.8% of the edited copies, at twice the cost.
+LEAK_SEARCH = LeakSettings(radius=11)
+
 # Numbers of the sources in each domain. Any other source falls into the domain "unknown".
 _DOMAIN_SOURCES = {"web": range(10), "books": range(10, 16), "wiki": range(16, 20)}
 _DOMAIN_WEIGHTS = {"web": 50.0, "books": 25.0, "wiki": 25.0}

@@ -4,16 +4,23 @@ import re
 from collections import Counter
 from operator import itemgetter
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from aislerank.execution import configured
-from aislerank.llm import queries
+from aislerank.llm import queries, recipe
 from aislerank.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
+from aislerank.llm.hamming_index import HammingIndex, WindowFingerprints
 from tests.llm import corpora
 from tests.llm.corpora import TEXTS, prose
 from tests.support import NOTHING_FITS, assert_rows, frame, rows, sample_folder
 
 ITEMS = "item_id bigint, text string"
+EITHER_SEARCH = pytest.mark.parametrize(
+    "search", [LeakSettings(), recipe.LEAK_SEARCH], ids=["exact", "simhash"]
+)
 
 
 def plain(text: str) -> str:
@@ -43,6 +50,29 @@ def brute_force(documents: list, items: list, size: int = 5, least: float = 0.8)
     return [leak for leak in leaks if leak[2] >= least]
 
 
+@settings(deadline=None, max_examples=30)
+@given(st.integers(0, 15), st.integers(0, 1000))
+def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, seed):
+    generator = np.random.default_rng(seed)
+    stored = np.append(generator.integers(0, 2**64, 30, np.uint64), np.uint64(2**64 - 1))
+    flips = np.packbits(generator.random((400, 64)) < 0.15, axis=1).view(np.uint64).ravel()
+    asked = generator.choice(stored, 400) ^ flips
+    found = {pair for block in HammingIndex(stored, radius).search(asked) for pair in zip(*block)}
+    assert found == set(zip(*np.nonzero(np.bitwise_count(asked[:, None] ^ stored) <= radius)))
+
+
+@settings(deadline=None, max_examples=20)
+@given(st.sampled_from([2, 3, 14, 255, 256, 600]), st.integers(1, 50))
+def test_running_totals_give_the_majority_bits_of_every_window(size, distinct):
+    words = np.random.default_rng(size).integers(1, distinct + 1, 1200)
+    features = WindowFingerprints(words, 2).of_size(2)
+    bits = np.unpackbits(features.view(np.uint8)).reshape(-1, 64).astype(int)
+    votes = np.array([bits[n : n + size - 1].sum(0) for n in range(len(words) - size + 1)])
+    expected = np.packbits(2 * votes > size - 1).view(np.uint64)
+    assert WindowFingerprints(words, size).of_size(size).tolist() == expected.tolist()
+    assert len(WindowFingerprints(words[: size - 1], size).of_size(size)) == 0
+
+
 def test_clipped_and_edited_copies_of_every_length_give_what_brute_force_gives(spark):
     # The items and their damaged copies are made up for the test.
     items, texts = [(n, prose(n, n, "bb")) for n in range(5, 66)], []
@@ -63,6 +93,8 @@ def test_clipped_and_edited_copies_of_every_length_give_what_brute_force_gives(s
     assert_rows(found, expected)
     clean = set(range(len(texts))) - {doc_id for doc_id, *_ in expected}
     assert rows(drop_contaminated(*tables), "doc_id") == [(n,) for n in sorted(clean)]
+    by_simhash = set(rows(find_leaks(*tables, recipe.LEAK_SEARCH)))
+    assert by_simhash <= set(found) and len(by_simhash) >= 0.99 * len(found)
 
 
 @pytest.mark.parametrize("size, least", [(2, 0.77), (3, 0.43), (5, 0.21)])
@@ -76,13 +108,15 @@ def test_repeated_and_shared_shingles_give_what_brute_force_gives(spark, size, l
     assert_rows(rows(find_leaks(*tables, LeakSettings(size, least))), expected)
 
 
-def test_every_copy_is_found_even_by_a_search_in_several_passes(spark):
+@EITHER_SEARCH
+def test_every_copy_is_found_even_by_a_search_in_several_passes(spark, search):
     items = [(n, prose(n, 5 + n, "bb")) for n in range(130)]
     documents = [(n, f"{prose(n, 9 * n)} “{text.upper()}”\n{prose(0, n % 2)}") for n, text in items]
     documents += [(200 + n, prose(500 + n, 300, "bb")) for n in range(20)]
     with configured(spark, NOTHING_FITS):
-        found = find_leaks(frame(spark, documents, TEXTS), frame(spark, items, ITEMS))
-        assert rows(found) == [(n, n, 1.0, 9 * n) for n in range(130)]
+        tables = frame(spark, documents, TEXTS), frame(spark, items, ITEMS)
+        assert rows(find_leaks(*tables, search)) == [(n, n, 1.0, 9 * n) for n in range(130)]
+        assert rows(drop_contaminated(*tables, search)) == documents[130:]
 
 
 def test_all_lightly_edited_copies_are_found_and_heavily_edited_ones_pass(spark):
@@ -113,21 +147,24 @@ def test_a_passage_that_spans_two_documents_leaks_nothing(spark):
     assert rows(find_leaks(halves.coalesce(1), frame(spark, [(1, prose(1, 40))], ITEMS))) == []
 
 
-def test_odd_rows(spark):
+@EITHER_SEARCH
+def test_odd_rows(spark, search):
     tail = " ".join(prose(2, 30_000, "bb").split()[-300:])
     items = [(5, prose(1, 9)), (4, prose(1, 9).upper()), (None, tail), (6, prose(3, 5, "cc"))]
     benchmark = corpora.with_clashes(frame(spark, [*items, (7, None), (8, "Ka")], ITEMS))
     odd = corpora.odd_frame(spark)
     expected = [(None, 6, 0), (-7, 4, 0), (6, 4, 0), (2**62, None, 29_700)]
-    assert rows(find_leaks(odd, benchmark), "doc_id", "item_id", "first_word") == expected
-    clean = drop_contaminated(odd, benchmark)
+    assert rows(find_leaks(odd, benchmark, search), "doc_id", "item_id", "first_word") == expected
+    clean = drop_contaminated(odd, benchmark, search)
     assert clean.columns == odd.columns
     assert rows(clean, "doc_id") == [(1,), (2,), (3,), (4,), (5,), (9,)]
 
 
-def test_empty_tables(spark):
-    assert rows(find_leaks(frame(spark, [], TEXTS), frame(spark, [(1, prose(1, 9))], ITEMS))) == []
-    assert rows(find_leaks(corpora.odd_frame(spark), frame(spark, [], ITEMS))) == []
+@EITHER_SEARCH
+def test_empty_tables(spark, search):
+    one_item = frame(spark, [(1, prose(1, 9))], ITEMS)
+    assert rows(find_leaks(frame(spark, [], TEXTS), one_item, search)) == []
+    assert rows(find_leaks(corpora.odd_frame(spark), frame(spark, [], ITEMS), search)) == []
 
 
 def test_the_sample_gives_what_a_substring_search_gives(spark):
