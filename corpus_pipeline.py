@@ -50,7 +50,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     and empty texts stay. Other columns pass through whatever their names, and an empty table stays
     empty.
     """
-    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return decontamination.drop_contaminated(docs, benchmark, recipe.LEAK_SEARCH)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
