@@ -1,6 +1,6 @@
 """Stored tables that take in new data by recomputing only the part that it can affect.
 
-`bucket_count` is the number of partitions of a store's tables, as `BucketedTable` describes it.
+`bucket_count` is the number of buckets of a store's tables, as `BucketedTable` describes it.
 """
 
 from __future__ import annotations
@@ -43,31 +43,31 @@ class ConversionStore:
     A late purchase can take clicks from a stored conversion, so the first click and purchase of
     every day are kept in `days`, and the users and products that new events touch are attributed
     afresh. Both tables are bucketed by user and product, which spreads a hot account over all
-    buckets.
+    buckets, and partitioned by month, so a merge rewrites only the months that it changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, bucket_count: int | None = None) -> None:
         self.spark, self.path = spark, path
         keys = [*_PAIR, "dt_purchase"]
-        self.table = KeyedTable(spark, f"{path}/conversions", keys, _PAIR, bucket_count)
-        self.days = BucketedTable(spark, f"{path}/days", _PAIR, bucket_count)
+        self.table = KeyedTable(
+            spark, f"{path}/conversions", keys, _PAIR, bucket_count, by_month="dt_purchase"
+        )
+        self.days = BucketedTable(spark, f"{path}/days", _PAIR, bucket_count, by_month="dt")
 
     def merge(self, events: DataFrame, batch: int | None = None) -> None:
         """Take in plausible events. Repeating a merge completes it, and otherwise changes nothing.
 
         Same-day repeats are ordered by `file_name`, then `seq`; events without a file come first.
         """
-        days = _firsts_per_file(events)
+        new = _firsts_per_file(events)
+        new = checkpoint(_earliest(new) if "file_name" in events.columns else new)
+        touched, days, changed_days = new.select(_PAIR), new, new
         if self.days.newest():
-            days = checkpoint(days)
-            days = _earliest(days.unionByName(self.days.lookup(days.select(_PAIR))))
-        elif "file_name" in events.columns:
-            days = _earliest(days)
-        days = checkpoint(days)
-        touched = days.select(_PAIR)
+            days = checkpoint(_earliest(new.unionByName(self.days.lookup(touched))))
+            changed_days = days.join(new, _DAY, "left_semi")
         in_parallel(
             self.spark,
-            lambda: self.days.replace(touched, days, batch),
+            lambda: self.days.replace(new.select(_DAY), changed_days, batch),
             lambda: self.table.merge(attribution.conversions(days), batch, replacing=touched),
         )
 
