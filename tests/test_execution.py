@@ -5,11 +5,23 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from aislerank.execution import configured, in_parallel, materialize, shared_folder
+from aislerank.execution import (
+    BLOCK_BYTES,
+    ScratchTable,
+    block_bytes,
+    configured,
+    in_parallel,
+    in_session,
+    materialize,
+    shared_folder,
+    side_session,
+)
 from aislerank.operators.cohorts import cohort_events
 from aislerank.operators.routing import cold_targets
+from aislerank.operators.skew import summed_in_place
 from aislerank.queries import conversions, monitoring, products, ratings, serving, training
-from tests.support import NOTHING_FITS
+from aislerank.sources import filesystem
+from tests.support import NOTHING_FITS, rows
 
 UNAIDED = NOTHING_FITS | {"spark.sql.adaptive.enabled": "false"}
 
@@ -93,3 +105,23 @@ def test_parallel_steps_keep_their_order_and_their_errors(spark):
     assert in_parallel(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_a_side_session_inherits_settings_and_keeps_its_own_to_itself(spark):
+    with configured(spark, {BLOCK_BYTES: 77}):
+        side = side_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    moved = in_session(side, spark.range(2))
+    assert rows(moved) == [(0,), (1,)] and moved.sparkSession is side
+    assert (block_bytes(side), spark.conf.get("spark.sql.adaptive.enabled")) == (77, "true")
+
+
+def test_freeing_a_scratch_table_removes_only_its_own_files(spark):
+    freed, kept = ScratchTable(spark.range(1)), ScratchTable(spark.range(1))
+    files = freed.frame.inputFiles()
+    freed.free()
+    assert not any(filesystem.exists(spark, file) for file in files) and rows(kept.frame) == [(0,)]
+
+
+def test_summing_in_place_leaves_a_hot_key_one_row_per_task(spark):
+    events = spark.range(0, 90_000, 1, 3).selectExpr("0L AS user_id", "2L AS measure")
+    assert rows(summed_in_place(events, ["user_id"])) == [(0, 60_000)] * 3

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 
 from aislerank.execution import configured
+from aislerank.model.biases import fit_biases
+from aislerank.model.training_set import TrainingSet
 from aislerank.plans import experiments
 from aislerank.queries import ratings_sql, training, training_sql
-from aislerank.settings import COHORT_MODEL
+from aislerank.settings import COHORT_MODEL, USER_MODEL
 from aislerank.sources.models import load_model
 from tests import brute_force, shops
 from tests.brute_force import weights_of
@@ -93,6 +95,24 @@ def test_the_training_error_is_true_for_huge_ratings_and_any_training_share(spar
     assert (report.train_subjects, report.train_rmse) == (5, pytest.approx(error, rel=1e-3))
 
 
+@pytest.mark.parametrize("subject, settings", [("user_id", USER_MODEL), ("cohort", COHORT_MODEL)])
+def test_where_biases_explain_everything_the_fit_trades_a_tiny_error_for_a_lower_objective(
+    spark, tmp_path, subject, settings
+):
+    ratings = [(n, n, float(n % 7)) for n in range(20)]
+    schema = f"{subject} bigint, product_id bigint, rating double"
+    table, (train, _) = frame(spark, ratings, schema), split_by_subject(ratings)
+    report = experiments.train_model(table, subject, settings, str(tmp_path)).first()
+    assert report.bias_rmse < report.train_rmse < 0.002
+
+    def objective(model):
+        sides = weights_of(model.subjects, subject), weights_of(model.products, "product_id")
+        return brute_force.objective(train, model.global_mean, *sides, settings.penalty)
+
+    biases, _ = fit_biases(TrainingSet(frame(spark, train, schema), subject))
+    assert objective(load_model(spark, str(tmp_path))) < objective(biases)
+
+
 def test_a_lone_subject_leaves_nothing_to_train_on(spark, tmp_path):
     ratings = [("a", 1, 2.0), ("a", 2, 3.0)]
     table = frame(spark, ratings, "cohort string, product_id bigint, rating double")
