@@ -61,7 +61,8 @@ class SavedStages:
                 table.write.parquet(f"{folder}/{name}")
 
         saved = self._folder(stage)
-        saved.add(write, number=0)
+        if not saved.newest():
+            saved.add(write)
         return {name: self.spark.read.parquet(f"{saved.latest()}/{name}") for name in names}
 
     def model(self, stage: str, build: Callable[[], FactorModel]) -> FactorModel:
