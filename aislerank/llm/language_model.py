@@ -37,6 +37,9 @@ _BASE_SMOOTHING = 0.5
 # A bigram is hot when it makes up over one in this many tokens, so fewer than this are broadcast.
 _HOT_BIGRAMS = 2_000_000
 
+# Repeated bigrams are several times fewer than tokens.
+_TASKS_PER_SWEEP_TASK = 5
+
 # Arrow batches that are seated together, which shares the work on the seating weights.
 _BATCHES_PER_DRAW = 32
 
@@ -112,12 +115,13 @@ def fit_language_model(
     """
     (text_bytes,) = documents.agg(F.sum(F.octet_length("text"))).first()
     tasks = 1 + (text_bytes or 0) // settings.task_bytes
-    texts = in_session(_join_session(documents.sparkSession, tasks), documents.select("text"))
+    spark = _join_session(documents.sparkSession, tasks)
+    texts = in_session(spark, documents.select("text"))
     codes = WordCodes.from_sample(texts, settings.common_words, settings.sample_documents)
     tokens = bigram_rows(texts.select(codes.encode("text").alias("codes")))
     bigrams = checkpoint_columnar(tokens.groupBy(PAIR).count())
 
-    chain = _Chain(bigrams, codes, settings)
+    chain = _Chain(in_session(_sweep_session(spark, tasks), bigrams), codes, settings)
     for sweep in range(1, 1 + settings.burn_in + settings.samples):
         chain.sweep(sweep, keep=sweep > settings.burn_in)
     singles = bigrams.where("count = 1").select(*PAIR, F.lit(1 - settings.discount).alias("direct"))
@@ -150,6 +154,18 @@ def _join_session(spark: SparkSession, tasks: int) -> SparkSession:
     return side_session(spark, settings)
 
 
+def _sweep_session(spark: SparkSession, tasks: int) -> SparkSession:
+    """Fewer and larger tasks, in which far more of the sums by word are done before the shuffle."""
+    partitions = max(tasks // _TASKS_PER_SWEEP_TASK, spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "64m",
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return side_session(spark, settings)
+
+
 def _stored(frame: DataFrame, *totals: str) -> tuple[ScratchTable, list]:
     """Store a frame, and sum some expressions over it on the way."""
     sums = (F.expr(f"coalesce(sum({total}), 0) AS sum_{n}") for n, total in enumerate(totals))
@@ -298,21 +314,21 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
     spark = documents.sparkSession
     texts = in_session(_join_session(spark, model.tasks), documents.select("doc_id", "text"))
     encoded = ScratchTable(texts.select("doc_id", model.codes.encode("text").alias("codes")))
-    # The kinds are summed one after the other, so only one has shuffle files at a time.
+    # The parts are summed one after the other, so only one has shuffle files at a time.
     sums = [
         checkpoint_columnar(_summed(tokens.select("doc_id", *_token_scores(model)), "doc_id"))
-        for tokens in _joined_by_kind(bigram_rows(encoded.frame), model)
+        for tokens in _joined_in_parts(bigram_rows(encoded.frame), model)
     ]
     encoded.free()
     scores = _summed(in_session(spark, reduce(DataFrame.union, sums)), "doc_id")
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _joined_by_kind(tokens: DataFrame, model: PitmanYorModel) -> Iterator[DataFrame]:
-    """The tokens with what the model knows of their bigram and its words, in five disjoint parts.
+def _joined_in_parts(tokens: DataFrame, model: PitmanYorModel) -> Iterator[DataFrame]:
+    """The tokens with what the model knows of their bigram and its words, in six disjoint parts.
 
     Hot bigrams are scored where they are. The others are shuffled by bigram, and then by whichever
-    of their words is rare.
+    of their words is rare. Those of two common words are the most by far, and make two parts.
     """
     seatings = range(len(model.parents))
     tables, seated = ([f"{name}_{n}" for n in seatings] for name in ("tables", "seated"))
@@ -329,10 +345,12 @@ def _joined_by_kind(tokens: DataFrame, model: PitmanYorModel) -> Iterator[DataFr
     yield with_words(tokens.join(hot, PAIR), True, True)
     for kind in product((True, False), repeat=2):
         of_kind = is_common("context", kind[0]) & is_common("word", kind[1])
-        rows = tokens.where(of_kind)
-        rows = rows.join(hot, PAIR, "left_anti") if all(kind) else rows
-        known = model.bigrams.where(of_kind).hint("shuffle_hash")
-        yield with_words(rows.join(known, PAIR, "left"), *kind)
+        halves = [of_kind & (F.col("word") % 2 == n) for n in range(2)]
+        for part in halves if all(kind) else [of_kind]:
+            rows = tokens.where(part)
+            rows = rows.join(hot, PAIR, "left_anti") if all(kind) else rows
+            known = model.bigrams.where(part).hint("shuffle_hash")
+            yield with_words(rows.join(known, PAIR, "left"), *kind)
 
 
 def _token_scores(model: PitmanYorModel) -> list[Column]:
