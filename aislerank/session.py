@@ -16,6 +16,16 @@ _ANYWHERE = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
+# Touching fresh memory is slow on virtual machines, so the JVM and the Python workers reuse theirs.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xmn1g"
+    " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+_REUSED_MEMORY = {
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(256 << 20),
+}
 # On one machine inputs are small, so files are cut finer and memory is taken in smaller pages.
 _ONE_MACHINE = {
     "spark.sql.shuffle.partitions": "8",
@@ -23,8 +33,8 @@ _ONE_MACHINE = {
     "spark.buffer.pageSize": "2m",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.ui.showConsoleProgress": "false",
+    **_REUSED_MEMORY,
 }
 
 

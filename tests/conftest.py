@@ -1,7 +1,7 @@
 import pytest
 
 from aislerank.execution import configured
-from aislerank.session import local_session
+from aislerank.session import JVM_OPTIONS, local_session
 from tests import shops
 from tests.support import NOTHING_FITS, sample_folder
 
@@ -9,7 +9,7 @@ from tests.support import NOTHING_FITS, sample_folder
 @pytest.fixture(scope="session")
 def spark():
     # Test plans are many and tiny, so the JVM's optimising compiler costs more than it gains.
-    quick_start = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    quick_start = f"{JVM_OPTIONS} -XX:TieredStopAtLevel=1"
     session = local_session(settings={"spark.driver.extraJavaOptions": quick_start})
     session.sparkContext.setLogLevel("ERROR")
     yield session
