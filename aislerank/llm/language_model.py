@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.execution import ScratchTable, checkpoint_columnar, in_session, side_session
+from aislerank.llm.batches import CHUNK_BYTES
 from aislerank.llm.bigrams import PAIR, WordCodes, bigram_rows, is_common, join_words, look_up_words
 from aislerank.llm.seating import RowRandom, draw_tables, opening_weights
 
@@ -38,10 +39,10 @@ _BASE_SMOOTHING = 0.5
 _HOT_BIGRAMS = 2_000_000
 
 # Repeated bigrams are several times fewer than tokens.
-_TASKS_PER_SWEEP_TASK = 5
+_TASKS_PER_SWEEP_TASK = 3
 
 # Arrow batches that are seated together, which shares the work on the seating weights.
-_BATCHES_PER_DRAW = 32
+_BATCHES_PER_DRAW = 20
 
 _SUMS = "n_tokens", "n_known", "base_score", "score"
 
@@ -121,7 +122,7 @@ def fit_language_model(
     tokens = bigram_rows(texts.select(codes.encode("text").alias("codes")))
     bigrams = checkpoint_columnar(tokens.groupBy(PAIR).count())
 
-    chain = _Chain(in_session(_sweep_session(spark, tasks), bigrams), codes, settings)
+    chain = _Chain(in_session(_sweep_session(spark), bigrams), codes, settings)
     for sweep in range(1, 1 + settings.burn_in + settings.samples):
         chain.sweep(sweep, keep=sweep > settings.burn_in)
     singles = bigrams.where("count = 1").select(*PAIR, F.lit(1 - settings.discount).alias("direct"))
@@ -141,7 +142,8 @@ def fit_language_model(
 def _join_session(spark: SparkSession, tasks: int) -> SparkSession:
     """Settings for a long series of large jobs, each of which stores its result.
 
-    Hash joins hold a partition of the model in memory, so partitions are not merged.
+    Hash joins hold a partition of the model in memory, so partitions are not merged. The first
+    level of a sum's hash table has room for all common words, and Python gets text in small doses.
     """
     partitions = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     settings = {
@@ -149,13 +151,16 @@ def _join_session(spark: SparkSession, tasks: int) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+        "spark.sql.execution.arrow.maxBytesPerBatch": CHUNK_BYTES,
         "spark.sql.parquet.compression.codec": "zstd",
     }
     return side_session(spark, settings)
 
 
-def _sweep_session(spark: SparkSession, tasks: int) -> SparkSession:
+def _sweep_session(spark: SparkSession) -> SparkSession:
     """Fewer and larger tasks, in which far more of the sums by word are done before the shuffle."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(tasks // _TASKS_PER_SWEEP_TASK, spark.sparkContext.defaultParallelism)
     settings = {
         "spark.sql.shuffle.partitions": partitions,
