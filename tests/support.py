@@ -51,8 +51,8 @@ def frame(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFra
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder's tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
