@@ -94,6 +94,17 @@ def is_common(code: str, common: bool = True) -> Column:
     return F.col(code) >= 0 if common else F.col(code) < 0
 
 
+def common_pairs(bigrams: DataFrame) -> DataFrame:
+    """The rows of two common words, with both ranks as one `pair`: the cheapest key for a join."""
+    both = bigrams.where(is_common("context") & is_common("word"))
+    return both.withColumn("pair", F.expr("shiftleft(context, 32) | word")).drop(*PAIR)
+
+
+def split_pairs(pairs: DataFrame) -> DataFrame:
+    """The rows with the `context` and `word` of their `pair`."""
+    return pairs.selectExpr("*", "shiftright(pair, 32) AS context", f"pair & {2**32 - 1} AS word")
+
+
 def join_words(rows: DataFrame, facts: DataFrame, common: bool) -> DataFrame:
     """Left-join on the first column of `facts`, a word that in all `rows` is common, or rare."""
     key = facts.columns[0]

@@ -5,17 +5,18 @@ tables sends one customer to the unigram restaurant, the parent that all context
 turn draws evenly from the vocabulary and one unknown word.
 
 The model is a table of bigrams and a table of words. A Gibbs sweep joins each repeated bigram to
-its two words, draws its tables, sums those by word and seats the parent. Whatever was seen once has
-one table in every seating and needs no draw. Predictions are averaged over the last sweeps.
+its two words, draws its tables, sums those by word and seats the parent. Every bigram has its first
+table in every seating, so those are summed only once, and whatever was seen once needs no draw.
+Predictions are averaged over the last sweeps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched, product
-from operator import add
+from itertools import batched
+from operator import add, and_
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,16 @@ from pyspark.sql import functions as F
 
 from aislerank.execution import ScratchTable, checkpoint_columnar, in_session, side_session
 from aislerank.llm.batches import CHUNK_BYTES
-from aislerank.llm.bigrams import PAIR, WordCodes, bigram_rows, is_common, join_words, look_up_words
+from aislerank.llm.bigrams import (
+    PAIR,
+    WordCodes,
+    bigram_rows,
+    common_pairs,
+    is_common,
+    join_words,
+    look_up_words,
+    split_pairs,
+)
 from aislerank.llm.seating import RowRandom, draw_tables, opening_weights
 
 # At this discount the weight of a restaurant's empty tables has a known law, the inverse Gaussian,
@@ -44,6 +54,9 @@ _TASKS_PER_SWEEP_TASK = 3
 # Arrow batches that are seated together, which shares the work on the seating weights.
 _BATCHES_PER_DRAW = 20
 
+# Bigrams of two common words are the most by far, and are shuffled in this many parts.
+_COMMON_PARTS = 2
+
 _SUMS = "n_tokens", "n_known", "base_score", "score"
 
 
@@ -142,8 +155,9 @@ def fit_language_model(
 def _join_session(spark: SparkSession, tasks: int) -> SparkSession:
     """Settings for a long series of large jobs, each of which stores its result.
 
-    Hash joins hold a partition of the model in memory, so partitions are not merged. The first
-    level of a sum's hash table has room for all common words, and Python gets text in small doses.
+    Hash joins hold a partition of the model in memory, so partitions are not merged, and rows that
+    are partitioned by one word stay there for a join by bigram. The first level of a sum's hash
+    table has room for all common words, and Python gets text in small doses.
     """
     partitions = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     settings = {
@@ -154,6 +168,7 @@ def _join_session(spark: SparkSession, tasks: int) -> SparkSession:
         "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
         "spark.sql.execution.arrow.maxBytesPerBatch": CHUNK_BYTES,
         "spark.sql.parquet.compression.codec": "zstd",
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
     }
     return side_session(spark, settings)
 
@@ -202,8 +217,8 @@ class _Chain:
 
     def __init__(self, bigrams: DataFrame, codes: WordCodes, settings: PitmanYorSettings) -> None:
         self.codes, self.settings = codes, settings
-        singles = _summed(_by_word(bigrams, "count", "bigint(count = 1)"), "code")
-        self.vocabulary, totals = _stored(singles, "count", "1", "int(count = 1)")
+        first_tables = _summed(_by_word(bigrams, "count", "1L"), "code")
+        self.vocabulary, totals = _stored(first_tables, "count", "1", "int(count = 1)")
         self.tokens, self.types, self.lone_words = totals
         self.repeats = ScratchTable(bigrams.where("count > 1").selectExpr("*", "0L AS kept_tables"))
         start = F.round(F.pow("count", settings.discount)).cast("bigint")
@@ -215,11 +230,10 @@ class _Chain:
         words, parent = previous = self.current
         openings = words.frame.selectExpr("code AS context", "opening")
         weights = words.frame.selectExpr("code AS word", "weight")
-        rate = (F.col("opening") * F.col("weight") / parent.weight).alias("rate")
         rated = look_up_words(look_up_words(self.repeats.frame, openings), weights)
         seated = _drawn(
-            rated.select(*PAIR, "count", "kept_tables", rate),
-            partial(_seat_bigrams, self.settings, self.codes, number),
+            rated.selectExpr(*PAIR, "count", "kept_tables", "opening * weight AS weight"),
+            partial(_seat_bigrams, self.settings, self.codes, number, parent.weight),
             "context bigint, word bigint, count bigint, kept_tables bigint, tables bigint",
         )
         if keep:
@@ -238,7 +252,8 @@ class _Chain:
         tables = np.array([self.current.parent.tables if number else self.types])
         (opening,) = opening_weights(tables, _PARENT_DISCOUNT, settings.strength, random)
         rate = opening / (self.types + 1)
-        rows = _by_word(seated, "0L", "tables").union(self.vocabulary.frame.where("count > 1"))
+        further_tables = _by_word(seated.where("tables > 1"), "0L", "tables - 1")
+        rows = further_tables.union(self.vocabulary.frame.where("count > 1"))
         drawn = _drawn(
             _summed(rows, "code").drop("count"),
             partial(_seat_parent, settings, self.codes, number, rate),
@@ -258,7 +273,7 @@ class _Chain:
         words, lone = self.vocabulary.frame.select("code", "count"), {}
         seated = F.col("customers") - _PARENT_DISCOUNT * F.col("parent_tables")
         for n, seating in enumerate(self.kept):
-            facts = seating.words.frame.select("code", "tables", seated)
+            facts = seating.words.frame.select("code", "tables", seated).hint("shuffle_hash")
             words = words.join(facts.toDF("code", f"tables_{n}", f"seated_{n}"), "code", "left")
             lone |= {f"tables_{n}": 1, f"seated_{n}": 1 - _PARENT_DISCOUNT}
         words = checkpoint_columnar(words.fillna(lone))
@@ -276,12 +291,13 @@ def _drawn(rows: DataFrame, draw: Callable[[pa.Table], pa.Table], columns: str)
 
 
 def _seat_bigrams(
-    settings: PitmanYorSettings, codes: WordCodes, sweep: int, bigrams: pa.Table
+    settings: PitmanYorSettings, codes: WordCodes, sweep: int, total: float, bigrams: pa.Table
 ) -> pa.Table:
+    """Seat some bigrams, whose rate is their `weight` over the `total` of all words' weights."""
     random = RowRandom(settings.seed, sweep, *(codes.hashes(bigrams[name]) for name in PAIR))
-    customers, rates = bigrams["count"].to_numpy(), bigrams["rate"].to_numpy()
+    customers, rates = bigrams["count"].to_numpy(), bigrams["weight"].to_numpy() / total
     tables = draw_tables(customers, rates, settings.discount, random, settings.exact_customers)
-    return bigrams.drop_columns("rate").append_column("tables", pa.array(tables))
+    return bigrams.drop_columns("weight").append_column("tables", pa.array(tables))
 
 
 def _seat_parent(
@@ -319,43 +335,57 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
     spark = documents.sparkSession
     texts = in_session(_join_session(spark, model.tasks), documents.select("doc_id", "text"))
     encoded = ScratchTable(texts.select("doc_id", model.codes.encode("text").alias("codes")))
-    # The parts are summed one after the other, so only one has shuffle files at a time.
-    sums = [
-        checkpoint_columnar(_summed(tokens.select("doc_id", *_token_scores(model)), "doc_id"))
-        for tokens in _joined_in_parts(bigram_rows(encoded.frame), model)
-    ]
+    tokens = bigram_rows(encoded.frame)
+    sums = _stored_sums(_common_parts(tokens, model))
+    rare = ScratchTable(tokens.where(~is_common("context") | ~is_common("word")))
     encoded.free()
+    sums += _stored_sums(_rare_parts(rare.frame, model))
+    rare.free()
     scores = _summed(in_session(spark, reduce(DataFrame.union, sums)), "doc_id")
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _joined_in_parts(tokens: DataFrame, model: PitmanYorModel) -> Iterator[DataFrame]:
-    """The tokens with what the model knows of their bigram and its words, in six disjoint parts.
+def _stored_sums(parts: Iterator[DataFrame]) -> list[DataFrame]:
+    """Sum each part by document, one after the other, so only one has shuffle files at a time."""
+    return [checkpoint_columnar(_summed(part.select("doc_id", *_SUMS), "doc_id")) for part in parts]
+
 
-    Hot bigrams are scored where they are. The others are shuffled by bigram, and then by whichever
-    of their words is rare. Those of two common words are the most by far, and make two parts.
+def _common_parts(tokens: DataFrame, model: PitmanYorModel) -> Iterator[DataFrame]:
+    """The scored tokens whose two words are common, in disjoint parts.
+
+    A hot bigram is scored once and broadcast, so its tokens stay where they are. The others are
+    shuffled by bigram.
     """
+    tokens, known = common_pairs(tokens), common_pairs(model.bigrams)
+    frequent = known.where(F.col("direct") > max(1, model.tokens / _HOT_BIGRAMS))
+    hot = checkpoint_columnar(_scored(split_pairs(frequent), model).select("pair", *_SUMS))
+    yield tokens.join(F.broadcast(hot), "pair")
+    for number in range(_COMMON_PARTS):
+        in_part = F.col("pair") % _COMMON_PARTS == number
+        others = tokens.where(in_part).join(F.broadcast(hot), "pair", "left_anti")
+        joined = others.join(known.where(in_part).hint("shuffle_hash"), "pair", "left")
+        yield _scored(split_pairs(joined), model)
+
+
+def _rare_parts(tokens: DataFrame, model: PitmanYorModel) -> Iterator[DataFrame]:
+    """The scored tokens with a rare word. One shuffle by it brings them both word and bigram."""
+    for rare in (["context"], ["word"], PAIR):
+        in_part = reduce(and_, (is_common(name, name not in rare) for name in PAIR))
+        rows, known = (each.where(in_part).repartition(rare[0]) for each in (tokens, model.bigrams))
+        yield _scored(rows.join(known.hint("shuffle_hash"), PAIR, "left"), model, rare)
+
+
+def _scored(bigrams: DataFrame, model: PitmanYorModel, rare: Sequence[str] = ()) -> DataFrame:
+    """Score rows of `context`, `word` and `direct`. Only the columns in `rare` hold rare words."""
     seatings = range(len(model.parents))
-    tables, seated = ([f"{name}_{n}" for n in seatings] for name in ("tables", "seated"))
-    contexts = model.words.selectExpr("code AS context", "count AS context_count", *tables)
-    words = model.words.selectExpr("code AS word", "count", *seated)
-
-    def with_words(rows: DataFrame, common_context: bool, common_word: bool) -> DataFrame:
-        steps = sorted([(contexts, common_context), (words, common_word)], key=lambda step: step[1])
-        return reduce(lambda joined, step: join_words(joined, *step), steps, rows)
-
-    is_hot = is_common("context") & is_common("word")
-    is_hot &= F.col("direct") > max(1, model.tokens / _HOT_BIGRAMS)
-    hot = F.broadcast(model.bigrams.where(is_hot))
-    yield with_words(tokens.join(hot, PAIR), True, True)
-    for kind in product((True, False), repeat=2):
-        of_kind = is_common("context", kind[0]) & is_common("word", kind[1])
-        halves = [of_kind & (F.col("word") % 2 == n) for n in range(2)]
-        for part in halves if all(kind) else [of_kind]:
-            rows = tokens.where(part)
-            rows = rows.join(hot, PAIR, "left_anti") if all(kind) else rows
-            known = model.bigrams.where(part).hint("shuffle_hash")
-            yield with_words(rows.join(known, PAIR, "left"), *kind)
+    facts = {
+        "context": ["count AS context_count", *(f"tables_{n}" for n in seatings)],
+        "word": ["count", *(f"seated_{n}" for n in seatings)],
+    }
+    for name in sorted(PAIR, key=lambda name: name not in rare):
+        words = model.words.selectExpr(f"code AS {name}", *facts[name])
+        bigrams = join_words(bigrams, words, common=name not in rare)
+    return bigrams.select("*", *_token_scores(model))
 
 
 def _token_scores(model: PitmanYorModel) -> list[Column]:

@@ -8,7 +8,8 @@ from itertools import islice, pairwise
 import numpy as np
 import pytest
 
-from aislerank.llm import queries
+from aislerank.llm import language_model, queries
+from aislerank.llm.bigrams import PAIR, common_pairs, split_pairs
 from aislerank.llm.language_model import PitmanYorSettings, fit_language_model, score_documents
 from aislerank.llm.seating import RowRandom, draw_tables, log_stirling
 from tests.llm import corpora
@@ -178,6 +179,19 @@ def test_the_scores_ignore_the_layout_and_which_words_are_broadcast(spark):
     assert_rows(rows(shuffled), rows(broadcast))
 
 
+def test_a_bigram_scores_the_same_whether_or_not_it_is_hot(spark, model, monkeypatch):
+    texts = frame(spark, enumerate(patterned_texts()), TEXTS)
+    mostly_hot = rows(score_documents(texts, model))
+    monkeypatch.setattr(language_model, "_HOT_BIGRAMS", 1)
+    assert_rows(rows(score_documents(texts, model)), mostly_hot)
+
+
+def test_two_ranks_come_back_from_their_pair_and_hashes_make_none(spark):
+    common = [(0, 0), (0, 1), (1, 0), (2**31 - 1, 2**31 - 1)]
+    listed = frame(spark, [*common, (-5, 1), (1, -(2**63))], "context bigint, word bigint")
+    assert_rows(rows(split_pairs(common_pairs(listed)), *PAIR), common)
+
+
 def test_every_id_comes_back_as_it_was(spark, model):
     ids = [None, -(2**63), -1, 0, 2**63 - 1]
     scored = rows(score_documents(frame(spark, [(n, "w1 " * 20) for n in ids], TEXTS), model))
