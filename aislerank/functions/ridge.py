@@ -6,6 +6,7 @@ are fitted to its ratings while the weights of its partners on the other side ar
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -74,6 +75,41 @@ def moments(problems: Regressions) -> np.ndarray:
     return result
 
 
+def add_triangles(
+    sums: np.ndarray,
+    entities: np.ndarray,
+    partner_weights: np.ndarray,
+    partners: np.ndarray,
+    residuals: np.ndarray,
+) -> None:
+    """Add ratings, each naming its entity's row of `sums` and its partner's row of weights.
+
+    A row of sums is the upper triangle of [X y b]'[X y b], where b holds the partners' biases.
+    """
+    width = partner_weights.shape[1]
+    upper = np.ravel_multi_index(np.triu_indices(width + 2), (width + 2, width + 2))
+    design = np.column_stack([partner_weights, partner_weights[:, [0, 0]]])
+    design[:, 0] = 1.0
+    order, sizes = np.argsort(entities, kind="stable"), np.bincount(entities)
+    starts = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes[sizes > 0]):
+        alike = np.flatnonzero(sizes == size)
+        for part in slices(len(alike), 4 * (width + 2) * max(int(size), width + 2)):
+            rows = order[starts[alike[part], None] + np.arange(size)]
+            table = design[partners[rows]]
+            table[..., width] = residuals[rows] - table[..., width]
+            sums[alike[part]] += (table.mT @ table).reshape(len(rows), -1).take(upper, axis=1)
+
+
+def from_triangles(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From `add_triangles`: each entity's `moments`, and the `balance.gram` of their partners."""
+    side = math.isqrt(2 * sums.shape[1])
+    cells, upper = np.empty((side, side), int), np.triu_indices(side)
+    cells[upper] = cells.T[upper] = np.arange(sums.shape[1])
+    weights = [0, side - 1, *range(1, side - 2)]
+    return sums.take(cells[:-1, :-1], axis=1), sums.sum(axis=0)[cells[np.ix_(weights, weights)]]
+
+
 def solve_moments(summed: np.ndarray, ridge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What `solve` returns, from the summed `moments` of each entity."""
     gram, cross, energy = summed[:, :-1, :-1], summed[:, :-1, -1:], summed[:, -1, -1]
