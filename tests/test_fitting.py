@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from functools import partial
 
@@ -151,6 +152,23 @@ def test_a_pass_takes_two_jobs_and_leaves_the_session_adaptive(spark, any_size):
     assert fits[0].model.subjects.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_shuffle_files_do_not_pile_up_over_the_passes(spark, any_size, monkeypatch):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    kept, passes, on_disk = blocked.Solved.kept, [], []
+
+    def watched(solved):
+        # While a pass is referred to, garbage collection cannot free its files.
+        passes.append(solved)
+        result = kept(solved)
+        on_disk.append(set(re.findall(r"shuffle_(\d+)_", disk.getAllFiles().mkString(" "))))
+        return result
+
+    monkeypatch.setattr(blocked.Solved, "kept", watched)
+    fit_factors(TrainingSet(frame(spark, skewed_ratings(), SCHEMA)), SMALL)
+    first, second, third = on_disk
+    assert not (second - first) & third
+
+
 def test_the_hottest_products_share_the_vector_of_a_user(spark):
     pairs = spark.range(6000).selectExpr("id div 3 AS user_id", "id % 3 AS product_id")
     ratings = pairs.selectExpr("*", "1D AS rating")
