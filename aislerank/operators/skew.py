@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,8 +14,8 @@ from aislerank.execution import Measured, checkpoint, materialize
 _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED = 20
 
-# Arrow batches that are summed together.
-_BATCHES_AT_ONCE = 64
+# Rows are summed as soon as they fill this many bytes. Summing takes several times as much again.
+_SUMMED_BYTES = 2 << 20
 
 
 def salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str) -> DataFrame:
@@ -50,9 +49,21 @@ def summed_in_place(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     sums = [(name, "sum") for name in columns if name not in keys]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(batches, _BATCHES_AT_ONCE):
+        for some in _doses(batches):
             summed = pa.Table.from_batches(some).group_by(keys, use_threads=False).aggregate(sums)
             named = summed.rename_columns({f"{name}_sum": name for name, _ in sums})
             yield from named.select(columns).to_batches()
 
     return rows.mapInArrow(partial_sums, rows.schema.toNullable())
+
+
+def _doses(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _SUMMED_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held

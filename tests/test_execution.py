@@ -125,3 +125,9 @@ def test_freeing_a_scratch_table_removes_only_its_own_files(spark):
 def test_summing_in_place_leaves_a_hot_key_one_row_per_task(spark):
     events = spark.range(0, 90_000, 1, 3).selectExpr("0L AS user_id", "2L AS measure")
     assert rows(summed_in_place(events, ["user_id"])) == [(0, 60_000)] * 3
+
+
+def test_summing_in_place_holds_only_a_few_megabytes_of_a_long_task(spark):
+    events = spark.range(0, 700_000, 1, 1).selectExpr("0L AS user_id", "1L AS measure")
+    held = [count for _, count in rows(summed_in_place(events, ["user_id"]))]
+    assert sum(held) == 700_000 and 16 * max(held) < 3 << 20
