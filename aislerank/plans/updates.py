@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.execution import checkpoint, in_parallel
+from aislerank.execution import Measured, block_bytes, checkpoint, in_parallel, materialize
 from aislerank.model.factor_model import FactorModel
 from aislerank.model.ranking import Ranker
 from aislerank.operators import attribution
@@ -59,19 +59,29 @@ class ConversionStore:
 
         Same-day repeats are ordered by `file_name`, then `seq`; events without a file come first.
         """
-        new = _firsts_per_file(events)
-        new = checkpoint(_earliest(new) if "file_name" in events.columns else new)
-        touched, days, changed_days = new.select(_PAIR), new, new
+        firsts = _firsts_per_file(events)
+        days = materialize(_earliest(firsts) if "file_name" in events.columns else firsts)
+        new = changed_days = days.frame
+        touched = new.select(_PAIR)
         if self.days.newest():
-            days = checkpoint(_earliest(new.unionByName(self.days.lookup(touched))))
-            changed_days = days.join(new, _DAY, "left_semi")
+            days = materialize(_earliest(new.unionByName(self.days.lookup(touched))))
+            changed_days = days.frame.join(new, _DAY, "left_semi")
         in_parallel(
             self.spark,
             lambda: self.days.replace(new.select(_DAY), changed_days, batch),
-            lambda: self.table.merge(attribution.conversions(days), batch, replacing=touched),
+            lambda: self.table.merge(_conversions(days), batch, replacing=touched),
         )
 
 
+def _conversions(days: Measured) -> DataFrame:
+    """Days cannot shrink further, so one shuffle by user and product serves all of attribution."""
+    spark = days.frame.sparkSession
+    tasks = max(days.pieces(block_bytes(spark)), spark.sparkContext.defaultParallelism)
+    # With one event per log and day, their order no longer matters and need not be shuffled.
+    dealt = days.frame.repartition(tasks, *_PAIR).withColumn("seq", F.lit(0))
+    return attribution.conversions(dealt)
+
+
 def _firsts_per_file(events: DataFrame) -> DataFrame:
     """Each file's first event of a day. Ordered by a plain number, this needs no sort."""
     if "file_name" not in events.columns:
