@@ -12,6 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from aislerank.execution import checkpoint, measure
+from aislerank.model import tiled
 from aislerank.model.blocked import Blocks, HalfStep, Sent, fit_in_blocks
 from aislerank.model.factor_model import FactorModel, Fit
 from aislerank.model.training_set import TrainingSet
@@ -54,7 +55,10 @@ def fold_in(
     training = TrainingSet(
         usable.join(model.subjects, subject, "left_anti"), subject, model.global_mean
     )
-    with HalfStep(Blocks(training, _factor_count(model.products)), subject) as step:
+    factor_count = _factor_count(model.products)
+    if tiled.can_broadcast(training, factor_count):
+        return checkpoint(tiled.solve_subjects(training, model.products, factor_count, penalty))
+    with HalfStep(Blocks(training, factor_count), subject) as step:
         return checkpoint(step.solve(Sent(step.addressed(model.products)), penalty).factors())
 
 

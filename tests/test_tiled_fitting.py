@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 
 from aislerank.execution import BLOCK_BYTES, configured
-from aislerank.model import tiled
-from aislerank.model.fitting import fit_factors
+from aislerank.model import fitting, tiled
+from aislerank.model.fitting import fit_factors, fold_in
 from aislerank.model.training_set import TrainingSet
 from aislerank.settings import ModelSettings
 from tests import brute_force
-from tests.brute_force import weights_of
+from tests.brute_force import model_of, weights_of
 from tests.support import assert_rows, frame, rows, shuffled_bytes
 
 SCHEMA = "user_id bigint, product_id bigint, rating double"
@@ -68,3 +68,16 @@ def test_a_whole_fit_shuffles_less_than_one_vector_per_rating(spark, training):
     with configured(spark, SMALL_BLOCKS):
         shuffled = shuffled_bytes(spark, lambda: fit_factors(training, WIDE))
     assert 0 < shuffled < training.rows * VECTOR_BYTES
+
+
+def test_users_are_folded_in_by_batches_and_never_as_a_whole_block(
+    spark, training, ratings, monkeypatch
+):
+    monkeypatch.delattr(fitting, "HalfStep")
+    monkeypatch.setattr(tiled, "WORKING_CELLS", 20)
+    products = dict(enumerate(np.random.default_rng(0).normal(size=(PRODUCTS, 4))))
+    newcomers = fold_in(model_of(spark, 1.5, {}, products), training.ratings, 0.01)
+    users = weights_of(newcomers, "user_id")
+    assert newcomers.count() == USERS
+    for user, expected in brute_force.solve_side(ratings, 1.5, products, 0.01).items():
+        np.testing.assert_allclose(users[user], expected, atol=1e-9)
