@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.execution import Measured, checkpoint, materialize
+from aislerank.execution import Measured, block_bytes, checkpoint, materialize
 
 # Hot keys are recognised in this share of the rows, where they must occur at least so often.
 _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED = 20
+# About what one value takes in a task that sorts its row and then groups it.
+_VALUE_BYTES = 32
+# Below this many bytes a task costs more to schedule than to run.
+_SMALLEST_TASK = 1 << 20
 
 # Rows are summed as soon as they fill this many bytes. Summing takes several times as much again.
 _SUMMED_BYTES = 2 << 20
@@ -22,21 +27,24 @@ def salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str)
     """An inner, left, semi or anti join of `rows` to a table with few rows per key.
 
     A small table is broadcast. Otherwise a key that would fill a whole partition is spread over all
-    of them, each with a copy of its entries. There are fewer such keys than partitions.
+    of them, each with a copy of its entries. There are fewer such keys than partitions. Their
+    number follows the size of both sides, so that a task holds about one block.
     """
     if table.is_small:
         return rows.join(table.lookup, list(keys), how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.xxhash64(*keys)
+    spark, key = rows.sparkSession, F.xxhash64(*keys)
     sample = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(key.alias("_hot_key")).count()
     counts = materialize(sample, total="coalesce(sum(count), 0)")
+    row_bytes = counts.metrics["total"] / _SAMPLE_SHARE * len(rows.columns) * _VALUE_BYTES
+    blocks = math.ceil((row_bytes + table.size) / max(block_bytes(spark), _SMALLEST_TASK))
+    salts = max(blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     is_hot = F.col("count") > max(_MIN_SAMPLED, counts.metrics["total"] / salts)
     hot = F.broadcast(checkpoint(counts.frame.where(is_hot).select("_hot_key")))
     spread = F.when(F.col("_hot_key").isNull(), 1).otherwise(salts)
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
         marked = frame.join(hot, key == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key")
+        return marked.withColumn("_salt", salt).drop("_hot_key").repartition(salts, *keys, "_salt")
 
     copies = salted(table.frame, F.explode(F.sequence(F.lit(0), spread - 1)))
     dealt = salted(rows, F.spark_partition_id() % spread)

@@ -80,6 +80,26 @@ def test_an_account_with_a_third_of_the_events_is_split(spark):
     assert sum(counts) == 60_000 and max(counts) < 15_000
 
 
+def test_more_events_make_more_tasks_and_not_larger_ones(spark):
+    def largest_task(count):
+        events = spark.range(count, numPartitions=8).selectExpr(
+            "'click' AS log_kind",
+            "id AS seq",
+            "id % 10000 AS user_id",
+            "id AS product_id",
+            "1L AS measure",
+            "date'2023-03-01' AS dt",
+        )
+        counts = rows_per_task(cohort_events(events, members))
+        assert sum(counts) == count
+        return max(counts)
+
+    users = spark.range(10_000).selectExpr("id AS user_id", "'0_0' AS cohort", "1L AS copies")
+    with configured(spark, NOTHING_FITS | {BLOCK_BYTES: 1 << 20}):
+        members = materialize(users)
+        assert largest_task(200_000) < 1.5 * largest_task(50_000)
+
+
 def test_targets_without_an_id_are_spread_too(spark):
     targets = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id) AS user_id")
     with configured(spark, UNAIDED):
