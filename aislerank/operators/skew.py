@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.execution import Measured, block_bytes, checkpoint, materialize
+from aislerank.execution import Measured, checkpoint, materialize, task_count
 
 # Hot keys are recognised in this share of the rows, where they must occur at least so often.
 _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED = 20
 # About what one value takes in a task that sorts its row and then groups it.
 _VALUE_BYTES = 32
-# Below this many bytes a task costs more to schedule than to run.
-_SMALLEST_TASK = 1 << 20
 
 # Rows are summed as soon as they fill this many bytes. Summing takes several times as much again.
 _SUMMED_BYTES = 2 << 20
@@ -32,12 +29,11 @@ def salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str)
     """
     if table.is_small:
         return rows.join(table.lookup, list(keys), how)
-    spark, key = rows.sparkSession, F.xxhash64(*keys)
+    key = F.xxhash64(*keys)
     sample = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(key.alias("_hot_key")).count()
     counts = materialize(sample, total="coalesce(sum(count), 0)")
     row_bytes = counts.metrics["total"] / _SAMPLE_SHARE * len(rows.columns) * _VALUE_BYTES
-    blocks = math.ceil((row_bytes + table.size) / max(block_bytes(spark), _SMALLEST_TASK))
-    salts = max(blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    salts = task_count(rows.sparkSession, row_bytes + table.size)
     is_hot = F.col("count") > max(_MIN_SAMPLED, counts.metrics["total"] / salts)
     hot = F.broadcast(checkpoint(counts.frame.where(is_hot).select("_hot_key")))
     spread = F.when(F.col("_hot_key").isNull(), 1).otherwise(salts)

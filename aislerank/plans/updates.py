@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.execution import Measured, block_bytes, checkpoint, in_parallel, materialize
+from aislerank.execution import Measured, checkpoint, in_parallel, materialize, task_count
 from aislerank.model.factor_model import FactorModel
 from aislerank.model.ranking import Ranker
 from aislerank.operators import attribution
@@ -75,8 +75,8 @@ class ConversionStore:
 
 def _conversions(days: Measured) -> DataFrame:
     """Days cannot shrink further, so one shuffle by user and product serves all of attribution."""
-    spark = days.frame.sparkSession
-    tasks = max(days.pieces(block_bytes(spark)), spark.sparkContext.defaultParallelism)
+    # A task holds its rows twice, grouped and sorted.
+    tasks = task_count(days.frame.sparkSession, 2 * days.size)
     # With one event per log and day, their order no longer matters and need not be shuffled.
     dealt = days.frame.repartition(tasks, *_PAIR).withColumn("seq", F.lit(0))
     return attribution.conversions(dealt)
