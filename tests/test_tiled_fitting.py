@@ -1,5 +1,7 @@
 """Fits of many users to a catalogue whose weights can be broadcast."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,7 @@ from aislerank.execution import BLOCK_BYTES, configured
 from aislerank.model import fitting, tiled
 from aislerank.model.fitting import fit_factors, fold_in
 from aislerank.model.training_set import TrainingSet
+from aislerank.plans.experiments import tune_model
 from aislerank.settings import ModelSettings
 from tests import brute_force
 from tests.brute_force import model_of, weights_of
@@ -81,3 +84,10 @@ def test_users_are_folded_in_by_batches_and_never_as_a_whole_block(
     assert newcomers.count() == USERS
     for user, expected in brute_force.solve_side(ratings, 1.5, products, 0.01).items():
         np.testing.assert_allclose(users[user], expected, atol=1e-9)
+
+
+def test_trials_side_by_side_shuffle_less_than_one_vector_per_rating_each(spark, training):
+    trials = [replace(WIDE, penalty=penalty) for penalty in (0.002, 0.2)]
+    with configured(spark, SMALL_BLOCKS):
+        shuffled = shuffled_bytes(spark, lambda: tune_model(training.ratings, "user_id", trials))
+    assert 0 < shuffled < len(trials) * training.rows * VECTOR_BYTES
