@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from aislerank.execution import BLOCK_BYTES, configured
-from aislerank.model import fitting, tiled
-from aislerank.model.fitting import fit_factors, fold_in
+from aislerank.model import blocked, fitting, tiled
+from aislerank.model.fitting import continue_fit, fit_factors, fold_in
 from aislerank.model.training_set import TrainingSet
 from aislerank.plans.experiments import tune_model
 from aislerank.settings import ModelSettings
@@ -91,3 +91,16 @@ def test_trials_side_by_side_shuffle_less_than_one_vector_per_rating_each(spark,
     with configured(spark, SMALL_BLOCKS):
         shuffled = shuffled_bytes(spark, lambda: tune_model(training.ratings, "user_id", trials))
     assert 0 < shuffled < len(trials) * training.rows * VECTOR_BYTES
+
+
+def test_a_refresh_takes_exact_sweeps_without_holding_a_block_of_users(
+    spark, training, monkeypatch
+):
+    saved = dict(enumerate(np.random.default_rng(0).normal(size=(PRODUCTS - 2, 41))))
+    products, sweeps = model_of(spark, 0, {}, saved).products, replace(WIDE, max_passes=2)
+    expected = continue_fit(training, products, sweeps)
+    monkeypatch.delattr(blocked, "HalfStep")
+    with configured(spark, SMALL_BLOCKS):
+        fit = continue_fit(training, products, sweeps)
+    np.testing.assert_allclose(fit.history, expected.history, rtol=1e-6)
+    np.testing.assert_allclose(predictions(fit.model), predictions(expected.model), atol=1e-6)
