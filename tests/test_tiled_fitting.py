@@ -1,6 +1,7 @@
 """Fits of many users to a catalogue whose weights can be broadcast."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -104,3 +105,11 @@ def test_a_refresh_takes_exact_sweeps_without_holding_a_block_of_users(
         fit = continue_fit(training, products, sweeps)
     np.testing.assert_allclose(fit.history, expected.history, rtol=1e-6)
     np.testing.assert_allclose(predictions(fit.model), predictions(expected.model), atol=1e-6)
+
+
+def test_the_sums_that_a_pass_shuffles_do_not_grow_once_all_cores_are_busy():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(defaultParallelism=12))
+    sides = {"product_id": SimpleNamespace(rows=8000)}
+    for count in (20_000_000, 200_000_000):
+        clicks = SimpleNamespace(spark=cluster, sides=sides, rows=count)
+        assert tiled._layout(clicks, factor_count=30) == (1, 12)
