@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,17 @@ from aislerank.functions.text import double
 _NOT_KEYS = ("rating_count", "bias", "features")
 
 
+class Compact(NamedTuple):
+    """Subjects in the form that is cheapest to store and to shuffle.
+
+    `rows` has each one's keys and whatever determines its weights. `expand` puts the weights in
+    place of the latter, and keeps any columns that were joined to the rows meanwhile.
+    """
+
+    rows: DataFrame
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
 @dataclass(frozen=True)
 class FactorModel:
     """A prediction is `global_mean` plus both biases plus the dot product of both `features`.
@@ -25,6 +36,21 @@ class FactorModel:
     global_mean: float
     subjects: DataFrame
     products: DataFrame
+    # Not an argument, so that a copy with other subjects does not inherit it.
+    _compact: Compact | None = field(default=None, init=False, repr=False, compare=False)
+
+    @classmethod
+    def from_compact(
+        cls, global_mean: float, subjects: Compact, products: DataFrame
+    ) -> FactorModel:
+        """A model whose subjects are expanded whenever they are read."""
+        model = cls(global_mean, subjects.expand(subjects.rows), products)
+        object.__setattr__(model, "_compact", subjects)
+        return model
+
+    @property
+    def compact(self) -> Compact:
+        return self._compact or Compact(self.subjects)
 
     @property
     def keys(self) -> list[str]:

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from aislerank.functions import balance
+from aislerank.model.factor_model import Compact
 
 # Later passes creep along the same direction, so this share of the last step is taken in advance.
 _MOMENTUM = 0.9
@@ -36,7 +37,7 @@ class Pass(NamedTuple):
     error: float
     grams: np.ndarray
     product_biases: Callable[[], DataFrame]
-    subjects: Callable[[], DataFrame]
+    subjects: Callable[[], Compact]
     products: Callable[[], DataFrame]
 
 

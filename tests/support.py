@@ -7,12 +7,13 @@ import os
 import uuid
 from collections.abc import Callable, Iterable
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from aislerank.execution import BLOCK_BYTES, BROADCAST_BYTES
+from aislerank.execution import BLOCK_BYTES, BROADCAST_BYTES, shared_folder
 from aislerank.sources.schemas import SCHEMAS
 
 # Under these settings a few hundred rows take the paths that are meant for billions.
@@ -92,6 +93,12 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_run(spark, work))
 
 
+def shared_files(spark: SparkSession) -> set[Path]:
+    """The files of all checkpoints and scratch tables that are kept at present."""
+    folders = Path(urlparse(shared_folder(spark)).path).walk()
+    return {folder / name for folder, _, names in folders for name in names}
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide first, so that rounding noise cannot pair up the wrong rows."""
     exact = [(0, 0) if v is None else (1, 0 if isinstance(v, float) else v) for v in row]

@@ -14,7 +14,7 @@ from aislerank.plans.experiments import tune_model
 from aislerank.settings import ModelSettings
 from tests import brute_force
 from tests.brute_force import model_of, weights_of
-from tests.support import assert_rows, frame, rows, shuffled_bytes
+from tests.support import assert_rows, frame, rows, shared_files, shuffled_bytes
 
 SCHEMA = "user_id bigint, product_id bigint, rating double"
 USERS, PRODUCTS = 600, 12
@@ -113,3 +113,12 @@ def test_the_sums_that_a_pass_shuffles_do_not_grow_once_all_cores_are_busy():
     for count in (20_000_000, 200_000_000):
         clicks = SimpleNamespace(spark=cluster, sides=sides, rows=count)
         assert tiled._layout(clicks, factor_count=30) == (1, 12)
+
+
+def test_a_fitted_model_keeps_far_less_than_one_vector_per_user_on_disk(spark, training):
+    earlier = shared_files(spark)
+    with configured(spark, SMALL_BLOCKS):
+        model = fit_factors(training, replace(WIDE, factor_count=150, max_passes=1)).model
+    kept = sum(file.stat().st_size for file in shared_files(spark) - earlier)
+    assert 0 < kept < USERS * 8 * 150 / 3
+    assert [len(vector) for (vector,) in rows(model.subjects, "features")] == [150] * USERS
