@@ -59,8 +59,9 @@ class FactorModel:
 
     def for_subjects(self, wanted: DataFrame) -> FactorModel:
         """The same model, knowing only the subjects that occur in `wanted`."""
-        subjects = self.subjects.join(wanted.select(self.keys).distinct(), self.keys, "left_semi")
-        return FactorModel(self.global_mean, subjects, self.products)
+        rows, expand = self.compact
+        rows = rows.join(wanted.select(self.keys).distinct(), self.keys, "left_semi")
+        return FactorModel.from_compact(self.global_mean, Compact(rows, expand), self.products)
 
     def with_subjects(self, newcomers: DataFrame) -> FactorModel:
         """The same model, also knowing subjects that it lacked."""
@@ -70,15 +71,17 @@ class FactorModel:
     def vectors(self, with_biases: bool) -> tuple[DataFrame, DataFrame]:
         """Subjects and products with only `features`, extended on request so that their dot
         product is the whole prediction."""
-        subject = product = "features"
-        if with_biases:
-            subject = f"array({double(self.global_mean)} + bias, 1D) || features AS features"
-            product = "array(1D, bias) || features AS features"
+        product = "array(1D, bias) || features AS features" if with_biases else "features"
         return (
-            self.subjects.selectExpr(*self.keys, subject),
+            self.subjects.selectExpr(*self.keys, self.subject_vector(with_biases)),
             self.products.selectExpr("product_id", product),
         )
 
+    def subject_vector(self, with_biases: bool) -> str:
+        """SQL for a subject's `features` in `vectors`."""
+        extended = f"array({double(self.global_mean)} + bias, 1D) || features AS features"
+        return extended if with_biases else "features"
+
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `prediction`, `known_subject` and `known_product` to subject and product pairs.
 

@@ -66,12 +66,16 @@ class Ranker:
         self, subjects: DataFrame, scorer: Scorer, columns: str, seen: DataFrame | None = None
     ) -> DataFrame:
         """The subjects' keys and the scorer's `columns`, from every shelf that is not empty."""
-        vectors, _ = replace(self.model, subjects=subjects).vectors(self.with_biases)
+        is_everyone = subjects is self.model.subjects
+        model = self.model if is_everyone else replace(self.model, subjects=subjects)
+        vectors, _ = model.vectors(self.with_biases)
         types = dict(vectors.dtypes)
         schema = ", ".join([*(f"{key} {types[key]}" for key in self.keys), columns])
         if not self.products.rows:
             return self.spark.createDataFrame([], schema)
-        visits = self._visits(vectors, seen)
+        rows, expand = model.compact
+        vector = model.subject_vector(self.with_biases)
+        visits = expand(self._visits(rows, seen)).selectExpr(*self.keys, "shelf", "seen", vector)
         if self.products.is_small:
             score = partial(_score_batches, self._shared_shelf, self.keys, scorer)
             return visits.mapInArrow(score, schema)

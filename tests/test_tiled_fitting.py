@@ -9,6 +9,7 @@ import pytest
 from aislerank.execution import BLOCK_BYTES, configured
 from aislerank.model import blocked, fitting, tiled
 from aislerank.model.fitting import continue_fit, fit_factors, fold_in
+from aislerank.model.ranking import top_k_unseen
 from aislerank.model.training_set import TrainingSet
 from aislerank.plans.experiments import tune_model
 from aislerank.settings import ModelSettings
@@ -22,6 +23,7 @@ WIDE = ModelSettings(factor_count=40, max_passes=6, tolerance=None)
 VECTOR_BYTES = 8 * (WIDE.factor_count + 1)
 # Under this limit the ratings below fill several blocks.
 SMALL_BLOCKS = {BLOCK_BYTES: 200_000}
+SHUFFLED_JOINS = SMALL_BLOCKS | {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +124,17 @@ def test_a_fitted_model_keeps_far_less_than_one_vector_per_user_on_disk(spark, t
     kept = sum(file.stat().st_size for file in shared_files(spark) - earlier)
     assert 0 < kept < USERS * 8 * 150 / 3
     assert [len(vector) for (vector,) in rows(model.subjects, "features")] == [150] * USERS
+
+
+@pytest.mark.parametrize("with_biases", [False, True])
+def test_users_are_chosen_and_ranked_without_shuffling_their_vectors(spark, training, with_biases):
+    wanted, found = spark.range(0, USERS, 2).toDF("user_id"), []
+
+    def lists(model):
+        return rows(top_k_unseen(model.for_subjects(wanted), training.ratings, 3, with_biases))
+
+    with configured(spark, SHUFFLED_JOINS):
+        model = fit_factors(training, replace(WIDE, factor_count=150, max_passes=1)).model
+        shuffled = shuffled_bytes(spark, lambda: found.extend(lists(model)))
+    assert len(found) == USERS / 2 and 0 < shuffled < len(found) * 8 * 150 / 2
+    assert_rows(found, lists(replace(model, subjects=model.subjects.checkpoint())))
