@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+import time
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -93,6 +96,26 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_run(spark, work))
 
 
+def shuffles_on_disk(spark: SparkSession) -> Counter[str]:
+    """The bytes that each shuffle has on disk at present."""
+    disk, sizes = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager(), Counter()
+    for folder in disk.localDirs():
+        for file in Path(folder.getPath()).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file.name.split("_")[1]] += file.stat().st_size
+    return sizes
+
+
+def shuffle_bytes_left(spark: SparkSession, earlier: Counter[str], expected: int = 0) -> int:
+    """The bytes of all but the `earlier` shuffles, given a moment to shrink to the `expected`."""
+    deadline = time.monotonic() + 5
+    while True:
+        left = sum(size for name, size in shuffles_on_disk(spark).items() if name not in earlier)
+        if left <= expected or time.monotonic() > deadline:
+            return left
+        time.sleep(0.05)
+
+
 def shared_files(spark: SparkSession) -> set[Path]:
     """The files of all checkpoints and scratch tables that are kept at present."""
     folders = Path(urlparse(shared_folder(spark)).path).walk()
