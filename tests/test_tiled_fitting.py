@@ -15,7 +15,15 @@ from aislerank.plans.experiments import tune_model
 from aislerank.settings import ModelSettings
 from tests import brute_force
 from tests.brute_force import model_of, weights_of
-from tests.support import assert_rows, frame, rows, shared_files, shuffled_bytes
+from tests.support import (
+    assert_rows,
+    frame,
+    rows,
+    shared_files,
+    shuffle_bytes_left,
+    shuffled_bytes,
+    shuffles_on_disk,
+)
 
 SCHEMA = "user_id bigint, product_id bigint, rating double"
 USERS, PRODUCTS = 600, 12
@@ -138,3 +146,19 @@ def test_users_are_chosen_and_ranked_without_shuffling_their_vectors(spark, trai
         shuffled = shuffled_bytes(spark, lambda: found.extend(lists(model)))
     assert len(found) == USERS / 2 and 0 < shuffled < len(found) * 8 * 150 / 2
     assert_rows(found, lists(replace(model, subjects=model.subjects.checkpoint())))
+
+
+def test_the_shuffled_sums_of_a_pass_are_freed_when_it_ends(spark, training, monkeypatch):
+    solve, passes, on_disk = tiled.TiledPasses._solved_products, [], []
+
+    def watched(*arguments):
+        on_disk.append(shuffles_on_disk(spark))
+        # While a pass is referred to, garbage collection cannot free its files.
+        passes.append(solve(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(tiled.TiledPasses, "_solved_products", watched)
+    monkeypatch.setattr(tiled, "_layout", lambda *_: (1, 3))
+    with configured(spark, SMALL_BLOCKS):
+        fit_factors(training, replace(WIDE, max_passes=3))
+    assert len(passes) == 3 and shuffle_bytes_left(spark, on_disk[1]) == 0
