@@ -162,3 +162,19 @@ def test_the_shuffled_sums_of_a_pass_are_freed_when_it_ends(spark, training, mon
     with configured(spark, SMALL_BLOCKS):
         fit_factors(training, replace(WIDE, max_passes=3))
     assert len(passes) == 3 and shuffle_bytes_left(spark, on_disk[1]) == 0
+
+
+def test_a_finished_fit_leaves_no_shuffled_copy_of_the_ratings(spark, training, monkeypatch):
+    prepare, layouts = tiled.TiledPasses, []
+
+    def watched(*arguments):
+        # While the tiles are referred to, garbage collection cannot free their files.
+        layouts.append(prepare(*arguments))
+        return layouts[-1]
+
+    monkeypatch.setattr(tiled, "TiledPasses", watched)
+    earlier = shuffles_on_disk(spark)
+    with configured(spark, SMALL_BLOCKS):
+        model = fit_factors(training, replace(WIDE, max_passes=1)).model
+    assert shuffle_bytes_left(spark, earlier, 8 * training.rows) <= 8 * training.rows
+    assert len(rows(model.subjects)) == USERS
