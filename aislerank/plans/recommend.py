@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from aislerank.execution import (
     Measured,
+    ScratchTable,
     checkpoint,
-    checkpoint_columnar,
     in_parallel,
     map_in_parallel,
     materialize,
@@ -71,6 +71,14 @@ class Recommender:
         self.settings = settings
         self.histories: dict[str, list[Progress]] = {}
         self.stages = (stages or UnsavedStages()).made_from(shop.events, shop.products)
+        self._parsed: list[ScratchTable] = []
+
+    def __enter__(self) -> Recommender:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        while self._parsed:
+            self._parsed.pop().free()
 
     @classmethod
     def from_csv(
@@ -81,13 +89,19 @@ class Recommender:
         work_path: str | None = None,
         types: Mapping[str, str] | None = None,
     ) -> Recommender:
-        """Parse the five exports once, so that a bad value stops the job before any training."""
+        """Parse the five exports once, so that a bad value stops the job before any training.
+
+        In a `with` block, the parsed copies are freed when the block ends.
+        """
         inputs = read_inputs(spark, paths, types)
         taken = [name for name in inputs["target_users"].columns if name.lower() in _ADDED_COLUMNS]
         if taken:
             raise ValueError(f"the targets may not have the columns {', '.join(taken)}")
-        shop = Shop(map_in_parallel(spark, checkpoint_columnar, inputs), settings.limits)
-        return cls(shop, settings, SavedStages(spark, work_path) if work_path else None)
+        parsed = map_in_parallel(spark, ScratchTable, inputs)
+        shop = Shop({name: table.frame for name, table in parsed.items()}, settings.limits)
+        recommender = cls(shop, settings, SavedStages(spark, work_path) if work_path else None)
+        recommender._parsed += parsed.values()
+        return recommender
 
     def train_user_tier(self) -> TrainedTier:
         """Rate and fit the conversions of all users, targets or not."""
@@ -179,8 +193,8 @@ def recommend_all(
     reuses those that it would make from the same data and settings.
     """
     check_replaceable(spark, output_path)
-    recommender = Recommender.from_csv(spark, paths, settings, work_path, types)
-    rows = checkpoint(recommender.recommend())
+    with Recommender.from_csv(spark, paths, settings, work_path, types) as recommender:
+        rows = checkpoint(recommender.recommend())
     write_recommendations(rows, output_path)
     return JobResult(rows, recommender.histories)
 
