@@ -178,3 +178,11 @@ def test_a_finished_fit_leaves_no_shuffled_copy_of_the_ratings(spark, training,
         model = fit_factors(training, replace(WIDE, max_passes=1)).model
     assert shuffle_bytes_left(spark, earlier, 8 * training.rows) <= 8 * training.rows
     assert len(rows(model.subjects)) == USERS
+
+
+def test_a_trial_shuffles_only_the_vectors_of_users_with_a_held_out_rating(spark):
+    ratings = spark.range(2000).selectExpr("id user_id", "id % 12 product_id", "sin(id) rating")
+    trials = [replace(WIDE, factor_count=150, max_passes=1)]
+    with configured(spark, SHUFFLED_JOINS):
+        shuffled = shuffled_bytes(spark, lambda: tune_model(ratings, "user_id", trials))
+    assert 0 < shuffled < 2000 * 8 * 150 / 2
