@@ -18,11 +18,13 @@ class Compact(NamedTuple):
     """Subjects in the form that is cheapest to store and to shuffle.
 
     `rows` has each one's keys and whatever determines its weights. `expand` puts the weights in
-    place of the latter, and keeps any columns that were joined to the rows meanwhile.
+    place of the latter, and keeps any columns that were joined to the rows meanwhile. If it has to
+    solve them, `basis()` is the table of all else that it needs for that.
     """
 
     rows: DataFrame
     expand: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    basis: Callable[[], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
@@ -59,9 +61,9 @@ class FactorModel:
 
     def for_subjects(self, wanted: DataFrame) -> FactorModel:
         """The same model, knowing only the subjects that occur in `wanted`."""
-        rows, expand = self.compact
-        rows = rows.join(wanted.select(self.keys).distinct(), self.keys, "left_semi")
-        return FactorModel.from_compact(self.global_mean, Compact(rows, expand), self.products)
+        rows = self.compact.rows.join(wanted.select(self.keys).distinct(), self.keys, "left_semi")
+        subjects = self.compact._replace(rows=rows)
+        return FactorModel.from_compact(self.global_mean, subjects, self.products)
 
     def with_subjects(self, newcomers: DataFrame) -> FactorModel:
         """The same model, also knowing subjects that it lacked."""

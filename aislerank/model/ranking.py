@@ -73,7 +73,7 @@ class Ranker:
         schema = ", ".join([*(f"{key} {types[key]}" for key in self.keys), columns])
         if not self.products.rows:
             return self.spark.createDataFrame([], schema)
-        rows, expand = model.compact
+        rows, expand, _ = model.compact
         vector = model.subject_vector(self.with_biases)
         visits = expand(self._visits(rows, seen)).selectExpr(*self.keys, "shelf", "seen", vector)
         if self.products.is_small:

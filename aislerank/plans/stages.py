@@ -68,7 +68,7 @@ class SavedStages:
     def model(self, stage: str, build: Callable[[], FactorModel]) -> FactorModel:
         saved = self._folder(stage)
         if not saved.newest():
-            save_model(build(), saved.path)
+            save_model(build(), saved.path, compact=True)
         return load_model(self.spark, saved.path)
 
     def _folder(self, stage: str) -> VersionedFolder:

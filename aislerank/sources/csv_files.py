@@ -38,6 +38,7 @@ _STRICT_READING = {
 # Told that lines end in CRLF, the parser would turn a CRLF inside quotes into LF. So they end at
 # LF, which leaves a CR on blank lines, skipped as comments, and on an unquoted last value.
 _CRLF_READING = {"lineSep": "\n", "comment": "\r", "enforceSchema": True}
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _HEADERS_AT_ONCE = 32
 _RESULT_COLUMNS = {"tier": "string", "list_size": "int", "recommendation": "string"}
 
@@ -74,9 +75,9 @@ def read_input(
     return table.select(*map(quoted, usable_columns(name, table.columns)))
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
+def write_csv(frame: DataFrame, path: str, gzipped: bool = False) -> None:
     """Write a new folder of CSV files, each with a header."""
-    frame.write.options(**_DIALECT).csv(path)
+    frame.write.options(**_DIALECT, **(_FAST_GZIP if gzipped else {})).csv(path)
 
 
 def write_recommendations(result: DataFrame, path: str) -> None:

@@ -3,31 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.execution import in_parallel
-from aislerank.model.factor_model import FactorModel
+from aislerank.model.factor_model import Compact, FactorModel
+from aislerank.model.tiled import restore_subjects
 from aislerank.settings import COHORT_TIERS, TIERS, USER_TIER
+from aislerank.sources import filesystem
 from aislerank.sources.schemas import SCHEMAS
 from aislerank.sources.stored import VersionedFolder
 from aislerank.sources.tables import TableFolder
 
 
-def save_model(model: FactorModel, path: str) -> None:
-    """Store the mean, biases and factors under their original ids, as a new version of `path`."""
+def save_model(model: FactorModel, path: str, compact: bool = False) -> None:
+    """Store the mean, biases and factors under their original ids, as a new version of `path`.
+
+    With `compact`, a model that solves its subjects' weights from their ratings is stored in that
+    far smaller form. `load_model` gives the same weights either way.
+    """
     spark = model.products.sparkSession
     mean = spark.range(1, numPartitions=1).select(F.lit(model.global_mean).alias("global_mean"))
+    tables = {"mean": mean, "products": model.products}
+    if compact and model.compact.basis:
+        tables |= {"histories": model.compact.rows, "basis": model.compact.basis()}
+    else:
+        tables["subjects"] = model.subjects
 
     def write(folder: str) -> None:
-        in_parallel(
-            spark,
-            lambda: mean.write.parquet(f"{folder}/mean"),
-            lambda: model.subjects.write.parquet(f"{folder}/subjects"),
-            lambda: model.products.write.parquet(f"{folder}/products"),
-        )
+        steps = (partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items())
+        in_parallel(spark, *steps)
 
     VersionedFolder(spark, path).add(write)
 
@@ -35,13 +42,22 @@ def save_model(model: FactorModel, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> FactorModel:
     """The model that was saved last at `path`."""
     folder = VersionedFolder(spark, path).latest()
+
+    def read(name: str) -> DataFrame:
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def read_subjects() -> Compact:
+        if filesystem.exists(spark, f"{folder}/histories"):
+            return restore_subjects(read("histories"), read("basis"))
+        return Compact(read("subjects"))
+
     mean, subjects, products = in_parallel(
         spark,
         lambda: spark.read.schema("global_mean double").parquet(f"{folder}/mean").first(),
-        lambda: spark.read.parquet(f"{folder}/subjects"),
-        lambda: spark.read.parquet(f"{folder}/products"),
+        read_subjects,
+        lambda: read("products"),
     )
-    return FactorModel(mean.global_mean, subjects, products)
+    return FactorModel.from_compact(mean.global_mean, subjects, products)
 
 
 def write_model_tables(models: Mapping[str, FactorModel], path: str) -> TableFolder:

@@ -12,6 +12,7 @@ from aislerank.model.fitting import continue_fit, fit_factors, fold_in
 from aislerank.model.ranking import top_k_unseen
 from aislerank.model.training_set import TrainingSet
 from aislerank.plans.experiments import tune_model
+from aislerank.plans.stages import SavedStages
 from aislerank.settings import ModelSettings
 from tests import brute_force
 from tests.brute_force import model_of, weights_of
@@ -148,6 +149,28 @@ def test_users_are_chosen_and_ranked_without_shuffling_their_vectors(spark, trai
     assert_rows(found, lists(replace(model, subjects=model.subjects.checkpoint())))
 
 
+@pytest.mark.parametrize("id_type", ["bigint", "string"])
+def test_a_saved_stage_neither_stores_nor_shuffles_user_vectors(spark, ratings, tmp_path, id_type):
+    ids = (f"cast({name} AS {id_type}) AS {name}" for name in ("user_id", "product_id"))
+    training, found = TrainingSet(frame(spark, ratings, SCHEMA).selectExpr(*ids, "rating")), []
+
+    def lists(model):
+        return rows(top_k_unseen(model.for_subjects(training.ratings), training.ratings, 3))
+
+    with configured(spark, SHUFFLED_JOINS):
+        fitted = fit_factors(training, replace(WIDE, factor_count=150, max_passes=2)).model
+        SavedStages(spark, str(tmp_path)).model("users", lambda: fitted)
+        reused = SavedStages(spark, str(tmp_path)).model("users", lambda: pytest.fail("refitted"))
+        shuffled = shuffled_bytes(spark, lambda: found.extend(lists(reused)))
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < USERS * 8 * 150 / 3 and 0 < shuffled < USERS * 8 * 150 / 3
+    assert_rows(found, lists(fitted))
+    saved, expected = (weights_of(model.subjects, "user_id") for model in (reused, fitted))
+    assert saved.keys() == expected.keys() and len(saved) == USERS
+    for user, weights in expected.items():
+        np.testing.assert_allclose(saved[user], weights, rtol=0, atol=1e-12)
+
+
 def test_the_shuffled_sums_of_a_pass_are_freed_when_it_ends(spark, training, monkeypatch):
     solve, passes, on_disk = tiled.TiledPasses._solved_products, [], []
 
