@@ -7,8 +7,9 @@ none of which is frequent enough to crowd a task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.functions.arrays import to_lists
-from aislerank.llm.batches import chunk_slices, text_chunks
+from aislerank.functions.arrays import slices, to_lists
+from aislerank.llm.batches import offsets_of, text_chunks
 from aislerank.llm.words import Words, hash_texts
 
 # The code of the token that ends a text, which is also the context of its first word.
@@ -27,6 +28,9 @@ PAIR = ["context", "word"]
 
 _SIGN_BIT = np.int64(-(2**63))
 
+# Chunks of text whose common bigrams are counted together before the shuffle.
+_CHUNKS_PER_TALLY = 8
+
 
 def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words of some texts, and the negative hash of each distinct one."""
@@ -34,6 +38,40 @@ def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, hash_texts(words.vocabulary) | _SIGN_BIT
 
 
+@dataclass(frozen=True)
+class Tokens:
+    """The `context` and `word` of some texts' tokens, in order; `offsets` bound the texts."""
+
+    context: np.ndarray
+    word: np.ndarray
+    offsets: np.ndarray
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.offsets)
+
+    @property
+    def pairs(self) -> np.ndarray:
+        """What `common_pairs` gives for tokens of two common words."""
+        return self.context << 32 | self.word
+
+    def have_rare(self, rare: Sequence[str]) -> np.ndarray:
+        """Which tokens have rare words in just the named places."""
+        return ((self.context < 0) == ("context" in rare)) & ((self.word < 0) == ("word" in rare))
+
+    def where(self, chosen: np.ndarray) -> Tokens:
+        rows = np.flatnonzero(chosen)
+        return Tokens(self.context[rows], self.word[rows], np.searchsorted(rows, self.offsets))
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Per text, the sum of one value per token."""
+        texts = np.arange(len(self.sizes))
+        return np.bincount(texts.repeat(self.sizes), values, len(texts)).astype(values.dtype)
+
+    def by_text(self) -> pa.ListArray:
+        return to_lists(pa.StructArray.from_arrays([self.context, self.word], PAIR), self.sizes)
+
+
 @dataclass(frozen=True)
 class WordCodes:
     """The hashes of the `common` words by rank, after that of the end token."""
@@ -66,28 +104,39 @@ class WordCodes:
         codes = codes.to_numpy()
         return np.where(codes < 0, codes, self.common.take(codes, mode="clip"))
 
-    def encode(self, text: Column | str) -> Column:
-        """The codes of a text's words between two end tokens. A null text has no words."""
-
-        def encoded(texts: pa.Array) -> pa.Array:
-            words, hashes = _words(texts)
-            ranks = pc.index_in(hashes, value_set=pa.array(self.common)).fill_null(-1).to_numpy()
-            codes = np.where(ranks < 0, hashes, ranks)[words.codes]
-            return to_lists(np.insert(codes, words.offsets.repeat(2)[1:-1], END), words.counts + 2)
-
-        @F.arrow_udf("array<bigint>")
-        def encode(texts: pa.Array) -> pa.Array:
-            chunks = [encoded(texts[rows]) for rows in chunk_slices(texts)]
-            return pa.chunked_array(chunks, pa.list_(pa.int64())).combine_chunks()
-
-        return encode.asNondeterministic()(text)
-
-
-def bigram_rows(encoded: DataFrame) -> DataFrame:
-    """One row per token of `codes`, as its `context` and `word`, with all other columns."""
-    others = encoded.drop("codes").columns
-    tokens = encoded.selectExpr("*", "posexplode(codes) AS (position, word)").where("position > 0")
-    return tokens.selectExpr(*others, "get(codes, position - 1) AS context", "word")
+    def tokens(self, texts: pa.Array) -> Tokens:
+        """Each text's words and then its end, as codes. A null text has no words."""
+        words, hashes = _words(texts)
+        ranks = pc.index_in(hashes, value_set=pa.array(self.common)).fill_null(-1).to_numpy()
+        codes, offsets = np.where(ranks < 0, hashes, ranks)[words.codes], words.offsets
+        context, word = (np.insert(codes, ends, END) for ends in (offsets[:-1], offsets[1:]))
+        return Tokens(context, word, offsets_of(words.counts + 1))
+
+
+def count_bigrams(texts: DataFrame, codes: WordCodes) -> DataFrame:
+    """Each `context` and `word` that occur in `text`, with their `count`.
+
+    Most of a task's bigrams are distinct, so its hash table would be large and save little. Those
+    of two common words, which do repeat, are counted as they are read, and the rest after the
+    shuffle.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [*PAIR, "count"]
+        for chunks in batched(text_chunks(batches), _CHUNKS_PER_TALLY):
+            pairs = []
+            for tokens in (codes.tokens(chunk["text"]) for chunk in chunks):
+                are_common = tokens.have_rare([])
+                pairs.append(tokens.pairs[are_common])
+                rare = tokens.where(~are_common)
+                yield pa.record_batch([rare.context, rare.word, np.ones_like(rare.word)], names)
+            pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+            for rows in slices(len(pairs), len(names)):
+                ranks = pairs[rows] >> 32, pairs[rows] & (2**32 - 1)
+                yield pa.record_batch([*ranks, counts[rows]], names)
+
+    tallies = texts.mapInArrow(tally, "context bigint, word bigint, count bigint")
+    return tallies.repartition(*PAIR).groupBy(PAIR).agg(F.sum("count").alias("count"))
 
 
 def is_common(code: str, common: bool = True) -> Column:

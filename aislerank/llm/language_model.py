@@ -20,17 +20,20 @@ from operator import add, and_
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.execution import ScratchTable, checkpoint_columnar, in_session, side_session
-from aislerank.llm.batches import CHUNK_BYTES
+from aislerank.functions.arrays import to_lists
+from aislerank.llm.batches import CHUNK_BYTES, text_chunks
 from aislerank.llm.bigrams import (
     PAIR,
     WordCodes,
-    bigram_rows,
     common_pairs,
+    count_bigrams,
     is_common,
     join_words,
     look_up_words,
@@ -45,8 +48,14 @@ _PARENT_DISCOUNT = 0.5
 # What the unigram baseline adds to every count.
 _BASE_SMOOTHING = 0.5
 
-# A bigram is hot when it makes up over one in this many tokens, so fewer than this are broadcast.
-_HOT_BIGRAMS = 2_000_000
+# The most frequent bigrams are hot: their scores are broadcast. There are at most this many.
+_HOT_BIGRAMS = 1_000_000
+
+# Bigrams whose counts are within about this factor are hot or cold together.
+_HEAT_STEP = 1.1
+
+# An odd factor keeps pairs distinct, and spreads their small ranks over a hash table.
+_SPREAD = np.int64(0x2545F4914F6CDD1D)
 
 # Repeated bigrams are several times fewer than tokens.
 _TASKS_PER_SWEEP_TASK = 3
@@ -54,10 +63,10 @@ _TASKS_PER_SWEEP_TASK = 3
 # Arrow batches that are seated together, which shares the work on the seating weights.
 _BATCHES_PER_DRAW = 20
 
-# Bigrams of two common words are the most by far, and are shuffled in this many parts.
-_COMMON_PARTS = 2
+# The kinds of tokens with a rare word, and the places in which they have one.
+_RARE_KINDS = {"rare_context": ["context"], "rare_word": ["word"], "both_rare": PAIR}
 
-_SUMS = "n_tokens", "n_known", "base_score", "score"
+_BASE_SUMS = "n_known", "base_score"
 
 
 @dataclass(frozen=True)
@@ -132,8 +141,7 @@ def fit_language_model(
     spark = _join_session(documents.sparkSession, tasks)
     texts = in_session(spark, documents.select("text"))
     codes = WordCodes.from_sample(texts, settings.common_words, settings.sample_documents)
-    tokens = bigram_rows(texts.select(codes.encode("text").alias("codes")))
-    bigrams = checkpoint_columnar(tokens.groupBy(PAIR).count())
+    bigrams = checkpoint_columnar(count_bigrams(texts, codes))
 
     chain = _Chain(in_session(_sweep_session(spark), bigrams), codes, settings)
     for sweep in range(1, 1 + settings.burn_in + settings.samples):
@@ -168,6 +176,7 @@ def _join_session(spark: SparkSession, tasks: int) -> SparkSession:
         "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
         "spark.sql.execution.arrow.maxBytesPerBatch": CHUNK_BYTES,
         "spark.sql.parquet.compression.codec": "zstd",
+        "parquet.compression.codec.zstd.level": "1",
         "spark.sql.requireAllClusterKeysForCoPartition": "false",
     }
     return side_session(spark, settings)
@@ -186,11 +195,13 @@ def _sweep_session(spark: SparkSession) -> SparkSession:
     return side_session(spark, settings)
 
 
-def _stored(frame: DataFrame, *totals: str) -> tuple[ScratchTable, list]:
-    """Store a frame, and sum some expressions over it on the way."""
+def _stored(
+    frame: DataFrame, *totals: str, part: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> tuple[ScratchTable, list]:
+    """Store a frame, or a `part` of it, and sum some expressions over all of it on the way."""
     sums = (F.expr(f"coalesce(sum({total}), 0) AS sum_{n}") for n, total in enumerate(totals))
     observation = Observation()
-    table = ScratchTable(frame.observe(observation, *sums))
+    table = ScratchTable(part(frame.observe(observation, *sums)))
     return table, [observation.get[f"sum_{n}"] for n in range(len(totals))]
 
 
@@ -206,7 +217,10 @@ def _summed(rows: DataFrame, key: str) -> DataFrame:
 
 
 class _Seating(NamedTuple):
-    """Each repeated word's `tables` and `seated`, and its `opening` and `weight` for the next."""
+    """The words' `opening` and `weight`, where a repeated bigram needs them in the next sweep.
+
+    A kept seating also has every repeated word's `tables`, `customers` and `parent_tables`.
+    """
 
     words: ScratchTable
     parent: Parent
@@ -220,7 +234,10 @@ class _Chain:
         first_tables = _summed(_by_word(bigrams, "count", "1L"), "code")
         self.vocabulary, totals = _stored(first_tables, "count", "1", "int(count = 1)")
         self.tokens, self.types, self.lone_words = totals
-        self.repeats = ScratchTable(bigrams.where("count > 1").selectExpr("*", "0L AS kept_tables"))
+        # In this order, a scan for common or for rare words skips the pages of the other kinds.
+        order = F.expr(f"if(word < 0, {2**32}, 0) + greatest(context, -1)")
+        repeats = bigrams.where("count > 1").sortWithinPartitions(order)
+        self.repeats = ScratchTable(repeats.selectExpr("*", "0L AS kept_tables"))
         start = F.round(F.pow("count", settings.discount)).cast("bigint")
         self.current = self._seat_words(self.repeats.frame.withColumn("tables", start), 0)
         self.kept: list[_Seating] = []
@@ -228,8 +245,8 @@ class _Chain:
     def sweep(self, number: int, keep: bool) -> None:
         """Seat the repeated bigrams given the current weights, and then the parent."""
         words, parent = previous = self.current
-        openings = words.frame.selectExpr("code AS context", "opening")
-        weights = words.frame.selectExpr("code AS word", "weight")
+        openings = words.frame.selectExpr("code AS context", "opening").where("opening IS NOT NULL")
+        weights = words.frame.selectExpr("code AS word", "weight").where("weight IS NOT NULL")
         rated = look_up_words(look_up_words(self.repeats.frame, openings), weights)
         seated = _drawn(
             rated.selectExpr(*PAIR, "count", "kept_tables", "opening * weight AS weight"),
@@ -240,33 +257,47 @@ class _Chain:
             updated = ScratchTable(seated.withColumn("kept_tables", F.expr("kept_tables + tables")))
             self.repeats.free()
             self.repeats, seated = updated, updated.frame
-        self.current = self._seat_words(seated, number)
+        self.current = self._seat_words(seated, number, keep)
         if previous not in self.kept:
             words.free()
         if keep:
             self.kept.append(self.current)
 
-    def _seat_words(self, seated: DataFrame, number: int) -> _Seating:
+    def _seat_words(self, seated: DataFrame, number: int, keep: bool = False) -> _Seating:
         settings, lone = self.settings, self.lone_words
         random = RowRandom(settings.seed, number)
         tables = np.array([self.current.parent.tables if number else self.types])
         (opening,) = opening_weights(tables, _PARENT_DISCOUNT, settings.strength, random)
         rate = opening / (self.types + 1)
-        further_tables = _by_word(seated.where("tables > 1"), "0L", "tables - 1")
-        rows = further_tables.union(self.vocabulary.frame.where("count > 1"))
+        # Only a word that `starts` or `ends` a repeated bigram has more than its first tables.
+        repeated = self.vocabulary.frame.where("count > 1").selectExpr(
+            "code", "tables", "customers", "count - tables AS starts", "count - customers AS ends"
+        )
+        in_repeat = F.expr("starts + ends > 0")
+        further_tables = _by_word(seated.where("tables > 1"), "0L", "tables - 1").drop("count")
+        rows = repeated.where(in_repeat).unionByName(further_tables, allowMissingColumns=True)
         drawn = _drawn(
-            _summed(rows, "code").drop("count"),
+            _summed(rows, "code").union(repeated.where(~in_repeat)),
             partial(_seat_parent, settings, self.codes, number, rate),
-            "code bigint, tables bigint, customers bigint, parent_tables bigint, opening double,"
-            " weight double",
+            "code bigint, tables bigint, customers bigint, starts bigint, ends bigint,"
+            " parent_tables bigint, opening double, weight double",
         )
-        # A sum of decimals does not depend on the order of its terms.
-        totals = "customers", "parent_tables", "cast(weight AS decimal(28, 9))"
-        words, (customers, tables, weight) = _stored(drawn, *totals)
+
+        def needed(words: DataFrame) -> DataFrame:
+            facts = "if(starts > 0, opening, NULL) opening", "if(ends > 0, weight, NULL) weight"
+            if keep:
+                return words.selectExpr("code", *facts, "tables", "customers", "parent_tables")
+            return words.where(in_repeat).selectExpr("code", *facts)
+
+        # Sums of integers do not depend on the order of their terms.
+        weights = "floor(weight)", "bigint(rint((weight - floor(weight)) * 1e9))"
+        words, totals = _stored(drawn, "customers", "parent_tables", *weights, part=needed)
+        customers, tables, units, billionths = totals
+        weight = (units * 10**9 + billionths) / 10**9
         # The weights of the words seen once and of the unknown word are needed only as a sum.
         seated_alone = np.array([lone * (1 - _PARENT_DISCOUNT)])
         (rest,) = _parent_weights(seated_alone, rate * (lone + 1), random)
-        return _Seating(words, Parent(customers + lone, tables + lone, float(weight) + float(rest)))
+        return _Seating(words, Parent(customers + lone, tables + lone, weight + float(rest)))
 
     def finish(self) -> DataFrame:
         """The `words` of the model. The tables that they were made from are freed."""
@@ -334,45 +365,104 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
     """
     spark = documents.sparkSession
     texts = in_session(_join_session(spark, model.tasks), documents.select("doc_id", "text"))
-    encoded = ScratchTable(texts.select("doc_id", model.codes.encode("text").alias("codes")))
-    tokens = bigram_rows(encoded.frame)
-    sums = _stored_sums(_common_parts(tokens, model))
-    rare = ScratchTable(tokens.where(~is_common("context") | ~is_common("word")))
-    encoded.free()
-    sums += _stored_sums(_rare_parts(rare.frame, model))
-    rare.free()
-    scores = _summed(in_session(spark, reduce(DataFrame.union, sums)), "doc_id")
+    known = common_pairs(model.bigrams)
+    is_hot = F.col("direct") > _hot_threshold(known)
+    shared = spark.sparkContext.broadcast(_Frequent.of(known.where(is_hot), model))
+    started = ScratchTable(_started_scores(texts, model.codes, shared))
+    shared.destroy()
+    sums = _stored_sums(_scored_parts(started.frame, known.where(~is_hot), model))
+    started.free()
+    parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sums)
+    scores = _summed(in_session(spark, parts), "doc_id")
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
+def _hot_threshold(known: DataFrame) -> float:
+    """A low value of `direct` that at most `_HOT_BIGRAMS` of the known bigrams exceed."""
+    levels = known.where("direct > 1").groupBy(F.ceil(F.log(_HEAT_STEP, "direct"))).count()
+    room = _HOT_BIGRAMS
+    for level, count in sorted(levels.collect(), reverse=True):
+        room -= count
+        if room < 0:
+            return _HEAT_STEP**level
+    return 1.0
+
+
+class _Frequent(NamedTuple):
+    """The `scores` of the `hot` bigrams, and by rank what a common word adds to the `base` sums.
+
+    Each array ends in a zero, which is what a miss at position -1 adds.
+    """
+
+    hot: pd.Index
+    scores: np.ndarray
+    base: dict[str, np.ndarray]
+
+    @classmethod
+    def of(cls, hot: DataFrame, model: PitmanYorModel) -> _Frequent:
+        ranks = hot.sparkSession.range(len(model.codes.common))
+        unigrams = ranks.selectExpr("id AS context", "id AS word", "0D AS direct")
+        words = _scored(unigrams, model).select("word", *_BASE_SUMS).toArrow().sort_by("word")
+        bigrams = _scored(split_pairs(hot), model).select("pair", "score").toArrow()
+        return cls(
+            pd.Index(bigrams["pair"].to_numpy() * _SPREAD),
+            np.append(bigrams["score"].to_numpy(), 0),
+            {name: np.append(words[name].to_numpy(), 0) for name in _BASE_SUMS},
+        )
+
+
+def _started_scores(texts: DataFrame, codes: WordCodes, shared: Broadcast) -> DataFrame:
+    """Per text, the sums that need no shuffle, and by kind the tokens that still lack a score."""
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hot, scores, base = shared.value
+        for chunk in text_chunks(batches):
+            tokens = codes.tokens(chunk["text"])
+            common, ranks = tokens.where(tokens.have_rare([])), np.maximum(tokens.word, -1)
+            places = hot.get_indexer(common.pairs * _SPREAD)
+            cold = common.where(places < 0)
+            columns = {
+                "doc_id": chunk["doc_id"],
+                "n_tokens": tokens.sizes,
+                **{name: tokens.sums(values[ranks]) for name, values in base.items()},
+                "score": common.sums(scores[places]),
+                "cold": to_lists(cold.pairs, cold.sizes),
+            }
+            for kind, rare in _RARE_KINDS.items():
+                columns[kind] = tokens.where(tokens.have_rare(rare)).by_text()
+            yield pa.record_batch(columns)
+
+    columns = (
+        f"doc_id {dict(texts.dtypes)['doc_id']}",
+        "n_tokens bigint, n_known bigint, base_score double, score double, cold array<bigint>",
+        *(f"{kind} array<struct<context: bigint, word: bigint>>" for kind in _RARE_KINDS),
+    )
+    return texts.mapInArrow(start, ", ".join(columns))
+
+
 def _stored_sums(parts: Iterator[DataFrame]) -> list[DataFrame]:
     """Sum each part by document, one after the other, so only one has shuffle files at a time."""
-    return [checkpoint_columnar(_summed(part.select("doc_id", *_SUMS), "doc_id")) for part in parts]
+    return [checkpoint_columnar(_summed(part, "doc_id")) for part in parts]
 
 
-def _common_parts(tokens: DataFrame, model: PitmanYorModel) -> Iterator[DataFrame]:
-    """The scored tokens whose two words are common, in disjoint parts.
+def _scored_parts(
+    started: DataFrame, cold: DataFrame, model: PitmanYorModel
+) -> Iterator[DataFrame]:
+    """Rows that add up to the documents' sums: the started ones, then each kind of token left.
 
-    A hot bigram is scored once and broadcast, so its tokens stay where they are. The others are
-    shuffled by bigram.
+    Tokens of two common words are shuffled to the model's `cold` bigrams. For the others, one
+    shuffle by the rare word brings them both word and bigram.
     """
-    tokens, known = common_pairs(tokens), common_pairs(model.bigrams)
-    frequent = known.where(F.col("direct") > max(1, model.tokens / _HOT_BIGRAMS))
-    hot = checkpoint_columnar(_scored(split_pairs(frequent), model).select("pair", *_SUMS))
-    yield tokens.join(F.broadcast(hot), "pair")
-    for number in range(_COMMON_PARTS):
-        in_part = F.col("pair") % _COMMON_PARTS == number
-        others = tokens.where(in_part).join(F.broadcast(hot), "pair", "left_anti")
-        joined = others.join(known.where(in_part).hint("shuffle_hash"), "pair", "left")
-        yield _scored(split_pairs(joined), model)
-
-
-def _rare_parts(tokens: DataFrame, model: PitmanYorModel) -> Iterator[DataFrame]:
-    """The scored tokens with a rare word. One shuffle by it brings them both word and bigram."""
-    for rare in (["context"], ["word"], PAIR):
+    yield started.select("doc_id", "n_tokens", *_BASE_SUMS, "score")
+    pairs = started.select("doc_id", F.explode("cold").alias("pair"))
+    joined = pairs.join(cold.hint("shuffle_hash"), "pair", "left")
+    yield _scored(split_pairs(joined), model).select("doc_id", "score")
+    for kind, rare in _RARE_KINDS.items():
         in_part = reduce(and_, (is_common(name, name not in rare) for name in PAIR))
-        rows, known = (each.where(in_part).repartition(rare[0]) for each in (tokens, model.bigrams))
-        yield _scored(rows.join(known.hint("shuffle_hash"), PAIR, "left"), model, rare)
+        sides = started.select("doc_id", F.inline(kind)), model.bigrams.where(in_part)
+        rows, known = (side.repartition(rare[0]) for side in sides)
+        scored = _scored(rows.join(known.hint("shuffle_hash"), PAIR, "left"), model, rare)
+        yield scored.select("doc_id", "score", *(_BASE_SUMS if "word" in rare else ()))
 
 
 def _scored(bigrams: DataFrame, model: PitmanYorModel, rare: Sequence[str] = ()) -> DataFrame:
@@ -405,9 +495,8 @@ def _token_scores(model: PitmanYorModel) -> list[Column]:
     mass = F.zeroifnull("direct") + reduce(add, backoffs) / len(backoffs)
     base = (F.zeroifnull("count") + _BASE_SMOOTHING) / (model.tokens + _BASE_SMOOTHING * types)
     values = (
-        F.lit(1),
-        F.isnotnull("count").cast("int"),
+        F.isnotnull("count").cast("bigint"),
         F.log10(base),
         F.log10(mass / (strength + F.zeroifnull("context_count"))),
     )
-    return [value.alias(name) for name, value in zip(_SUMS, values)]
+    return [value.alias(name) for name, value in zip([*_BASE_SUMS, "score"], values)]

@@ -14,7 +14,7 @@ from aislerank.llm.language_model import PitmanYorSettings, fit_language_model,
 from aislerank.llm.seating import RowRandom, draw_tables, log_stirling
 from tests.llm import corpora
 from tests.llm.corpora import TEXTS, lower_words_of
-from tests.support import assert_rows, frame, rows, sample_folder
+from tests.support import assert_rows, frame, rows, sample_folder, shuffled_bytes
 
 END = ""
 WORDS = [f"w{n}" for n in range(12)]
@@ -186,6 +186,23 @@ def test_a_bigram_scores_the_same_whether_or_not_it_is_hot(spark, model, monkeyp
     assert_rows(rows(score_documents(texts, model)), mostly_hot)
 
 
+def test_the_hot_bigrams_fill_their_limit_but_never_pass_it(spark, monkeypatch):
+    known = spark.range(1, 1001).selectExpr("1e6 / id AS direct")
+    monkeypatch.setattr(language_model, "_HOT_BIGRAMS", 200)
+    assert 180 <= known.where(known.direct > language_model._hot_threshold(known)).count() <= 200
+
+
+def test_a_sweep_shuffles_no_word_outside_the_repeated_bigrams(spark):
+    words = [f"w{n}" for n in range(5000)]
+    training = frame(spark, enumerate([" ".join(words), " ".join(words[::-1]), "a b a b"]), TEXTS)
+
+    def shuffled(burn_in):
+        settings = replace(SHORT_CHAIN, burn_in=burn_in, common_words=5)
+        return shuffled_bytes(spark, lambda: fit_language_model(training, settings))
+
+    assert shuffled(1) - shuffled(0) < len(words)
+
+
 def test_two_ranks_come_back_from_their_pair_and_hashes_make_none(spark):
     common = [(0, 0), (0, 1), (1, 0), (2**31 - 1, 2**31 - 1)]
     listed = frame(spark, [*common, (-5, 1), (1, -(2**63))], "context bigint, word bigint")
