@@ -26,6 +26,8 @@ END = 0
 
 PAIR = ["context", "word"]
 
+_PAIRED = "shiftleft(context, 32) | word"
+
 _SIGN_BIT = np.int64(-(2**63))
 
 # Chunks of text whose common bigrams are counted together before the shuffle.
@@ -118,7 +120,8 @@ def count_bigrams(texts: DataFrame, codes: WordCodes) -> DataFrame:
 
     Most of a task's bigrams are distinct, so its hash table would be large and save little. Those
     of two common words, which do repeat, are counted as they are read, and the rest after the
-    shuffle.
+    shuffle. That brings a bigram to its first rare word, so a later sum by word meets few rare
+    words in each task. Bigrams of two common words are spread over all tasks.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +139,20 @@ def count_bigrams(texts: DataFrame, codes: WordCodes) -> DataFrame:
                 yield pa.record_batch([*ranks, counts[rows]], names)
 
     tallies = texts.mapInArrow(tally, "context bigint, word bigint, count bigint")
-    return tallies.repartition(*PAIR).groupBy(PAIR).agg(F.sum("count").alias("count"))
+    home = F.expr(f"CASE WHEN context < 0 THEN context WHEN word < 0 THEN word ELSE {_PAIRED} END")
+    counted = tallies.repartition(home).groupBy(home, *PAIR).agg(F.sum("count").alias("count"))
+    return counted.select(*PAIR, "count")
+
+
+def sorted_by_kind(bigrams: DataFrame) -> DataFrame:
+    """Counted bigrams in the order in which to store them.
+
+    A scan for single or repeated bigrams, or for common or rare words, then skips the pages of the
+    other kinds, and a sum by word finds a word's rows together. One number sorts fastest.
+    """
+    kind = "if(count > 1, 4L, 0L) + if(word < 0, 2L, 0L) + if(context < 0, 1L, 0L)"
+    owner = f"if(word < 0 AND context >= 0, word, context) & {2**21 - 1}"
+    return bigrams.sortWithinPartitions(F.expr(f"shiftleft({kind}, 21) | ({owner})"))
 
 
 def is_common(code: str, common: bool = True) -> Column:
@@ -146,7 +162,7 @@ def is_common(code: str, common: bool = True) -> Column:
 def common_pairs(bigrams: DataFrame) -> DataFrame:
     """The rows of two common words, with both ranks as one `pair`: the cheapest key for a join."""
     both = bigrams.where(is_common("context") & is_common("word"))
-    return both.withColumn("pair", F.expr("shiftleft(context, 32) | word")).drop(*PAIR)
+    return both.withColumn("pair", F.expr(_PAIRED)).drop(*PAIR)
 
 
 def split_pairs(pairs: DataFrame) -> DataFrame:

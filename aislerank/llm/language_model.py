@@ -37,6 +37,7 @@ from aislerank.llm.bigrams import (
     is_common,
     join_words,
     look_up_words,
+    sorted_by_kind,
     split_pairs,
 )
 from aislerank.llm.seating import RowRandom, draw_tables, opening_weights
@@ -57,12 +58,18 @@ _HEAT_STEP = 1.1
 # An odd factor keeps pairs distinct, and spreads their small ranks over a hash table.
 _SPREAD = np.int64(0x2545F4914F6CDD1D)
 
-# Repeated bigrams are several times fewer than tokens.
+# Distinct words are several times fewer than tokens.
 _TASKS_PER_SWEEP_TASK = 3
 
+# Once they are counted, a task gets up to this many words, or repeated bigrams with a rare word.
+_ROWS_PER_SWEEP_TASK = 500_000
+
 # Arrow batches that are seated together, which shares the work on the seating weights.
 _BATCHES_PER_DRAW = 20
 
+# Only a word that `starts` or `ends` a repeated bigram has more than its first tables.
+_IN_REPEAT = "starts + ends > 0"
+
 # The kinds of tokens with a rare word, and the places in which they have one.
 _RARE_KINDS = {"rare_context": ["context"], "rare_word": ["word"], "both_rare": PAIR}
 
@@ -141,9 +148,10 @@ def fit_language_model(
     spark = _join_session(documents.sparkSession, tasks)
     texts = in_session(spark, documents.select("text"))
     codes = WordCodes.from_sample(texts, settings.common_words, settings.sample_documents)
-    bigrams = checkpoint_columnar(count_bigrams(texts, codes))
+    counted = count_bigrams(in_session(_count_session(spark), texts), codes)
+    bigrams = in_session(spark, checkpoint_columnar(sorted_by_kind(counted)))
 
-    chain = _Chain(in_session(_sweep_session(spark), bigrams), codes, settings)
+    chain = _Chain(bigrams, codes, settings)
     for sweep in range(1, 1 + settings.burn_in + settings.samples):
         chain.sweep(sweep, keep=sweep > settings.burn_in)
     singles = bigrams.where("count = 1").select(*PAIR, F.lit(1 - settings.discount).alias("direct"))
@@ -165,7 +173,8 @@ def _join_session(spark: SparkSession, tasks: int) -> SparkSession:
 
     Hash joins hold a partition of the model in memory, so partitions are not merged, and rows that
     are partitioned by one word stay there for a join by bigram. The first level of a sum's hash
-    table has room for all common words, and Python gets text in small doses.
+    table has room for all common words, and Python gets text in small doses. Stored codes are too
+    varied for Parquet's dictionaries, which would be built only to be given up.
     """
     partitions = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     settings = {
@@ -177,18 +186,30 @@ def _join_session(spark: SparkSession, tasks: int) -> SparkSession:
         "spark.sql.execution.arrow.maxBytesPerBatch": CHUNK_BYTES,
         "spark.sql.parquet.compression.codec": "zstd",
         "parquet.compression.codec.zstd.level": "1",
+        "parquet.enable.dictionary": "false",
         "spark.sql.requireAllClusterKeysForCoPartition": "false",
     }
     return side_session(spark, settings)
 
 
+def _count_session(spark: SparkSession) -> SparkSession:
+    """Hash tables of one level: a task's bigrams would overflow the first, and search both."""
+    return side_session(spark, {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"})
+
+
 def _sweep_session(spark: SparkSession) -> SparkSession:
-    """Fewer and larger tasks, in which far more of the sums by word are done before the shuffle."""
+    """Fewer and larger tasks, in which far more of the sums by word are done before the shuffle.
+
+    Rows of a few numbers need no limit on the bytes of an Arrow batch, for which Spark would
+    measure the batch anew after every row.
+    """
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(tasks // _TASKS_PER_SWEEP_TASK, spark.sparkContext.defaultParallelism)
     settings = {
         "spark.sql.shuffle.partitions": partitions,
         "spark.sql.adaptive.enabled": "false",
+        "spark.sql.execution.arrow.maxBytesPerBatch": 2**31 - 1,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 10_000,
         "spark.sql.files.maxPartitionBytes": "64m",
         "spark.sql.files.openCostInBytes": "256k",
     }
@@ -205,11 +226,18 @@ def _stored(
     return table, [observation.get[f"sum_{n}"] for n in range(len(totals))]
 
 
-def _by_word(bigrams: DataFrame, count: str, tables: str) -> DataFrame:
-    """Two rows per bigram: its tables stand in one word's restaurant and serve the other."""
-    columns = "code, count, tables, customers"
-    both = f"stack(2, context, 0L, {tables}, 0L, word, {count}, 0L, {tables}) AS ({columns})"
-    return bigrams.selectExpr(both)
+def _by_word(bigrams: DataFrame, context: dict[str, str], word: dict[str, str]) -> DataFrame:
+    """Two rows per bigram, with the named amounts that it adds to its `context` and its `word`.
+
+    Its tables stand in one word's restaurant, and are the other word's customers in the parent.
+    """
+    amounts = (
+        f"if(place = '{place}', {amount}, 0L) AS {name}"
+        for place, named in zip(PAIR, (context, word))
+        for name, amount in named.items()
+    )
+    rows = bigrams.unpivot(bigrams.drop(*PAIR).columns, PAIR, "place", "code")
+    return rows.selectExpr("code", *amounts)
 
 
 def _summed(rows: DataFrame, key: str) -> DataFrame:
@@ -231,15 +259,23 @@ class _Chain:
 
     def __init__(self, bigrams: DataFrame, codes: WordCodes, settings: PitmanYorSettings) -> None:
         self.codes, self.settings = codes, settings
-        first_tables = _summed(_by_word(bigrams, "count", "1L"), "code")
-        self.vocabulary, totals = _stored(first_tables, "count", "1", "int(count = 1)")
+        spark = _sweep_session(bigrams.sparkSession)
+        bigrams = in_session(spark, bigrams)
+        # Half up, like `round`, which would make a decimal of every value.
+        rounded = F.floor(F.pow("count", settings.discount) + 0.5)
+        by_word = _by_word(
+            bigrams.withColumn("grown", F.when(F.col("count") > 1, rounded).otherwise(1)),
+            context={"tables": "1L", "grown_tables": "grown"},
+            word={"count": "count", "customers": "1L", "grown_customers": "grown"},
+        )
+        self.vocabulary, totals = _stored(_summed(by_word, "code"), "count", "1", "int(count = 1)")
         self.tokens, self.types, self.lone_words = totals
-        # In this order, a scan for common or for rare words skips the pages of the other kinds.
-        order = F.expr(f"if(word < 0, {2**32}, 0) + greatest(context, -1)")
-        repeats = bigrams.where("count > 1").sortWithinPartitions(order)
+        repeats = sorted_by_kind(bigrams.where("count > 1"))
         self.repeats = ScratchTable(repeats.selectExpr("*", "0L AS kept_tables"))
-        start = F.round(F.pow("count", settings.discount)).cast("bigint")
-        self.current = self._seat_words(self.repeats.frame.withColumn("tables", start), 0)
+        shuffled = max(self.types, self.repeats.frame.where("least(context, word) < 0").count())
+        tasks = max(1 + shuffled // _ROWS_PER_SWEEP_TASK, spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+        self.current = self._seat_words(self._repeated("grown_tables", "grown_customers"), 0)
         self.kept: list[_Seating] = []
 
     def sweep(self, number: int, keep: bool) -> None:
@@ -257,27 +293,41 @@ class _Chain:
             updated = ScratchTable(seated.withColumn("kept_tables", F.expr("kept_tables + tables")))
             self.repeats.free()
             self.repeats, seated = updated, updated.frame
-        self.current = self._seat_words(seated, number, keep)
+        self.current = self._seat_words(self._word_sums(seated), number, keep)
         if previous not in self.kept:
             words.free()
         if keep:
             self.kept.append(self.current)
 
-    def _seat_words(self, seated: DataFrame, number: int, keep: bool = False) -> _Seating:
+    def _repeated(self, tables: str = "tables", customers: str = "customers") -> DataFrame:
+        """The words seen more than once, by default with only the first tables of their bigrams."""
+        return self.vocabulary.frame.where("count > 1").selectExpr(
+            "code",
+            f"{tables} AS tables",
+            f"{customers} AS customers",
+            "count - tables AS starts",
+            "count - customers AS ends",
+        )
+
+    def _word_sums(self, seated: DataFrame) -> DataFrame:
+        """The repeated words, with all the tables of the `seated` bigrams."""
+        further = _by_word(
+            seated.where("tables > 1"),
+            context={"tables": "tables - 1"},
+            word={"customers": "tables - 1"},
+        )
+        repeated, in_repeat = self._repeated(), F.expr(_IN_REPEAT)
+        rows = repeated.where(in_repeat).unionByName(further, allowMissingColumns=True)
+        return _summed(rows, "code").union(repeated.where(~in_repeat))
+
+    def _seat_words(self, repeated: DataFrame, number: int, keep: bool = False) -> _Seating:
         settings, lone = self.settings, self.lone_words
         random = RowRandom(settings.seed, number)
         tables = np.array([self.current.parent.tables if number else self.types])
         (opening,) = opening_weights(tables, _PARENT_DISCOUNT, settings.strength, random)
         rate = opening / (self.types + 1)
-        # Only a word that `starts` or `ends` a repeated bigram has more than its first tables.
-        repeated = self.vocabulary.frame.where("count > 1").selectExpr(
-            "code", "tables", "customers", "count - tables AS starts", "count - customers AS ends"
-        )
-        in_repeat = F.expr("starts + ends > 0")
-        further_tables = _by_word(seated.where("tables > 1"), "0L", "tables - 1").drop("count")
-        rows = repeated.where(in_repeat).unionByName(further_tables, allowMissingColumns=True)
         drawn = _drawn(
-            _summed(rows, "code").union(repeated.where(~in_repeat)),
+            repeated,
             partial(_seat_parent, settings, self.codes, number, rate),
             "code bigint, tables bigint, customers bigint, starts bigint, ends bigint,"
             " parent_tables bigint, opening double, weight double",
@@ -287,7 +337,7 @@ class _Chain:
             facts = "if(starts > 0, opening, NULL) opening", "if(ends > 0, weight, NULL) weight"
             if keep:
                 return words.selectExpr("code", *facts, "tables", "customers", "parent_tables")
-            return words.where(in_repeat).selectExpr("code", *facts)
+            return words.where(_IN_REPEAT).selectExpr("code", *facts)
 
         # Sums of integers do not depend on the order of their terms.
         weights = "floor(weight)", "bigint(rint((weight - floor(weight)) * 1e9))"

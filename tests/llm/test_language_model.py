@@ -8,13 +8,29 @@ from itertools import islice, pairwise
 import numpy as np
 import pytest
 
+from aislerank.execution import checkpoint_columnar, configured
 from aislerank.llm import language_model, queries
-from aislerank.llm.bigrams import PAIR, common_pairs, split_pairs
+from aislerank.llm.bigrams import (
+    PAIR,
+    WordCodes,
+    common_pairs,
+    count_bigrams,
+    sorted_by_kind,
+    split_pairs,
+)
 from aislerank.llm.language_model import PitmanYorSettings, fit_language_model, score_documents
 from aislerank.llm.seating import RowRandom, draw_tables, log_stirling
 from tests.llm import corpora
 from tests.llm.corpora import TEXTS, lower_words_of
-from tests.support import assert_rows, frame, rows, sample_folder, shuffled_bytes
+from tests.support import (
+    assert_rows,
+    frame,
+    rows,
+    rows_read,
+    sample_folder,
+    shuffled_bytes,
+    tasks_run,
+)
 
 END = ""
 WORDS = [f"w{n}" for n in range(12)]
@@ -203,6 +219,39 @@ def test_a_sweep_shuffles_no_word_outside_the_repeated_bigrams(spark):
     assert shuffled(1) - shuffled(0) < len(words)
 
 
+def test_the_tasks_of_a_sweep_follow_its_rows_and_not_the_partitions_of_the_session(spark):
+    training = frame(spark, enumerate(patterned_texts()), TEXTS)
+    partitions = 18 * spark.sparkContext.defaultParallelism
+
+    def tasks(burn_in):
+        settings = replace(SHORT_CHAIN, burn_in=burn_in)
+        return tasks_run(spark, lambda: fit_language_model(training, settings))
+
+    with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert 0 < tasks(1) - tasks(0) < partitions
+
+
+def test_the_bigrams_of_a_rare_word_share_a_task_and_those_of_a_common_one_do_not(spark):
+    others = [f"w{n}" for n in range(60)]
+    sample = frame(spark, enumerate([*others, *others, "the " * 3]), TEXTS)
+    codes = WordCodes.from_sample(sample, common_words=100, sample_rows=1000)
+    texts = frame(spark, enumerate(f"the {word} rare {word}" for word in others * 2), TEXTS)
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        counted = rows(count_bigrams(texts, codes).selectExpr("*", "spark_partition_id()"))
+    with_rare = [(count, task) for *pair, count, task in counted if min(pair) < 0]
+    assert with_rare == [(2, with_rare[0][1])] * 120
+    assert len({task for context, _, _, task in counted if context == 1}) > 1
+
+
+def test_a_scan_for_one_kind_of_bigram_skips_most_of_the_others(spark):
+    mixed = spark.range(400_000, numPartitions=1).selectExpr(
+        "if(id % 10 = 0, ~id, id) AS context", "id % 7 AS word", "1 + id % 3 AS count"
+    )
+    rare = checkpoint_columnar(sorted_by_kind(mixed)).where("context < 0")
+    assert rare.count() == 40_000
+    assert rows_read(spark, rare.count) <= 120_000
+
+
 def test_two_ranks_come_back_from_their_pair_and_hashes_make_none(spark):
     common = [(0, 0), (0, 1), (1, 0), (2**31 - 1, 2**31 - 1)]
     listed = frame(spark, [*common, (-5, 1), (1, -(2**63))], "context bigint, word bigint")

@@ -92,6 +92,10 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.inputRecords() for stage in _stages_run(spark, work))
 
 
+def tasks_run(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.numCompleteTasks() for stage in _stages_run(spark, work))
+
+
 def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_run(spark, work))
 
