Add new days to a conversion store without rewriting the old ones

Symptom: merge_new_conversions read the stored days twice and wrote nearly all of them again to take in a small delivery.
Evidence: On 0.06 GB, one stage scanned 5.4 million stored days to find the touched users and products, and another scanned 5.4 million and shuffled 135 MB only to copy them beside the new ones.
Fix: The one lookup now also tells which days are new and which displace a stored day. New days go into an extra file; a partition is rewritten only if a day in it is displaced or it has reached eight files. Existing tables stay readable.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1997 -> 1448 s, shuffle 7.33 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.60 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7211 -> 4844 s, shuffle 44.58 -> 29.92 GB, spill 0.00 -> 0.00 GB, read 19.73 -> 9.56 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1750 -> 1236 s, shuffle 6.16 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 1.37 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -5,14 +5,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.execution import Measured, checkpoint, in_parallel, materialize, task_count
 from aislerank.model.factor_model import FactorModel
 from aislerank.model.ranking import Ranker
 from aislerank.operators import attribution
-from aislerank.operators.events import IS_CLICK
+from aislerank.operators.events import IS_CLICK, IS_PURCHASE
 from aislerank.settings import LIST_LENGTH
 from aislerank.sources.bucketed import BucketedTable, KeyedTable
 
@@ -43,7 +43,8 @@ class ConversionStore:
     A late purchase can take clicks from a stored conversion, so the first click and purchase of
     every day are kept in `days`, and the users and products that new events touch are attributed
     afresh. Both tables are bucketed by user and product, which spreads a hot account over all
-    buckets, and partitioned by month, so a merge rewrites only the months that it changes.
+    buckets, and partitioned by month, so a merge rewrites only the months that it changes. New days
+    are added beside the stored ones, which change only if an earlier event of theirs turns up.
     """
 
     def __init__(self, spark: SparkSession, path: str, bucket_count: int | None = None) -> None:
@@ -60,18 +61,30 @@ class ConversionStore:
         Same-day repeats are ordered by `file_name`, then `seq`; events without a file come first.
         """
         firsts = _firsts_per_file(events)
-        days = materialize(_earliest(firsts) if "file_name" in events.columns else firsts)
-        new = changed_days = days.frame
-        touched = new.select(_PAIR)
         if self.days.newest():
-            days = materialize(_earliest(new.unionByName(self.days.lookup(touched))))
-            changed_days = days.frame.join(new, _DAY, "left_semi")
+            days = materialize(self._with_stored_days(checkpoint(firsts)))
+            added = days.frame.where("is_new").drop("is_new", "was_stored")
+            displaced = days.frame.where("is_new AND was_stored")
+        else:
+            days = materialize(_earliest(firsts) if "file_name" in events.columns else firsts)
+            added, displaced = days.frame, days.frame.limit(0)
+        bought = days.frame.where(IS_PURCHASE).select(_PAIR)
         in_parallel(
             self.spark,
-            lambda: self.days.replace(new.select(_DAY), changed_days, batch),
-            lambda: self.table.merge(_conversions(days), batch, replacing=touched),
+            lambda: self.days.replace(displaced.select(_DAY), added, batch),
+            lambda: self.table.merge(_conversions(days), batch, replacing=bought),
         )
 
+    def _with_stored_days(self, new: DataFrame) -> DataFrame:
+        """All days of the new events' users and products.
+
+        `is_new` marks a day that a new event now comes first in, and `was_stored` one that is in
+        `days` already. An event that is merged again loses to its stored copy.
+        """
+        stored = self.days.lookup(new.select(_PAIR)).withColumn("is_new", F.lit(False))
+        both = new.withColumn("is_new", F.lit(True)).unionByName(stored)
+        return _earliest(both, F.expr("any(NOT is_new) AS was_stored"))
+
 
 def _conversions(days: Measured) -> DataFrame:
     """Days cannot shrink further, so one shuffle by user and product serves all of attribution."""
@@ -90,9 +103,10 @@ def _firsts_per_file(events: DataFrame) -> DataFrame:
     return by_file.agg(F.expr("min(seq) AS seq"), F.expr("min_by(measure, seq) AS measure"))
 
 
-def _earliest(firsts: DataFrame) -> DataFrame:
-    first = F.expr("min(struct(file_name, seq, measure)) AS first")
-    return firsts.groupBy(_DAY).agg(first).select(*_DAY, "first.*")
+def _earliest(firsts: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each day's first row by `file_name`, `seq` and the columns after, with any `aggregates`."""
+    first = F.min(F.struct(*firsts.drop(*_DAY).columns)).alias("first")
+    return firsts.groupBy(_DAY).agg(first, *aggregates).select("*", "first.*").drop("first")
 
 
 class ListStore:
