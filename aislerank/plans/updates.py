@@ -88,11 +88,9 @@ class ConversionStore:
 
 def _conversions(days: Measured) -> DataFrame:
     """Days cannot shrink further, so one shuffle by user and product serves all of attribution."""
-    # A task holds its rows twice, grouped and sorted.
-    tasks = task_count(days.frame.sparkSession, 2 * days.size)
+    tasks = task_count(days.frame.sparkSession, days.size)
     # With one event per log and day, their order no longer matters and need not be shuffled.
-    dealt = days.frame.repartition(tasks, *_PAIR).withColumn("seq", F.lit(0))
-    return attribution.conversions(dealt)
+    return attribution.conversions(days.frame.repartition(tasks, *_PAIR), order=None)
 
 
 def _firsts_per_file(events: DataFrame) -> DataFrame:
