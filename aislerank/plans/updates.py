@@ -8,7 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.execution import Measured, checkpoint, in_parallel, materialize, task_count
+from aislerank.execution import (
+    Measured,
+    checkpoint,
+    in_parallel,
+    materialize,
+    materialize_partitioned,
+    task_count,
+)
 from aislerank.model.factor_model import FactorModel
 from aislerank.model.ranking import Ranker
 from aislerank.operators import attribution
@@ -60,18 +67,19 @@ class ConversionStore:
 
         Same-day repeats are ordered by `file_name`, then `seq`; events without a file come first.
         """
-        firsts = _firsts_per_file(events)
-        if self.days.newest():
+        firsts, is_first = _firsts_per_file(events), self.days.newest() is None
+        if is_first:
+            earliest = _earliest(firsts) if "file_name" in events.columns else firsts
+            days = materialize_partitioned(self.days.dealt(earliest))
+            added, displaced = days.frame.drop("bucket"), days.frame.limit(0)
+        else:
             days = materialize(self._with_stored_days(checkpoint(firsts)))
             added = days.frame.where("is_new").drop("is_new", "was_stored")
             displaced = days.frame.where("is_new AND was_stored")
-        else:
-            days = materialize(_earliest(firsts) if "file_name" in events.columns else firsts)
-            added, displaced = days.frame, days.frame.limit(0)
         bought = days.frame.where(IS_PURCHASE).select(_PAIR)
         in_parallel(
             self.spark,
-            lambda: self.days.replace(displaced.select(_DAY), added, batch),
+            lambda: self.days.replace(displaced.select(_DAY), added, batch, is_dealt=is_first),
             lambda: self.table.merge(_conversions(days), batch, replacing=bought),
         )
 
@@ -87,9 +95,13 @@ class ConversionStore:
 
 
 def _conversions(days: Measured) -> DataFrame:
-    """Days cannot shrink further, so one shuffle by user and product serves all of attribution."""
+    """Days are attributed within their buckets, unless their size calls for more tasks than that.
+
+    With one event per log and day, their order no longer matters.
+    """
     tasks = task_count(days.frame.sparkSession, days.size)
-    # With one event per log and day, their order no longer matters and need not be shuffled.
+    if "bucket" in days.frame.columns and tasks <= days.frame.rdd.getNumPartitions():
+        return attribution.conversions(days.frame, order=None, within=["bucket"]).drop("bucket")
     return attribution.conversions(days.frame.repartition(tasks, *_PAIR), order=None)
 
 

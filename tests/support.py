@@ -100,6 +100,10 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_run(spark, work))
 
 
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in _stages_run(spark, work))
+
+
 def shuffles_on_disk(spark: SparkSession) -> Counter[str]:
     """The bytes that each shuffle has on disk at present."""
     disk, sizes = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager(), Counter()
