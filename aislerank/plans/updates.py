Go over stored rows less often when merging new conversions

Symptom: merge_new_conversions regrouped the touched days for each step that used them, and read stored conversions twice, even those that no new event could change.
Evidence: On 0.06 GB the second merge took 12 exchanges and shuffled 4.5 million rows. Of the query's 13.9 million rows read, 6.7 million are the inputs, read once; the rest are stored days (5.4 million, once) and conversions (0.6 million, three times with the result).
Fix: The touched days are shuffled once by user and product and keep that partitioning for all later steps. Conversions dated before the earliest new event are not compared, and a partition that only gains rows is not read again and rewritten.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1997 -> 1448 s, shuffle 7.33 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.60 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7211 -> 4844 s, shuffle 44.58 -> 29.92 GB, spill 0.00 -> 0.00 GB, read 19.73 -> 9.56 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1750 -> 1236 s, shuffle 6.16 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 1.37 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,41 +69,58 @@ class ConversionStore:
 
         Same-day repeats are ordered by `file_name`, then `seq`; events without a file come first.
         """
-        firsts, is_first = _firsts_per_file(events), self.days.newest() is None
-        if is_first:
-            earliest = _earliest(firsts) if "file_name" in events.columns else firsts
-            days = materialize_partitioned(self.days.dealt(earliest))
-            added, displaced = days.frame.drop("bucket"), days.frame.limit(0)
+        firsts = _firsts_per_file(events)
+        if self.days.newest():
+            self._update(firsts, batch)
         else:
-            days = materialize(self._with_stored_days(checkpoint(firsts)))
-            added = days.frame.where("is_new").drop("is_new", "was_stored")
-            displaced = days.frame.where("is_new AND was_stored")
-        bought = days.frame.where(IS_PURCHASE).select(_PAIR)
+            self._start(_earliest(firsts) if "file_name" in events.columns else firsts, batch)
+
+    def _start(self, earliest: DataFrame, batch: int | None) -> None:
+        days = materialize_partitioned(self.days.dealt(earliest))
+        added = days.frame.drop("bucket")
+        bought = added.where(IS_PURCHASE).select(_PAIR)
+        in_parallel(
+            self.spark,
+            lambda: self.days.replace(added.select(_DAY).limit(0), added, batch, is_dealt=True),
+            lambda: self.table.merge(_conversions(days, ["bucket"]), batch, replacing=bought),
+        )
+
+    def _update(self, firsts: DataFrame, batch: int | None) -> None:
+        """No event changes a conversion dated before it, so older ones are not looked at."""
+        new = materialize(firsts, since="string(date(min(dt)))")
+        since = new.metrics["since"]
+        days = materialize_partitioned(self._with_stored_days(new))
+        added = days.frame.where("is_new").drop("is_new", "was_stored")
+        displaced = days.frame.where("is_new AND was_stored")
+        bought = days.frame.where(IS_PURCHASE).where(F.col("dt") >= since).select(_PAIR)
+        may_differ = F.col("dt_purchase") >= since
         in_parallel(
             self.spark,
-            lambda: self.days.replace(displaced.select(_DAY), added, batch, is_dealt=is_first),
-            lambda: self.table.merge(_conversions(days), batch, replacing=bought),
+            lambda: self.days.replace(displaced.select(_DAY), added, batch),
+            lambda: self.table.merge(_conversions(days), batch, bought, may_differ),
         )
 
-    def _with_stored_days(self, new: DataFrame) -> DataFrame:
-        """All days of the new events' users and products.
+    def _with_stored_days(self, new: Measured) -> DataFrame:
+        """All days of the new events' users and products, partitioned by those two.
 
         `is_new` marks a day that a new event now comes first in, and `was_stored` one that is in
         `days` already. An event that is merged again loses to its stored copy.
         """
-        stored = self.days.lookup(new.select(_PAIR)).withColumn("is_new", F.lit(False))
-        both = new.withColumn("is_new", F.lit(True)).unionByName(stored)
-        return _earliest(both, F.expr("any(NOT is_new) AS was_stored"))
+        stored = self.days.lookup(new.frame.select(_PAIR)).withColumn("is_new", F.lit(False))
+        both = new.frame.withColumn("is_new", F.lit(True)).unionByName(stored)
+        by_pair = both.repartition(task_count(self.spark, new.size), *_PAIR)
+        return _earliest(by_pair, F.expr("any(NOT is_new) AS was_stored"))
 
 
-def _conversions(days: Measured) -> DataFrame:
-    """Days are attributed within their buckets, unless their size calls for more tasks than that.
+def _conversions(days: Measured, within: Sequence[str] = ()) -> DataFrame:
+    """Days are attributed where they are, unless their size calls for more tasks than that.
 
-    With one event per log and day, their order no longer matters.
+    They come partitioned by user and product, or by the columns `within`. With one event per log
+    and day, their order no longer matters.
     """
     tasks = task_count(days.frame.sparkSession, days.size)
-    if "bucket" in days.frame.columns and tasks <= days.frame.rdd.getNumPartitions():
-        return attribution.conversions(days.frame, order=None, within=["bucket"]).drop("bucket")
+    if tasks <= days.frame.rdd.getNumPartitions():
+        return attribution.conversions(days.frame, order=None, within=within).drop(*within)
     return attribution.conversions(days.frame.repartition(tasks, *_PAIR), order=None)
 
 
