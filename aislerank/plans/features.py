@@ -187,6 +187,18 @@ class Shop:
     def cold_targets(self) -> DataFrame:
         return routing.cold_targets(self.targets, self.warm_users)
 
+    def cohort_scores(self) -> Measured:
+        """The scores of `cohort_features`, for a job that needs no other table of the cohorts.
+
+        Scores depend on neither the day nor the order of events. A shuffled join therefore leaves
+        both behind, and its rows shrink to one per log, cohort and product however long the logs.
+        """
+        if self.members.is_small:
+            return self.cohort_features.scores()
+        undated = cohorts.cohort_events(self.events, self.members).withColumn("dt", F.lit(None))
+        totals = condense(undated, "cohort").drop("dt", "seq", "measure")
+        return Features(checkpoint_and_tidy(totals), self.products, "cohort").scores()
+
     def cohort_ratings(self) -> dict[str, DataFrame]:
         """The rating table of each cohort tier."""
         tables = self._condensed_cohort_features.purchase_and_click_ratings()

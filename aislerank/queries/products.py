@@ -54,7 +54,7 @@ def product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product scores of the cohort tiers, which see only users with a profile."""
-    return Shop.from_folder(spark, data_dir).cohort_features.scores().frame
+    return Shop.from_folder(spark, data_dir).cohort_scores().frame
 
 
 def best_scored_unseen(spark: SparkSession, data_dir: str) -> DataFrame:

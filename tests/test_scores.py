@@ -1,14 +1,17 @@
 import math
+import statistics
 
 import pytest
 
+from aislerank.execution import configured
 from aislerank.operators.events import combine_logs, drop_outliers
 from aislerank.operators.popularity import Popularity, product_activity
 from aislerank.operators.prices import price_scores, relative_price
+from aislerank.plans.features import Shop
 from aislerank.queries import products, ratings
 from aislerank.settings import OutlierLimits
-from tests.shops import march
-from tests.support import assert_rows, frame, rows
+from tests.shops import march, write_parquet
+from tests.support import NOTHING_FITS, assert_rows, frame, rows, rows_shuffled
 
 
 def events(spark, clicks, purchases):
@@ -98,3 +101,42 @@ def test_extreme_prices_neither_overflow_nor_divide_by_zero(spark):
     scored = rows(relative_price(catalogue), "product_id", "relative_price")
     assert_rows(scored, [(1, 0.001), (2, None), (3, None), (4, None)])
     assert_rows(rows(price_scores(catalogue).frame), [(1, 0.001), (2, 0.0), (3, 0.0), (4, 0.0)])
+
+
+def test_cohort_scores_shuffle_the_logs_once_if_members_are_too_many_to_broadcast(spark, tmp_path):
+    clicks = [(n, n % 7, n // 30, 1, march(1 + n % 30)) for n in range(6000)]
+    tables = {
+        "click_log": clicks,
+        "purchase_log": clicks[:45],
+        "user_profiles": [(user, "20-24", "F") for user in range(7)],
+        "products": [(product, "tea", 2.0) for product in range(3)],
+    }
+    folder, scores = write_parquet(tmp_path, tables), []
+    with configured(spark, NOTHING_FITS):
+        shuffled = rows_shuffled(
+            spark, lambda: scores.extend(rows(products.cohort_product_scores(spark, folder)))
+        )
+    assert len(clicks) < shuffled < 1.5 * len(clicks)
+    assert_rows(scores, rows(products.product_scores(spark, folder)))
+
+
+def test_cohort_scores_count_odd_events_once_per_profile_row(spark, any_size):
+    clicks = [(1, 10, 1), (2, 11, 2), (2, 12, 3), (1, 12, -6), (None, 13, 1), (9, 13, 1)]
+    purchases = [(1, 10, 1), (2, 11, 1), (2, 11, 1), (2, 12, 1), (1, None, 1), (1, 10, None)]
+    users = [(1, None, None), (2, "20-24", "F"), (2, "20-24", "F"), (None, "20-24", "M")]
+
+    def pop_rates(users):
+        tables = {
+            "click_log": [(seq, *row, None) for seq, row in enumerate(clicks)],
+            "purchase_log": [(seq, *row, march(1)) for seq, row in enumerate(purchases)],
+            "user_profiles": users,
+            "products": [(product, "tea", 2.0) for product in range(10, 14)],
+        }
+        shop = Shop({name: frame(spark, records, name) for name, records in tables.items()})
+        return rows(shop.cohort_scores().frame, "product_id", "pop_rate")
+
+    weights = {10: 1, 11: 16, 12: 0}
+    mean, deviation = statistics.mean(weights.values()), statistics.pstdev(weights.values())
+    expected = [(product, math.log(1 + (w - mean) / deviation)) for product, w in weights.items()]
+    assert_rows(pop_rates(users), expected)
+    assert pop_rates([]) == []
